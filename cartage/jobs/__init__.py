@@ -2,5 +2,5 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame, and each only binds the
 tables described in :mod:`cartage.jobs.tables` to the operators that do the work. Where SQL can
-state a job's result, a DuckDB statement of it lies in this folder under the job's name.
+state a job's result, a DuckDB statement of it lies in this folder and the tests compare the two.
 """

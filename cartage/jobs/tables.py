@@ -69,6 +69,6 @@ def with_flat_members(swatches: DataFrame) -> DataFrame:
     )
 
 
-def sql_statement(job_name: str) -> str:
-    """The DuckDB statement of a job's result, over views named like the tables."""
-    return (files(__package__) / f"{job_name}.sql").read_text(encoding="utf-8")
+def sql_statement(name: str) -> str:
+    """One of this folder's DuckDB statements, which read views named like the tables."""
+    return (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
