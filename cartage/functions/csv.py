@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartage.functions.text import has_line_break
+from cartage.functions.text import has_line_break, occurrences
 
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 
@@ -30,23 +30,26 @@ class Dialect:
     inside: str
     escape: str
 
-    @property
-    def _field(self) -> str:
-        return f'(?:"{self.inside}"?+)?+{_UNQUOTED}'
-
     def split_records(self, text: Column) -> Column:
         """The records of a text, without their terminators. Empty lines are skipped."""
-        record = rf"\G({self._field}(?:,{self._field})*+)(?:\r?\n|\z)"
-        return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
+        quoted_field = rf'(?<![^,\n])"{self.inside}"?+'
+        record = rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++'
+        return F.regexp_extract_all(text, F.lit(record), 0)
+
+    def width(self, record: Column) -> Column:
+        """The number of fields of a record, empty and trailing ones included."""
+        unquoted = F.regexp_replace(record, rf'(?<![^,])"{self.inside}"?+', "")
+        outside_quotes = F.when(record.contains('"'), unquoted).otherwise(record)
+        return (occurrences(outside_quotes, ",") + 1).cast("int")
 
     def split_fields(self, record: Column) -> Column:
-        """The fields of a record, still quoted, empty and trailing ones included."""
-        after_commas = F.lit(f",({self._field})")
-        quoted = F.regexp_extract_all(F.concat(F.lit(","), record), after_commas, 1)
-        return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+        """The values of a record's fields. Text after a closing quote is kept as it stands."""
+        field = F.lit(f',((?:"{self.inside}"?+)?+{_UNQUOTED})')
+        as_written = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
+        unquoted = F.transform(as_written, self._unquote)
+        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
-    def unquote(self, field: Column) -> Column:
-        """A field's value. Text after the closing quote is kept as it stands."""
+    def _unquote(self, field: Column) -> Column:
         parts = f'(?s)"({self.inside})"?+(.*)'
         inside = F.regexp_replace(F.regexp_extract(field, parts, 1), self.escape, "$1")
         unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))

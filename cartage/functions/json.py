@@ -1,11 +1,12 @@
-"""Strict JSON on Spark's variant type.
+"""Strict JSON, from Spark's parser and its variant type.
 
 Spark's JSON reader is forgiving in ways that lose data: it ignores whatever follows the first
 value, and it turns any value into a string when asked for one. A variant keeps each value's
-own JSON type, so these expressions can tell ``12`` from ``"12"`` and from ``12.0``.
+own JSON type, so these expressions can tell ``12`` from ``"12"`` and from ``12.0``. They expect
+a session that has been through :func:`cartage.session.prepare_for_parsing`.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from cartage.functions.columns import all_of
+from cartage.functions.text import without_leading_blanks
 
 # How schema_of_variant begins for each JSON type. A whole number that overflows 64 bits is
 # held as a decimal or a double, and so counts as a number but not as an integer.
@@ -37,32 +39,63 @@ _JSON_TYPES = {
     "OBJE": "object",
 }
 
+# The types whose JSON values need no conversion.
+PLAIN_TYPES = (StringType, BooleanType, LongType, DoubleType)
 
-def let_last_key_count(spark: SparkSession) -> None:
-    """Have a repeated key take its last value, instead of making its object unreadable.
+# How a string begins if Spark's parser may have made it out of another JSON type.
+_LIKE_ANOTHER_TYPE = r"\A(?:[\[{]|(?:true|false|-?(?:Infinity|[0-9.]++(?:[eE][+-]?[0-9]++)?))\z)"
 
-    The setting stays on the session, because Spark reads it only when a query is planned.
+_UNREADABLE = "_unreadable_json"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
+
+
+def opens_object(text: Column) -> Column:
+    return without_leading_blanks(text).startswith("{")
+
+
+def _ends_with_first_value(text: Column) -> Column:
+    """Whether nothing follows a text's first value, which is where Spark's parsers stop.
+
+    That is plain if the text opens an object and can close it only with its last character.
+    Otherwise it is put in an array, in which its own hash must turn out to come second.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    is_flat = text.startswith("{") & ~before_last_byte.cast("string").contains("}")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return is_flat | (F.get_json_object(sealed, "$[1]") == seal)
 
 
 def parse(text: Column) -> Column:
-    """The variant for a text that is exactly one JSON value; otherwise null.
+    """The variant for a text that is exactly one JSON value; otherwise null."""
+    return F.when(_ends_with_first_value(text), F.try_parse_json(text))
+
+
+def decode(text: Column, schema: StructType) -> Column:
+    """A struct of the keys of ``schema``, by Spark's own parser, and last a string.
 
-    The parser stops at the end of the first value. To see that nothing follows, the text is
-    parsed as the first element of an array whose second is the text's own hash.
+    That string is null only if the text is exactly one object that the parser could convert.
+    This is several times as fast as a variant, but see :func:`is_surely_string`.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.array(F.try_parse_json(sealed))
-    opened = F.transform(
-        pair,
-        lambda both: F.when(
-            F.try_variant_get(both, "$[1]", "bigint") == seal,
-            F.try_variant_get(both, "$[0]", "variant"),
-        ),
-    )
-    return opened[0]
+    one_object = F.when(opens_object(text) & _ends_with_first_value(text), text).otherwise("?")
+    return F.from_json(one_object, StructType([*schema]).add(_UNREADABLE, StringType()), _STRICT)
+
+
+def is_surely_string(decoded: Column) -> Column:
+    """Whether a string from :func:`decode` was null or a string in the JSON text too.
+
+    The parser is strict about booleans and numbers, but makes a string of anything.
+    """
+    return ~decoded.rlike(_LIKE_ANOTHER_TYPE).eqNullSafe(True)
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, whatever it holds."""
+    return decode(text, StructType())[_UNREADABLE].isNull()
 
 
 def members(value: Column) -> Column:
@@ -96,18 +129,19 @@ def records(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """One of null, boolean, integer, number, string, array and object, as a string."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return names[F.substring(F.schema_of_variant(value), 1, 4)]
+    return names[_kind(value)]
+
+
+def _kind(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 4)
 
 
-def _has_json_type_for(value: Column, data_type: DataType) -> Column:
-    found = F.schema_of_variant(value)
+def _kinds_for(data_type: DataType) -> list[str]:
     if isinstance(data_type, BooleanType):
-        return found == "BOOLEAN"
+        return ["BOOL"]
     if isinstance(data_type, IntegralType):
-        return found == "BIGINT"
-    if isinstance(data_type, FractionalType):
-        return F.substring(found, 1, 4).isin("BIGI", "DECI", "DOUB")
-    return found == "STRING"
+        return ["BIGI"]
+    return ["BIGI", "DECI", "DOUB"] if isinstance(data_type, FractionalType) else ["STRI"]
 
 
 def typed(value: Column, data_type: DataType) -> Column:
@@ -131,11 +165,13 @@ def typed(value: Column, data_type: DataType) -> Column:
         return F.when(fits(value, data_type), items)
     if isinstance(data_type, BinaryType):
         return F.try_to_binary(typed(value, StringType()), F.lit("base64"))
-    return F.when(_has_json_type_for(value, data_type), value.try_cast(data_type))
+    return F.when(_kind(value).isin(_kinds_for(data_type)), value.try_cast(data_type))
 
 
 def fits(value: Column, data_type: DataType) -> Column:
     """Whether a variant is absent, null, or of ``data_type`` at every depth."""
+    if isinstance(data_type, PLAIN_TYPES):
+        return value.isNull() | _kind(value).isin("VOID", *_kinds_for(data_type))
     if isinstance(data_type, StructType):
         found = members(value)
         inside = all_of(fits(found[each.name], each.dataType) for each in data_type)
@@ -144,8 +180,6 @@ def fits(value: Column, data_type: DataType) -> Column:
         matches = F.forall(F.map_values(members(value)), lambda v: fits(v, data_type.valueType))
     elif isinstance(data_type, ArrayType):
         matches = F.forall(elements(value), lambda item: fits(item, data_type.elementType))
-    elif isinstance(data_type, (StringType, BooleanType, LongType, DoubleType)):
-        matches = _has_json_type_for(value, data_type)
     else:
         matches = typed(value, data_type).isNotNull()
     return is_null(value) | F.coalesce(matches, F.lit(False))
@@ -153,15 +187,15 @@ def fits(value: Column, data_type: DataType) -> Column:
 
 def cast(value: Column, data_type: DataType) -> Column:
     """A variant known to fit ``data_type``, as that type; cheaper than :func:`typed`."""
-    return typed(value, data_type) if _cast_falls_short(data_type) else value.try_cast(data_type)
+    return typed(value, data_type) if needs_variant(data_type) else value.try_cast(data_type)
 
 
-def _cast_falls_short(data_type: DataType) -> bool:
-    """A plain cast does not decode base64, and leaves a JSON null in a variant as a value."""
+def needs_variant(data_type: DataType) -> bool:
+    """Whether a type needs :func:`typed`: to decode base64, or to see a JSON null as null."""
     if isinstance(data_type, StructType):
-        return any(_cast_falls_short(each.dataType) for each in data_type)
+        return any(needs_variant(each.dataType) for each in data_type)
     if isinstance(data_type, ArrayType):
-        return _cast_falls_short(data_type.elementType)
+        return needs_variant(data_type.elementType)
     if isinstance(data_type, MapType):
-        return _cast_falls_short(data_type.valueType)
+        return needs_variant(data_type.valueType)
     return isinstance(data_type, (VariantType, BinaryType))

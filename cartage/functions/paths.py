@@ -85,6 +85,7 @@ def scanned_path(root: str) -> Column:
 
     Spark reports it as a URI, in which a plus sign is literal but a space is escaped.
     """
-    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\A[^/]*:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    absolute = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
     return F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 LINE_BREAK = r"\r\n|\r|\n"
+BLANKS = " \t\r\n"
 
 
 def without_mark(text: Column) -> Column:
@@ -12,9 +13,13 @@ def without_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def without_leading_blanks(text: Column) -> Column:
+    return F.ltrim(text, F.lit(BLANKS))
+
+
 def is_blank(text: Column) -> Column:
     """Empty, or only spaces, tabs and line breaks."""
-    return ~text.rlike(r"[^ \t\r\n]")
+    return without_leading_blanks(text) == ""
 
 
 def has_line_break(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 from cartage.formats import JSON
 from cartage.functions import json, paths
 from cartage.sources import json_files
+from cartage.sources.json_records import RECORD, split_records
 from cartage.sources.listing import list_files
 from cartage.sources.reader import read
 from cartage.sources.selection import FILE_PATH, select_files
@@ -47,10 +48,10 @@ def account_json_subfolders(
     ``name_filter`` picks the files, which may be compressed. Only string ids count.
     """
     units = json_files.units_of_files(select_files(spark, JSON, folder, name_filter), False)
-    record = F.col(json_files.RECORD)
+    record = F.col(RECORD)
     found_id = json.typed(json.members(record)[id_key], StringType())
     return (
-        json_files.records_of_units(units, split_arrays=False)
+        split_records(units, "value", split_arrays=False)
         .select(by, record.isNotNull().alias("is_object"), found_id.alias("id"))
         .groupBy(by)
         .agg(

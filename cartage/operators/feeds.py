@@ -9,17 +9,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartage.functions import json
-from cartage.functions.columns import all_of, named, with_shared_column
+from cartage.functions.columns import named, with_shared_column
 from cartage.functions.text import is_blank
-from cartage.session import materialize, on_all_cores
+from cartage.session import materialize, on_all_cores, prepare_for_parsing
+from cartage.sources.json_records import type_records
+from cartage.sources.records import FAULT
 
 LOADED = "loaded"
 BLANK = "blank"
-NOT_AN_OBJECT = "not_an_object"
-WRONG_TYPE = "wrong_type"
 
 # 2^14 registers of 4 bits per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -32,7 +32,7 @@ def once_each(feed: DataFrame) -> DataFrame:
 
 def with_members(feed: DataFrame) -> DataFrame:
     """Add ``members``, the line's keys and values; null unless it is exactly one JSON object."""
-    json.let_last_key_count(feed.sparkSession)
+    prepare_for_parsing(feed.sparkSession)
     return with_shared_column(feed, "members", json.members(json.parse(F.col("line"))))
 
 
@@ -42,23 +42,15 @@ def check_lines(
     """Add each line's ``status`` and, if that is ``loaded``, its values as ``schema`` has them.
 
     A line loads if it is one JSON object in which each column's key is absent, null or of the
-    column's type. ``keys`` gives the JSON key for columns that are named differently.
+    column's type; otherwise it is ``blank``, ``not_an_object`` or ``wrong_type``. ``keys`` gives
+    the JSON key for columns that are named differently.
     """
-    members = F.col("members")
-    values = {each.name: members[(keys or {}).get(each.name, each.name)] for each in schema}
-    status = (
-        F.when(members.isNull() & is_blank(F.col("line")), BLANK)
-        .when(members.isNull(), NOT_AN_OBJECT)
-        .when(all_of(json.fits(values[each.name], each.dataType) for each in schema), LOADED)
-        .otherwise(WRONG_TYPE)
-    )
-    is_loaded = F.col("status") == LOADED
-    columns = (
-        F.when(is_loaded, json.cast(values[each.name], each.dataType)).alias(each.name)
-        for each in schema
-    )
-    judged = with_shared_column(with_members(feed), "status", status)
-    return judged.select(*map(named, feed.columns), "status", *columns)
+    wanted = [StructField((keys or {}).get(f.name, f.name), f.dataType) for f in schema]
+    rows, values = type_records(feed, "line", wanted)
+    fault = F.col(FAULT)
+    status = F.when(fault.isNull(), LOADED).when(is_blank(F.col("line")), BLANK).otherwise(fault)
+    columns = (value.alias(name) for value, name in zip(values, schema.names))
+    return rows.select(*map(named, feed.columns), status.alias("status"), *columns)
 
 
 def _each_member(feed: DataFrame, *kept: str) -> DataFrame:

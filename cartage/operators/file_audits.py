@@ -13,6 +13,7 @@ from cartage.functions import json
 from cartage.functions.columns import with_shared_column
 from cartage.functions.csv import BACKSLASH, SPREADSHEET, Dialect
 from cartage.functions.text import BYTE_ORDER_MARK, LINE_BREAK, occurrences, without_mark
+from cartage.session import prepare_for_parsing
 
 
 def _total(numbers: Column) -> Column:
@@ -58,7 +59,7 @@ def csv_widths(files: DataFrame, is_spreadsheet: Column) -> DataFrame:
         return F.transform(
             dialect.split_records(without_mark(F.col("content"))),
             lambda record: F.struct(
-                F.size(dialect.split_fields(record)).alias("width"),
+                dialect.width(record).alias("width"),
                 dialect.spans_lines(record).alias("spans"),
             ),
         )
@@ -88,7 +89,7 @@ def multiline_loss(files: DataFrame) -> DataFrame:
     On, it reads a file's first value and silently ignores the rest; off, it reads the lines that
     are values by themselves. ``lost_by_default`` is what having it on would lose.
     """
-    json.let_last_key_count(files.sparkSession)
+    prepare_for_parsing(files.sparkSession)
     text = without_mark(F.col("content"))
 
     def n_records(values: Column) -> Column:

@@ -4,10 +4,11 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
-from cartage.functions.fields import to_field
-from cartage.sources import json_files
+from cartage.functions.columns import is_nested, quoted
+from cartage.sources.json_files import units_of_texts
+from cartage.sources.json_records import infer_schema, split_records
 
 PREVIEW_ROWS = 20
 CELL_WIDTH = 20
@@ -41,9 +42,8 @@ def _paths(path: str, data_type: DataType, nullable: bool) -> Iterator[tuple[str
 
 def describe_json(files: DataFrame) -> DataFrame:
     """The :func:`schema_table` inferred from every record of the JSON texts in ``content``."""
-    units = json_files.units_of_texts(files.select(F.col("content").alias("value")))
-    schema = json_files.infer_schema(json_files.records_of_units(units))
-    return schema_table(files.sparkSession, schema)
+    units = units_of_texts(files.select(F.col("content").alias("value")))
+    return schema_table(files.sparkSession, infer_schema(split_records(units, "value")))
 
 
 def preview(
@@ -64,12 +64,15 @@ def preview(
     places = [f"_{position}" for position in range(len(df.columns))]
     numbered = first.select(row_no.cast("int"), "*").toDF("row_no", *places)
     cells = (
-        _shortened(to_field(F.col(place), each.dataType), width).alias(each.name)
+        f"{_cell(place, each.dataType, width)} AS {quoted(each.name)}"
         for place, each in zip(places, df.schema)
     )
-    return numbered.select("row_no", *cells)
+    return numbered.selectExpr("row_no", *cells)
 
 
-def _shortened(text: Column, width: int) -> Column:
-    cut = F.concat(F.substring(text, 1, width - 3), F.lit("..."))
-    return F.when(text.isNull(), "null").when(F.length(text) > width, cut).otherwise(text)
+def _cell(column: str, data_type: DataType, width: int) -> str:
+    """SQL text, because building so many small expressions one call at a time is slow."""
+    as_text = "hex" if isinstance(data_type, BinaryType) else "string"
+    text = f"{'to_json' if is_nested(data_type) else as_text}({column})"
+    cut = f"concat(left({text}, {width - 3}), '...')"
+    return f"coalesce(if(length({text}) > {width}, {cut}, {text}), 'null')"

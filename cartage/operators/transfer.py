@@ -106,7 +106,7 @@ def transfer(
     passes_json_on = reading is JSON and writing is JSON and transform is None
     options = {"lossless": passes_json_on, **(read_options or {})}
     rows = read_files(files, reading, multiline=multiline, **options)
-    if not needs_bucket:
+    if not needs_bucket and files.root.contains(target):
         check_keeps_inputs(rows, target)
     shown = preview(rows, preview_rows).take(preview_rows) if preview_rows else []
     output = rows if transform is None else _around_corrupt_records(rows, transform)

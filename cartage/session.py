@@ -35,6 +35,18 @@ def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
+def prepare_for_parsing(spark: SparkSession) -> None:
+    """Make two settings that stay on the session, because Spark reads them when a query runs.
+
+    A repeated JSON key takes its last value instead of spoiling its object. And Spark stops
+    fusing operators where the fused code would be too long for the JVM to compile, which makes
+    wide parsing projections two to three times as fast.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for key, value in unless_set(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"}).items():
+        spark.conf.set(key, value)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -78,6 +90,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()``, fetched in one call to the JVM instead of one call per file."""
+    strings = getattr(df.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    uris = strings.join("\n", df._jdf.inputFiles())
+    return uris.split("\n") if uris else []
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as ``128MB`` in bytes; negative where it is switched off."""
     text = spark.conf.get(key).strip()

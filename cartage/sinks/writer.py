@@ -25,7 +25,7 @@ from cartage.formats import (
 )
 from cartage.functions import delimited
 from cartage.functions.columns import is_nested, named
-from cartage.session import EXACT_NAMES, settings
+from cartage.session import EXACT_NAMES, input_files, settings
 from cartage.sinks.backup import back_up, check_backup_folder
 from cartage.sinks.staging import Replacement, renames_are_cheap
 from cartage.sources.storage import Location
@@ -155,7 +155,7 @@ def check_destination(destination: Location) -> None:
 
 def check_keeps_inputs(df: DataFrame, destination: Location) -> None:
     """Refuse to replace a folder that holds any file ``df`` reads."""
-    if destination.exists() and destination.holds_any(df.inputFiles()):
+    if destination.exists() and destination.holds_any(input_files(df)):
         raise Refused("destroys_source", f"{destination} holds input files")
 
 

@@ -1,5 +1,7 @@
 """Reading CSV files without padding, cutting or trimming a record."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartage.functions.columns import all_of, with_shared_column
 from cartage.functions.csv import Dialect
 from cartage.functions.text import is_blank, without_mark
+from cartage.session import materialize
 from cartage.sources.lines import (
     PLACE,
     SPLIT,
@@ -21,6 +24,9 @@ from cartage.sources.selection import FILE_PATH, FileSet
 # Files up to this size are cut into records in memory, without a shuffle.
 WHOLE_FILE_BYTES = 32 << 20
 
+# Without a schema, the number of columns is the most common among this many first records.
+WIDTH_SAMPLE = 5_000
+
 
 def string_columns(width: int) -> StructType:
     """The schema of headerless CSV: ``_c0``, ``_c1`` and so on, all strings."""
@@ -45,23 +51,24 @@ def read_csv(
         records = _multiline_records(files, dialect, header is True, whole_file_bytes)
     else:
         records = files.lines().where(~is_blank(F.col("value")))
-    records = with_shared_column(records, FIELDS, dialect.split_fields(F.col("value")))
     if schema is None:
-        schema = string_columns(_usual_width(records))
+        schema = string_columns(_usual_width(records, dialect))
+    records = with_shared_column(records, FIELDS, dialect.split_fields(F.col("value")))
     if header == "names":
-        records = records.where(~_spells_names(schema, dialect))
-    return type_fields(records, "value", schema, dialect.unquote, non_finite).drop(FAULT)
+        records = records.where(~_spells_names(schema))
+    return type_fields(records, "value", schema, non_finite).drop(FAULT)
 
 
-def _usual_width(records: DataFrame) -> int:
-    """The most common width. Going by the first record would let one bad line reject the rest."""
-    return records.agg(F.mode(F.size(FIELDS), deterministic=True)).first()[0] or 1
+def _usual_width(records: DataFrame, dialect: Dialect) -> int:
+    """Going by the first record alone would let one bad line reject all the others."""
+    widths = Counter(records.select(dialect.width(F.col("value"))).take(WIDTH_SAMPLE))
+    return widths.most_common(1)[0][0][0] if widths else 1
 
 
-def _spells_names(schema: StructType, dialect: Dialect) -> Column:
+def _spells_names(schema: StructType) -> Column:
     """Whether a record begins with the column names, apart from case and underscores."""
     return all_of(
-        F.lower(F.replace(dialect.unquote(F.get(FIELDS, position)), F.lit("_"))).eqNullSafe(
+        F.lower(F.replace(F.get(FIELDS, position), F.lit("_"))).eqNullSafe(
             name.replace("_", "").lower()
         )
         for position, name in enumerate(schema.names)
@@ -71,13 +78,28 @@ def _spells_names(schema: StructType, dialect: Dialect) -> Column:
 def _multiline_records(
     files: FileSet, dialect: Dialect, drop_first: bool, whole_file_bytes: int
 ) -> DataFrame:
+    """Small files are cut in memory. Large ones are read by line, and split among tasks.
+
+    Only if one of their lines leaves a quote open must they be shuffled to join lines up. The
+    result is then stored, so that a preview and a write do not each repeat the shuffle.
+    """
     texts, long_lines = files.split_by_size(whole_file_bytes, lineSep="\n")
-    kept = [name for name in texts.columns if name != "value"]
-    found = dialect.split_records(without_mark(F.col("value")))
-    records = texts.select(*kept, F.posexplode(found).alias("_earlier", "value"))
-    if long_lines is not None:
-        records = records.unionByName(_stitch(with_places(long_lines), kept, dialect))
-    return (records.where(F.col("_earlier") > 0) if drop_first else records).drop("_earlier")
+    kept, line = [name for name in texts.columns if name != "value"], F.col("value")
+    found = dialect.split_records(without_mark(line))
+    records = texts.select(*kept, F.explode(F.slice(found, 1 + drop_first, 1 << 30)).alias("value"))
+    if long_lines is None:
+        return records
+    if drop_first or not long_lines.where(dialect.ends_inside_quotes(line)).isEmpty():
+        stitched = _stitch(with_places(long_lines), kept, dialect)
+        stitched = stitched.where(F.col("_earlier") >= int(drop_first)).drop("_earlier")
+        long_records = materialize(stitched, "records")
+    else:
+        long_records = long_lines.where(~line.isin("", "\r"))
+    return records.unionByName(long_records.withColumn("value", _without_return(line)))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
@@ -118,8 +140,7 @@ def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
         .groupBy(*kept, "_earlier")
         .agg(F.array_join(pieces["value"], "\n").alias("value"))
     )
-    records = numbered.where(is_whole_record).select(*spanning.columns).unionByName(spanning)
-    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    return numbered.where(is_whole_record).select(*spanning.columns).unionByName(spanning)
 
 
 def _track_quotes(effects: DataFrame, window: WindowSpec) -> DataFrame:

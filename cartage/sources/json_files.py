@@ -1,41 +1,27 @@
 """Reading JSON files of either layout without losing a record or changing a value.
 
 A file is cut into *units*: its non-blank lines if it is JSON Lines, otherwise its whole text.
-A unit that is one object is a record, and an array of objects is one record per element. Any
-other unit is corrupt, and is kept as text.
+:mod:`cartage.sources.json_records` finds the records in them. A corrupt unit is kept as text.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    FractionalType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from cartage.formats import CORRUPT_RECORD
 from cartage.functions import json
-from cartage.functions.columns import all_of, named, with_shared_column
+from cartage.functions.columns import named, with_shared_column
 from cartage.functions.text import LINE_BREAK, first_filled_line, is_blank, without_mark
-from cartage.session import EXACT_NAMES, settings
+from cartage.session import EXACT_NAMES, prepare_for_parsing, settings
+from cartage.sources.json_records import infer_schema, split_records, type_records
 from cartage.sources.lines import SPLIT
+from cartage.sources.records import FAULT
 from cartage.sources.selection import FILE_PATH, FileSet
 
 LAYOUT = "_layout"
 LINES = "lines"
 DOCUMENT = "document"
 
-# A record as a variant; null in the row of a corrupt unit.
-RECORD = "_record"
-
 # Files up to this size may be held in memory as one text. A variant holds at most 128 MiB.
 WHOLE_FILE_BYTES = 64 << 20
 
@@ -46,7 +32,7 @@ def units_of_texts(texts: DataFrame, multiline: bool | None = None) -> DataFrame
     Unless ``multiline`` says otherwise, a file is JSON Lines if its first non-blank line is a
     complete value. Judging by that line alone means a later bad line costs only itself.
     """
-    json.let_last_key_count(texts.sparkSession)
+    prepare_for_parsing(texts.sparkSession)
     text = F.col("value")
     is_lines = _is_complete(first_filled_line(text)) if multiline is None else F.lit(not multiline)
     cut = F.when(F.col(LAYOUT) == LINES, F.split(text, LINE_BREAK)).otherwise(F.array(text))
@@ -74,7 +60,7 @@ def units_of_files(
     A file too large to hold as one text is always judged by its first line. As JSON Lines it
     is split among tasks; as a document it is streamed and gives one unit per record.
     """
-    json.let_last_key_count(files.spark)
+    prepare_for_parsing(files.spark)
     if multiline is False:
         return _units_of_lines(files.lines())
     texts, long_lines = files.split_by_size(whole_file_bytes)
@@ -125,84 +111,27 @@ def with_records(units: DataFrame) -> DataFrame:
     return parsed.withColumn("records", json.records(F.col("_parsed"))).drop("_parsed")
 
 
-def records_of_units(units: DataFrame, split_arrays: bool = True) -> DataFrame:
-    """One row per record, in ``RECORD``, and per corrupt unit.
-
-    ``value`` keeps the text to show if the row is rejected: the unit's, or the element's.
-    Without ``split_arrays`` an array is corrupt like any other unit that is not an object.
-    """
-    text, value = F.col("value"), F.col("_parsed")
-    opens_object = text.rlike(r"\A[ \t\r\n]*+\{")
-    if not split_arrays:
-        return with_shared_column(units, RECORD, F.when(opens_object, json.parse(text)))
-    found = F.when(opens_object, F.array(value)).otherwise(json.records(value))
-    # The text of an array is dropped before the explosion, or each element would copy it.
-    own_text = F.when(opens_object | F.col("_found").isNull(), text)
-    no_record = F.array(F.lit(None).cast(VariantType()))
-    return (
-        with_shared_column(with_shared_column(units, "_parsed", json.parse(text)), "_found", found)
-        .withColumn("value", own_text)
-        .withColumn(RECORD, F.explode(F.coalesce("_found", no_record)))
-        .withColumn("value", F.coalesce("value", F.to_json(RECORD)))
-        .drop("_parsed", "_found")
-    )
-
-
-def infer_schema(records: DataFrame, lossless: bool = False) -> StructType:
-    """The union of the fields of all records, found in one distributed pass.
-
-    A field whose numbers are not all whole is a double, and one of mixed types is a string.
-    With ``lossless`` both are variants instead, so each value keeps its own type and digits.
-    """
-    with settings(records.sparkSession, EXACT_NAMES):
-        found = records.agg(F.schema_of_variant_agg(RECORD)).first()[0]
-    if found == "VOID":
-        return StructType()
-    return _settle(StructType.fromDDL(_as_ddl(found)), lossless)
-
-
-def _as_ddl(variant_schema: str) -> str:
-    """Spell ``OBJECT`` as ``STRUCT`` and quote every key, as a key may be an SQL keyword."""
-
-    def respell(match: re.Match) -> str:
-        return match["quoted"] or (f"`{match['key']}`:" if match["key"] else "STRUCT<")
-
-    return re.sub(r"(?P<quoted>`(?:[^`]|``)*`)|(?P<key>\w+):|OBJECT<", respell, variant_schema)
-
-
-def _settle(found: DataType, lossless: bool) -> DataType:
-    if isinstance(found, StructType):
-        return StructType([StructField(f.name, _settle(f.dataType, lossless)) for f in found])
-    if isinstance(found, ArrayType):
-        return ArrayType(_settle(found.elementType, lossless))
-    if isinstance(found, FractionalType):
-        return VariantType() if lossless else DoubleType()
-    if isinstance(found, VariantType) and lossless:
-        return found
-    return StringType() if isinstance(found, (NullType, VariantType)) else found
-
-
-def rows_of_records(records: DataFrame, checked: StructType, inferred: StructType) -> DataFrame:
-    """Spread records over columns: those of ``checked``, then the others of ``inferred``.
+def read_json(
+    files: FileSet, multiline: bool | None, checked: StructType, split_arrays: bool, lossless: bool
+) -> DataFrame:
+    """The records of ``files`` as rows: the keys of ``checked``, then all others as inferred.
 
     A record in which a checked key has another type is corrupt, like an unreadable unit: its
     columns are null and ``CORRUPT_RECORD`` holds its text. So does a record that an earlier
     transfer wrote to carry such a text.
     """
-    kept = [name for name in records.columns if name not in ("value", RECORD, LAYOUT)]
-    taken = {*checked.names, *kept, CORRUPT_RECORD}
-    further = [each for each in inferred if each.name not in taken]
-    found = F.col("_members")
-    is_good = found.isNotNull() & all_of(json.fits(found[f.name], f.dataType) for f in checked)
-    judged = with_shared_column(records, "_members", json.members(F.col(RECORD)))
-    judged = with_shared_column(judged, "_good", F.when(is_good, found))
-
-    good = F.col("_good")
-    carried = json.typed(good[CORRUPT_RECORD], StringType())
-    return judged.select(
-        *(json.cast(good[f.name], f.dataType).alias(f.name) for f in [*checked, *further]),
+    units = units_of_files(files, multiline)
+    inferred = infer_schema(split_records(units, "value", split_arrays), lossless)
+    kept = [name for name in units.columns if name not in ("value", LAYOUT)]
+    further = [f for f in inferred if f.name not in {*checked.names, *kept, CORRUPT_RECORD}]
+    carrier = StructField(CORRUPT_RECORD, StringType())
+    rows, (*values, carried) = type_records(
+        units, "value", checked, [*further, carrier], split_arrays
+    )
+    return rows.select(
+        *(value.alias(each.name) for value, each in zip(values, [*checked, *further])),
         *map(named, kept),
-        F.when(good.isNull(), F.col("value")).otherwise(carried).alias(CORRUPT_RECORD),
+        F.when(F.col(FAULT).isNull(), carried).otherwise(F.col("value")).alias(CORRUPT_RECORD),
     )
 
 

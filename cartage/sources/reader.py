@@ -18,8 +18,8 @@ from cartage.formats import (
 )
 from cartage.functions.columns import as_struct, named
 from cartage.functions.csv import BACKSLASH, Dialect
-from cartage.sources import json_files
 from cartage.sources.csv_files import read_csv
+from cartage.sources.json_files import read_json
 from cartage.sources.records import FAULT, decode_lines
 from cartage.sources.selection import FILE_PATH, FileSet, select_files
 
@@ -69,7 +69,7 @@ def read_files(
     record that did.
 
     :param schema: the columns. Without it, CSV has as many string columns as most of its
-        records, custom lines stay whole in ``Value``, JSON is inferred from all records, and
+        first records, custom lines stay whole in ``Value``, JSON is inferred from all records, and
         Parquet and ORC have the columns of all their files. JSON with a schema is trusted: it
         is read by Spark's own reader, and a record that does not fit fails the job.
     :param multiline: whether a CSV or JSON record may span lines. Unset, it may in CSV, and
@@ -95,12 +95,10 @@ def read_files(
         rows = read_csv(files, schema, multiline is not False, dialect, header, non_finite)
     elif file_format is JSON and schema is None:
         checked = StructType() if expect is None else as_struct(expect)
-        units = json_files.units_of_files(files, multiline)
-        records = json_files.records_of_units(units, split_arrays)
-        inferred = json_files.infer_schema(records, lossless)
-        rows = json_files.rows_of_records(records, checked, inferred)
+        rows = read_json(files, multiline, checked, split_arrays, lossless)
     else:
         rows = _read_natively(files, file_format, schema, bool(multiline), spark_options or {})
+        return rows if path_column is None else files.with_paths(rows, path_column)
     if path_column is None:
         return rows.drop(FILE_PATH)
     return rows.withColumnRenamed(FILE_PATH, path_column)
@@ -136,4 +134,4 @@ def _read_natively(
         )
     else:
         reader = reader.option("mergeSchema", True)
-    return files.with_paths(files.load(reader.options(**spark_options)))
+    return files.load(reader.options(**spark_options))

@@ -1,8 +1,6 @@
 """From delimited records to typed rows, for CSV and the custom format alike."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -10,8 +8,9 @@ from cartage.formats import CORRUPT_RECORD
 from cartage.functions import delimited
 from cartage.functions.columns import all_of, named, with_shared_column
 from cartage.functions.fields import from_field
+from cartage.session import prepare_for_parsing
 
-# Why a record does not fit its schema: WRONG_WIDTH, BAD_VALUE, or null if it fits.
+# Why a record does not fit its schema; null if it fits.
 FAULT = "_fault"
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
@@ -20,11 +19,7 @@ FIELDS = "_fields"
 
 
 def type_fields(
-    records: DataFrame,
-    text_column: str,
-    schema: StructType,
-    unquote: Callable[[Column], Column] | None = None,
-    non_finite: bool = False,
+    records: DataFrame, text_column: str, schema: StructType, non_finite: bool = False
 ) -> DataFrame:
     """Turn the array ``FIELDS`` into the columns of ``schema``, by position.
 
@@ -32,10 +27,10 @@ def type_fields(
     loses anything that way has its ``FAULT``, and its text in ``CORRUPT_RECORD``. The other
     columns of ``records`` are kept.
     """
+    prepare_for_parsing(records.sparkSession)
     values, readable = [], []
     for position, each in enumerate(schema):
         text = F.get(FIELDS, position)
-        text = text if unquote is None else unquote(text)
         value = from_field(text, each.dataType, non_finite)
         values.append(value.alias(each.name))
         if not isinstance(each.dataType, StringType):
@@ -52,4 +47,4 @@ def decode_lines(
 ) -> DataFrame:
     """Split pipe-delimited lines and type them as :func:`type_fields` does."""
     split = with_shared_column(lines, FIELDS, delimited.split_fields(F.col(text_column)))
-    return type_fields(split, text_column, schema, non_finite=non_finite)
+    return type_fields(split, text_column, schema, non_finite)

@@ -17,8 +17,9 @@ with ``_`` or a dot. The custom format also reads the files directly inside a ma
 import re
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
@@ -60,6 +61,10 @@ class FileSet:
     def spark(self) -> SparkSession:
         return self.root.spark
 
+    @cached_property
+    def _path(self) -> Column:
+        return scanned_path(self.root.path_in_filesystem)
+
     def load(self, reader: DataFrameReader) -> DataFrame:
         """Scan the files with a reader whose format and options are already set."""
         if self.name_filter is None:
@@ -68,17 +73,16 @@ class FileSet:
             reader = reader.option("pathGlobFilter", self.name_filter)
         with listing_settings(self.spark):
             rows = reader.load([] if self.is_empty else self.glob)
-        path = scanned_path(self.root.path_in_filesystem)
         # A filter on file metadata prunes whole files before any is opened.
-        return rows if self.wanted is None else rows.where(path.rlike(self.wanted))
+        return rows if self.wanted is None else rows.where(self._path.rlike(self.wanted))
 
     def glob_of(self, relative_path: str) -> str:
         """The glob that matches one of the files and nothing else."""
         return escape_glob(f"{self.root.uri.rstrip('/')}/{relative_path}")
 
-    def with_paths(self, scan: DataFrame) -> DataFrame:
-        """Add ``FILE_PATH`` to a scan. It costs nothing unless it is selected later."""
-        return scan.withColumn(FILE_PATH, scanned_path(self.root.path_in_filesystem))
+    def with_paths(self, scan: DataFrame, name: str = FILE_PATH) -> DataFrame:
+        """Add each row's relative path to a scan. It costs nothing unless it is selected later."""
+        return scan.withColumn(name, self._path)
 
     def lines(self, **options) -> DataFrame:
         """One row per line, in ``value``. Large files are split among tasks."""

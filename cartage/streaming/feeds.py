@@ -97,9 +97,8 @@ def count_intake(
     There is no watermark, so a late line counts in its own hour. State is one row per sender and
     hour, and each batch writes only the rows it changed; read them with :func:`read_intake`.
     """
-    json.let_last_key_count(feed.sparkSession)
     line = F.col("line")
-    is_unparsable = ~json.is_object(json.parse(line)) & ~is_blank(line)
+    is_unparsable = ~is_blank(line) & ~json.is_one_object(line)
     hourly = (
         feed.groupBy("sender", F.window("sent_at", "1 hour"))
         .agg(
