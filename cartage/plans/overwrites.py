@@ -1,10 +1,10 @@
 """Every transfer replaces its whole destination. These jobs show what that would cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartage.functions import paths
-from cartage.plans.timeline import SLICE_BITS, in_turn, nearest_mark
+from cartage.plans.timeline import SLICE_BITS, fold_other_turns, in_turn
 from cartage.skew import salted_join
 
 
@@ -41,14 +41,28 @@ def assess_overwrites(requests: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def with_wipers(writes: DataFrame, mark: Column, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """Add ``wiper``: the ``mark`` of the first later write to a ``destination`` or a folder above.
+
+    ``mark`` must sort as ``turn`` does. Each write asks once per folder above it, so none is
+    compared with all the others.
+    """
+    destination = F.col("destination")
+    events = writes.withColumn("folder", F.explode(paths.path_and_folders(destination)))
+    events = events.withColumn("mark", F.when(F.col("folder") == destination, mark))
+    return (
+        fold_other_turns(events, "folder", {"mark": F.min}, later=True, slice_bits=slice_bits)
+        .groupBy(writes.columns)
+        .agg(F.min(F.coalesce("mark_near", "mark_far")).alias("wiper"))
+    )
+
+
 def first_overwriters(requests: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
     """For each request, the first later one that writes to its destination or a folder above.
 
     ``wiped_by`` is that request and ``seconds_kept`` the time until then; both are null for
-    output that lasts. Each request asks once per folder above it, so none is compared with
-    all the others.
+    output that lasts.
     """
-    destination = F.col("destination")
     queue = in_turn(
         requests.where(F.col("write_path").isNotNull()).select(
             "request_id",
@@ -56,19 +70,10 @@ def first_overwriters(requests: DataFrame, slice_bits: int = SLICE_BITS) -> Data
             paths.without_trailing_slashes(F.col("write_path")).alias("destination"),
         )
     )
-    own_write = F.struct("turn", "request_id", "submitted_at")
-    events = queue.withColumn("folder", F.explode(paths.path_and_folders(destination))).withColumn(
-        "mark", F.when(F.col("folder") == destination, own_write)
-    )
     kept = F.col("wiper.submitted_at") - F.col("submitted_at")
-    return (
-        nearest_mark(events, "folder", later=True, slice_bits=slice_bits)
-        .groupBy("request_id", "destination", "submitted_at")
-        .agg(F.min("nearest").alias("wiper"))
-        .select(
-            "request_id",
-            "destination",
-            F.col("wiper.request_id").alias("wiped_by"),
-            kept.cast("bigint").alias("seconds_kept"),
-        )
+    return with_wipers(queue, F.struct("turn", "request_id", "submitted_at"), slice_bits).select(
+        "request_id",
+        "destination",
+        F.col("wiper.request_id").alias("wiped_by"),
+        kept.cast("bigint").alias("seconds_kept"),
     )

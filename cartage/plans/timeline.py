@@ -1,6 +1,12 @@
-"""The order of a queue, and the nearest event before or after each request."""
+"""The order of a queue, and what happens to a key before and after each turn.
 
-from pyspark.sql import DataFrame, Window
+One key may hold most of the queue, so no window here covers a whole key. Each runs inside
+slices of turns, and then across slices on a table with one row per slice.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartage.session import materialize
@@ -19,29 +25,25 @@ def in_turn(requests: DataFrame) -> DataFrame:
     return materialize(ordered.withColumn("turn", F.monotonically_increasing_id()), "queue")
 
 
-def nearest_mark(
-    events: DataFrame, key: str, later: bool, slice_bits: int = SLICE_BITS
+def fold_other_turns(
+    events: DataFrame,
+    key: str,
+    folds: Mapping[str, Callable[[str], Column]],
+    later: bool = False,
+    slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
-    """Add ``nearest``: the ``mark`` of the same ``key`` at the closest later, or earlier, turn.
+    """Aggregate, for each row, the rows of its ``key`` with an earlier, or a later, ``turn``.
 
-    ``mark`` is null in rows that only ask, and must otherwise sort as its row's ``turn`` does.
-    One key may hold most of the queue, so the search runs inside slices of turns, and across
-    slices on one row per slice.
+    ``folds`` gives a function such as ``F.min`` or ``F.sum`` per column. The result for ``c``
+    comes in two parts for the caller to combine, either of which may be null: ``c_near`` from
+    the row's own slice, and ``c_far`` from the slices beyond.
     """
-    closest, direction = (F.min, F.desc) if later else (F.max, F.asc)
-    passed = (Window.unboundedPreceding, -1)
+    direction, passed = F.desc if later else F.asc, (Window.unboundedPreceding, -1)
     in_slice = Window.partitionBy(key, "_slice").orderBy(direction("turn")).rangeBetween(*passed)
     across = Window.partitionBy(key).orderBy(direction("_slice")).rowsBetween(*passed)
     sliced = events.withColumn("_slice", F.shiftright("turn", slice_bits))
-    beyond = (
-        sliced.groupBy(key, "_slice")
-        .agg(closest("mark").alias("mark"))
-        .select(key, "_slice", closest("mark").over(across).alias("_beyond"))
-        .where(F.col("_beyond").isNotNull())
-    )
-    return (
-        sliced.withColumn("nearest", closest("mark").over(in_slice))
-        .join(beyond, [key, "_slice"], "left")
-        .withColumn("nearest", F.coalesce("nearest", "_beyond"))
-        .drop("_slice", "_beyond")
-    )
+    near = {f"{name}_near": fold(name).over(in_slice) for name, fold in folds.items()}
+    far = {f"{name}_far": fold(name).over(across) for name, fold in folds.items()}
+    totals = (fold(name).alias(name) for name, fold in folds.items())
+    slices = sliced.groupBy(key, "_slice").agg(*totals).withColumns(far).drop(*folds)
+    return sliced.withColumns(near).join(slices, [key, "_slice"]).drop("_slice")

@@ -78,11 +78,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 
-def materialize_counting(df: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also counting the rows that meet ``condition`` as they pass."""
+def materialize_counting(df: DataFrame, label: str, *conditions: Column) -> tuple:
+    """:func:`materialize`, followed by how many rows met each of ``conditions`` as they passed."""
     seen = Observation()
-    table = materialize(df.observe(seen, F.count_if(condition).alias("rows")), label)
-    return table, seen.get["rows"]
+    counts = (F.count_if(each).alias(str(place)) for place, each in enumerate(conditions))
+    table = materialize(df.observe(seen, *counts), label)
+    return table, *(seen.get[str(place)] for place in range(len(conditions)))
 
 
 def estimated_bytes(df: DataFrame) -> int:

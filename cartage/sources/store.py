@@ -11,7 +11,7 @@ from cartage.sources.storage import Location
 
 # S3's rule for bucket names: 3 to 63 lower-case letters, digits, dots and hyphens, starting
 # and ending with a letter or digit, without doubled dots and not shaped like an IP address.
-BUCKET_NAME = r"(?!.*\.\.)(?![0-9]+(?:\.[0-9]+){3}$)[a-z0-9][a-z0-9.-]{1,61}[a-z0-9]"
+BUCKET_NAME = r"^(?!.*\.\.)(?![0-9]+(?:\.[0-9]+){3}$)[a-z0-9][a-z0-9.-]{1,61}[a-z0-9](?![\s\S])"
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import pytest
 from cartage.jobs import audits, exports, queue, storage
 from cartage.jobs.tables import sql_statement
 from tests.support import expected, grammar
+from tests.support.queue import run_one_by_one
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows_of
 
 STATED_IN_SQL = [
@@ -36,6 +37,7 @@ BRUTE_FORCED = [
     (queue.transfer_sizes, expected.transfer_sizes, ["transfer_requests", "file_listing"]),
     (queue.data_lineage, expected.data_lineage, ["transfer_requests"]),
     (queue.transfer_waves, expected.transfer_waves, ["transfer_requests"]),
+    (queue.queue_outcomes, run_one_by_one, ["transfer_requests", "file_listing", "store_buckets"]),
     (audits.json_schema, expected.json_schema, ["json_files"]),
     (audits.multiline_losses, expected.multiline_losses, ["json_files"]),
     (audits.csv_widths, expected.csv_widths, ["csv_files"]),
