@@ -4,6 +4,8 @@ from cartage.errors import Refused, WriteFailed
 from cartage.formats import CORRUPT_RECORD
 from cartage.functions.csv import BACKSLASH, SPREADSHEET
 from cartage.operators.inspection import preview, schema_table
+from cartage.operators.mirroring import mirror
+from cartage.operators.reconcile import differences, fingerprint
 from cartage.operators.transfer import TransferReport, transfer
 from cartage.sinks.backup import back_up
 from cartage.sinks.writer import WriteReport, write
@@ -21,7 +23,10 @@ __all__ = [
     "WriteFailed",
     "WriteReport",
     "back_up",
+    "differences",
+    "fingerprint",
     "list_files",
+    "mirror",
     "preview",
     "read",
     "schema_table",

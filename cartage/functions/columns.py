@@ -24,6 +24,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda pooled, more: pooled.unionByName(more), tables)
+
+
 def with_shared_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is used.
 

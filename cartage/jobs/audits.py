@@ -1,10 +1,9 @@
 """Reports on the contents of datasets: what is in them, and what a copy could change."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.functions.columns import union_all
 from cartage.jobs.tables import SPREADSHEET_FOLDER, load
 from cartage.operators import detection, feeds, file_audits, inspection, profiling
 from cartage.session import on_all_cores
@@ -48,7 +47,7 @@ def content_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in ("json_files", "csv_files", "text_files")
     )
-    return detection.detect_formats(reduce(lambda pooled, more: pooled.union(more), folders))
+    return detection.detect_formats(union_all(folders))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

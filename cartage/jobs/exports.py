@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.formats import CORRUPT_RECORD
+from cartage.functions.columns import union_all
 from cartage.jobs.tables import (
     BOOK,
     BOOK_KEYS,
@@ -17,6 +18,7 @@ from cartage.jobs.tables import (
 )
 from cartage.operators import loading
 from cartage.operators.feeds import LOADED
+from cartage.operators.reconcile import fingerprint
 from cartage.operators.sampling import sample_by_key
 from cartage.session import scratch_folder
 from cartage.sinks.writer import write
@@ -100,6 +102,21 @@ def books_through_formats(
     return with_readable_cover(read(spark, *stops[-1]))
 
 
+def checked_swatch_copies(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Copy the swatches to each format that holds structs, and check each by its fingerprint."""
+    root = destination or scratch_folder(spark, "copies")
+    swatches = load(spark, data_dir, "swatches")
+    n_rows, checksum = fingerprint(swatches).first()
+    checks = (
+        fingerprint(_round_trip(swatches, name, f"{root}/{name}")).withColumn("format", F.lit(name))
+        for name in ("parquet", "orc", "avro", "json")
+    )
+    is_faithful = (F.col("n_rows") == n_rows) & (F.col("checksum") == checksum)
+    return union_all(checks).select("format", "n_rows", is_faithful.alias("is_faithful"))
+
+
 def book_feed_as_table(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

@@ -1,14 +1,13 @@
 """Loading raw records into typed tables. What does not fit goes to a quarantine folder."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartage.formats import CORRUPT_RECORD
-from cartage.functions.columns import named
+from cartage.functions.columns import named, union_all
 from cartage.functions.csv import Dialect
 from cartage.operators.feeds import LOADED, check_lines, once_each
 from cartage.operators.transfer import transfer
@@ -64,8 +63,7 @@ def load_csv_exports(
         )
         for path, dialect in sources.items()
     )
-    records = reduce(lambda pooled, more: pooled.union(more), parts)
-    return write(records, table_format, table, rejects_to=quarantine)
+    return write(union_all(parts), table_format, table, rejects_to=quarantine)
 
 
 def convert_through(

@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartage.formats import MICROSECOND_TIMESTAMPS
 from cartage.functions.columns import named
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row, ``n_rows`` and ``checksum``, that is the same for equal bags of rows.
+
+    The checksum is a sum of row hashes, so order and file boundaries do not matter, and each
+    task sends one row. Compare fingerprints first, and ask for :func:`differences` only if they
+    differ.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), MICROSECOND_TIMESTAMPS))
+    total = F.coalesce(F.sum(F.col("hash").cast("decimal(38, 0)")), F.lit(0))
+    return df.select(row_hash.alias("hash")).agg(
+        F.count("*").alias("n_rows"), total.cast("string").alias("checksum")
+    )
+
+
 def differences(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Each distinct row that the two tables hold a different number of times.
 

@@ -1,26 +1,16 @@
-"""Byte-for-byte backups, copied by the executors."""
+"""Byte-for-byte backups of a folder that is about to be replaced."""
 
-import hashlib
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cartage.errors import Refused
 from cartage.session import materialize
+from cartage.sinks.copying import copy_files
 from cartage.sinks.staging import Replacement, renames_are_cheap
 from cartage.sources.listing import list_files
-from cartage.sources.storage import Location, WorkFolder
-from cartage.sources.store import task_filesystem
-
-MANIFEST = "path string, size_bytes bigint, md5 string"
-
-_CHUNK_BYTES = 8 << 20
+from cartage.sources.storage import Location
 
 
-def check_backup_folder(source: Location, backup: Location) -> None:
+def _check_backup_folder(source: Location, backup: Location) -> None:
     """A backup must lie apart from what it protects, and must not bury an earlier one."""
     if backup.bucket_is_missing():
         raise Refused("no_backup_bucket", backup.bucket)
@@ -35,66 +25,12 @@ def back_up(spark: SparkSession, folder: str, backup_folder: str) -> DataFrame:
 
     Hidden and empty files are copied too, and a missing folder gives an empty backup. The copy
     is complete when this returns its manifest: ``path``, ``size_bytes`` and ``md5`` per file.
-    Files are streamed, so their size is not limited by memory.
+    On a filesystem the backup folder appears only then.
     """
     source, backup = Location(spark, folder), Location(spark, backup_folder)
-    check_backup_folder(source, backup)
+    _check_backup_folder(source, backup)
+    files = materialize(list_files(spark, folder), "listing")
     if not renames_are_cheap(backup):
-        return _copy_all(source, backup, None)
-    unfinished = WorkFolder(backup, "copying")
-    unfinished.make_folder()
-    try:
-        with Replacement(backup) as replacement:
-            replacement.folder.make_folder()
-            return _copy_all(source, replacement.folder, unfinished)
-    finally:
-        unfinished.discard()
-
-
-def _copy_all(source: Location, target: Location, unfinished: Location | None) -> DataFrame:
-    copier = _file_copier(
-        *task_filesystem(source),
-        *task_filesystem(target),
-        None if unfinished is None else task_filesystem(unfinished)[1],
-    )
-    paths = list_files(source.spark, source.uri).select("path")
-    # Dealing the files out again keeps one crowded subfolder from falling to one task.
-    tasks = source.spark.sparkContext.defaultParallelism
-    return materialize(paths.repartition(tasks, "path").mapInArrow(copier, MANIFEST), "manifest")
-
-
-def _file_copier(
-    source_files: arrow_fs.FileSystem,
-    source_root: str,
-    target_files: arrow_fs.FileSystem,
-    target_root: str,
-    unfinished_root: str | None,
-):
-    """A task function that copies the files it is given and describes each copy.
-
-    A lost or duplicated task never leaves half a file. On a filesystem each copy is made under
-    ``unfinished_root`` and then moved; a store shows an object only once it is complete.
-    """
-
-    def copy_file(path: str) -> dict:
-        final = f"{target_root}/{path}"
-        draft = final if unfinished_root is None else f"{unfinished_root}/{uuid.uuid4().hex}"
-        digest, size = hashlib.md5(usedforsecurity=False), 0
-        with (
-            source_files.open_input_stream(f"{source_root}/{path}", compression=None) as reader,
-            target_files.open_output_stream(draft, compression=None) as writer,
-        ):
-            while chunk := reader.read(_CHUNK_BYTES):
-                digest.update(chunk)
-                size += writer.write(chunk)
-        if draft != final:
-            target_files.create_dir(final.rpartition("/")[0])
-            target_files.move(draft, final)
-        return {"path": path, "size_bytes": size, "md5": digest.hexdigest()}
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pylist(list(map(copy_file, batch["path"].to_pylist())))
-
-    return copy_files
+        return copy_files(files, source, backup)
+    with Replacement(backup) as replacement:
+        return copy_files(files, source, replacement.folder)

@@ -26,7 +26,7 @@ from cartage.formats import (
 from cartage.functions import delimited
 from cartage.functions.columns import is_nested, named
 from cartage.session import EXACT_NAMES, input_files, settings
-from cartage.sinks.backup import back_up, check_backup_folder
+from cartage.sinks.backup import back_up
 from cartage.sinks.staging import Replacement, renames_are_cheap
 from cartage.sources.storage import Location
 
@@ -113,10 +113,7 @@ def write(
         check_keeps_inputs(df, destination)
     if rejects_to is not None:
         _check_rejects_folder(df, Location(spark, rejects_to), destination)
-    manifest = None
-    if backup_to is not None:
-        check_backup_folder(destination, Location(spark, backup_to))
-        manifest = back_up(spark, path, backup_to)
+    manifest = None if backup_to is None else back_up(spark, path, backup_to)
 
     rejects_mode = "append" if adds_files else "overwrite"
     try:

@@ -28,6 +28,7 @@ STATED_IN_SQL = [
     (exports.books_as_avro, "unchanged_books"),
     (exports.books_through_formats, "unchanged_books"),
     (exports.swatches_as_parquet, "unchanged_swatches"),
+    (exports.checked_swatch_copies, "faithful_swatch_copies"),
     (exports.books_as_csv, "books_as_csv"),
     (exports.titles_as_text, "titles_as_text"),
     (exports.roster_users_as_csv, "roster_users_as_csv"),
