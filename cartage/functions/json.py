@@ -42,8 +42,9 @@ _JSON_TYPES = {
 # The types whose JSON values need no conversion.
 PLAIN_TYPES = (StringType, BooleanType, LongType, DoubleType)
 
-# How a string begins if Spark's parser may have made it out of another JSON type.
-_LIKE_ANOTHER_TYPE = r"\A(?:[\[{]|(?:true|false|-?(?:Infinity|[0-9.]++(?:[eE][+-]?[0-9]++)?))\z)"
+# The strings that Spark's parser may have made out of another JSON type. It spells a number
+# that overflows a double as Infinity, in quotes.
+_LIKE_ANOTHER_TYPE = r'\A(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE][+-]?[0-9]++)?|"-?Infinity")\z)'
 
 _UNREADABLE = "_unreadable_json"
 _STRICT = {

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartage.formats import TEXT
 from cartage.session import cores, materialize
-from cartage.sinks.writer import check_keeps_inputs, write
+from cartage.sinks.checks import check_keeps_inputs
+from cartage.sinks.writer import write
 from cartage.skew import salted_join
 from cartage.sources.lines import PLACE, SPLIT, with_places
 from cartage.sources.selection import FILE_PATH, select_files

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartage.errors import Refused
 from cartage.plans.inventory import mirror_actions
 from cartage.session import materialize
+from cartage.sinks.checks import check_apart, check_destination
 from cartage.sinks.copying import copy_files
-from cartage.sinks.writer import check_destination
 from cartage.sources.listing import list_files
 from cartage.sources.storage import Location
 
@@ -24,8 +24,7 @@ def mirror(spark: SparkSession, source: str, destination: str) -> DataFrame:
     if original.bucket_is_missing() or not original.is_folder():
         raise Refused("missing_source", f"{original} is not a folder")
     check_destination(copy)
-    if original.contains(copy) or copy.contains(original):
-        raise Refused("mirror_overlaps", f"{original} and {copy} must lie apart")
+    check_apart(original, copy, "mirror_overlaps")
 
     def side(folder: str, root: str) -> DataFrame:
         rooted = {"path": F.concat(F.lit(root), "path"), "etag": F.lit(None).cast("string")}

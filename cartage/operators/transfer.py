@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, JSON, find_format
 from cartage.operators.inspection import PREVIEW_ROWS, preview
-from cartage.sinks.writer import WriteReport, check_destination, check_keeps_inputs, write
+from cartage.sinks.checks import check_destination, check_keeps_inputs
+from cartage.sinks.writer import WriteReport, write
 from cartage.sources.reader import read_files
 from cartage.sources.selection import FileSet, select_files
 from cartage.sources.storage import Location

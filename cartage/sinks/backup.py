@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartage.errors import Refused
 from cartage.session import materialize
+from cartage.sinks.checks import check_apart, check_destination
 from cartage.sinks.copying import copy_files
 from cartage.sinks.staging import Replacement, renames_are_cheap
 from cartage.sources.listing import list_files
 from cartage.sources.storage import Location
 
 
-def _check_backup_folder(source: Location, backup: Location) -> None:
-    """A backup must lie apart from what it protects, and must not bury an earlier one."""
-    if backup.bucket_is_missing():
-        raise Refused("no_backup_bucket", backup.bucket)
-    if source.contains(backup) or backup.contains(source):
-        raise Refused("backup_overlaps", f"{backup} and {source} must lie apart")
-    if backup.is_file() or backup.has_entries():
-        raise Refused("backup_exists", f"{backup} is not empty")
-
-
 def back_up(spark: SparkSession, folder: str, backup_folder: str) -> DataFrame:
     """Copy every file under ``folder`` to the same relative path under ``backup_folder``.
 
@@ -28,7 +19,10 @@ def back_up(spark: SparkSession, folder: str, backup_folder: str) -> DataFrame:
     On a filesystem the backup folder appears only then.
     """
     source, backup = Location(spark, folder), Location(spark, backup_folder)
-    _check_backup_folder(source, backup)
+    check_destination(backup)
+    check_apart(source, backup, "backup_overlaps")
+    if backup.has_entries():
+        raise Refused("backup_exists", f"{backup} is not empty")
     files = materialize(list_files(spark, folder), "listing")
     if not renames_are_cheap(backup):
         return copy_files(files, source, backup)

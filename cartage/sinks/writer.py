@@ -25,8 +25,9 @@ from cartage.formats import (
 )
 from cartage.functions import delimited
 from cartage.functions.columns import is_nested, named
-from cartage.session import EXACT_NAMES, input_files, settings
+from cartage.session import EXACT_NAMES, settings
 from cartage.sinks.backup import back_up
+from cartage.sinks.checks import check_apart, check_destination, check_keeps_inputs
 from cartage.sinks.staging import Replacement, renames_are_cheap
 from cartage.sources.storage import Location
 
@@ -139,26 +140,8 @@ def write(
     )
 
 
-def check_destination(destination: Location) -> None:
-    """A destination must be a folder, or a place where one can be made."""
-    if destination.bucket_is_missing():
-        raise Refused("no_destination_bucket", destination.bucket)
-    nearest = destination
-    while nearest.parent is not None and not nearest.exists():
-        nearest = nearest.parent
-    if nearest.is_file():
-        raise Refused("destination_is_file", nearest.uri)
-
-
-def check_keeps_inputs(df: DataFrame, destination: Location) -> None:
-    """Refuse to replace a folder that holds any file ``df`` reads."""
-    if destination.exists() and destination.holds_any(input_files(df)):
-        raise Refused("destroys_source", f"{destination} holds input files")
-
-
 def _check_rejects_folder(df: DataFrame, rejects: Location, destination: Location) -> None:
-    if rejects.contains(destination) or destination.contains(rejects):
-        raise Refused("rejects_overlap", f"{rejects} and {destination} must lie apart")
+    check_apart(rejects, destination, "rejects_overlap")
     check_destination(rejects)
     check_keeps_inputs(df, rejects)
 

@@ -86,20 +86,38 @@ def _multiline_records(
     texts, long_lines = files.split_by_size(whole_file_bytes, lineSep="\n")
     kept, line = [name for name in texts.columns if name != "value"], F.col("value")
     found = dialect.split_records(without_mark(line))
-    records = texts.select(*kept, F.explode(F.slice(found, 1 + drop_first, 1 << 30)).alias("value"))
+    if drop_first:
+        found = F.filter(found, lambda _, place: place > 0)
+    records = texts.select(*kept, F.explode(found).alias("value"))
     if long_lines is None:
         return records
-    if drop_first or not long_lines.where(dialect.ends_inside_quotes(line)).isEmpty():
+    long_lines = long_lines.withColumn("_file_bytes", F.col("_metadata.file_size"))
+    if drop_first or _need_stitching(long_lines, dialect):
         stitched = _stitch(with_places(long_lines), kept, dialect)
         stitched = stitched.where(F.col("_earlier") >= int(drop_first)).drop("_earlier")
-        long_records = materialize(stitched, "records")
-    else:
-        long_records = long_lines.where(~line.isin("", "\r"))
-    return records.unionByName(long_records.withColumn("value", _without_return(line)))
+        return records.unionByName(materialize(stitched, "records"))
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.union(long_lines.select(*kept, bare.alias("value")).where(line != ""))
+
+
+def _lacks_last_break(line_bytes: Column) -> Column:
+    """A scan does not say whether a file ends in a line break, but its size does.
+
+    ``line_bytes`` counts one break for every line. The file may also start with a three-byte
+    mark. A compressed file is taken to end in a break.
+    """
+    return (F.col("_file_bytes") - line_bytes).isin(-1, 2)
 
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _need_stitching(lines: DataFrame, dialect: Dialect) -> bool:
+    """Whether a line leaves a quote open, or a CR at a line's end might be data."""
+    line = F.col("value")
+    may_end_in_return = F.bool_or(line.endswith("\r")) & _lacks_last_break(
+        F.sum(F.octet_length(line) + 1)
+    )
+    needs = F.bool_or(dialect.ends_inside_quotes(line)) | may_end_in_return
+    per_file = lines.groupBy("_metadata.file_path", "_file_bytes").agg(needs.alias("needs"))
+    return not per_file.where("needs").isEmpty()
 
 
 def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
@@ -109,12 +127,11 @@ def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
     forces it whatever it was. So does a whole split, and so the same running calculation gives
     first each split's starting state and then each line's.
 
-    ``_earlier`` counts the file's records before this one. The last line break of a file ends
-    its last record here even if a quote is still open.
+    ``_earlier`` counts the file's records before this one.
     """
     line = F.col("value")
     opens = dialect.ends_inside_quotes(line)
-    stays_open = dialect.ends_inside_quotes(F.concat(F.lit('"'), line))
+    stays_open = ~line.contains('"') | dialect.ends_inside_quotes(F.concat(F.lit('"'), line))
     effects = lines.withColumns({"_opens": opens, "_stays_open": stays_open}).withColumns(
         {
             "_forces": F.when(F.col("_opens") == F.col("_stays_open"), F.col("_opens").cast("int")),
@@ -123,24 +140,24 @@ def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
         }
     )
     tracked = _track_quotes(effects, within_split())
-    splits = _split_starts(tracked)
-
-    starts_record = ~_inside(F.col("_starts_inside"))
+    is_unended = F.col("_ends_unended") & F.lead(PLACE).over(within_split()).isNull()
     so_far = within_split().rowsBetween(Window.unboundedPreceding, 0)
     numbered = (
-        tracked.join(splits, [FILE_PATH, SPLIT])
-        .withColumn("_starts", starts_record)
-        .where(F.col("_filled") | ~F.col("_starts"))
+        tracked.join(_split_starts(tracked), [FILE_PATH, SPLIT])
+        .withColumns({"_starts": ~_inside(F.col("_starts_inside")), "_is_unended": is_unended})
+        .where("_filled OR _is_unended OR NOT _starts")
         .withColumn("_earlier", F.col("_offset") + F.count_if("_starts").over(so_far) - 1)
+        .withColumn("value", F.concat(line, F.when(F.col("_is_unended"), "").otherwise("\n")))
     )
     is_whole_record = F.col("_starts") & ~F.col("_opens")
     pieces = F.array_sort(F.collect_list(F.struct(SPLIT, PLACE, "value")))
     spanning = (
         numbered.where(~is_whole_record)
         .groupBy(*kept, "_earlier")
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
+        .agg(F.array_join(pieces["value"], "").alias("value"))
     )
-    return numbered.where(is_whole_record).select(*spanning.columns).unionByName(spanning)
+    records = numbered.where(is_whole_record).select(*spanning.columns).unionByName(spanning)
+    return records.withColumn("value", F.explode(dialect.split_records(line)))
 
 
 def _track_quotes(effects: DataFrame, window: WindowSpec) -> DataFrame:
@@ -157,10 +174,11 @@ def _inside(at_first: Column) -> Column:
 
 
 def _split_starts(tracked: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside quotes, and how many records start before it."""
+    """Per split: its starting state, the records before it, and if it ends a file mid-line."""
     forcing_place = F.when(F.col("_forces").isNotNull(), F.col(PLACE))
     last_anchor = F.max_by(F.col("_forces") + F.col("_flipped"), forcing_place)
-    summary = tracked.groupBy(FILE_PATH, SPLIT).agg(
+    summary = tracked.groupBy(FILE_PATH, SPLIT, "_file_bytes").agg(
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
         ((last_anchor + F.sum("_flips")) % 2).alias("_forces"),
         F.when(last_anchor.isNull(), F.sum("_flips")).otherwise(0).alias("_flips"),
         F.count_if(F.col("_filled") & ~_inside(F.lit(False))).alias("_if_outside"),
@@ -168,9 +186,12 @@ def _split_starts(tracked: DataFrame) -> DataFrame:
     )
     starts_inside = _inside(F.lit(False))
     started = F.when(starts_inside, F.col("_if_inside")).otherwise(F.col("_if_outside"))
+    is_last = F.lead(SPLIT).over(across_splits()).isNull()
+    bytes_so_far = F.sum("_bytes").over(across_splits())
     return _track_quotes(summary, across_splits()).select(
         FILE_PATH,
         SPLIT,
         starts_inside.alias("_starts_inside"),
         sum_before(started, across_splits()).alias("_offset"),
+        (is_last & _lacks_last_break(bytes_so_far)).alias("_ends_unended"),
     )

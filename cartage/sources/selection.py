@@ -31,6 +31,10 @@ from cartage.sources.storage import Location, escape_glob
 # Names, relative to the file set's root, the file that a row was read from.
 FILE_PATH = "_file_path"
 
+# The endings of compressed files, and how many times larger their text is taken to be.
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_COMPRESSION_RATIO = 16
+
 
 def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """By default Spark spends a whole task on listing each file, and retypes folder names."""
@@ -94,7 +98,8 @@ class FileSet:
 
     def split_by_size(self, limit: int, **line_options) -> tuple[DataFrame, DataFrame | None]:
         """Whole texts of the files up to ``limit`` bytes, and lines of any larger ones."""
-        is_large = F.col("_metadata.file_size") > limit
+        ratio = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO)
+        is_large = F.col("_metadata.file_size") * ratio.otherwise(1) > limit
         texts = self.whole_texts()
         if texts.where(is_large).rdd.getNumPartitions() == 0:
             return texts, None
