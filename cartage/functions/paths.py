@@ -16,7 +16,8 @@ def is_hidden_name(name: str) -> bool:
 
 def has_hidden_name(path: Column) -> Column:
     """Whether the file, or any folder above it, has a hidden name."""
-    return path.rlike(r"(\A|/)[_.]")
+    rooted = F.concat(F.lit("/"), path)
+    return rooted.contains("/_") | rooted.contains("/.")
 
 
 def file_name(path: Column) -> Column:
@@ -25,16 +26,23 @@ def file_name(path: Column) -> Column:
 
 def parent_folder(path: Column) -> Column:
     """What precedes the last slash; null without one."""
-    return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*\z", ""))
+    return F.when(path.contains("/"), F.left(path, F.length(path) - F.length(file_name(path)) - 1))
+
+
+def suffix(path: Column) -> Column:
+    """The end of a file's name from its last dot on; empty without one."""
+    last = F.concat(F.lit("."), F.substring_index(path, ".", -1))
+    return F.when(file_name(path).contains("."), last).otherwise("")
 
 
 def without_trailing_slashes(path: Column) -> Column:
-    return F.regexp_replace(path, r"/+\z", "")
+    return F.rtrim(path, F.lit("/"))
 
 
 def literal_part(path: Column) -> Column:
     """The location a path is about: cut before its first name with a star, without end slashes."""
-    return without_trailing_slashes(F.regexp_replace(path, r"(?s)[^/]*\*.*", ""))
+    before_star = F.coalesce(parent_folder(F.substring_index(path, "*", 1)), F.lit(""))
+    return without_trailing_slashes(F.when(path.contains("*"), before_star).otherwise(path))
 
 
 def depth(path: Column) -> Column:
@@ -77,7 +85,7 @@ def extension_of_format(name: Column) -> Column:
 def format_by_extension(path: Column) -> Column:
     """The format that a file's last suffix stands for, case included; otherwise null."""
     formats = {each.extension: each.name for each in FORMATS.values() if each.extension}
-    return _lookup(formats, F.regexp_extract(path, r"\.[^./]*\z", 0))
+    return _lookup(formats, suffix(path))
 
 
 def scanned_path(root: str) -> Column:

@@ -36,7 +36,7 @@ def csv_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text file, the terminators and marks that a line-by-line transfer would change."""
-    return file_audits.line_endings(load(spark, data_dir, "text_files"))
+    return file_audits.line_endings(_files(spark, data_dir, "text_files"))
 
 
 def content_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,14 @@ from cartage.operators import loading
 from cartage.operators.feeds import LOADED
 from cartage.operators.reconcile import fingerprint
 from cartage.operators.sampling import sample_by_key
-from cartage.session import scratch_folder
+from cartage.session import on_all_cores, scratch_folder
 from cartage.sinks.writer import write
 from cartage.sources.reader import read
 
 
 def _export(df: DataFrame, file_format: str, destination: str | None) -> str:
     destination = destination or scratch_folder(df.sparkSession, file_format)
-    write(df, file_format, destination)
+    write(on_all_cores(df), file_format, destination)
     return destination
 
 

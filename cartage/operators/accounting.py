@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from cartage.formats import JSON
-from cartage.functions import json, paths
+from cartage.functions import paths
+from cartage.session import on_all_cores
 from cartage.sources import json_files
-from cartage.sources.json_records import RECORD, split_records
+from cartage.sources.json_records import NOT_AN_OBJECT, type_records
 from cartage.sources.listing import list_files
 from cartage.sources.reader import read
+from cartage.sources.records import FAULT
 from cartage.sources.selection import FILE_PATH, select_files
 
 
@@ -48,11 +50,11 @@ def account_json_subfolders(
     ``name_filter`` picks the files, which may be compressed. Only string ids count.
     """
     units = json_files.units_of_files(select_files(spark, JSON, folder, name_filter), False)
-    record = F.col(RECORD)
-    found_id = json.typed(json.members(record)[id_key], StringType())
+    lines = on_all_cores(units.select(by, "value"))
+    rows, [found_id] = type_records(lines, "value", [StructField(id_key, StringType())])
+    is_object = ~F.col(FAULT).eqNullSafe(NOT_AN_OBJECT)
     return (
-        split_records(units, "value", split_arrays=False)
-        .select(by, record.isNotNull().alias("is_object"), found_id.alias("id"))
+        rows.select(by, is_object.alias("is_object"), found_id.alias("id"))
         .groupBy(by)
         .agg(
             F.count("*").alias("n_lines"),

@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.formats import TEXT
-from cartage.session import cores, materialize
+from cartage.session import cores, materialize, materialize_counting
 from cartage.sinks.checks import check_keeps_inputs
 from cartage.sinks.writer import write
 from cartage.skew import salted_join
 from cartage.sources.lines import PLACE, SPLIT, with_places
-from cartage.sources.selection import FILE_PATH, select_files
+from cartage.sources.selection import COMPRESSED, FileSet, select_files
 from cartage.sources.storage import Location
 
 TARGET_BYTES = 128 << 20
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return select_files(spark, TEXT, folder, name_filter="*").lines()
+def _files(spark: SparkSession, folder: str) -> FileSet:
+    return select_files(spark, TEXT, folder, name_filter="*")
 
 
-def measure_lines(spark: SparkSession, folder: str, key: str) -> DataFrame:
+def _measure_lines(files: FileSet, key: str) -> DataFrame:
     """``n_files``, ``n_lines`` and uncompressed ``n_bytes`` per ``key=value`` subfolder."""
     return (
-        _lines(spark, folder)
+        files.lines()
         .groupBy(key, F.col("_metadata.file_path"))
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
         .groupBy(key)
@@ -36,6 +36,17 @@ def measure_lines(spark: SparkSession, folder: str, key: str) -> DataFrame:
     )
 
 
+def _sizes(files: FileSet, key: str) -> DataFrame:
+    """``n_files`` and ``n_bytes`` per subfolder. Files are opened only if some are compressed."""
+    listed = files.load(files.spark.read.format("binaryFile")).groupBy(key).agg(
+        F.count("*").alias("n_files"),
+        F.sum("length").alias("n_bytes"),
+        F.bool_or(F.col("path").rlike(COMPRESSED)).alias("is_compressed"),
+    )
+    sizes, n_compressed = materialize_counting(listed, "sizes", F.col("is_compressed"))
+    return materialize(_measure_lines(files, key), "sizes") if n_compressed else sizes
+
+
 def compact_lines(
     spark: SparkSession, source: str, destination: str, key: str, target_bytes: int = TARGET_BYTES
 ) -> DataFrame:
@@ -47,16 +58,17 @@ def compact_lines(
 
     Returns, per subfolder, its files before, and the lines, bytes and files read back after.
     """
-    lines = _lines(spark, source)
+    files = _files(spark, source)
+    lines = files.lines()
     check_keeps_inputs(lines, Location(spark, destination))
-    before = materialize(measure_lines(spark, source, key), "sizes")
+    before = _sizes(files, key)
     plan = before.select(key, F.ceil(F.col("n_bytes") / target_bytes).alias("_files"))
     total_bytes = before.agg(F.sum("n_bytes")).first()[0] or 0
     tasks = max(cores(spark), math.ceil(total_bytes / target_bytes))
 
     # A line's place deals out even identical lines, and is the same when a task is retried.
     placed = with_places(lines).select(
-        key, "value", F.xxhash64(FILE_PATH, SPLIT, PLACE).alias("_draw")
+        key, "value", F.xxhash64(SPLIT, PLACE).alias("_draw")
     )
     file_no = F.pmod("_draw", F.coalesce("_files", F.lit(1)))
     task = F.pmod(F.hash(key) + file_no, F.lit(tasks)).cast("int")
@@ -64,9 +76,9 @@ def compact_lines(
     compacted = dealt.repartitionById(tasks, task).select("value", key)
     write(compacted, TEXT.name, destination, partition_by=[key])
 
-    after = measure_lines(spark, destination, key).withColumnRenamed("n_files", "n_files_after")
+    after = _measure_lines(_files(spark, destination), key)
     return (
         before.select(key, F.col("n_files").alias("n_files_before"))
-        .join(after, key, "left")
+        .join(after.withColumnRenamed("n_files", "n_files_after"), key, "left")
         .select(key, "n_files_before", "n_lines", "n_bytes", "n_files_after")
     )

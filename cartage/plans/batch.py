@@ -4,8 +4,8 @@ A request that goes through removes every file under its destination and leaves
 there, taken to be as large as all it read. That may decide the fate of later requests, yet no
 task walks the queue. A pass starts from a guess at which requests go through and judges all of
 them at once; its outcomes are the next guess. A request depends only on earlier ones, so a guess
-that confirms itself is what running them one by one would give. The number of passes follows
-the longest run of refusals that cause one another, not the length of the queue.
+that confirms itself is what running them one by one would give. Between passes, refusals and
+sizes are handed down whole chains of requests, so a few passes do even for long ones.
 
 All that a request needs to know is asked as *probes*, such as "the files under this folder" or
 "the matches of this pattern". Which files answer which probe is worked out once. A pass only
@@ -116,7 +116,8 @@ def _answers(queue: DataFrame, listing: DataFrame, buckets: DataFrame) -> DataFr
     within = F.transform(homes, lambda folder: _probe("matches", "pattern", "reads", folder))
     probes = F.explode(F.array_append(within, _probe("matches", "pattern", "reads")))
     folders = files.select(home, "writer").distinct().withColumn("folder", F.explode(homes))
-    stores = queue.select(F.col("destination_bucket").alias("bucket"), "turn").dropna()
+    creating = queue.where(F.col("create_bucket") & F.col("destination_bucket").rlike(BUCKET_NAME))
+    stores = creating.select(F.col("destination_bucket").alias("bucket"), "turn")
     stores = stores.union(buckets.select("bucket", F.lit(None)))
     one, none = F.lit(1), F.lit(0)
     return (
@@ -144,9 +145,9 @@ def _with_births(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _changes(guess: DataFrame, answers: DataFrame, homes: DataFrame, slice_bits: int) -> DataFrame:
     """What each turn adds to or takes from the totals of each probe, if the guess holds."""
     turn = F.col("turn")
-    writes = guess.where(F.col("outcome") == OK).select("destination", "turn", "size")
+    writes = guess.where("goes").select("destination", "turn", "size")
     writes = writes.union(homes.withColumn("size", F.lit(0)))
-    lives = with_wipers(writes, F.when(turn >= 0, turn), slice_bits)
+    lives = materialize(with_wipers(writes, F.when(turn >= 0, turn), slice_bits), "lives")
     return (
         answers.join(lives.withColumnRenamed("turn", "born"), "born", "left")
         .where("born < 0 OR size IS NOT NULL")
@@ -174,7 +175,7 @@ def _findings(questions: DataFrame, changes: DataFrame, slice_bits: int) -> Data
     )
     totals = (f"nvl({n}_near, 0) {op} nvl({n}_far, 0) AS {n}" for n, (_, op) in _TOTALS.items())
     return (
-        fold_other_turns(events, "probe", folds, slice_bits=slice_bits)
+        fold_other_turns(materialize(events, "events"), "probe", folds, slice_bits=slice_bits)
         .selectExpr("turn", "role", f"struct({', '.join(totals)}) AS totals")
         .where("role IS NOT NULL AND totals.n_files > 0")
         .groupBy("turn")
@@ -216,26 +217,49 @@ def _judge(requests: DataFrame) -> DataFrame:
     )
 
 
-def _pass_sizes_on(judged: DataFrame) -> DataFrame:
-    """Bring ``size`` up to date along chains of requests that each read one earlier output.
+def _with_suppliers(queue: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add ``supplier``: for a request that no listed file can feed, the first turn that could."""
+    firsts = answers.groupBy("probe").agg(F.min("born").alias("first"))
+    inputs = questions.where(F.col("role").isin("matches", "completed", "file"))
+    suppliers = (
+        salted_join(inputs, firsts, ["probe"], "inner")
+        .groupBy("turn")
+        .agg(F.min("first").alias("supplier"))
+        .where("0 <= supplier AND supplier < turn")
+    )
+    return queue.join(suppliers, "turn", "left")
+
 
-    Each step doubles how far back a request has looked, so long chains take few steps.
+def _next_guess(judged: DataFrame) -> DataFrame:
+    """Hand what a pass has found down the chains of requests that each read one earlier output.
+
+    Sizes add up along a chain. A request with a ``supplier`` is taken to share the fate of the
+    one it reads from, or would read from if that had not been guessed refused. Each step doubles
+    how far back a request has looked. Any of this may be wrong; the next pass decides.
     """
-    has_writer, reads_one = F.col("writer").isNotNull(), F.col("read.n_outputs") == 1
-    sizes = judged.select(
+    refused = judged.where("NOT was_ok").selectExpr("turn AS supplier", "true AS is_waiting")
+    starved = F.col("outcome").isin("missing_source", "no_input_files") & F.col("is_waiting")
+    reads_one, has_link = F.col("read.n_outputs") == 1, F.col("link").isNotNull()
+    links = salted_join(judged, refused, ["supplier"], "left").select(
         "turn",
-        F.when(reads_one, F.col("read.writer")).alias("writer"),
+        F.when(reads_one, F.col("read.writer")).when(starved, F.col("supplier")).alias("link"),
         (F.col("size") - F.when(reads_one, F.col("read.output_bytes")).otherwise(0)).alias("size"),
+        ((F.col("outcome") == OK) | starved.eqNullSafe(True)).alias("goes"),
+        F.col("supplier").isNotNull().alias("depends"),
     )
-    unfinished = True
+    links, unfinished = materialize_counting(links, "links", has_link)
     while unfinished:
-        earlier = sizes.toDF("writer", "next_writer", "writer_size")
-        jumped = salted_join(sizes.where(has_writer), earlier, ["writer"], "inner").select(
-            "turn", "next_writer", F.col("size") + F.col("writer_size")
+        above = links.toDF("link", "next_link", "next_size", "next_goes", "next_depends")
+        jumped = salted_join(links.where(has_link), above, ["link"], "inner").selectExpr(
+            "turn",
+            "next_link",
+            "size + next_size",
+            "goes AND (next_goes OR NOT depends)",
+            "depends AND next_depends",
         )
-        stepped = sizes.where(~has_writer).union(jumped)
-        sizes, unfinished = materialize_counting(stepped, "sizes", has_writer)
-    return judged.drop("size").join(sizes.drop("writer"), "turn")
+        stepped = links.where(~has_link).union(jumped)
+        links, unfinished = materialize_counting(stepped, "links", has_link)
+    return judged.drop("size", "goes").join(links.select("turn", "size", "goes"), "turn")
 
 
 def run_queue(
@@ -250,28 +274,28 @@ def run_queue(
     is_ok = F.col("outcome") == OK
     everyone = _queue(requests)
     queue = everyone.where(is_ok)
-    questions = materialize(_questions(queue), "questions")
-    probes = questions.select("probe").distinct()
+    questions = _questions(queue)
+    probes = materialize(questions.select("probe").distinct(), "probes")
     asked = salted_join(_answers(queue, listing, buckets), probes, ["probe"], "left_semi")
     answers, homes = _with_births(materialize(asked, "answers"))
+    answerable = salted_join(questions, answers.select("probe").distinct(), ["probe"], "left_semi")
+    questions = materialize(answerable, "questions")
 
-    guess, is_settled = queue.withColumn("size", F.lit(0).cast("bigint")), False
-    while not is_settled:
+    guess = _with_suppliers(queue, questions, answers)
+    guess = materialize(guess.selectExpr("*", "true AS goes", "0L AS size"), "guess")
+    while True:
         findings = _findings(questions, _changes(guess, answers, homes, slice_bits), slice_bits)
-        before = guess.withColumns({"was_ok": is_ok, "size_was": F.col("size")})
-        guess, flipped, resized, pooling = materialize_counting(
+        before = guess.withColumns({"was_ok": F.col("goes"), "size_was": F.col("size")})
+        judged, surprises = materialize_counting(
             _judge(before.join(findings, "turn", "left")),
             "outcomes",
-            is_ok != F.col("was_ok"),
-            F.col("size") != F.col("size_was"),
-            F.col("read.n_outputs") > 1,
+            (is_ok != F.col("was_ok")) | (is_ok & (F.col("size") != F.col("size_was"))),
         )
-        # Sizes decide no outcome, so they wait. Only pooled inputs take further passes.
-        is_settled = not flipped and not (resized and pooling)
-        if resized and not flipped:
-            guess = _pass_sizes_on(guess)
+        if not surprises:
+            break
+        guess = _next_guess(judged)
 
-    results = guess.select(
+    results = judged.select(
         "request_id",
         "outcome",
         F.when(is_ok, F.col("resolved")).alias("resolved"),

@@ -19,13 +19,20 @@ def assess_overwrites(requests: DataFrame, listing: DataFrame) -> DataFrame:
         paths.literal_part(F.col("read_path")).alias("source"),
         paths.without_trailing_slashes(F.col("write_path")).alias("destination"),
     )
+    path = F.col("path")
+    in_folders = (
+        listing.groupBy(paths.parent_folder(path).alias("own"))
+        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
+        .select(F.explode(paths.path_and_folders(F.col("own"))), "n_files", "n_bytes", F.lit(False))
+    )
     contents = (
-        listing.withColumn("destination", F.explode(paths.path_and_folders(F.col("path"))))
+        in_folders.union(listing.select(path, F.lit(1), "size_bytes", F.lit(True)))
+        .toDF("destination", "n_files", "n_bytes", "is_file")
         .groupBy("destination")
         .agg(
-            F.bool_or(destination == F.col("path")).alias("is_file"),
-            F.count("*").alias("files_at_risk"),
-            F.sum("size_bytes").alias("bytes_at_risk"),
+            F.bool_or("is_file").alias("is_file"),
+            F.sum("n_files").alias("files_at_risk"),
+            F.sum("n_bytes").alias("bytes_at_risk"),
         )
     )
     verdict = (

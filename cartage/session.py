@@ -13,6 +13,9 @@ from cartage.sources.storage import escape_glob
 # Spark compares column names without regard to case; JSON keys such as id and ID differ.
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
+# One core finishes an input of this size in about the time it takes to deal it out.
+_ONE_TASK_BYTES = 256 << 10
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -112,6 +115,5 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if estimated_bytes(df) >= cores(spark) * split_bytes:
-        return df
-    return df.repartition(cores(spark))
+    is_worth_it = _ONE_TASK_BYTES < estimated_bytes(df) < cores(spark) * split_bytes
+    return df.repartition(cores(spark)) if is_worth_it else df

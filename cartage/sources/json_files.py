@@ -4,9 +4,11 @@ A file is cut into *units*: its non-blank lines if it is JSON Lines, otherwise i
 :mod:`cartage.sources.json_records` finds the records in them. A corrupt unit is kept as text.
 """
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from cartage.formats import CORRUPT_RECORD
 from cartage.functions import json
@@ -136,8 +138,27 @@ def read_json(
 
 
 def conform(rows: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Fit rows of an inferred schema to a fixed one: absent or mistyped values become null."""
-    whole = with_shared_column(rows, "_members", json.members(F.to_variant_object(F.struct("*"))))
-    found = F.col("_members")
-    columns = (json.typed(found[each.name], each.dataType).alias(each.name) for each in schema)
-    return whole.select(*map(named, keep), *columns)
+    """Fit rows read with ``lossless`` to a fixed schema: absent or mistyped values become null."""
+    with settings(rows.sparkSession, EXACT_NAMES):
+        return rows.select(*map(named, keep), *_conformed_fields(named, rows.schema, schema))
+
+
+def _conformed_fields(
+    member: Callable[[str], Column], found: StructType, wanted: StructType
+) -> Iterator[Column]:
+    for each in wanted:
+        value = F.lit(None).cast(each.dataType)
+        if each.name in found.names:
+            value = _conformed(member(each.name), found[each.name].dataType, each.dataType)
+        yield value.alias(each.name)
+
+
+def _conformed(value: Column, found: DataType, wanted: DataType) -> Column:
+    """Only where inference found several types, or another one, are values judged one by one."""
+    if found == wanted:
+        return value
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        members = _conformed_fields(value.getField, found, wanted)
+        return F.when(value.isNotNull(), F.struct(*members))
+    as_variant = F.try_variant_get(F.to_variant_object(F.array(value)), "$[0]", "variant")
+    return json.typed(value if isinstance(found, VariantType) else as_variant, wanted)

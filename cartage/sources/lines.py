@@ -8,6 +8,7 @@ split, so no task ever sees a whole large file.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartage.session import materialize
 from cartage.sources.selection import FILE_PATH
 
 SPLIT = "_split"
@@ -36,15 +37,19 @@ def sum_before(value: Column, window: WindowSpec) -> Column:
 
 
 def number_lines(placed: DataFrame) -> DataFrame:
-    """Replace ``SPLIT`` and ``PLACE`` by ``line_no``, a line's place in its file from 1."""
-    offsets = (
+    """Replace ``SPLIT`` and ``PLACE`` by ``line_no``, a line's place in its file from 1.
+
+    The places of a split are consecutive, so one number per split turns them into line numbers.
+    While those numbers are few enough to broadcast, no line is shuffled.
+    """
+    shift = sum_before(F.col("_lines"), across_splits()) + 1 - F.col("_first")
+    shifts = (
         placed.groupBy(FILE_PATH, SPLIT)
-        .count()
-        .select(FILE_PATH, SPLIT, sum_before(F.col("count"), across_splits()).alias("_offset"))
+        .agg(F.count("*").alias("_lines"), F.min(PLACE).alias("_first"))
+        .select(FILE_PATH, SPLIT, shift.alias("_shift"))
     )
     return (
-        placed.withColumn("line_no", F.row_number().over(within_split()))
-        .join(offsets, [FILE_PATH, SPLIT])
-        .withColumn("line_no", F.col("_offset") + F.col("line_no"))
-        .drop("_offset", SPLIT, PLACE)
+        placed.join(materialize(shifts, "splits"), [FILE_PATH, SPLIT], "left")
+        .withColumn("line_no", F.col(PLACE) + F.col("_shift"))
+        .drop("_shift", SPLIT, PLACE)
     )

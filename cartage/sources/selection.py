@@ -32,7 +32,7 @@ from cartage.sources.storage import Location, escape_glob
 FILE_PATH = "_file_path"
 
 # The endings of compressed files, and how many times larger their text is taken to be.
-_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
+COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _COMPRESSION_RATIO = 16
 
 
@@ -98,7 +98,7 @@ class FileSet:
 
     def split_by_size(self, limit: int, **line_options) -> tuple[DataFrame, DataFrame | None]:
         """Whole texts of the files up to ``limit`` bytes, and lines of any larger ones."""
-        ratio = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO)
+        ratio = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), _COMPRESSION_RATIO)
         is_large = F.col("_metadata.file_size") * ratio.otherwise(1) > limit
         texts = self.whole_texts()
         if texts.where(is_large).rdd.getNumPartitions() == 0:
