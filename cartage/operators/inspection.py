@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructTy
 
 from cartage.functions.columns import is_nested, quoted
 from cartage.sources.json_files import units_of_texts
-from cartage.sources.json_records import infer_schema, split_records
+from cartage.sources.json_records import observed_types, settle, split_records
 
 PREVIEW_ROWS = 20
 CELL_WIDTH = 20
@@ -43,7 +43,7 @@ def _paths(path: str, data_type: DataType, nullable: bool) -> Iterator[tuple[str
 def describe_json(files: DataFrame) -> DataFrame:
     """The :func:`schema_table` inferred from every record of the JSON texts in ``content``."""
     units = units_of_texts(files.select(F.col("content").alias("value")))
-    return schema_table(files.sparkSession, infer_schema(split_records(units, "value")))
+    return schema_table(files.sparkSession, settle(observed_types(split_records(units, "value"))))
 
 
 def preview(

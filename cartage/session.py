@@ -16,6 +16,9 @@ EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 # One core finishes an input of this size in about the time it takes to deal it out.
 _ONE_TASK_BYTES = 256 << 10
 
+# Assumed where the cluster lets an executor take all the cores of its machine.
+_USUAL_EXECUTOR_CORES = 16
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -55,6 +58,19 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_memory(spark: SparkSession) -> int:
+    """The bytes of heap that each running task can count on."""
+    if _is_local(spark):
+        return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // cores(spark)
+    heap = spark.sparkContext._jsc.sc().executorMemory() << 20
+    return heap // int(spark.conf.get("spark.executor.cores", None) or _USUAL_EXECUTOR_CORES)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -63,7 +79,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartage-"))
         root = context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartage.functions.columns import all_of, with_shared_column
 from cartage.functions.csv import Dialect
 from cartage.functions.text import is_blank, without_mark
-from cartage.session import materialize
+from cartage.session import materialize, task_memory
 from cartage.sources.lines import (
     PLACE,
     SPLIT,
@@ -21,8 +21,10 @@ from cartage.sources.lines import (
 from cartage.sources.records import FAULT, FIELDS, type_fields
 from cartage.sources.selection import FILE_PATH, FileSet
 
-# Files up to this size are cut into records in memory, without a shuffle.
-WHOLE_FILE_BYTES = 32 << 20
+# A file is cut into records in memory if a task's heap would hold it this many times over, and
+# it is no larger than a usual split. The result is the same either way.
+_MEMORY_HEADROOM = 32
+_MAX_WHOLE_FILE_BYTES = 128 << 20
 
 # Without a schema, the number of columns is the most common among this many first records.
 WIDTH_SAMPLE = 5_000
@@ -40,7 +42,7 @@ def read_csv(
     dialect: Dialect,
     header: bool | str,
     non_finite: bool,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
     """The records of ``files`` as rows; see :func:`cartage.read` for the arguments."""
     if header not in (True, False, "names"):
@@ -48,7 +50,8 @@ def read_csv(
     if header is True and not multiline:
         raise ValueError("header=True needs multiline; header='names' works line by line")
     if multiline:
-        records = _multiline_records(files, dialect, header is True, whole_file_bytes)
+        affordable = min(task_memory(files.spark) // _MEMORY_HEADROOM, _MAX_WHOLE_FILE_BYTES)
+        records = _multiline_records(files, dialect, header is True, whole_file_bytes or affordable)
     else:
         records = files.lines().where(~is_blank(F.col("value")))
     if schema is None:

@@ -6,16 +6,23 @@ A file is cut into *units*: its non-blank lines if it is JSON Lines, otherwise i
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from cartage.formats import CORRUPT_RECORD
+from cartage.formats import CORRUPT_RECORD, MICROSECOND_TIMESTAMPS
 from cartage.functions import json
 from cartage.functions.columns import named, with_shared_column
 from cartage.functions.text import LINE_BREAK, first_filled_line, is_blank, without_mark
 from cartage.session import EXACT_NAMES, prepare_for_parsing, settings
-from cartage.sources.json_records import infer_schema, split_records, type_records
+from cartage.sources.json_records import (
+    RECORD,
+    observed_types,
+    parsed_type,
+    settle,
+    split_records,
+    type_records,
+)
 from cartage.sources.lines import SPLIT
 from cartage.sources.records import FAULT
 from cartage.sources.selection import FILE_PATH, FileSet
@@ -27,6 +34,9 @@ DOCUMENT = "document"
 # Files up to this size may be held in memory as one text. A variant holds at most 128 MiB.
 WHOLE_FILE_BYTES = 64 << 20
 
+_UNUSED = "_unused"
+_RESERVED_NAMES = {"_metadata", _UNUSED, FILE_PATH}
+
 
 def units_of_texts(texts: DataFrame, multiline: bool | None = None) -> DataFrame:
     """Cut whole file texts in ``value`` into units, and add each file's ``LAYOUT``.
@@ -122,11 +132,21 @@ def read_json(
     columns are null and ``CORRUPT_RECORD`` holds its text. So does a record that an earlier
     transfer wrote to carry such a text.
     """
-    units = units_of_files(files, multiline)
-    inferred = infer_schema(split_records(units, "value", split_arrays), lossless)
+    units, seen = units_of_files(files, multiline), Observation()
+    is_flawed = F.col(RECORD).isNull() | F.col("_is_array") | (F.col(LAYOUT) != LINES)
+    marked = units.withColumn("_is_array", ~json.opens_object(F.col("value")))
+    records = split_records(marked, "value", split_arrays).select(RECORD, is_flawed.alias("flawed"))
+    found = observed_types(records.observe(seen, F.count_if("flawed").alias("flaws")))
+
     kept = [name for name in units.columns if name not in ("value", LAYOUT)]
-    further = [f for f in inferred if f.name not in {*checked.names, *kept, CORRUPT_RECORD}]
+    taken = {*checked.names, *kept, CORRUPT_RECORD}
+    further = [each for each in settle(found, lossless) if each.name not in taken]
     carrier = StructField(CORRUPT_RECORD, StringType())
+    # Spark's reader would spell a mixed field's numbers as strings in a way of its own.
+    converts_nothing = not checked and (lossless or not json.needs_variant(found))
+    is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
+    if further and is_simple and not seen.get["flaws"]:
+        return _read_flawless_lines(files, further, kept)
     rows, (*values, carried) = type_records(
         units, "value", checked, [*further, carrier], split_arrays
     )
@@ -137,6 +157,33 @@ def read_json(
     )
 
 
+def _has_ordinary_names(data_type: DataType) -> bool:
+    """Spark's reader trips over names that differ only in case, or that are like its own."""
+    if isinstance(data_type, ArrayType):
+        return _has_ordinary_names(data_type.elementType)
+    if not isinstance(data_type, StructType):
+        return True
+    names = {name.lower() for name in data_type.names} - _RESERVED_NAMES
+    return len(names) == len(data_type) and all(_has_ordinary_names(f.dataType) for f in data_type)
+
+
+def _read_flawless_lines(files: FileSet, fields: list[StructField], kept: list[str]) -> DataFrame:
+    """Where inference met one good object per line, Spark's faster reader gives the same rows."""
+    parsed = StructType([StructField(f.name, parsed_type(f.dataType)) for f in fields])
+    reader = trusting_reader(files.spark, parsed.add(CORRUPT_RECORD, StringType()), False)
+    mixed = (f for f in fields if json.needs_variant(f.dataType))
+    typed = {f.name: json.cast(named(f.name), f.dataType) for f in mixed}
+    columns = [named(name) for name in (*(f.name for f in fields), *kept, CORRUPT_RECORD)]
+    return files.with_paths(files.load(reader)).withColumns(typed).select(columns)
+
+
+def trusting_reader(spark: SparkSession, schema: StructType, multiline: bool) -> DataFrameReader:
+    """Spark's own reader, set to fail the job on a record that does not fit ``schema``."""
+    # Renaming Spark's own column lets a carried _corrupt_record be read as a plain key.
+    options = {"mode": "FAILFAST", "columnNameOfCorruptRecord": _UNUSED, "multiLine": multiline}
+    return spark.read.format("json").schema(schema).options(**options, **MICROSECOND_TIMESTAMPS)
+
+
 def conform(rows: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fit rows read with ``lossless`` to a fixed schema: absent or mistyped values become null."""
     with settings(rows.sparkSession, EXACT_NAMES):

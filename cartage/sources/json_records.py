@@ -59,17 +59,14 @@ def split_records(
     )
 
 
-def infer_schema(records: DataFrame, lossless: bool = False) -> StructType:
+def observed_types(records: DataFrame) -> StructType:
     """The union of the fields of all of :func:`split_records`, found in one distributed pass.
 
-    A field whose numbers are not all whole is a double, and one of mixed types is a string.
-    With ``lossless`` both are variants instead, so each value keeps its own type and digits.
+    A field of mixed types is a variant. :func:`settle` makes a table's schema of this.
     """
     with settings(records.sparkSession, EXACT_NAMES):
         found = records.agg(F.schema_of_variant_agg(RECORD)).collect()[0][0]
-    if found == "VOID":
-        return StructType()
-    return _settle(StructType.fromDDL(_as_ddl(found)), lossless)
+    return StructType() if found == "VOID" else StructType.fromDDL(_as_ddl(found))
 
 
 def _as_ddl(variant_schema: str) -> str:
@@ -81,11 +78,15 @@ def _as_ddl(variant_schema: str) -> str:
     return re.sub(r"(?P<quoted>`(?:[^`]|``)*`)|(?P<key>\w+):|OBJECT<", respell, variant_schema)
 
 
-def _settle(found: DataType, lossless: bool) -> DataType:
+def settle(found: DataType, lossless: bool = False) -> DataType:
+    """A field whose numbers are not all whole is a double, and one of mixed types is a string.
+
+    With ``lossless`` both are variants instead, so each value keeps its own type and digits.
+    """
     if isinstance(found, StructType):
-        return StructType([StructField(f.name, _settle(f.dataType, lossless)) for f in found])
+        return StructType([StructField(f.name, settle(f.dataType, lossless)) for f in found])
     if isinstance(found, ArrayType):
-        return ArrayType(_settle(found.elementType, lossless))
+        return ArrayType(settle(found.elementType, lossless))
     if isinstance(found, FractionalType):
         return VariantType() if lossless else DoubleType()
     if isinstance(found, VariantType) and lossless:
@@ -110,7 +111,7 @@ def type_records(
     """
     fields = [*checked, *trusted]
     as_parsed = [f.dataType if _is_plain(f) else VariantType() for f in checked]
-    as_parsed += [VariantType() if json.needs_variant(f.dataType) else f.dataType for f in trusted]
+    as_parsed += [parsed_type(f.dataType) for f in trusted]
     by_key = StructType([StructField(f.name, each) for f, each in zip(fields, as_parsed)])
     # Spark would take keys that differ only in case for one, so they go by their places.
     by_place = StructType([StructField(f"_{n}", each) for n, each in enumerate(as_parsed)])
@@ -142,5 +143,10 @@ def type_records(
     ]
 
 
+def parsed_type(inferred: DataType) -> DataType:
+    """The type in which to have Spark's parser read values known to be of an inferred type."""
+    return VariantType() if json.needs_variant(inferred) else inferred
+
+
 def _is_plain(field: StructField) -> bool:
     return isinstance(field.dataType, json.PLAIN_TYPES)

@@ -6,20 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from cartage.errors import Refused
-from cartage.formats import (
-    CSV,
-    CUSTOM,
-    CUSTOM_LINE,
-    JSON,
-    MICROSECOND_TIMESTAMPS,
-    TEXT,
-    Format,
-    find_format,
-)
+from cartage.formats import CSV, CUSTOM, CUSTOM_LINE, JSON, TEXT, Format, find_format
 from cartage.functions.columns import as_struct, named
 from cartage.functions.csv import BACKSLASH, Dialect
 from cartage.sources.csv_files import read_csv
-from cartage.sources.json_files import read_json
+from cartage.sources.json_files import read_json, trusting_reader
 from cartage.sources.records import FAULT, decode_lines
 from cartage.sources.selection import FILE_PATH, FileSet, select_files
 
@@ -119,19 +110,11 @@ def _read_natively(
     multiline: bool,
     spark_options: Mapping[str, object],
 ) -> DataFrame:
-    reader = files.spark.read.format(file_format.provider)
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif files.is_empty:
+    if schema is None and files.is_empty:
         raise Refused("no_input_files", f"nothing matches {files.glob}")
     if file_format is JSON:
-        # Renaming Spark's own column lets a carried _corrupt_record be read as a plain key.
-        reader = reader.options(
-            multiLine=multiline,
-            mode="FAILFAST",
-            columnNameOfCorruptRecord="_unused",
-            **MICROSECOND_TIMESTAMPS,
-        )
+        reader = trusting_reader(files.spark, schema, multiline)
     else:
-        reader = reader.option("mergeSchema", True)
+        reader = files.spark.read.format(file_format.provider).option("mergeSchema", True)
+        reader = reader if schema is None else reader.schema(schema)
     return files.load(reader.options(**spark_options))

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cartage import CORRUPT_RECORD, read, transfer
+from cartage import CORRUPT_RECORD, read, transfer, write
 from cartage.formats import JSON
 from cartage.functions import json as json_functions
 from cartage.jobs.tables import BOOK, BOOK_KEYS
@@ -116,6 +116,19 @@ def test_a_json_copy_keeps_types_digits_and_keys_that_differ_in_case(spark, tmp_
         assert all(each in copied for each in [*records, {"deep": {}}, {CORRUPT_RECORD: "noise"}])
 
 
+@pytest.mark.parametrize("lossless", [False, True])
+def test_a_bad_line_does_not_change_how_the_good_ones_are_read(spark, tmp_path, lossless):
+    """Flawless JSON Lines take a faster route than the others."""
+    lines = [f'{{"mixed":{value},"{kind}":{value}}}' for kind, value in enumerate(VALUES)]
+    text = "\ufeff" + "\r\n \t\n".join([*lines, '{"0":null,"0":"last","deep":{"k":[null,1.5]}}'])
+    for name, tail in (("flawless", ""), ("flawed", "\nnoise")):
+        folder = write_files(tmp_path / name, {"a.json": text + tail})
+        write(read(spark, "json", folder, lossless=lossless), "json", f"{folder}/out")
+    carried = '{"_corrupt_record":"noise"}'
+    flawless, flawed = (written_lines(tmp_path / name / "out") for name in ("flawless", "flawed"))
+    assert sorted([*flawless, carried]) == flawed
+
+
 def test_a_record_that_breaks_a_trusted_schema_fails_the_job(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": '{"n":1}\n{"n":"x"}'})
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
