@@ -32,9 +32,9 @@ def account_json_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     path = F.col("path")
-    is_selected = path.endswith(JSON.extension) & ~path.contains("/") & ~paths.has_hidden_name(path)
+    is_selected = path.endswith(JSON.extension) & ~paths.has_hidden_name(path)
     return (
-        list_files(spark, folder, fan_out_levels=0)
+        list_files(spark, folder, levels=1)
         .where(is_selected)
         .select("path")
         .join(counted, "path", "left")

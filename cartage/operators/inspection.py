@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
@@ -20,9 +21,9 @@ def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:
     Paths join names with dots and add ``[]`` for a list's elements, as in ``users[].userId``.
     """
     rows = [row for each in schema for row in _paths(each.name, each.dataType, each.nullable)]
-    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    entry = "struct<field_path: string, data_type: string, nullable: boolean>"
-    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(f"array<{entry}>")))
+    columns = list(zip(*rows)) or [[], [], []]
+    table = pa.table(columns, names=["field_path", "data_type", "nullable"])
+    return spark.createDataFrame(table, "field_path string, data_type string, nullable boolean")
 
 
 def _paths(path: str, data_type: DataType, nullable: bool) -> Iterator[tuple[str, str, bool]]:
@@ -52,21 +53,21 @@ def preview(
     order_by: Sequence[Column | str] = (),
     width: int = CELL_WIDTH,
 ) -> DataFrame:
-    """The first ``rows`` rows as text, numbered in ``row_no``, with long cells shortened.
+    """The first ``rows`` rows as text, with long cells shortened.
 
-    Without ``order_by`` it reads no more than it needs and shows whichever rows come first.
-    With it, it is a top-k: every task keeps its best rows, and nothing is sorted in full.
+    Without ``order_by`` it shows whichever rows come first, and opens no more files than that
+    takes. With it, it is a top-k numbered in ``row_no``: every task keeps its best rows, and
+    nothing is sorted in full.
     """
-    first = df.orderBy(*order_by).limit(rows) if order_by else df.limit(rows)
-    row_no = F.monotonically_increasing_id() + 1
-    if order_by:
-        row_no = F.row_number().over(Window.orderBy(*order_by))
     places = [f"_{position}" for position in range(len(df.columns))]
-    numbered = first.select(row_no.cast("int"), "*").toDF("row_no", *places)
-    cells = (
+    cells = [
         f"{_cell(place, each.dataType, width)} AS {quoted(each.name)}"
         for place, each in zip(places, df.schema)
-    )
+    ]
+    if not order_by:
+        return df.toDF(*places).selectExpr(*cells).limit(rows)
+    row_no = F.row_number().over(Window.orderBy(*order_by))
+    numbered = df.orderBy(*order_by).limit(rows).select(row_no, "*").toDF("row_no", *places)
     return numbered.selectExpr("row_no", *cells)
 
 

@@ -30,7 +30,8 @@ def mirror(spark: SparkSession, source: str, destination: str) -> DataFrame:
         rooted = {"path": F.concat(F.lit(root), "path"), "etag": F.lit(None).cast("string")}
         return list_files(spark, folder).withColumns(rooted)
 
-    listing = materialize(side(source, "from/").union(side(destination, "to/")), "listing")
+    listing = side(source, "from/").union(side(destination, "to/"))
     plan = mirror_actions(listing, "from/", "to/").toDF("path", "action", "size_bytes")
+    plan = materialize(plan, "mirror")
     manifest = copy_files(plan.where(F.col("action").isin("upload", "replace")), original, copy)
     return plan.drop("size_bytes").join(manifest, "path", "left")

@@ -50,7 +50,7 @@ class TransferReport:
         if not self.preview:
             return []
         escapes = str.maketrans({"\n": r"\n", "\r": r"\r", "\t": r"\t"})
-        table = [self.schema.names, *([c.translate(escapes) for c in r[1:]] for r in self.preview)]
+        table = [self.schema.names, *([c.translate(escapes) for c in r] for r in self.preview)]
         widths = [max(map(len, column)) for column in zip(*table)]
         return [" | ".join(map(str.ljust, row, widths)).rstrip() for row in table] + [""]
 
@@ -109,7 +109,7 @@ def transfer(
     rows = read_files(files, reading, multiline=multiline, **options)
     if not needs_bucket and files.root.contains(target):
         check_keeps_inputs(rows, target)
-    shown = preview(rows, preview_rows).take(preview_rows) if preview_rows else []
+    shown = preview(rows, preview_rows).collect() if preview_rows else []
     output = rows if transform is None else _around_corrupt_records(rows, transform)
 
     if needs_bucket:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartage.errors import Refused
-from cartage.session import materialize
 from cartage.sinks.checks import check_apart, check_destination
 from cartage.sinks.copying import copy_files
 from cartage.sinks.staging import Replacement, renames_are_cheap
@@ -23,7 +22,7 @@ def back_up(spark: SparkSession, folder: str, backup_folder: str) -> DataFrame:
     check_apart(source, backup, "backup_overlaps")
     if backup.has_entries():
         raise Refused("backup_exists", f"{backup} is not empty")
-    files = materialize(list_files(spark, folder), "listing")
+    files = list_files(spark, folder)
     if not renames_are_cheap(backup):
         return copy_files(files, source, backup)
     with Replacement(backup) as replacement:

@@ -4,14 +4,17 @@ Spark's own file sources skip both kinds, so a backup or an account of all files
 built on them.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.session import cores
+from cartage.functions.columns import union_all
+from cartage.session import cores, materialize_counting
 from cartage.sources.storage import Location
 from cartage.sources.store import task_filesystem
 
@@ -19,49 +22,47 @@ _ENTRY = "path string, size_bytes bigint, modified_micros bigint, is_folder bool
 _ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, folder: str, fan_out_levels: int = 1) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, levels: float = math.inf) -> DataFrame:
     """``path`` relative to ``folder``, ``size_bytes`` and ``modified_at`` in UTC, per file.
 
-    The first ``fan_out_levels`` of subfolders are dealt out to the cluster one level at a
-    time, and each task then walks the trees it was given. Raise it for a tree whose bulk
-    lies under one deep subfolder. A missing folder has no files.
+    The tree is listed a level at a time, down to ``levels``, and each level's folders are dealt
+    out anew, so no task walks a whole crowded branch. The listing is stored as it stood when
+    this was called. A missing folder has no files.
     """
-    filesystem, root = task_filesystem(Location(spark, folder))
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS path", "0L AS size_bytes", "0L AS modified_micros", "true AS is_folder"
-    )
-    for _ in range(fan_out_levels):
-        entries = entries.mapInArrow(_folder_opener(filesystem, root, False), _ENTRY)
-        entries = entries.repartition(cores(spark), "path")
-    entries = entries.mapInArrow(_folder_opener(filesystem, root, True), _ENTRY)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    since_epoch = F.col("modified_micros") * F.expr("INTERVAL 1 MICROSECOND")
-    return entries.where(~F.col("is_folder")).select(
-        "path", "size_bytes", (epoch + since_epoch).alias("modified_at")
+    open_folders = _folder_opener(*task_filesystem(Location(spark, folder)))
+    folders, found = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+    is_folder, n_folders = F.col("is_folder"), 1
+    while n_folders and len(found) < levels:
+        listed = folders.mapInArrow(open_folders, _ENTRY)
+        entries, n_folders = materialize_counting(listed, "listing", is_folder)
+        found.append(entries.where(~is_folder))
+        folders = entries.where(is_folder).select("path")
+        if n_folders > 1:
+            folders = folders.repartition(min(n_folders, cores(spark)), "path")
+    return union_all(found).selectExpr(
+        "path",
+        "size_bytes",
+        "TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL 1 MICROSECOND AS modified_at",
     )
 
 
-def _folder_opener(filesystem: arrow_fs.FileSystem, root: str, recursive: bool):
-    """A task function that passes files through and replaces folders by their entries."""
+def _folder_opener(filesystem: arrow_fs.FileSystem, root: str):
+    """A task function that replaces the folders it is given by their entries."""
     prefix = root.rstrip("/") + "/"
 
+    def describe(entry: arrow_fs.FileInfo) -> dict:
+        return {
+            "path": entry.path[len(prefix) :],
+            "size_bytes": entry.size or 0,
+            "modified_micros": (entry.mtime_ns or 0) // 1000,
+            "is_folder": entry.type == arrow_fs.FileType.Directory,
+        }
+
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder)
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                selector = arrow_fs.FileSelector(prefix + folder, True, recursive)
-                found = filesystem.get_file_info(selector)
-                for start in range(0, len(found), _ENTRIES_PER_BATCH):
-                    rows = [
-                        {
-                            "path": entry.path[len(prefix) :],
-                            "size_bytes": entry.size or 0,
-                            "modified_micros": (entry.mtime_ns or 0) // 1000,
-                            "is_folder": entry.type == arrow_fs.FileType.Directory,
-                        }
-                        for entry in found[start : start + _ENTRIES_PER_BATCH]
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        selectors = (arrow_fs.FileSelector(prefix + each, allow_not_found=True) for each in folders)
+        entries = chain.from_iterable(map(filesystem.get_file_info, selectors))
+        while rows := list(map(describe, islice(entries, _ENTRIES_PER_BATCH))):
+            yield pa.RecordBatch.from_pylist(rows)
 
     return open_folders

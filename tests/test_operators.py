@@ -13,6 +13,7 @@ from cartage import (
     differences,
     fingerprint,
     mirror,
+    preview,
     read,
     schema_table,
     write,
@@ -33,8 +34,9 @@ def plan_of(df):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_reading_needs_no_shuffle_and_no_python(spark, tmp_path, file_format):
     write(spark.sql("SELECT 'a' AS text"), file_format, str(tmp_path / "in"))
-    plan = plan_of(read(spark, file_format, str(tmp_path / "in")))
-    assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+    rows = read(spark, file_format, str(tmp_path / "in"))
+    assert not any(step in plan_of(rows) for step in ("Exchange", "Python", "Arrow"))
+    assert plan_of(preview(rows)).startswith("CollectLimit")
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "avro", "json"])

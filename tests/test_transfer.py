@@ -111,7 +111,7 @@ def test_corrupt_records_go_around_a_transformation(spark, tmp_path):
 def test_report_shows_the_schema_and_twenty_shortened_rows(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a": "abcdefghijklmnopqrstu\n" * 30})
     report = transfer(spark, "custom", source, str(tmp_path / "out"))
-    assert_same_rows(report.preview, [(n + 1, "abcdefghijklmnopq...") for n in range(20)])
+    assert_same_rows(report.preview, [("abcdefghijklmnopq...",)] * 20)
     assert "Value: string" in str(report) and "written: 30 rows" in str(report)
 
 
