@@ -2,7 +2,7 @@
 WITH split AS (
     SELECT *, string_split(path, '/') AS names FROM file_listing
 ), placed AS (
-    SELECT *, unnest(range(CASE WHEN starts_with(path, 's3a://') THEN 3 ELSE 1 END, len(names))) AS n
+    SELECT *, unnest(range(if(starts_with(path, 's3a://'), 3, 1), len(names))) AS n
     FROM split
 )
 SELECT array_to_string(names[1:n], '/') AS folder,

@@ -49,8 +49,9 @@ def account_json_subfolders(
 
     ``name_filter`` picks the files, which may be compressed. Only string ids count.
     """
-    units = json_files.units_of_files(select_files(spark, JSON, folder, name_filter), False)
-    lines = on_all_cores(units.select(by, "value"))
+    files = select_files(spark, JSON, folder, name_filter)
+    files.require_subfolders(by)
+    lines = on_all_cores(json_files.units_of_files(files, multiline=False).select(by, "value"))
     rows, [found_id] = type_records(lines, "value", [StructField(id_key, StringType())])
     is_object = ~F.col(FAULT).eqNullSafe(NOT_AN_OBJECT)
     return (

@@ -59,6 +59,7 @@ def compact_lines(
     Returns, per subfolder, its files before, and the lines, bytes and files read back after.
     """
     files = _files(spark, source)
+    files.require_subfolders(key)
     lines = files.lines()
     check_keeps_inputs(lines, Location(spark, destination))
     before = _sizes(files, key)

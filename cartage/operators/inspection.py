@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
@@ -66,7 +66,8 @@ def preview(
     ]
     if not order_by:
         return df.toDF(*places).selectExpr(*cells).limit(rows)
-    row_no = F.row_number().over(Window.orderBy(*order_by))
+    # A top-k ends in one sorted partition, whose ids count from 0.
+    row_no = (F.monotonically_increasing_id() + 1).cast("int")
     numbered = df.orderBy(*order_by).limit(rows).select(row_no, "*").toDF("row_no", *places)
     return numbered.selectExpr("row_no", *cells)
 

@@ -115,6 +115,8 @@ def transfer(
     if needs_bucket:
         (store or ObjectStore()).create_bucket(spark, target.bucket)
     result = write(output, writing.name, destination, **write_options)
+    if reading is JSON and multiline is not None and (result.rows_carried or result.rows_rejected):
+        log.warning("some JSON was unreadable; check that multiline=%s suits it", multiline)
     report = TransferReport(source, destination, rows.schema, shown, result)
     log.info("%s", report)
     return report

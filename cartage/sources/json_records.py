@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     FractionalType,
     NullType,
@@ -33,6 +34,9 @@ RECORD = "_record"
 NOT_AN_OBJECT = "not_an_object"
 WRONG_TYPE = "wrong_type"
 
+# A double keeps this many digits. Any whole number among a field's values makes it wider.
+_DOUBLE_DIGITS = 15
+
 
 def split_records(
     texts: DataFrame, text_column: str, split_arrays: bool = True, skip: Column | None = None
@@ -81,14 +85,16 @@ def _as_ddl(variant_schema: str) -> str:
 def settle(found: DataType, lossless: bool = False) -> DataType:
     """A field whose numbers are not all whole is a double, and one of mixed types is a string.
 
-    With ``lossless`` both are variants instead, so each value keeps its own type and digits.
+    With ``lossless`` either is a variant instead wherever that would change a value's JSON type
+    or digits.
     """
     if isinstance(found, StructType):
         return StructType([StructField(f.name, settle(f.dataType, lossless)) for f in found])
     if isinstance(found, ArrayType):
         return ArrayType(settle(found.elementType, lossless))
     if isinstance(found, FractionalType):
-        return VariantType() if lossless else DoubleType()
+        fits_double = isinstance(found, DecimalType) and found.precision <= _DOUBLE_DIGITS
+        return VariantType() if lossless and not fits_double else DoubleType()
     if isinstance(found, VariantType) and lossless:
         return found
     return StringType() if isinstance(found, (NullType, VariantType)) else found

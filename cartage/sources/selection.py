@@ -35,6 +35,8 @@ FILE_PATH = "_file_path"
 COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _COMPRESSION_RATIO = 16
 
+_NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """By default Spark spends a whole task on listing each file, and retypes folder names."""
@@ -72,14 +74,20 @@ class FileSet:
     def load(self, reader: DataFrameReader) -> DataFrame:
         """Scan the files with a reader whose format and options are already set."""
         if self.name_filter is None:
-            reader = reader.option("recursiveFileLookup", True)
+            # Spark would look for a stream's log under the pattern, and warn that it found none.
+            reader, quiet = reader.option("recursiveFileLookup", True), _NO_STREAM_LOG
         else:
-            reader = reader.option("pathGlobFilter", self.name_filter)
-        with listing_settings(self.spark):
+            reader, quiet = reader.option("pathGlobFilter", self.name_filter), {}
+        with listing_settings(self.spark), settings(self.spark, quiet):
             rows = reader.load([] if self.is_empty else self.glob)
         # A filter on file metadata prunes whole files before any is opened.
         return rows if self.wanted is None else rows.where(self._path.rlike(self.wanted))
 
+    def require_subfolders(self, key: str) -> None:
+        """Refuse a folder whose files do not lie in ``key=value`` subfolders."""
+        if self.root.count_matches(f"{self.glob}/{escape_glob(key)}=*") == 0:
+            raise Refused("no_input_files", f"{self.root} has no subfolder named {key}=VALUE")
+
     def glob_of(self, relative_path: str) -> str:
         """The glob that matches one of the files and nothing else."""
         return escape_glob(f"{self.root.uri.rstrip('/')}/{relative_path}")

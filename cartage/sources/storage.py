@@ -46,6 +46,9 @@ class Location:
         except Py4JJavaError as error:
             if _java_error_name(error) == "UnsupportedFileSystemException":
                 raise Refused("unknown_scheme", path) from error
+            if "ClassNotFoundException" in error.java_exception.toString():
+                detail = f"Spark has no connector for {path}; s3a:// needs the hadoop-aws package"
+                raise Refused("missing_connector", detail) from error
             raise
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()

@@ -3,6 +3,7 @@
 Everything here is made up for the tests, including the deliberately broken JSON and CSV.
 """
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,7 +16,7 @@ TEXTS = [
     "end\\", "a|b", "two\nlines", "cr\rinside", "ends in cr\r", "crlf\r\nx", "#hash", "é📘\u2028",
     "\x01\x1f\x7f", "x" * 5000,
 ]
-PRICES = [None, 0.0, -7.0, 12.5, 0.1 + 0.2, 1e7, 9.99e-4, 2e23, 2.0**-44, float("nan"), float("inf")]
+PRICES = [None, 0.0, -7.0, 12.5, 0.1 + 0.2, 1e7, 9.99e-4, 2e23, 2.0**-44, math.nan, math.inf]
 # The second lies in the hour that America's clocks skip.
 TIMES = [
     None,
@@ -26,10 +27,11 @@ TIMES = [
 ]
 
 JSON_LINES = [
-    "", " \t", "{}", "null", "42", '"text"', "[]", '[{"id":"a"}]', '[{"id":"a"},null]', "{", "noise",
-    '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]',
+    "", " \t", "{}", "null", "42", '"text"', "[]", '[{"id":"a"}]', '[{"id":"a"},null]', "{",
+    "noise", '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]',
     '{"id":"a",}', "{'id':'a'}", '{"price":NaN}', '{"pages_i":01}', '{"name":"raw\ttab"}',
-    ' {"id" : "a" , "price" : 14} ', '{"id":"a","id":"b"}', '{"id":7,"id":"c"}', '{"id":"c","id":7}',
+    ' {"id" : "a" , "price" : 14} ', '{"id":"a","id":"b"}', '{"id":7,"id":"c"}',
+    '{"id":"c","id":7}',
     '{"ID":"upper","id":"a"}', '{"ID":5}', '{"\\u0069d":"escaped","name":"\\ud83d\\udcd8\\n"}',
     '{"id":"","name":""}', '{"id":null,"extra":null}', '{"id":5}', '{"id":"a","price":"12.5"}',
     '{"id":"a","price":"NaN"}', '{"id":"a","price":1e3,"inStock":false}', '{"id":"a","inStock":1}',
@@ -54,16 +56,20 @@ _GOOD = "a,b,c,d,e,1,g,true,2.5,3"
 _HEADER = "id,cat,name,author,series_t,sequence_i,genre_s,inStock,price,pages_i"
 CSV_FILES = [
     "", "\n\r\n", _GOOD, f"{_HEADER}\n{_GOOD}\n{_GOOD},\n \nshort\n", f"\ufeff{_GOOD}\r\n\r\n",
-    'a,b,"first\nbreak",d,e,1,g,true,2.5,3\r\n' + _GOOD + "\r\n", ",,,,,,,,,\n" + '"",' * 9 + '""\n',
+    'a,b,"first\nbreak",d,e,1,g,true,2.5,3\r\n' + _GOOD + "\r\n",
+    ",,,,,,,,,\n" + '"",' * 9 + '""\n',
     'a,b,"q\\"x\\\\",mid"quote,back\\slash, +7 ,g,FALSE,1e3,-0\n', 'a,b,"x""y",d,e,,g,,.5,\n',
     'a,b,bare\rreturn,d,e,1,g,true,2.5,3\n', 'a,b,"cr\rlf\r\n",d,e,1,g,true,2.5,"3"\r\n',
-    'a,b,"closed"tail,d,e,1,g,true,2.5,3\n', f'{_GOOD}\na,b,c,d,e,1,g,true,2.5,"never closed\nmore\n',
+    'a,b,"closed"tail,d,e,1,g,true,2.5,3\n',
+    f'{_GOOD}\na,b,c,d,e,1,g,true,2.5,"never closed\nmore\n',
     "a,b,c,d,e,1.0,g,yes,1d,9223372036854775808\na,b,c,d,e, ,g,true,NaN,1\n",
 ]
 
 TEXT_FILES = [
-    "", "\ufeff", "\n", "\r", "\r\n\r\n", "\n\r", "open", "\ufeffmarked\r\nlines\r", "a\x0cb\u2028c\x85\n",
-    "007,ab9\n0,Z\n1,\n 1,a\n1,a \n" + "9" * 18 + ",x\n" + "9" * 19 + ",x\n1,a\u2028\n", "a|b,c\t \n\n",
+    "", "\ufeff", "\n", "\r", "\r\n\r\n", "\n\r", "open", "\ufeffmarked\r\nlines\r",
+    "a\x0cb\u2028c\x85\n",
+    "007,ab9\n0,Z\n1,\n 1,a\n1,a \n" + "9" * 18 + ",x\n" + "9" * 19 + ",x\n1,a\u2028\n",
+    "a|b,c\t \n\n",
 ]
 
 FOLDERS = ["", "", "", "old/", "old/2025-02/", "day=2025-02-03/", "_temporary/", "x.txt/", "a [1]/"]
@@ -102,16 +108,29 @@ SCHEMAS = {
         ("code", pa.struct([("hex", _TEXT), ("rgba", pa.list_(_LONG))])),
         ("other", pa.struct([("type", _TEXT)])),
     ],
-    "rosters": [("roster_id", _LONG), ("exported_at", _TIME), ("users", pa.list_(pa.struct(_USER)))],
+    "rosters": [
+        ("roster_id", _LONG),
+        ("exported_at", _TIME),
+        ("users", pa.list_(pa.struct(_USER))),
+    ],
     "book_lines": [
-        ("line_id", _LONG), ("file_name", _TEXT), ("sender", _TEXT), ("sent_at", _TIME), ("line", _TEXT),
+        ("line_id", _LONG),
+        ("file_name", _TEXT),
+        ("sender", _TEXT),
+        ("sent_at", _TIME),
+        ("line", _TEXT),
     ],
     "custom_lines": [("line_id", _LONG), ("file_name", _TEXT), ("line", _TEXT)],
     "json_files": _FILE,
     "roster_files": _FILE,
     "csv_files": _FILE,
     "text_files": _FILE,
-    "file_listing": [("path", _TEXT), ("size_bytes", _LONG), ("modified_at", _TIME), ("etag", _TEXT)],
+    "file_listing": [
+        ("path", _TEXT),
+        ("size_bytes", _LONG),
+        ("modified_at", _TIME),
+        ("etag", _TEXT),
+    ],
     "transfer_requests": [
         ("request_id", _LONG),
         ("submitted_at", _TIME),
@@ -196,7 +215,8 @@ def _feed(draw):
 
 
 def _custom_lines(draw):
-    values = ["", " ", "1", " +7 ", "-0", "1.", ".5", "1e3", "1d", "NaN", "TRUE", "t", "9" * 19, "\t1"]
+    values = ["", " ", "1", " +7 ", "-0", "1.", ".5", "1e3", "1d", "NaN", "TRUE", "t"]
+    values += ["9" * 19, "\t1"]
     lines = ["", "|" * 9, "|" * 10, 'short|"q|\\'] + [
         "|".join(["a", " b ", "null", "", "e", *draw.choices(values, [9] + [1] * 13, k=5)])
         for _ in range(120)
@@ -222,7 +242,7 @@ def random_listing(draw, size):
     }
     paths |= {path.replace("/data/", "s3a://") for path in sorted(paths)[::2]} | {"/top.json"}
     sizes, etags = [0, 1, 5, 2**20 - 1, 2**20, 2**35], [None, "x", "X"]
-    return [(p, draw.choice(sizes), draw.choice(TIMES[1:]), draw.choice(etags)) for p in sorted(paths)]
+    return [(path, *map(draw.choice, (sizes, TIMES[1:], etags))) for path in sorted(paths)]
 
 
 def random_requests(draw, listing, size):

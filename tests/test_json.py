@@ -106,13 +106,14 @@ def test_a_json_copy_keeps_types_digits_and_keys_that_differ_in_case(spark, tmp_
         {"id": 1, "ID": "upper", "size": "large", "deep": {"k": [1, "a", {"x": 2}]}},
         {"size": 12, "exact": 12345678901234567890123, "a.b": {"`": True}},
         {"size": {"width": 1.25}, "exact": 0.5, "value": "v", "_0": 1},
+        {"price": 12.0, "long": 0.1234567890123456},
     ]
     lines = "\n".join(map(json.dumps, [*records, {"id": None, "deep": {"k": None}}]))
     source = write_files(tmp_path / "in", {"a.json": lines + "\nnoise"})
     for start, end in ((source, tmp_path / "once"), (tmp_path / "once", tmp_path / "twice")):
         assert transfer(spark, "json", str(start), str(end)).result.rows_carried == 1
         copied = list(map(json.loads, written_lines(end)))
-        assert len(copied) == 5
+        assert len(copied) == 6 and '"price":12.0' in "".join(written_lines(end))
         assert all(each in copied for each in [*records, {"deep": {}}, {CORRUPT_RECORD: "noise"}])
 
 

@@ -1,5 +1,6 @@
 """Operators on small tables that the tests build, and the shape of the plans that move data."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -63,7 +64,8 @@ def test_schema_table_names_every_depth(spark):
 
 
 def test_every_json_file_is_accounted_for(spark, tmp_path):
-    files = {"a.json": "", "b.json": "{}\nbad\n[{},{}]", "c.json": "{\n}", "d.json": "{\n", "e": "{}"}
+    files = {"a.json": "", "b.json": "{}\nbad\n[{},{}]", "c.json": "{\n}", "d.json": "{\n"}
+    files |= {"e": "{}", "sub/f.json": "{}"}
     counts = [("empty", 0, 0), ("lines", 3, 1), ("document", 1, 0), ("document", 0, 1)]
     wanted = [(path, *each) for path, each in zip(files, counts)]
     assert_same_rows(account_json_files(spark, write_files(tmp_path, files)), wanted)
@@ -83,7 +85,8 @@ def test_csv_exports_of_both_dialects_load_into_one_table(spark, tmp_path):
 
 def test_compaction_splits_a_big_subfolder_even_if_its_lines_are_all_alike(spark, tmp_path):
     files = {f"sender=big/{n}.txt": "same line\n" * 400 for n in range(10)}
-    source = write_files(tmp_path / "in", files | {"sender=small/a": "x\n\n", "sender=small/b": "y"})
+    files |= {"sender=small/a": "x\n\n", "sender=small/b": "y"}
+    source = write_files(tmp_path / "in", files)
     report = compact_lines(spark, source, str(tmp_path / "out"), "sender", target_bytes=10_000)
     assert_same_rows(report, [("big", 10, 4000, 40_000, 4), ("small", 2, 3, 5, 1)])
     assert written_lines(tmp_path / "out" / "sender=small") == ["", "x", "y"]
@@ -91,13 +94,20 @@ def test_compaction_splits_a_big_subfolder_even_if_its_lines_are_all_alike(spark
     assert sizes == pytest.approx([10_000] * 4, rel=0.15)
 
 
+def test_compaction_sizes_compressed_files_by_their_text(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"day=1/a.gz": gzip.compress(b"same line\n" * 3000)})
+    report = compact_lines(spark, source, str(tmp_path / "out"), "day", target_bytes=10_000)
+    assert_same_rows(report, [("1", 1, 3000, 30_000, 3)])
+    with pytest.raises(Refused, match="no_input_files"):
+        compact_lines(spark, source, str(tmp_path / "out"), "sender")
+
+
 def test_merging_replaces_all_rows_of_a_key_and_can_be_repeated(spark, tmp_path, no_broadcasts):
     table = str(tmp_path / "table")
     stored = "VALUES ('a', 1), ('a', 2), ('b', 3), ('b', 3), (NULL, 4) AS t(id, n)"
     write(spark.sql(stored), "parquet", table)
-    changes = spark.sql(
-        "VALUES ('a', NULL, 2), ('a', 5, NULL), ('a', 6, 1), ('c', 7, 1), (NULL, 8, 9) AS t(id, n, at)"
-    )
+    versions = [("a", None, 2), ("a", 5, None), ("a", 6, 1), ("c", 7, 1), (None, 8, 9)]
+    changes = spark.createDataFrame(versions, "id string, n int, at int")
     kept = [("b", 3, "kept"), ("b", 3, "kept"), (None, 4, "kept"), ("a", None, "updated")]
     for action in ("inserted", "updated"):
         merge_into(table, changes, "id", ["at"])

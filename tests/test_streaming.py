@@ -79,7 +79,8 @@ def test_decoded_lines_match_their_account(spark, tmp_path, run_with_replays):
     decoded = [grammar.book_of_fields(row["line"].split("|")) for row in lines]
     loaded = [values for fault, values in decoded if fault is None]
     assert_same_rows(read_batches(spark, "parquet", table, BOOK), loaded)
-    assert read_batches(spark, "parquet", quarantine, "line string").count() == len(lines) - len(loaded)
+    turned_away = [(row["line"],) for row, (fault, _) in zip(lines, decoded) if fault]
+    assert_same_rows(read_batches(spark, "parquet", quarantine, "line string"), turned_away)
 
 
 def test_new_files_are_copied_once_with_their_line_numbers(spark, tmp_path, tiny_splits):
