@@ -38,6 +38,8 @@ SAVE_MODES = ("overwrite", "overwrite_partitions", "append", "error_if_exists",
 # Where rows that cannot be written go unless the caller names a folder. Readers skip it.
 REJECTED_FOLDER = "_rejected"
 
+_IS_REJECTED = "_row_is_rejected"
+
 _FORMAT_OPTIONS = {
     CSV: {
         "ignoreLeadingWhiteSpace": False,
@@ -197,15 +199,15 @@ class _Output:
         seen = Observation()
         with settings(self.df.sparkSession, EXACT_NAMES):
             judged = self.df.select(
-                *self.columns, *map(named, self.partition_by), self.is_rejected.alias("_rejected")
+                *self.columns, *map(named, self.partition_by), self.is_rejected.alias(_IS_REJECTED)
             )
             counted = judged.observe(
                 seen,
                 F.count("*").alias("rows"),
-                F.count_if("_rejected").alias("rejected"),
+                F.count_if(_IS_REJECTED).alias("rejected"),
                 F.count_if(self.is_carried).alias("carried"),
             )
-            writer = counted.where(~F.col("_rejected")).drop("_rejected").write
+            writer = counted.where(~F.col(_IS_REJECTED)).drop(_IS_REJECTED).write
             scope = "dynamic" if mode == "overwrite_partitions" else "static"
             (
                 writer.format(self.file_format.provider)

@@ -21,6 +21,7 @@ from cartage.sources.json_records import (
     parsed_type,
     settle,
     split_records,
+    storable,
     type_records,
 )
 from cartage.sources.lines import SPLIT
@@ -132,12 +133,8 @@ def read_json(
     columns are null and ``CORRUPT_RECORD`` holds its text. So does a record that an earlier
     transfer wrote to carry such a text.
     """
-    units, seen = units_of_files(files, multiline), Observation()
-    is_flawed = F.col(RECORD).isNull() | F.col("_is_array") | (F.col(LAYOUT) != LINES)
-    marked = units.withColumn("_is_array", ~json.opens_object(F.col("value")))
-    records = split_records(marked, "value", split_arrays).select(RECORD, is_flawed.alias("flawed"))
-    found = observed_types(records.observe(seen, F.count_if("flawed").alias("flaws")))
-
+    units = units_of_files(files, multiline)
+    found, is_flawless = _infer(units, split_arrays)
     kept = [name for name in units.columns if name not in ("value", LAYOUT)]
     taken = {*checked.names, *kept, CORRUPT_RECORD}
     further = [each for each in settle(found, lossless) if each.name not in taken]
@@ -145,7 +142,7 @@ def read_json(
     # Spark's reader would spell a mixed field's numbers as strings in a way of its own.
     converts_nothing = not checked and (lossless or not json.needs_variant(found))
     is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
-    if further and is_simple and not seen.get["flaws"]:
+    if further and is_simple and is_flawless:
         return _read_flawless_lines(files, further, kept)
     rows, (*values, carried) = type_records(
         units, "value", checked, [*further, carrier], split_arrays
@@ -157,6 +154,15 @@ def read_json(
     )
 
 
+def _infer(units: DataFrame, split_arrays: bool) -> tuple[StructType, bool]:
+    """The types in all records, and whether every unit is a line that is one good object."""
+    is_object_line = json.opens_object(F.col("value")) & (F.col(LAYOUT) == LINES)
+    records = split_records(units.withColumn("_is_usual", is_object_line), "value", split_arrays)
+    flaws, seen = F.count_if(F.col(RECORD).isNull() | ~F.col("_is_usual")), Observation()
+    found = observed_types(records.select(RECORD, "_is_usual").observe(seen, flaws.alias("flaws")))
+    return storable(found), seen.get["flaws"] == 0
+
+
 def _has_ordinary_names(data_type: DataType) -> bool:
     """Spark's reader trips over names that differ only in case, or that are like its own."""
     if isinstance(data_type, ArrayType):

@@ -100,6 +100,19 @@ def settle(found: DataType, lossless: bool = False) -> DataType:
     return StringType() if isinstance(found, (NullType, VariantType)) else found
 
 
+def storable(found: StructType) -> StructType:
+    """Count an object that never has members as mixed, because no format stores such a struct."""
+
+    def inner(data_type: DataType) -> DataType:
+        if isinstance(data_type, ArrayType):
+            return ArrayType(inner(data_type.elementType))
+        if isinstance(data_type, StructType):
+            return storable(data_type) if len(data_type) else VariantType()
+        return data_type
+
+    return StructType([StructField(each.name, inner(each.dataType)) for each in found])
+
+
 def type_records(
     texts: DataFrame,
     text_column: str,

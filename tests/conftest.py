@@ -10,9 +10,9 @@ from tests.support import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any use of its time zone shows."""
+    """A session far from UTC, so that any use of its time zone shows. It retries a task once."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))

@@ -5,6 +5,8 @@ import random
 from datetime import date
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartage import CORRUPT_RECORD, read, transfer, write
@@ -117,6 +119,49 @@ def test_a_json_copy_keeps_types_digits_and_keys_that_differ_in_case(spark, tmp_
         assert all(each in copied for each in [*records, {"deep": {}}, {CORRUPT_RECORD: "noise"}])
 
 
+NAMES = st.sampled_from(["a", "A", "b", "a b", "1", "é", "x.y", "`", "\n", ":<,>", "value", "select"])
+SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text(max_size=4)
+NUMBERS = st.floats(allow_nan=False, allow_infinity=False) | st.sampled_from([0.5, -12.25])
+JSON_VALUES = st.recursive(
+    SCALARS | NUMBERS,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3),
+    max_leaves=6,
+)
+
+
+def without_null_members(value):
+    if isinstance(value, dict):
+        return {key: without_null_members(each) for key, each in value.items() if each is not None}
+    return list(map(without_null_members, value)) if isinstance(value, list) else value
+
+
+@settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+@given(records=st.lists(st.dictionaries(NAMES, JSON_VALUES), min_size=3), as_array=st.booleans())
+def test_any_json_survives_a_copy(spark, tmp_path_factory, records, as_array):
+    numbered = [{**record, "n": n} for n, record in enumerate(records)]
+    text = json.dumps(numbered, indent=1) if as_array else "\n".join(map(json.dumps, numbered))
+    folder = write_files(tmp_path_factory.mktemp("any"), {"a.json": text})
+    transfer(spark, "json", folder, f"{folder}/out")
+    copied = sorted(map(json.loads, written_lines(f"{folder}/out")), key=lambda each: each["n"])
+    assert without_null_members(copied) == without_null_members(numbered)
+
+
+@pytest.mark.parametrize("line", ["{}", '{"a":{}}', '{"a":[{}],"b":{"c":{}}}', '{"":[[]]}'])
+def test_empty_objects_and_lists_can_be_copied_and_converted(spark, tmp_path, line):
+    source = write_files(tmp_path / "in", {"a.json": line})
+    transfer(spark, "json", source, str(tmp_path / "copy"))
+    assert written_lines(tmp_path / "copy") == [line]
+    if line != "{}":
+        transfer(spark, "json", source, str(tmp_path / "table"), write_format="parquet")
+        assert read(spark, "parquet", str(tmp_path / "table")).count() == 1
+
+
 @pytest.mark.parametrize("lossless", [False, True])
 def test_a_bad_line_does_not_change_how_the_good_ones_are_read(spark, tmp_path, lossless):
     """Flawless JSON Lines take a faster route than the others."""

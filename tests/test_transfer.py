@@ -1,14 +1,16 @@
 """Transfers: what arrives, what is reported, and that a refusal or failure harms nothing."""
 
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartage import ObjectStore, Refused, WriteFailed, read, transfer
 from cartage.command import Command, main
 from cartage.session import settings
-from cartage.sources.store import check_bucket_name
+from cartage.sources.store import check_bucket_name, s3_client
 from tests.support.tables import assert_same_rows, snapshot, write_files, written_lines
 
 
@@ -72,7 +74,7 @@ def test_names_that_a_store_rejects_are_refused(name):
         check_bucket_name(name)
 
 
-def test_connection_reaches_hadoop_and_keeps_its_keys_out_of_logs(spark):
+def test_connection_reaches_hadoop_and_tasks_and_keeps_its_keys_out_of_logs(spark):
     # The endpoint and keys are made up for the test.
     connection = ObjectStore("https://store.invalid:9000", "made-up-key", "made-up-secret")
     keys = [f"fs.s3a.{name}" for name in ("endpoint", "access.key", "secret.key")]
@@ -81,6 +83,8 @@ def test_connection_reaches_hadoop_and_keeps_its_keys_out_of_logs(spark):
         assert spark.conf.get("fs.s3a.endpoint") == "https://store.invalid:9000"
         assert spark.conf.get("fs.s3a.secret.key") == "made-up-secret"
         assert spark.conf.get("fs.s3a.path.style.access") == "true"
+        in_tasks = pickle.dumps(s3_client(spark, "bucket"))
+        assert b"store.invalid:9000" in in_tasks and b"made-up-key" in in_tasks
     assert "made-up" not in repr(connection)
 
 
@@ -99,6 +103,23 @@ def test_a_failed_write_keeps_the_old_destination_and_can_be_rerun(spark, source
     assert written_lines(displaced.removeprefix("file:")) == ["old"]
 
 
+def test_a_retried_task_neither_loses_nor_doubles_rows(spark, tmp_path, tiny_splits):
+    lines = [f"line {n}" for n in range(50)]
+    source = write_files(tmp_path / "in", {"a.txt": "\n".join(lines)})
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the task is lost after handing over its rows")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    report = transfer(spark, "text", source, str(tmp_path / "out"), transform=flaky)
+    assert written_lines(tmp_path / "out") == sorted(lines)
+    assert report.result.rows_written == len(lines)
+
+
 def test_corrupt_records_go_around_a_transformation(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.json": '{"n":1}\n{"n":2}\n{"n":\n'})
     report = transfer(
