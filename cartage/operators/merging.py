@@ -53,14 +53,14 @@ def merge_into(
 
 
 def keep_latest(
-    table: DataFrame, latest: DataFrame, key: str, order_by: Sequence[str]
+    table: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str]
 ) -> DataFrame:
-    """Combine two tables that have one row per key, keeping the later row of each key.
+    """Add ``changes`` to a table that has one row per key, keeping the latest row of each key.
 
     Only the stored rows whose key changes take part in the comparison. When the changes are few
     enough to broadcast, the rest of ``table`` passes through without a shuffle.
     """
-    changed_keys = latest.select(key)
-    contested = table.join(changed_keys, key, "left_semi").unionByName(latest)
+    changed_keys = changes.select(key).distinct()
+    contested = table.join(changed_keys, key, "left_semi").unionByName(changes)
     untouched = table.join(changed_keys, key, "left_anti")
     return latest_per_key(contested, key, order_by).unionByName(untouched).select(*table.columns)

@@ -28,6 +28,10 @@ class AlternatingTable:
     def _slot(self, version: int) -> Location:
         return self.root / f"slot-{version % 2}"
 
+    def attachment(self, name: str) -> str:
+        """A folder for files that belong to the current version, and are left behind with it."""
+        return (self._slot(self._version()) / name).uri
+
     def read(self, schema: StructType | None = None) -> DataFrame | None:
         """The current version, or ``None`` before the first write."""
         version = self._version()

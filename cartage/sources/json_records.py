@@ -143,7 +143,7 @@ def type_records(
             is_sure &= json.is_surely_string(F.col(f"_decoded.{place}"))
         elif isinstance(parsed, VariantType):
             is_sure &= json.fits(F.col(f"_decoded.{place}"), field.dataType)
-    first_try = with_shared_column(texts, "_decoded", decoded).withColumn("_is_sure", is_sure)
+    first_try = texts.withColumn("_decoded", decoded).withColumn("_is_sure", is_sure)
     records = split_records(first_try, text_column, split_arrays, skip=F.col("_is_sure"))
 
     record = F.col(RECORD)

@@ -11,13 +11,20 @@ from cartage.functions import json
 from cartage.functions.text import is_blank
 from cartage.operators.feeds import BLANK, LOADED, check_lines, once_each
 from cartage.operators.merging import keep_latest, latest_per_key
-from cartage.session import materialize
+from cartage.session import estimated_bytes
 from cartage.sinks.versions import AlternatingTable
+from cartage.sources.storage import Location
 from cartage.streaming.batches import read_batches, start, write_batch
 
 # Of two lines about one record, the later sent wins, and then the later collected.
 RECENCY = ("sent_at", "line_id")
 
+# A table is rewritten once the changes kept beside it reach this share of its size, and at the
+# latest after this many batches.
+REWRITE_SHARE = 0.2
+_BATCHES_PER_REWRITE = 100
+_CHANGES = "changes"
+
 _INTAKE = (
     "sender string, hour_start timestamp_ntz, n_lines bigint, n_bytes bigint, n_unparsable bigint"
 )
@@ -67,11 +74,14 @@ def maintain_latest(
     checkpoint: str,
     keys: Mapping[str, str] | None = None,
     every: str | None = None,
+    rewrite_share: float = REWRITE_SHARE,
 ) -> StreamingQuery:
-    """Keep the :class:`AlternatingTable` at ``table`` at the latest good record per ``key``.
+    """Keep ``table`` at the latest good record per ``key``; read it with :func:`read_latest`.
 
     Each stored row remembers its ``line_id`` and ``sent_at``, so a late line, a redelivery or a
-    replayed batch never displaces a newer one, and the job needs no state of its own.
+    replayed batch never displaces a newer one, and the job needs no state of its own. Parquet
+    cannot be changed in place, so a small batch is only added beside a large table, and the two
+    are rewritten as one when the additions reach ``rewrite_share`` of its size.
     """
     changes = (
         check_lines(feed, schema, keys)
@@ -79,16 +89,35 @@ def maintain_latest(
         .select(*schema.names, "line_id", "sent_at")
     )
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         versions = AlternatingTable(batch.sparkSession, table)
         latest, stored = latest_per_key(batch, key, RECENCY), versions.read(batch.schema)
-        if stored is not None:
-            latest = keep_latest(stored, materialize(latest, "changes"), key, RECENCY)
-        versions.replace(latest)
+        if stored is None:
+            versions.replace(latest)
+            return
+        write_batch(latest, "parquet", versions.attachment(_CHANGES), batch_id)
+        added = _added(versions, stored)
+        is_due = batch_id % _BATCHES_PER_REWRITE == 0
+        if is_due or estimated_bytes(added) >= rewrite_share * estimated_bytes(stored):
+            versions.replace(keep_latest(stored, added, key, RECENCY))
 
     return start(changes, checkpoint, merge, every)
 
 
+def _added(versions: AlternatingTable, stored: DataFrame) -> DataFrame:
+    folder = versions.attachment(_CHANGES)
+    return read_batches(stored.sparkSession, "parquet", folder, stored.schema)
+
+
+def read_latest(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+    """The table of :func:`maintain_latest` as of its last batch, or ``None`` before the first."""
+    versions = AlternatingTable(spark, table)
+    stored = versions.read()
+    if stored is None or not Location(spark, versions.attachment(_CHANGES)).exists():
+        return stored
+    return keep_latest(stored, _added(versions, stored), key, RECENCY)
+
+
 def count_intake(
     feed: DataFrame, counts: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -119,7 +119,7 @@ def test_a_json_copy_keeps_types_digits_and_keys_that_differ_in_case(spark, tmp_
         assert all(each in copied for each in [*records, {"deep": {}}, {CORRUPT_RECORD: "noise"}])
 
 
-NAMES = st.sampled_from(["a", "A", "b", "a b", "1", "é", "x.y", "`", "\n", ":<,>", "value", "select"])
+NAMES = st.sampled_from([*"aAb1é`\n", "a b", "x.y", ":<,>", "value", "select"])
 SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text(max_size=4)
 NUMBERS = st.floats(allow_nan=False, allow_infinity=False) | st.sampled_from([0.5, -12.25])
 JSON_VALUES = st.recursive(

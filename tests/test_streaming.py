@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cartage import Refused
+from cartage import Refused, WriteFailed
 from cartage.jobs.tables import BOOK, BOOK_KEYS, load
 from cartage.sinks.versions import AlternatingTable
 from cartage.streaming import decoding, feeds
@@ -54,13 +54,27 @@ def test_each_line_is_uploaded_or_quarantined_once(spark, store, tmp_path, run_w
     assert_same_rows(turned_away, [row[:2] for row in fates if row[1] not in ("loaded", "blank")])
 
 
-def test_the_latest_record_wins_whenever_it_arrives(spark, tmp_path, run_with_replays):
+@pytest.mark.parametrize("share", [0, 100], ids=["rewritten", "added_beside"])
+def test_the_latest_record_wins_whenever_it_arrives(spark, tmp_path, run_with_replays, share):
     table = str(tmp_path / "catalog")
     feed = run_with_replays(
         "book_lines",
-        lambda stream, at: feeds.maintain_latest(stream, BOOK, "id", table, at, BOOK_KEYS),
+        lambda stream, at: feeds.maintain_latest(
+            stream, BOOK, "id", table, at, BOOK_KEYS, rewrite_share=share
+        ),
     )
-    assert_same_rows(AlternatingTable(spark, table).read(), expected.latest_books(feed).values())
+    assert_same_rows(feeds.read_latest(spark, table, "id"), expected.latest_books(feed).values())
+
+
+def test_a_failed_rewrite_leaves_the_current_version(spark, tmp_path):
+    versions = AlternatingTable(spark, str(tmp_path / "table"))
+    for number in (1, 2):
+        versions.replace(spark.sql(f"SELECT {number} AS n"))
+    with pytest.raises(WriteFailed):
+        versions.replace(versions.read().selectExpr("int(raise_error('stopped')) AS n"))
+    assert_same_rows(versions.read(), [(2,)])
+    versions.replace(versions.read().selectExpr("n + 1 AS n"))
+    assert_same_rows(versions.read(), [(3,)])
 
 
 def test_hourly_counts_include_late_lines_and_no_replays(spark, tmp_path, run_with_replays):
