@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
-from cartage.formats import CUSTOM, Format
+from cartage.formats import CSV, CUSTOM, JSON, Format
+from cartage.functions.columns import named
 from cartage.functions.paths import is_hidden_name, scanned_path
 from cartage.session import cores, settings, unless_set
 from cartage.sources.storage import Location, escape_glob
@@ -35,6 +36,9 @@ FILE_PATH = "_file_path"
 COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _COMPRESSION_RATIO = 16
 
+# The subfolders that Spark descends into: visible ones, and any that looks like key=value.
+_ENTERED_FOLDERS = "{[^_.]*,_*=*}"
+
 _NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
@@ -101,8 +105,18 @@ class FileSet:
         return self.with_paths(self.load(self.spark.read.format("text").options(**options)))
 
     def whole_texts(self) -> DataFrame:
-        """One row per non-empty file, in ``value``."""
-        return self.lines(wholetext=True)
+        """One row per non-empty file, in ``value``.
+
+        Spark's binary source opens a file several times as fast as its text source. But it does
+        not decompress, and on a store it costs one more request per file.
+        """
+        is_plain = (self.name_filter or self.glob).endswith((CSV.extension, JSON.extension))
+        if not is_plain or self.root.bucket is not None:
+            return self.lines(wholetext=True)
+        files = self.load(self.spark.read.format("binaryFile"))
+        subfolders = map(named, files.columns[files.columns.index("content") + 1 :])
+        text = F.col("content").cast("string").alias("value")
+        return self.with_paths(files.select(text, *subfolders))
 
     def split_by_size(self, limit: int, **line_options) -> tuple[DataFrame, DataFrame | None]:
         """Whole texts of the files up to ``limit`` bytes, and lines of any larger ones."""
@@ -152,9 +166,14 @@ def _single(file: Location) -> FileSet:
 
 def _matches(root: Location, pattern: str, file_format: Format) -> FileSet:
     names = pattern.split("/")
-    glob = "/".join([escape_glob(root.uri.rstrip("/")), *map(_visible_glob, names)])
+    folder = escape_glob(root.uri.rstrip("/"))
+    glob = "/".join([folder, *map(_visible_glob, names)])
     if root.count_matches(glob) == 0:
         return FileSet(root, glob, is_empty=True)
+    # Given a flat folder, Spark lists it once; given a glob, it also looks up every match.
+    is_one_folder = len(names) == 1 and not is_hidden_name(root.name)
+    if is_one_folder and root.count_matches(f"{folder}/{_ENTERED_FOLDERS}/*") == 0:
+        return FileSet(root, escape_glob(root.uri), name_filter=_visible_glob(pattern))
     if root.count_matches(f"{glob}/*") == 0:
         return FileSet(root, glob)
     one_level_down = "(/[^_./][^/]*)?" if file_format is CUSTOM else ""

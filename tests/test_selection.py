@@ -80,6 +80,23 @@ def test_read_path_is_refused(spark, root, file_format, path, reason):
     assert refusal.value.reason == reason
 
 
+@pytest.mark.parametrize("name", ["flat [1]", "day=1", "_hidden"])
+def test_a_flat_folder_follows_the_same_rules(spark, tmp_path, name):
+    files = {path: path for path in PATHS if "/" not in path or path.startswith("_")}
+    folder = write_files(tmp_path / name, files)
+    for file_format, selected in (("text", IN_FOLDER), ("custom", IN_FOLDER + OTHER_NAMES)):
+        rows = read(spark, file_format, folder, path_column="path")
+        assert_same_rows(rows, [(each, each) for each in selected])
+
+
+@pytest.mark.parametrize("ending", ["", ".gz"])
+def test_whole_documents_keep_their_subfolder_columns(spark, tmp_path, ending):
+    document = b'{\n "a": 1\n}'
+    files = {f"day=7/a.json{ending}": gzip.compress(document) if ending else document}
+    rows = read(spark, "json", write_files(tmp_path, files), name_filter=f"*.json{ending}")
+    assert_same_rows(rows.select("a", "day"), [(1, "7")])
+
+
 def test_rows_name_their_files(spark, root):
     lines = read(spark, "custom", root, path_column="path").collect()
     assert lines and all(row.Value == row.path for row in lines)
