@@ -13,6 +13,13 @@ from cartage.sources.storage import escape_glob
 # Spark compares column names without regard to case; JSON keys such as id and ID differ.
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
+_FASTER_PARSING = {
+    # Do not fuse operators into code too long for the JVM to compile, as wide parsers would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Give a task 128 tiny files instead of 32, which also makes for fewer tiny output files.
+    "spark.sql.files.openCostInBytes": "1MB",
+}
+
 # One core finishes an input of this size in about the time it takes to deal it out.
 _ONE_TASK_BYTES = 256 << 10
 
@@ -42,14 +49,13 @@ def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]
 
 
 def prepare_for_parsing(spark: SparkSession) -> None:
-    """Make two settings that stay on the session, because Spark reads them when a query runs.
+    """Make the settings that reading text relies on.
 
-    A repeated JSON key takes its last value instead of spoiling its object. And Spark stops
-    fusing operators where the fused code would be too long for the JVM to compile, which makes
-    wide parsing projections two to three times as fast.
+    They stay on the session, because Spark looks at them only when a query runs.
     """
+    # A repeated JSON key takes its last value instead of spoiling its object.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for key, value in unless_set(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"}).items():
+    for key, value in unless_set(spark, _FASTER_PARSING).items():
         spark.conf.set(key, value)
 
 

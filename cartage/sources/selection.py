@@ -26,7 +26,7 @@ from cartage.errors import Refused
 from cartage.formats import CSV, CUSTOM, JSON, Format
 from cartage.functions.columns import named
 from cartage.functions.paths import is_hidden_name, scanned_path
-from cartage.session import cores, settings, unless_set
+from cartage.session import cores, prepare_for_parsing, settings, unless_set
 from cartage.sources.storage import Location, escape_glob
 
 # Names, relative to the file set's root, the file that a row was read from.
@@ -102,6 +102,7 @@ class FileSet:
 
     def lines(self, **options) -> DataFrame:
         """One row per line, in ``value``. Large files are split among tasks."""
+        prepare_for_parsing(self.spark)
         return self.with_paths(self.load(self.spark.read.format("text").options(**options)))
 
     def whole_texts(self) -> DataFrame:
