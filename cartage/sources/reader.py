@@ -62,7 +62,8 @@ def read_files(
     :param schema: the columns. Without it, CSV has as many string columns as most of its
         first records, custom lines stay whole in ``Value``, JSON is inferred from all records, and
         Parquet and ORC have the columns of all their files. JSON with a schema is trusted: it
-        is read by Spark's own reader, and a record that does not fit fails the job.
+        is read by Spark's own reader, which fails on a value that does not fit, and ignores
+        whatever follows the first value of a line or, with ``multiline``, of a file.
     :param multiline: whether a CSV or JSON record may span lines. Unset, it may in CSV, and
         each JSON file is judged by its first line.
     :param path_column: a column to add for each row's file, relative to the path's folder.
