@@ -17,7 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.jobs.tables import load
-from cartage.llm import byte_bpe, quality_model, quality_rules, simhash, token_counts
+from cartage.llm import (
+    byte_bpe,
+    decontamination,
+    pii,
+    quality_model,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    token_counts,
+    warc,
+)
+from cartage.session import materialize, scratch_folder
+from cartage.skew import salted_join
 
 MIN_QUALITY = 0.3
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
@@ -25,6 +37,10 @@ SIMHASH = {"shingle_words": 3, "max_distance": 3}
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 UNIGRAM_PIECES = "piece_bpe_32k.model"
 
+# The setting that holds the secret behind surrogates. Its name makes Spark redact it in logs.
+SURROGATE_KEY_SETTING = "spark.cartage.surrogate.secret"
+_TRIAL_KEY = "not a secret: for trial runs only"
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id of its group of near copies."""
@@ -44,6 +60,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of what is left."""
+    cleaned = substring_dedup.remove_repeats(load(spark, data_dir, "documents"), min_bytes=100)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and checksums of its ids and of their decoding."""
     encoded = byte_bpe.round_trip(load(spark, data_dir, "documents"), bpe_vocabulary(tokenizer_dir))
@@ -55,6 +83,33 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a new archive in the scratch folder, and read its records back."""
+    archive = scratch_folder(spark, "archive")
+    warc.write_warc(load(spark, data_dir, "pages"), archive, min_revisit_bytes=0)
+    records = warc.read_warc(spark, archive, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated, and the ids of the test items that it holds."""
+    docs = load(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, benchmark_items(spark, data_dir), answer_column="answer")
+    per_document = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    flagged = salted_join(docs.select("doc_id"), materialize(per_document, "leaks"), ["doc_id"], "left")
+    return flagged.select(
+        "doc_id",
+        F.col("item_ids").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def pseudonymous_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many it got."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.replace_pii(docs, surrogate_key(spark), count_column="n_replaced")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses, and whether the rest is kept."""
     judged = quality_rules.apply_quality_rules(load(spark, data_dir, "documents"))
@@ -77,6 +132,20 @@ def trained_quality_model(
     return quality_model.train_quality_model(docs, labels)
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items as ``question`` and ``answer``, which is the last of several sentences."""
+    text = F.col("text")
+    answer = F.regexp_extract(text, r"(?s)\A.*[.!?]\s+(\S.*)\z", 1)
+    question = F.left(text, F.length(text) - F.length(answer))
+    items = load(spark, data_dir, "benchmark")
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret. Without one, surrogates follow from a key that anyone can read."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+
+
 def bpe_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.ByteBpe:
     return byte_bpe.ByteBpe.from_rank_file(_vocabulary(tokenizer_dir, BPE_RANKS))
 
