@@ -120,7 +120,8 @@ def unigram_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of pre-tokens and of tokens."""
-    model = token_counts.UnigramModel.from_sentencepiece(_vocabulary(tokenizer_dir, UNIGRAM_PIECES))
+    scores = token_counts.sentencepiece_scores(_vocabulary(tokenizer_dir, UNIGRAM_PIECES))
+    model = token_counts.UnigramModel(scores)
     return token_counts.count_tokens(load(spark, data_dir, "documents"), model)
 
 

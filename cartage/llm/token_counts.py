@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 from pyspark.sql import DataFrame
 
 from cartage.functions.columns import named
@@ -42,6 +43,23 @@ _UNREACHABLE = 1 << 61
 _DEAD, _ROOT = 0, 1
 
 
+def sentencepiece_scores(path: str | Path) -> dict[str, float]:
+    """The ordinary pieces of a SentencePiece model. Only the driver needs the file.
+
+    A BPE model scores its pieces by rank, in whole numbers, and not by probability. They are
+    then given the log-probabilities that Zipf's law has for those ranks.
+    """
+    model = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    ids = [at for at in range(model.get_piece_size()) if not any(test(at) for test in special)]
+    scores = {model.id_to_piece(at): model.get_score(at) for at in ids}
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    ranked = sorted(scores, key=scores.get, reverse=True)
+    harmonic = sum(1 / rank for rank in range(1, len(ranked) + 1))
+    return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
+
+
 class UnigramModel:
     """Pieces with log-probabilities. A byte that no piece covers is a token of its own."""
 
@@ -56,25 +74,6 @@ class UnigramModel:
         self._edges, self._targets = np.array([*edges, (_UNREACHABLE, _DEAD)]).T.copy()
         self._piece_cost = np.array([costs.get(each, _UNREACHABLE) for each in [None, b"", *prefixes]])
 
-    @classmethod
-    def from_sentencepiece(cls, path: str | Path) -> "UnigramModel":
-        """The ordinary pieces of a SentencePiece model. Only the driver needs the file.
-
-        A BPE model scores its pieces by rank, in whole numbers, and not by probability. They are
-        then given the probabilities that Zipf's law has for those ranks.
-        """
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=str(path))
-        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        ids = [at for at in range(model.get_piece_size()) if not any(test(at) for test in special)]
-        scores = {model.id_to_piece(at): model.get_score(at) for at in ids}
-        if all(score.is_integer() for score in scores.values()):
-            ranked = sorted(scores, key=scores.get, reverse=True)
-            harmonic = sum(1 / rank for rank in range(1, len(ranked) + 1))
-            scores = {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
-        return cls(scores)
-
     def count_words(self, words: pa.Array) -> pa.Array:
         """The tokens in each of some distinct words; of equally likely splits, the shortest.
 
