@@ -58,7 +58,9 @@ class ByteBpe:
         if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         table = byte_characters()
-        vocabulary = {token.decode("latin-1").translate(table): rank for token, rank in ranks.items()}
+        vocabulary = {
+            token.decode("latin-1").translate(table): rank for token, rank in ranks.items()
+        }
         merges = [
             (token[:cut], token[cut:])
             for token in sorted(vocabulary, key=vocabulary.get)
@@ -123,7 +125,7 @@ class ByteBpe:
         return lists(ids, np.searchsorted(offsets_of(self._bytes_in[ids]), offsets))
 
     def character_offsets(self, ids: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Each token's start and end in code points; a split character counts for all its tokens."""
+        """Each token's start and end in code points; a split character is in all its tokens."""
         flat, offsets = ids.flatten().to_numpy(), list_offsets(ids)
         opened = offsets_of(self._characters_opened[flat])
         before = np.repeat(opened[offsets[:-1]], np.diff(offsets))
@@ -133,7 +135,9 @@ class ByteBpe:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each id list."""
         flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        data, offsets = unpack(self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+        data, offsets = unpack(
+            self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        )
         return pack(data, offsets[list_offsets(ids)])
 
 

@@ -117,13 +117,22 @@ def find_leaks(
     n_parts, found = math.ceil((n_terms or 1) / max_index_words), []
     for part in range(n_parts):
         in_part = F.pmod(F.xxhash64("item"), n_parts) == part
-        finder = _Finder(hashed.where(in_part).drop("terms").toArrow(), postings.where(in_part).toArrow(), criteria)
+        finder = _Finder(
+            hashed.where(in_part).drop("terms").toArrow(),
+            postings.where(in_part).toArrow(),
+            criteria,
+        )
         found.append(texts.mapInArrow(finder.leaks_in, schema))
     return union_all(found).toDF(id_column, item_id_column, *_EVIDENCE.names)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), *, id_column: str = "doc_id", **options
+    docs: DataFrame,
+    items: DataFrame,
+    criteria: Criteria = Criteria(),
+    *,
+    id_column: str = "doc_id",
+    **options,
 ) -> DataFrame:
     """``docs`` without those in which :func:`find_leaks` finds an item.
 
@@ -148,7 +157,9 @@ def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
     weight = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * F.col("length") / mean_terms))
     weighted = salted_join(counts, spread, ["term"], "left").withColumn("weight", weight)
     item = Window.partitionBy("item")
-    full_match = F.avg("weight").over(item) * F.least(F.count("*").over(item), F.lit(_FULL_MATCH_TERMS))
+    full_match = F.avg("weight").over(item) * F.least(
+        F.count("*").over(item), F.lit(_FULL_MATCH_TERMS)
+    )
     return weighted.select("term", "item", (F.col("weight") / full_match).alias("impact"))
 
 
@@ -186,7 +197,10 @@ class _Finder:
             for part in slices(unpack(batch["text"])[1], CHUNK_BYTES):
                 if leaks := list(self._verified(batch["text"][part])):
                     rows, items, evidence = map(list, zip(*leaks))
-                    ids = [batch["id"][part].take(rows), self._items["item_id"].chunk(0).take(items)]
+                    ids = [
+                        batch["id"][part].take(rows),
+                        self._items["item_id"].chunk(0).take(items),
+                    ]
                     columns = pa.RecordBatch.from_pylist(evidence, _EVIDENCE).columns
                     yield pa.record_batch(ids + columns, ["id", "item_id", *_EVIDENCE.names])
 
@@ -224,10 +238,14 @@ class _Finder:
         return hits
 
 
-def _evidence(question: list, answer: list, passages: list[list], criteria: Criteria) -> dict | None:
+def _evidence(
+    question: list, answer: list, passages: list[list], criteria: Criteria
+) -> dict | None:
     """The overlaps of a leaked item with the passages, or None if it is not leaked."""
     shared = [_shared_words(part, passages) for part in (question, answer)]
-    overlaps = [count / len(part) if part else None for count, part in zip(shared, (question, answer))]
+    overlaps = [
+        count / len(part) if part else None for count, part in zip(shared, (question, answer))
+    ]
     run = max(_longest_run(question + answer, passage) for passage in passages)
     is_covered = all(share is None or share >= criteria.min_overlap for share in overlaps)
     if run >= criteria.min_run or is_covered and sum(shared) >= criteria.min_words:
@@ -243,7 +261,9 @@ def _shared_words(part: list, passages: list[list]) -> int:
         return zip(*(words[skip:] for skip in range(n)))
 
     known = {each for passage in passages for each in sequences(passage)}
-    return len({at + k for at, each in enumerate(sequences(part)) if each in known for k in range(n)})
+    return len(
+        {at + k for at, each in enumerate(sequences(part)) if each in known for k in range(n)}
+    )
 
 
 def _longest_run(item: list, passage: list) -> int:

@@ -40,36 +40,56 @@ def replace_pii(
     rows, text = docs.toDF(*places), F.col(text_name).cast("string")
     has_mention = F.coalesce(text.rlike(f"{START}(?:{ANY_SHAPE}|{PERSON}){END}"), F.lit(False))
 
-    names = F.array_distinct(matches(F.array_join(matches(text, START + PERSON + END, 1), " "), NAME_WORD))
-    private = rows.where(has_mention).withColumns({"row": F.monotonically_increasing_id(), "names": names})
+    names = F.array_distinct(
+        matches(F.array_join(matches(text, START + PERSON + END, 1), " "), NAME_WORD)
+    )
+    private = rows.where(has_mention).withColumns(
+        {"row": F.monotonically_increasing_id(), "names": names}
+    )
     private = materialize(private, "private-documents")
     choices = F.concat_ws("|", F.lit(f"{START}(?:{ANY_SHAPE}"), "names")
     pattern = F.concat(choices, F.lit(f"){END}"))
 
-    found = private.select("row", F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention"))
+    found = private.select(
+        "row", F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
+    )
     mentions = materialize(_parsed(found, key), "mentions")
-    assigned = _assign_surrogates(mentions.where(F.col("given").isNull()).select(_ENTITY).distinct(), key)
-    replacement = F.coalesce("given", written_like(F.col("kind"), F.col("body"), F.col("surrogate")))
+    assigned = _assign_surrogates(
+        mentions.where(F.col("given").isNull()).select(_ENTITY).distinct(), key
+    )
+    replacement = F.coalesce(
+        "given", written_like(F.col("kind"), F.col("body"), F.col("surrogate"))
+    )
     replacements = (
         salted_join(mentions, assigned, _ENTITY, "left")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("place", F.concat("lead", replacement).alias("text"))).alias("new"))
+        .agg(
+            F.collect_list(
+                F.struct("place", F.concat("lead", replacement).alias("text"))
+            ).alias("new")
+        )
     )
 
     pieces = F.zip_with(
-        F.split(text, pattern, -1), F.sort_array("new")["text"], lambda gap, new: F.concat_ws("", gap, new)
+        F.split(
+            text, pattern, -1
+        ), F.sort_array("new")["text"], lambda gap, new: F.concat_ws("", gap, new)
     )
     rewritten = private.join(replacements, "row").withColumns(
         {text_name: F.array_join(pieces, ""), "count": F.size("new")}
     )
     untouched = rows.where(~has_mention).withColumns({text_name: text, "count": F.lit(0)})
     result = rewritten.select(*places, "count").unionByName(untouched)
-    kept = [F.col(place).alias(name) for place, name in zip(places, docs.columns) if name != count_column]
+    kept = [
+        F.col(place).alias(name)
+        for place, name in zip(places, docs.columns)
+        if name != count_column
+    ]
     return result.select(*kept, *([F.col("count").alias(count_column)] if count_column else []))
 
 
 def _parsed(found: DataFrame, key: str) -> DataFrame:
-    """Each mention's ``kind``, ``lead``, ``body`` and canonical ``value``, or its ``given`` name."""
+    """Each mention's ``kind``, ``lead``, ``body`` and canonical ``value``, or ``given`` name."""
     mention = F.col("mention")
 
     def parts(kind: str, lead: Column, body: Column) -> Column:
@@ -80,7 +100,9 @@ def _parsed(found: DataFrame, key: str) -> DataFrame:
         whole = rf"\A({lead})({body})\z"
         groups = (F.regexp_extract(mention, whole, group) for group in (1, 2))
         readings.append(F.when(mention.rlike(whole), parts(kind, *groups)))
-    read = with_shared_column(found, "parts", F.coalesce(*readings, parts("surname", F.lit(""), mention)))
+    read = with_shared_column(
+        found, "parts", F.coalesce(*readings, parts("surname", F.lit(""), mention))
+    )
     return read.select(
         "row",
         "place",
@@ -99,9 +121,13 @@ def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     by_claim = Window.partitionBy("kind", "surrogate").orderBy(value.asc_nulls_first())
     pending, taken, assigned = entities, [entities.select(kind, value.alias("surrogate"))], []
     for attempt in range(_MAX_ATTEMPTS):
-        claims = pending.select(kind, value, surrogate(kind, value, key, attempt).alias("surrogate"))
+        claims = pending.select(
+            kind, value, surrogate(kind, value, key, attempt).alias("surrogate")
+        )
         rivals = claims.unionByName(union_all(taken), allowMissingColumns=True)
-        judged = rivals.withColumn("is_won", F.row_number().over(by_claim) == 1).where(value.isNotNull())
+        judged = rivals.withColumn(
+            "is_won", F.row_number().over(by_claim) == 1
+        ).where(value.isNotNull())
         judged, n_lost = materialize_counting(judged, "surrogates", ~is_won)
         assigned.append(judged.where(is_won).drop("is_won"))
         if not n_lost:

@@ -19,19 +19,33 @@ _HEXTET = r"\p{XDigit}{1,4}+"
 # Where two shapes fit at one place, the earlier one counts. Card numbers need no valid check
 # digit, as a mistyped one is still private.
 SHAPES = (
-    Shape("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Shape(
+        "email",
+        "",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    ),
     Shape(
         "secret",
-        r"(?i:(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)[\"']? {0,3}[=:] {0,3}[\"']?|bearer )",
+        r"(?i:(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+        r"[\"']? {0,3}[=:] {0,3}[\"']?|bearer )",
         r"(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8,}+",
     ),
     Shape("secret", r"(?:AKIA|gh[pousr]_|sk-|sk_live_|xox[bp]-)", r"[A-Za-z0-9]{16,}+"),
-    Shape("card", "", r"(?=\d)(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"),
+    Shape(
+        "card", "", r"(?=\d)(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
+    ),
     Shape("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Shape("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-    Shape("phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d{2})[ .-]?", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,10}"),
+    Shape(
+        "phone", r"\+(?:[17]|\d{2,3}(?=\D)|\d{2})[ .-]?", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,10}"
+    ),
     Shape("ipv4", "", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Shape("ipv6", "", rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})"),
+    Shape(
+        "ipv6",
+        "",
+        rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}"
+        rf"|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})",
+    ),
 )
 
 # Common given names by script and gender. Names that are also everyday words are left out.
@@ -61,7 +75,8 @@ _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 
 # Up to three capitalised words after a title, or from a known given name on; they are group 1.
 PERSON = (
-    rf"(?={NAME_WORD}\.? \p{{Lu}})(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?={NAME_WORD} )(?=(?:{_GIVEN_NAME}) ))"
+    rf"(?={NAME_WORD}\.? \p{{Lu}})"
+    rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?={NAME_WORD} )(?=(?:{_GIVEN_NAME}) ))"
     rf"({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})"
 )
 

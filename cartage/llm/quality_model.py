@@ -159,7 +159,9 @@ def train_quality_model(
     """
     texts = docs.select(named(id_column).alias("id"), named(text_column).alias("text"))
     chosen = (
-        labels.select(named(id_column).alias("id"), named(label_column).cast("double").alias("label"))
+        labels.select(
+            named(id_column).alias("id"), named(label_column).cast("double").alias("label")
+        )
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
@@ -269,7 +271,11 @@ def fit(bags: Bags, labels: np.ndarray, steps: int, decay: float = 0.1) -> Quali
         "attention": (_ATTENTION,),
     }
     weights = {name: random.normal(0, 0.5 / np.sqrt(s[0]), s) for name, s in shapes.items()}
-    weights |= {"encoder_bias": np.zeros(_HIDDEN), "output": np.zeros(_HIDDEN), "output_bias": np.zeros(1)}
+    weights |= {
+        "encoder_bias": np.zeros(_HIDDEN),
+        "output": np.zeros(_HIDDEN),
+        "output_bias": np.zeros(1),
+    }
     if not len(labels):
         return QualityModel(weights, np.zeros(_N_FEATURES), np.ones(_N_FEATURES))
 

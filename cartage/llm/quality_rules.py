@@ -48,7 +48,11 @@ class Limits:
 
 
 def apply_quality_rules(
-    docs: DataFrame, limits: Limits = Limits(), *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    limits: Limits = Limits(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Per document: its id, measures of the whole text, the cleaned text and a verdict.
 
@@ -78,7 +82,9 @@ def apply_quality_rules(
     rows = with_shared_column(rows, "lines", let(lines, _line_measures))
 
     n_words, n_repeats = F.col("words.n_words"), F.col("words.n_repeat_words")
-    base_failed = (n_words < limits.min_words) | (100 * n_repeats > limits.max_repeat_percent * n_words)
+    base_failed = (n_words < limits.min_words) | (
+        100 * n_repeats > limits.max_repeat_percent * n_words
+    )
     lost_share = F.col("lines.lost_chars") / F.greatest("words.word_chars", F.lit(1))
     return rows.select(
         F.col("id").alias(id_column),

@@ -72,7 +72,9 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, and checksums of its ids and of their decoding."""
     encoded = byte_bpe.round_trip(load(spark, data_dir, "documents"), bpe_vocabulary(tokenizer_dir))
     return encoded.select(
@@ -94,9 +96,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is contaminated, and the ids of the test items that it holds."""
     docs = load(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, benchmark_items(spark, data_dir), answer_column="answer")
-    per_document = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    flagged = salted_join(docs.select("doc_id"), materialize(per_document, "leaks"), ["doc_id"], "left")
+    leaks = decontamination.find_leaks(
+        docs, benchmark_items(spark, data_dir), answer_column="answer"
+    )
+    per_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
+    flagged = salted_join(
+        docs.select("doc_id"), materialize(per_document, "leaks"), ["doc_id"], "left"
+    )
     return flagged.select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),

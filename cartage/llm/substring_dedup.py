@@ -234,7 +234,9 @@ def _in_buckets(segments: DataFrame, min_bytes: int, max_bucket: int) -> DataFra
             F.min(F.struct(*_DOCUMENT, "start")).alias("place")
         )
         bucket = _bucket(min_bytes, band_width).alias("bucket")
-        segments = materialize(earliest.select("segment", "anchor_at", "place.*", bucket), "segments")
+        segments = materialize(
+            earliest.select("segment", "anchor_at", "place.*", bucket), "segments"
+        )
         sizes = segments.groupBy("bucket").count().where(F.col("count") > max_bucket)
         crowded, n_crowded = materialize_counting(sizes, "crowded-buckets", F.col("count") > 0)
         if band_width == 1 or not n_crowded:
@@ -248,7 +250,9 @@ def _in_buckets(segments: DataFrame, min_bytes: int, max_bucket: int) -> DataFra
 def _bucket(min_bytes: int, band_width: int) -> Column:
     nearest = F.col("anchor_at") - F.col("anchor_at") % band_width
     farthest = F.least(nearest + band_width - 1, F.lit(min_bytes - _anchor_bytes(min_bytes)))
-    shared = F.substring("segment", F.col("anchor_at") - nearest + 1, min_bytes - farthest + nearest)
+    shared = F.substring(
+        "segment", F.col("anchor_at") - nearest + 1, min_bytes - farthest + nearest
+    )
     return F.xxhash64(nearest, shared)
 
 
@@ -259,7 +263,9 @@ def _split_by_band(segments: DataFrame, min_bytes: int, band_width: int) -> Data
     bands = F.sequence(last - last % band_width, first, F.lit(band_width))
     farthest, nearest = F.least(first, F.col("band") + band_width - 1), F.greatest(last, "band")
     return segments.withColumn("band", F.explode(bands)).select(
-        F.substring("segment", first - farthest + 1, farthest - nearest + min_bytes).alias("segment"),
+        F.substring(
+            "segment", first - farthest + 1, farthest - nearest + min_bytes
+        ).alias("segment"),
         farthest.alias("anchor_at"),
         *_DOCUMENT,
         (F.col("start") + first - farthest).alias("start"),

@@ -55,7 +55,9 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             .when(kind == "surname", F.regexp_extract(value, rf"(?<=..)(?:{ending})\z", 0))
             .otherwise("")
         )
-        scrambled = _scrambled(F.left(widened, F.length(widened) - F.length(kept_end)), seed, _ALPHABETS)
+        scrambled = _scrambled(
+            F.left(widened, F.length(widened) - F.length(kept_end)), seed, _ALPHABETS
+        )
         is_hex = (kind == "ipv6") | (kind == "secret") & value.rlike(r"\A\p{XDigit}+\z")
         in_hex = _scrambled(F.when(kind == "ipv6", value).otherwise(widened), seed, _HEX_ALPHABETS)
         return (
@@ -85,11 +87,15 @@ def written_like(kind: Column, body: Column, value: Column) -> Column:
     digits, gaps = matches(body, r"\d"), F.split(body, r"\d", -1)
     extra = F.length(value) - F.size(digits)
     pieces = F.concat(F.array(F.left(value, extra + 1)), matches(F.substr(value, extra + 2), r"\d"))
-    poured = F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")
+    poured = F.array_join(
+        F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), ""
+    )
     return (
         F.when(kind.isin(*DIGIT_KINDS), poured)
         .when(kind == "surname", F.initcap(value))
-        .when((kind != "secret") & (body != F.lower(body)) & (body == F.upper(body)), F.upper(value))
+        .when(
+            (kind != "secret") & (body != F.lower(body)) & (body == F.upper(body)), F.upper(value)
+        )
         .otherwise(value)
     )
 
@@ -107,8 +113,12 @@ def _scrambled(value: Column, seed: Column, alphabets: tuple) -> Column:
 
     def replaced(character: Column, place: Column) -> Column:
         lower = F.lower(character)
-        alphabet = F.coalesce(*(F.when(lower.rlike(pattern), letters) for pattern, letters in alphabets))
-        drawn = let(alphabet, lambda own: F.substring(own, _draw(seed, place, F.length(own)) + 1, 1))
+        alphabet = F.coalesce(
+            *(F.when(lower.rlike(pattern), letters) for pattern, letters in alphabets)
+        )
+        drawn = let(
+            alphabet, lambda own: F.substring(own, _draw(seed, place, F.length(own)) + 1, 1)
+        )
         return F.coalesce(F.when(lower == character, drawn).otherwise(F.upper(drawn)), character)
 
     return F.array_join(F.transform(matches(value, "(?s)."), replaced), "")
@@ -118,7 +128,9 @@ def _ipv4(value: Column, seed: Column, any_width: bool) -> Column:
     def octet(original: Column, place: Column) -> Column:
         if any_width:
             return _draw(seed, place, 256)
-        least, count = (F.lit(each)[F.length(original) - 1] for each in ([0, 10, 100], [10, 90, 156]))
+        least, count = (
+            F.lit(each)[F.length(original) - 1] for each in ([0, 10, 100], [10, 90, 156])
+        )
         return least + _draw(seed, place, count)
 
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
@@ -130,7 +142,9 @@ def _card(value: Column, seed: Column) -> Column:
     def with_check_digit(digits: Column) -> Column:
         backwards = F.reverse(matches(digits, r"\d")).cast("array<int>")
         doubled = F.transform(
-            backwards, lambda d, place: F.when(place % 2 == 1, d).when(d < 5, 2 * d).otherwise(2 * d - 9)
+            backwards, lambda d, place: F.when(
+                place % 2 == 1, d
+            ).when(d < 5, 2 * d).otherwise(2 * d - 9)
         )
         return F.concat(digits, F.pmod(-total(doubled), 10).cast("string"))
 

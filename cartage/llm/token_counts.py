@@ -72,7 +72,9 @@ class UnigramModel:
         state = {b"": _ROOT} | {prefix: at for at, prefix in enumerate(prefixes, _ROOT + 1)}
         edges = sorted((state[each[:-1]] << 8 | each[-1], state[each]) for each in prefixes)
         self._edges, self._targets = np.array([*edges, (_UNREACHABLE, _DEAD)]).T.copy()
-        self._piece_cost = np.array([costs.get(each, _UNREACHABLE) for each in [None, b"", *prefixes]])
+        self._piece_cost = np.array(
+            [costs.get(each, _UNREACHABLE) for each in [None, b"", *prefixes]]
+        )
 
     def count_words(self, words: pa.Array) -> pa.Array:
         """The tokens in each of some distinct words; of equally likely splits, the shortest.

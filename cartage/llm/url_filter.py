@@ -83,7 +83,9 @@ def train_url_model(
         .distinct()
         .orderBy(F.xxhash64("url"), "url", "label")
         .limit(max_examples)
-        .select(_ngram_buckets(host, "host", buckets), _ngram_buckets(path, "path", buckets), "label")
+        .select(
+            _ngram_buckets(host, "host", buckets), _ngram_buckets(path, "path", buckets), "label"
+        )
         .collect()
     )
     return _fit(examples, buckets, l2)

@@ -32,7 +32,9 @@ from cartage.sources.store import task_filesystem
 
 MANIFEST_FOLDER = "manifest"
 
-_MANIFEST = "path string, n_records long, first_id long, last_id long, size_bytes long, sha256 string"
+_MANIFEST = (
+    "path string, n_records long, first_id long, last_id long, size_bytes long, sha256 string"
+)
 _RECORD = pa.schema(
     {
         "page_id": pa.int64(),
@@ -94,7 +96,9 @@ def write_warc(
         utf8(named(payload_column)).alias("payload"),
     )
     content = F.unhex(F.sha2("payload", 256)).alias("content")
-    digests = materialize(rows.select("id", "url", F.length("payload").alias("size"), content), "digests")
+    digests = materialize(
+        rows.select("id", "url", F.length("payload").alias("size"), content), "digests"
+    )
     borders = _shard_borders(digests, shard_bytes)
 
     # A revisit's mark is sorted in just before its page, which saves joining the payloads.
@@ -105,7 +109,9 @@ def write_warc(
         .sortWithinPartitions("shard", "id", F.col("refers_to").isNull(), "url", "payload")
     )
     folder.make_folder()
-    writer = _ShardWriter(*task_filesystem(folder), file_bytes, captured_at, content_type, compression_level)
+    writer = _ShardWriter(
+        *task_filesystem(folder), file_bytes, captured_at, content_type, compression_level
+    )
     draft = WorkFolder(folder / MANIFEST_FOLDER, "writing")
     try:
         files = in_order.mapInArrow(writer.write, _MANIFEST)
@@ -117,7 +123,7 @@ def write_warc(
 
 
 def read_manifest(spark: SparkSession, archive: str) -> DataFrame:
-    """``path``, ``n_records``, ``first_id``, ``last_id``, ``size_bytes`` and ``sha256`` per file."""
+    """``path``, ``n_records``, ``first_id``, ``last_id``, ``size_bytes``, ``sha256`` per file."""
     manifest = Location(spark, archive) / MANIFEST_FOLDER
     if not manifest.exists():
         raise Refused("missing_source", f"{archive} holds no committed archive")
@@ -147,7 +153,9 @@ def read_warc(spark: SparkSession, archive: str, *, with_payloads: bool = True)
 
     size = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(cores(spark), math.ceil(size / _READ_TASK_BYTES))
-    records = files.select("path", "n_records").repartition(tasks).mapInArrow(read_files, _RECORD_DDL)
+    records = files.select("path", "n_records").repartition(tasks).mapInArrow(
+        read_files, _RECORD_DDL
+    )
     return records if with_payloads else records.drop("payload")
 
 
@@ -159,7 +167,9 @@ def _revisit_marks(digests: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
         .selectExpr("content", "first.id AS refers_to", "first.url AS refers_to_url")
     )
-    marks = salted_join(eligible.select("id", "content"), materialize(originals, "originals"), ["content"], "inner")
+    marks = salted_join(
+        eligible.select("id", "content"), materialize(originals, "originals"), ["content"], "inner"
+    )
     return marks.where(F.col("id") > F.col("refers_to"))
 
 
@@ -200,14 +210,17 @@ class _ShardWriter:
         compression_level: int,
     ):
         self._filesystem, self._root, self._file_bytes = filesystem, root, file_bytes
-        self._captured_at, self._content_type, self._level = captured_at, content_type, compression_level
+        self._captured_at, self._content_type = captured_at, content_type
+        self._level = compression_level
 
     def write(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(self._rows(stream), lambda row: row["shard"]):
             members = self._members(rows)
             member, serial = next(members, None), 0
             while member is not None:
-                file, member = self._write_file(f"pages-{shard:06d}-{serial:04d}.warc.gz", member, members)
+                file, member = self._write_file(
+                    f"pages-{shard:06d}-{serial:04d}.warc.gz", member, members
+                )
                 serial += 1
                 file["first_id"], file["last_id"] = (
                     pa.scalar(file[name], pa.int64()) for name in ("first_id", "last_id")
@@ -230,13 +243,23 @@ class _ShardWriter:
                     mark = marks.get(hashlib.sha256(row["payload"]).digest()) if marks else None
                     yield page_id, self._page_record(row, mark)
 
-    def _write_file(self, name: str, member: tuple, members: Iterator[tuple]) -> tuple[dict, tuple | None]:
+    def _write_file(
+        self, name: str, member: tuple, members: Iterator[tuple]
+    ) -> tuple[dict, tuple | None]:
         """Write ``member`` and those that still fit; return the file's row and the next member."""
         draft = f"{self._root}/.{name}.{uuid.uuid4().hex}.open"
         info = self._info_record(name)
         checksum = hashlib.sha256(info)
-        file = {"path": name, "n_records": 0, "first_id": member[0], "last_id": None, "size_bytes": len(info)}
-        with self._filesystem.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as out:
+        file = {
+            "path": name,
+            "n_records": 0,
+            "first_id": member[0],
+            "last_id": None,
+            "size_bytes": len(info),
+        }
+        with self._filesystem.open_output_stream(
+            draft, compression=None, buffer_size=CHUNK_BYTES
+        ) as out:
             out.write(info)
             while member is not None:
                 page_id, data = member
@@ -258,7 +281,10 @@ class _ShardWriter:
     def _page_record(self, page: dict, mark: dict | None) -> bytes:
         payload, uri = page["payload"], _target_uri(page["url"])
         digest = _digest(payload)
-        http = f"HTTP/1.1 200 OK\r\nContent-Type: {self._content_type}\r\nContent-Length: {len(payload)}\r\n\r\n"
+        http = (
+            f"HTTP/1.1 200 OK\r\nContent-Type: {self._content_type}\r\n"
+            f"Content-Length: {len(payload)}\r\n\r\n"
+        )
         headers = {
             "WARC-Target-URI": uri,
             "WARC-Payload-Digest": digest,
@@ -287,8 +313,12 @@ class _ShardWriter:
             "WARC-Block-Digest": _digest(block),
             "Content-Length": len(block),
         }
-        lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-        return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", self._level, mtime=0)
+        lines = "".join(
+            f"{name}: {value}\r\n" for name, value in headers.items() if value is not None
+        )
+        return gzip.compress(
+            f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", self._level, mtime=0
+        )
 
 
 def _digest(data: bytes) -> str:

@@ -16,7 +16,9 @@ def prose(seed, n_words):
     """Sentences of invented words, the same for the same seed."""
     draw = random.Random(seed)
     words = ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(n_words)]
-    ends = (".\n" if at % 33 == 0 else ". " if at % 11 == 0 else " " for at in range(1, n_words + 1))
+    ends = (
+        ".\n" if at % 33 == 0 else ". " if at % 11 == 0 else " " for at in range(1, n_words + 1)
+    )
     return "".join(word + end for word, end in zip(words, ends)).rstrip(" .\n") + "."
 
 

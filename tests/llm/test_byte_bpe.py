@@ -26,7 +26,9 @@ def bpe():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], queries.BPE_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -41,20 +43,31 @@ def test_ids_and_offsets(bpe, expected_ids, texts):
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert bpe.decode(ids).to_pylist() == [text.encode() for text in texts]
     starts, ends = (each.to_pylist() for each in bpe.character_offsets(ids))
-    assert [list(zip(*pair)) for pair in zip(starts, ends)] == [bpe.tokenizer.encode(t).offsets for t in texts]
+    assert [
+        list(zip(*pair)) for pair in zip(starts, ends)
+    ] == [bpe.tokenizer.encode(t).offsets for t in texts]
 
 
 def test_every_assigned_character(bpe, expected_ids):
-    characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
-    texts = ["".join(f"{c}'s  {c}" for c in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    characters = [
+        c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")
+    ]
+    texts = [
+        "".join(f"{c}'s  {c}" for c in characters[at : at + 500])
+        for at in range(0, len(characters), 500)
+    ]
     assert encoded(bpe, texts).to_pylist() == list(map(expected_ids, texts))
 
 
 def test_odd_rows(spark, bpe, expected_ids):
     rows = [*odd_rows(), (1, "<|endoftext|>"), (2, "a" * 20_000), (3, " " * 5_000 + "x")]
     tokens = encode(table(spark, rows), bpe, with_offsets=True)
-    assert_same_rows(tokens.select("doc_id", "token_ids"), [(doc, expected_ids(text)) for doc, text in rows])
-    assert_same_rows(decode(tokens, bpe), [(doc, (text or "").encode(), text or "") for doc, text in rows])
+    assert_same_rows(
+        tokens.select("doc_id", "token_ids"), [(doc, expected_ids(text)) for doc, text in rows]
+    )
+    assert_same_rows(
+        decode(tokens, bpe), [(doc, (text or "").encode(), text or "") for doc, text in rows]
+    )
     assert round_trip(table(spark, []), bpe).count() == 0
 
 
@@ -71,4 +84,6 @@ def test_sample_tables(spark, sample_dir, expected_ids):
         hashed = (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())
         return doc["doc_id"], len(ids), *(hashlib.sha256(each).hexdigest() for each in hashed)
 
-    assert_same_rows(queries.token_digests(spark, sample_dir), map(digests, rows_of(sample_dir, "documents")))
+    assert_same_rows(
+        queries.token_digests(spark, sample_dir), map(digests, rows_of(sample_dir, "documents"))
+    )

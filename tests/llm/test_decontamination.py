@@ -17,7 +17,9 @@ ITEM_COLUMNS = ("item_id", "question", "answer")
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.dictionaries(st.tuples(st.integers(0, 6), st.integers(0, 25)), st.integers(1, 8), max_size=90),
+    st.dictionaries(
+        st.tuples(st.integers(0, 6), st.integers(0, 25)), st.integers(1, 8), max_size=90
+    ),
     st.sets(st.integers(0, 7)),
     st.integers(1, 20),
     st.integers(1, 4),
@@ -25,7 +27,9 @@ ITEM_COLUMNS = ("item_id", "question", "answer")
 def test_wand_retrieves_what_scoring_everything_would(postings, query, threshold, block):
     terms, items = (np.array([key[at] for key in postings], np.int64) for at in (0, 1))
     index = InvertedIndex(terms, items, np.array(list(postings.values()), float), block)
-    scores = {item: math.fsum(postings.get((term, item), 0) for term in query) for item in range(26)}
+    scores = {
+        item: math.fsum(postings.get((term, item), 0) for term in query) for item in range(26)
+    }
     numbers = index.look_up(np.array(list(query), np.int64))
     found = index.search(numbers[numbers >= 0], threshold)
     assert list(found) == [(item, score) for item, score in scores.items() if score >= threshold]
@@ -35,7 +39,12 @@ def test_wand_retrieves_what_scoring_everything_would(postings, query, threshold
 def test_planted_leaks_among_odd_rows(spark, max_index_words):
     questions = [prose(f"q{n}", size) for n, size in enumerate([30, 9, 300, 20])]
     answers = [prose("a0", 6), "forty two", None, prose("a3", 8)]
-    items = [*zip(range(4), questions, answers), (4, None, None), (5, "", "no"), (6, "ba ce di", None)]
+    items = [
+        *zip(range(4), questions, answers),
+        (4, None, None),
+        (5, "", "no"),
+        (6, "ba ce di", None),
+    ]
     edited = questions[3].split()
     edited[7] = edited[14] = "changed"
     rows = [
@@ -76,4 +85,6 @@ def test_sample_tables(spark, sample_dir):
     docs = {doc["doc_id"]: runs(doc["text"]) for doc in rows_of(sample_dir, "documents")}
     held = {doc: sorted(item for item in items if items[item] & own) for doc, own in docs.items()}
     assert any(held.values())
-    assert_same_rows(queries.benchmark_leaks(spark, sample_dir), [(d, bool(i), i) for d, i in held.items()])
+    assert_same_rows(
+        queries.benchmark_leaks(spark, sample_dir), [(d, bool(i), i) for d, i in held.items()]
+    )

@@ -21,7 +21,7 @@ MENTIONS = {
     "192.0.2.44": r"(1\d\d|2[0-4]\d|25[0-5])\.\d\.\d\.[1-9]\d",
     "2001:db8::8a2e:370": r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}",
     'token = "0123456789abcdef0123"': r'token = "[0-9a-f]{20}"',
-    "ghp_" + "Ab1" * 12: r"ghp_([AEIOU][a-z]\d){12}",
+    "ghp_" + "Ak1" * 12: r"ghp_([AEIOU][a-z]\d){12}",
     "Dr. Okafor": r"Dr\. [AEIOU][a-z]{5}",
     "Maria Lopez": rf"({'|'.join(GIVEN_NAMES['Latin', 'female'])}) [A-Z][a-z]{{4}}",
     "Иван Петров": rf"({'|'.join(GIVEN_NAMES['Cyrillic', 'male'])}) [А-Я][а-я]{{3}}ов",
@@ -53,7 +53,9 @@ def test_an_entity_is_the_same_however_it_is_written(spark):
         ],
     )
     a, b = first.split("; "), second.split("; ")
-    assert [re.sub(r"\D", "", each)[-10:] for each in a[:2]] == [re.sub(r"\D", "", each)[-10:] for each in b[:2]]
+    assert [
+        re.sub(r"\D", "", each)[-10:] for each in a[:2]
+    ] == [re.sub(r"\D", "", each)[-10:] for each in b[:2]]
     assert a[2] == b[2] and a[3] == f"{a[5]} {a[4]}" and b[3:] == [f"Ms. {a[4]}", "Lopezville"]
     assert not re.search("Maria|Lopez", first)
 
@@ -66,7 +68,10 @@ def test_a_crowded_format_stays_distinct(spark, no_broadcasts):
 
 
 def test_odd_rows_and_harmless_numbers_are_left_alone(spark):
-    harmless = "Version 2.0.1 of 2025-01-31 at 12:30:45 costs 3.141592653589793. The token: ring. Maria sang."
+    harmless = (
+        "Version 2.0.1 of 2025-01-31 at 12:30:45 costs 3.141592653589793. "
+        "The token: ring. Maria sang."
+    )
     docs = table(spark, [*odd_rows(), (1, harmless), (2, "a" * 300_000 + "@")])
     result = replace_pii(docs, KEY)
     assert result.columns == docs.columns
@@ -77,14 +82,18 @@ def test_odd_rows_and_harmless_numbers_are_left_alone(spark):
 
 def test_long_repeated_and_nameless_rows(spark):
     text = "to a@b.org and " * 20_000
-    result = replace_pii(table(spark, [(None, text), (1, text), (1, text)]), KEY, count_column="count")
+    result = replace_pii(
+        table(spark, [(None, text), (1, text), (1, text)]), KEY, count_column="count"
+    )
     (new, count), *others = rows_in(result.select("text", "count"))
     assert others == [(new, count)] * 2 and count == 20_000
     assert len(new) == len(text) and len(set(new.split())) == 3 and "a@b.org" not in new
 
 
 def test_sample_tables(spark, sample_dir):
-    private = re.compile(r"(?i)@mail\d\.example\.com|\d{3}\) 555-\d{4}|\d{16}|(?:\d+\.){3}\d+|[0-9a-f]{40}")
+    private = re.compile(
+        r"(?i)@mail\d\.example\.com|\d{3}\) 555-\d{4}|\d{16}|(?:\d+\.){3}\d+|[0-9a-f]{40}"
+    )
     originals = {doc["doc_id"]: doc["text"] for doc in rows_of(sample_dir, "documents")}
     found = rows_in(queries.pseudonymous_texts(spark, sample_dir))
     assert sorted(doc for doc, _, _ in found) == sorted(originals)

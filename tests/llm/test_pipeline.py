@@ -19,7 +19,9 @@ def test_each_stage_takes_effect(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     *filtered, tokens = through_stages(spark, docs, sample_dir)
     assert all(each.dtypes == docs.dtypes for each in filtered)
-    given, good, distinct, clean, private = (dict(rows_in(each.select("doc_id", "text"))) for each in (docs, *filtered))
+    given, good, distinct, clean, private = (
+        dict(rows_in(each.select("doc_id", "text"))) for each in (docs, *filtered)
+    )
     assert given.items() > good.items() > distinct.items() > clean.items()
 
     quality = {row["doc_id"]: row["quality"] for row in rows_of(sample_dir, "labels")}

@@ -31,7 +31,9 @@ def test_gradients_match_finite_differences():
     for name, gradient in model.gradients(bags, labels).items():
         direction, before = np.random.default_rng(0).normal(size=gradient.shape), loss()
         model.weights[name] += 1e-7 * direction
-        assert (loss() - before) / 1e-7 == pytest.approx((gradient * direction).sum(), rel=1e-2, abs=1e-6)
+        assert (loss() - before) / 1e-7 == pytest.approx(
+            (gradient * direction).sum(), rel=1e-2, abs=1e-6
+        )
 
 
 def test_features_do_not_depend_on_neighbours():
@@ -47,7 +49,9 @@ def test_attention_finds_the_passage_that_decides(spark):
     docs = table(spark, rows)
     model = train_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     held_out = docs.where("doc_id >= 300")
-    assert all((score > 0.5) == (doc % 2 == 0) for doc, score in rows_in(score_documents(held_out, model)))
+    assert all(
+        (score > 0.5) == (doc % 2 == 0) for doc, score in rows_in(score_documents(held_out, model))
+    )
     weights = rows_in(held_out.where("doc_id % 2 = 1").select("doc_id", model.attention(docs.text)))
     assert all(np.argmax(each) == doc % 10 for doc, each in weights)
 
@@ -57,8 +61,12 @@ def test_attention_finds_the_passage_that_decides(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    model = train_quality_model(table(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
-    assert {score for _, score in rows_in(score_documents(table(spark, odd_rows()), model))} == {0.5}
+    model = train_quality_model(
+        table(spark, []), spark.createDataFrame([], "doc_id long, quality int")
+    )
+    assert {
+        score for _, score in rows_in(score_documents(table(spark, odd_rows()), model))
+    } == {0.5}
     assert score_documents(table(spark, []), model).count() == 0
 
 
@@ -66,5 +74,7 @@ def test_held_out_accuracy_on_sample_tables(spark, sample_dir):
     found = rows_in(queries.quality_scores(spark, sample_dir))
     assert all(held == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, held, _, _ in found)
     quality = {row["doc_id"]: row["quality"] for row in rows_of(sample_dir, "labels")}
-    right = [predicted == quality[doc] for doc, held, _, predicted in found if held and doc in quality]
+    right = [
+        predicted == quality[doc] for doc, held, _, predicted in found if held and doc in quality
+    ]
     assert sum(right) >= 0.95 * len(right) > 0

@@ -7,7 +7,15 @@ from tests.llm.corpus import odd_rows, prose, rows_in, table
 from tests.support.tables import assert_same_rows, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+]
 
 
 def by_hand(doc_id, text):
@@ -18,22 +26,45 @@ def by_hand(doc_id, text):
     repeats = len({at + k for at, each in enumerate(windows) if counts[each] > 1 for k in range(5)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    return doc_id, len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_measures_on_odd_rows(spark):
-    texts = ["a a a a a", "a a a a a a", "a b c d e x a b c d e", "a\n\na\n \n \na\r\na", "#<*> é😀|"]
+    texts = [
+        "a a a a a",
+        "a a a a a a",
+        "a b c d e x a b c d e",
+        "a\n\na\n \n \na\r\na",
+        "#<*> é😀|",
+    ]
     rows = [*enumerate(texts), (7, prose(1, 40_000) + " " + prose(1, 500)), *odd_rows()]
-    assert_same_rows(apply_quality_rules(table(spark, rows)).select(BASE), [by_hand(*row) for row in rows])
+    assert_same_rows(
+        apply_quality_rules(table(spark, rows)).select(BASE), [by_hand(*row) for row in rows]
+    )
     assert apply_quality_rules(table(spark, [])).count() == 0
 
 
 def test_lines_go_first_and_then_documents(spark):
     body = prose(2, 100)
-    junk = ["Home", "News | Sport | Weather", "All rights reserved.", "no stop here", "BUY!! IT!! NOW!!"]
-    rows = [(1, body), (2, "\n".join([*junk, "", body])), (3, "\n".join([*junk, prose(3, 8)])), (4, None)]
+    junk = [
+        "Home",
+        "News | Sport | Weather",
+        "All rights reserved.",
+        "no stop here",
+        "BUY!! IT!! NOW!!",
+    ]
+    rows = [
+        (1, body),
+        (2, "\n".join([*junk, "", body])),
+        (3, "\n".join([*junk, prose(3, 8)])),
+        (4, None),
+    ]
     lines = ["n_boilerplate_lines", "n_navigation_lines", "n_punctuation_lines"]
-    judged = apply_quality_rules(table(spark, rows)).select("doc_id", "base_failed", "kept", *lines, "clean_text")
+    judged = apply_quality_rules(table(spark, rows)).select(
+        "doc_id", "base_failed", "kept", *lines, "clean_text"
+    )
     assert_same_rows(
         judged,
         [
@@ -47,10 +78,16 @@ def test_lines_go_first_and_then_documents(spark):
 
 def test_sample_tables(spark, sample_dir):
     judged = queries.rule_verdicts(spark, sample_dir)
-    assert not re.search("Exchange|Python|Arrow", judged._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Exchange|Python|Arrow", judged._jdf.queryExecution().executedPlan().toString()
+    )
     found = rows_in(judged.select(*BASE, "kept"))
     documents = rows_of(sample_dir, "documents")
-    assert_same_rows([row[:-1] for row in found], [by_hand(d["doc_id"], d["text"]) for d in documents])
+    assert_same_rows(
+        [row[:-1] for row in found], [by_hand(d["doc_id"], d["text"]) for d in documents]
+    )
     quality = {row["doc_id"]: row["quality"] for row in rows_of(sample_dir, "labels")}
-    agree = [kept == quality[doc] for doc, *_, failed, kept in found if doc in quality and not failed]
+    agree = [
+        kept == quality[doc] for doc, *_, failed, kept in found if doc in quality and not failed
+    ]
     assert sum(agree) >= 0.99 * len(agree)

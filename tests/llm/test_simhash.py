@@ -29,7 +29,9 @@ def roots_by_hand(edges):
 def groups_by_hand(rows, radius=3):
     prints = [simhash_by_hand(text) for _, text in rows]
     distinct = set(prints)
-    roots = roots_by_hand((a, b) for a in distinct for b in distinct if a <= b and (a ^ b).bit_count() <= radius)
+    roots = roots_by_hand(
+        (a, b) for a in distinct for b in distinct if a <= b and (a ^ b).bit_count() <= radius
+    )
     firsts = {}
     for (doc, _), each in zip(rows, prints):
         if doc is not None:
@@ -48,20 +50,31 @@ def near_copies(count):
 def test_bit_sliced_distances(radius):
     draw = random.Random(radius)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    prints = [draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(draw.randrange(5))}) for _ in range(330)]
+    prints = [
+        draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(draw.randrange(5))})
+        for _ in range(330)
+    ]
     ends = np.repeat([1, 64, 200, 330], [1, 63, 136, 130])
     found = close_pairs(np.array(prints, np.uint64).view(np.int64), ends, radius)
     assert sorted(pair for a, b in found for pair in zip(a.tolist(), b.tolist())) == [
-        (a, b) for a in range(330) for b in range(a + 1, ends[a]) if (prints[a] ^ prints[b]).bit_count() <= radius
+        (a, b) for a in range(330) for b in range(a + 1, ends[a]) if (
+            prints[a] ^ prints[b]
+        ).bit_count() <= radius
     ]
 
 
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(1)
     shuffled = draw.sample(range(1000, 1400), 400)
-    edges = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:]), *((-5, n) for n in range(2000, 2300))]
+    edges = [
+        *zip(range(300), range(1, 301)),
+        *zip(shuffled, shuffled[1:]),
+        *((-5, n) for n in range(2000, 2300)),
+    ]
     edges += [(draw.randrange(3000, 3300), draw.randrange(3300, 3600)) for _ in range(300)]
-    noisy = spark.createDataFrame([*edges, *edges[:9], (7777, 7777), (None, 8888)], "a long, b long")
+    noisy = spark.createDataFrame(
+        [*edges, *edges[:9], (7777, 7777), (None, 8888)], "a long, b long"
+    )
     assert_same_rows(connected_components(noisy, edges_per_part=40), roots_by_hand(edges).items())
 
 
@@ -69,11 +82,24 @@ def test_components_of_chains_and_stars(spark):
 def test_groups_of_odd_rows_and_drifting_copies(spark, no_broadcasts, stripe_size):
     rows = [*near_copies(150), *odd_rows(), (500, "X"), (501, "a B"), (502, "A\tb\n")]
     found = near_duplicates(table(spark, rows), stripe_size=stripe_size).collect()
-    assert_same_rows([(doc, each % 2**64, first) for doc, each, first in found], groups_by_hand(rows))
+    assert_same_rows(
+        [(doc, each % 2**64, first) for doc, each, first in found], groups_by_hand(rows)
+    )
 
 
 def test_one_of_each_group_stays(spark):
-    docs = table(spark, [(3, "a b c"), (2, "A b c"), (4, "other"), (4, "other"), (None, "a b c"), (6, None), (7, "")])
+    docs = table(
+        spark,
+        [
+            (3, "a b c"),
+            (2, "A b c"),
+            (4, "other"),
+            (4, "other"),
+            (None, "a b c"),
+            (6, None),
+            (7, ""),
+        ],
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(2,), (4,), (4,), (None,), (6,)])

@@ -63,7 +63,9 @@ def test_odd_rows_and_planted_repeats(spark):
 @pytest.mark.parametrize("min_bytes, max_bucket", [(1, 8192), (12, 2), (100, 3)])
 def test_crowded_buckets_change_nothing(spark, no_broadcasts, min_bytes, max_bucket):
     line = prose("line", 40)
-    rows = [(doc, f"{prose(doc, 20)}{line[: 60 + 3 * doc]}{prose(-doc, 20)}") for doc in range(1, 40)]
+    rows = [
+        (doc, f"{prose(doc, 20)}{line[: 60 + 3 * doc]}{prose(-doc, 20)}") for doc in range(1, 40)
+    ]
     found = remove_repeats(table(spark, rows), min_bytes=min_bytes, max_bucket=max_bucket)
     assert_same_rows(found.drop("kept_text"), by_hand(rows, min_bytes))
 

@@ -9,11 +9,26 @@ from tokenizers import Tokenizer, models
 
 from cartage.llm import queries
 from cartage.llm.batches import OncePerString
-from cartage.llm.token_counts import SCORE_STEPS, WORD_MARK, UnigramModel, count_tokens, sentencepiece_scores
+from cartage.llm.token_counts import (
+    SCORE_STEPS,
+    WORD_MARK,
+    UnigramModel,
+    count_tokens,
+    sentencepiece_scores,
+)
 from tests.llm.corpus import odd_rows, rows_in, table
 from tests.support.tables import assert_same_rows, rows_of
 
-SCORES = {WORD_MARK: -2, "a": -3, "b": -3, "ab": -6, WORD_MARK + "ba": -4, "ce": -2.5, "ñé": -1, "ace": -9}
+SCORES = {
+    WORD_MARK: -2,
+    "a": -3,
+    "b": -3,
+    "ab": -6,
+    WORD_MARK + "ba": -4,
+    "ce": -2.5,
+    "ñé": -1,
+    "ace": -9,
+}
 
 
 def count_by_hand(word, scores):
@@ -37,11 +52,15 @@ def test_trie_agrees_with_one_word_at_a_time(scores, words):
     words = [word.encode() for word in words]
     count = OncePerString(UnigramModel(scores).count_words, capacity=3)
     for batch in (words, words[::-1], []):
-        assert count(pa.array(batch, pa.binary())).to_pylist() == [count_by_hand(w, scores) for w in batch]
+        assert count(pa.array(batch, pa.binary())).to_pylist() == [
+            count_by_hand(w, scores) for w in batch
+        ]
 
 
 def test_odd_rows(spark):
-    rows, count = [*odd_rows(), (1, "ab" * 2_000)], functools.cache(lambda word: count_by_hand(word, SCORES))
+    rows, count = [*odd_rows(), (1, "ab" * 2_000)], functools.cache(
+        lambda word: count_by_hand(word, SCORES)
+    )
     words = [(doc, (text or "").encode().split()) for doc, text in rows]
     expected = [(doc, len(each), sum(map(count, each))) for doc, each in words]
     assert_same_rows(count_tokens(table(spark, rows), UnigramModel(SCORES)), expected)
@@ -51,9 +70,16 @@ def test_odd_rows(spark):
 def test_sample_tables_against_the_tokenizers_library(spark, sample_dir):
     scores = sentencepiece_scores(Path(os.environ["TOKENIZER_DIR"], queries.UNIGRAM_PIECES))
     # A tiny charge per token breaks ties towards fewer tokens, as the operator does.
-    pieces = [(piece, round(score * SCORE_STEPS) / SCORE_STEPS - 1e-6) for piece, score in scores.items()]
+    pieces = [
+        (piece, round(score * SCORE_STEPS) / SCORE_STEPS - 1e-6) for piece, score in scores.items()
+    ]
     pieces = [("<unk>", 0.0), *((f"<0x{byte:02X}>", -99.0) for byte in range(256)), *pieces]
     unigram = Tokenizer(models.Unigram(pieces, 0, byte_fallback=True)).model
     count = functools.cache(lambda word: len(unigram.tokenize(WORD_MARK + word)))
-    expected = {doc["doc_id"]: sum(map(count, doc["text"].split())) for doc in rows_of(sample_dir, "documents")}
-    assert {doc: n for doc, _, n in rows_in(queries.unigram_token_counts(spark, sample_dir))} == expected
+    expected = {
+        doc["doc_id"]: sum(map(count, doc["text"].split()))
+        for doc in rows_of(sample_dir, "documents")
+    }
+    assert {
+        doc: n for doc, _, n in rows_in(queries.unigram_token_counts(spark, sample_dir))
+    } == expected

@@ -18,14 +18,29 @@ RULES = [
 
 
 def made_up_urls(sites):
-    words = {"casino": True, "pills": True, "poker": True, "garden": False, "museum": False, "news": False}
-    return [(f"https://{site}{word}.test/{len(site)}", bad) for site in sites for word, bad in words.items()]
+    words = {
+        "casino": True,
+        "pills": True,
+        "poker": True,
+        "garden": False,
+        "museum": False,
+        "news": False,
+    }
+    return [
+        (f"https://{site}{word}.test/{len(site)}", bad)
+        for site in sites
+        for word, bad in words.items()
+    ]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = made_up_urls(["", "www.", "my-", "best", "m.top", "all"]) * 2 + [(None, True), ("x", None)]
-    return train_url_model(spark.createDataFrame(examples, "url string, blocked boolean"), buckets=4096)
+    examples = made_up_urls(
+        ["", "www.", "my-", "best", "m.top", "all"]
+    ) * 2 + [(None, True), ("x", None)]
+    return train_url_model(
+        spark.createDataFrame(examples, "url string, blocked boolean"), buckets=4096
+    )
 
 
 def by_hand(url):
@@ -46,7 +61,9 @@ def test_rules_on_odd_urls(spark):
         "http://example.org/es/" + "ü" * 200_000,
     ]
     rows = [*enumerate(urls), (3, "://"), (None, "http://a.org/")]
-    untrained = train_url_model(spark.createDataFrame([], "url string, blocked boolean"), buckets=16)
+    untrained = train_url_model(
+        spark.createDataFrame([], "url string, blocked boolean"), buckets=16
+    )
     judged = judge_urls(table(spark, rows, ("page_id", "url")), untrained, RULES)
     assert_same_rows(judged.drop("block_probability"), [(at, *by_hand(url)) for at, url in rows])
 
@@ -65,7 +82,11 @@ def test_a_rule_overrides_the_model(spark, model):
 
 
 def test_judging_is_one_native_projection(spark, model):
-    pages = spark.range(0).select(F.col("id").alias("page_id"), F.col("id").cast("string").alias("url"))
+    pages = spark.range(0).select(
+        F.col("id").alias("page_id"), F.col("id").cast("string").alias("url")
+    )
     judged = judge_urls(pages, model, RULES)
-    assert not re.search("Exchange|Python|Arrow", judged._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Exchange|Python|Arrow", judged._jdf.queryExecution().executedPlan().toString()
+    )
     assert judged.count() == 0

@@ -16,17 +16,23 @@ COLUMNS = ("page_id", "url", "html")
 
 def by_hand(rows, min_revisit_bytes=0):
     firsts = {}
-    for page, _, html in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
+    for page, _, html in sorted(
+        (row for row in rows if row[0] is not None), key=lambda row: row[0]
+    ):
         firsts.setdefault(html or "", page)
     for page, _, html in rows:
         payload, first = (html or "").encode(), firsts.get(html or "")
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         revisits = page is not None and page > first and len(payload) >= min_revisit_bytes
-        yield page, len(payload), digest, "revisit" if revisits else "response", first if revisits else None
+        yield page, len(
+            payload
+        ), digest, "revisit" if revisits else "response", first if revisits else None
 
 
 def made_up_pages(count):
-    return [(7 * n - 50, f"http://site.test/{n}", prose(n if n % 3 else 0, 60)) for n in range(count)]
+    return [
+        (7 * n - 50, f"http://site.test/{n}", prose(n if n % 3 else 0, 60)) for n in range(count)
+    ]
 
 
 def archives(folder):
@@ -36,10 +42,21 @@ def archives(folder):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_round_trip_of_odd_rows(spark, no_broadcasts, tmp_path, min_revisit_bytes):
     rows = [(page, None, html) for page, html in odd_rows()] + made_up_pages(30)
-    rows += [(None, "", ""), (9008, "u", prose(0, 60)), (1, "http://a/ b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n")]
-    write_warc(table(spark, rows, COLUMNS), str(tmp_path), shard_bytes=4_000, min_revisit_bytes=min_revisit_bytes)
+    rows += [
+        (None, "", ""),
+        (9008, "u", prose(0, 60)),
+        (1, "http://a/ b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n"),
+    ]
+    write_warc(
+        table(spark, rows, COLUMNS),
+        str(tmp_path),
+        shard_bytes=4_000,
+        min_revisit_bytes=min_revisit_bytes,
+    )
     records = read_warc(spark, str(tmp_path))
-    described = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    described = records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert_same_rows(described, by_hand(rows, min_revisit_bytes))
     assert_same_rows(
         records.where("page_id IN (1, 9001)").select("url", "payload"),
@@ -49,19 +66,28 @@ def test_round_trip_of_odd_rows(spark, no_broadcasts, tmp_path, min_revisit_byte
 
 def test_files_roll_in_order_and_do_not_depend_on_partitioning(spark, tmp_path):
     rows, sizes = made_up_pages(200), {"shard_bytes": 40_000, "file_bytes": 6_000}
-    files = write_warc(table(spark, rows, COLUMNS), str(tmp_path / "a"), **sizes).orderBy("path").collect()
+    files = write_warc(
+        table(spark, rows, COLUMNS), str(tmp_path / "a"), **sizes
+    ).orderBy("path").collect()
     write_warc(table(spark, rows[::-1], COLUMNS, partitions=7), str(tmp_path / "b"), **sizes)
     written = archives(tmp_path / "a")
     assert written == archives(tmp_path / "b")
-    assert {f.path: f.sha256 for f in files} == {n: hashlib.sha256(d).hexdigest() for n, d in written.items()}
+    assert {f.path: f.sha256 for f in files} == {
+        n: hashlib.sha256(d).hexdigest() for n, d in written.items()
+    }
     assert len({file.path.split("-")[1] for file in files}) > 1
     assert all(file.size_bytes == len(written[file.path]) <= 6_000 for file in files)
     assert all(before.last_id < after.first_id for before, after in zip(files, files[1:]))
 
     records = b"".join(map(gzip.decompress, written.values())).decode().split("WARC/1.1\r\n")[1:]
-    headers = [dict(line.split(": ", 1) for line in each.split("\r\n\r\n")[0].split("\r\n")) for each in records]
+    headers = [
+        dict(line.split(": ", 1) for line in each.split("\r\n\r\n")[0].split("\r\n"))
+        for each in records
+    ]
     responses = {each["WARC-Record-ID"] for each in headers if each["WARC-Type"] == "response"}
-    assert {each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"} < responses
+    assert {
+        each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"
+    } < responses
     assert len({each["WARC-Record-ID"] for each in headers}) == 200 + len(files)
 
 
@@ -77,7 +103,9 @@ def test_only_a_manifest_commits(spark, tmp_path):
 
     # Deliberate damage.
     file = tmp_path / "pages-000000-0000.warc.gz"
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"201 OK")))
+    file.write_bytes(
+        gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"201 OK"))
+    )
     with pytest.raises(PythonException, match="damaged"):
         read_warc(spark, str(tmp_path)).collect()
 
