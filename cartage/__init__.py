@@ -4,9 +4,10 @@ from cartage.errors import Refused, WriteFailed
 from cartage.formats import CORRUPT_RECORD
 from cartage.functions.csv import BACKSLASH, SPREADSHEET
 from cartage.operators.inspection import preview, schema_table
+from cartage.operators.migration import migrate_tree
 from cartage.operators.mirroring import mirror
 from cartage.operators.reconcile import differences, fingerprint
-from cartage.operators.transfer import TransferReport, transfer
+from cartage.operators.transfer import TransferReport, rejected_records, transfer
 from cartage.sinks.backup import back_up
 from cartage.sinks.writer import WriteReport, write
 from cartage.sources.listing import list_files
@@ -26,9 +27,11 @@ __all__ = [
     "differences",
     "fingerprint",
     "list_files",
+    "migrate_tree",
     "mirror",
     "preview",
     "read",
+    "rejected_records",
     "schema_table",
     "transfer",
     "write",

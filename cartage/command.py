@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cartage.errors import Refused, WriteFailed
-from cartage.formats import FORMATS, find_format
+from cartage.formats import CSV, FORMATS, find_format
 from cartage.functions.paths import STORE_PREFIX
 from cartage.operators.transfer import TransferReport, transfer
+from cartage.sinks.staging import KEEP_ALL, KEEP_LAST
+from cartage.sources.csv_files import string_columns
 from cartage.sources.store import ObjectStore
 
 log = logging.getLogger(__name__)
@@ -84,6 +86,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--detect-layout", action="store_true", help="tell JSON Lines from documents per file"
     )
+    parser.add_argument(
+        "--columns", type=int, metavar="N", help="fields per CSV record; by default the most usual"
+    )
+    parser.add_argument(
+        "--staged",
+        action=argparse.BooleanOptionalAction,
+        help="keep the old destination until the new one is complete; default except on a store",
+    )
+    parser.add_argument(
+        "--keep-replaced",
+        choices=(KEEP_ALL, KEEP_LAST),
+        default=KEEP_ALL,
+        help="which old versions a staged write keeps beside the destination",
+    )
     return parser
 
 
@@ -93,6 +109,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments, endpoint = options.pop("arguments"), options.pop("endpoint")
     try:
         command = Command.parse(arguments)
+        if (columns := options.pop("columns")) is not None:
+            if command.file_format != CSV.name or columns < 1:
+                raise Refused("bad_option", "--columns takes a positive number, and is for csv")
+            options["read_options"] = {"schema": string_columns(columns)}
         spark = SparkSession.builder.appName("cartage").getOrCreate()
         store = None if endpoint is None else ObjectStore(endpoint)
         print(command.run(spark, store=store, **options))

@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -19,6 +20,19 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def helper_name(purpose: str) -> str:
+    """A name for a column of our own that no column or JSON key of the data will have."""
+    return f"_{purpose}_{uuid.uuid4().hex[:16]}"
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores in front as it takes to differ from ``taken``."""
+    lowered = {each.lower() for each in taken}
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``, true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])

@@ -53,7 +53,9 @@ class Dialect:
         parts = f'(?s)"({self.inside})"?+(.*)'
         inside = F.regexp_replace(F.regexp_extract(field, parts, 1), self.escape, "$1")
         unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
+        between = F.substring(field, 2, F.length(field) - 2)
+        is_simple = field.endswith('"') & ~between.contains('"') & ~between.contains("\\")
+        return F.when(~field.startswith('"'), field).when(is_simple, between).otherwise(unquoted)
 
     def spans_lines(self, record: Column) -> Column:
         """Whether a quoted field of the record holds a line break."""

@@ -3,7 +3,7 @@
 Spark's JSON reader is forgiving in ways that lose data: it ignores whatever follows the first
 value, and it turns any value into a string when asked for one. A variant keeps each value's
 own JSON type, so these expressions can tell ``12`` from ``"12"`` and from ``12.0``. They expect
-a session that has been through :func:`cartage.session.prepare_for_parsing`.
+a session that has been through :func:`cartage.session.prepare_for_json`.
 """
 
 from pyspark.sql import Column

@@ -33,7 +33,8 @@ def _export(df: DataFrame, file_format: str, destination: str | None) -> str:
 
 def _round_trip(df: DataFrame, file_format: str, destination: str | None) -> DataFrame:
     folder = _export(df, file_format, destination)
-    rows = read(df.sparkSession, file_format, folder, schema=df.schema, non_finite=True)
+    options = {"schema": df.schema, "non_finite": True, "trusted": True}
+    rows = read(df.sparkSession, file_format, folder, **options)
     return rows.drop(CORRUPT_RECORD)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField
 
 from cartage.formats import JSON
 from cartage.functions import paths
+from cartage.functions.columns import quoted
 from cartage.session import on_all_cores
 from cartage.sources import json_files
 from cartage.sources.json_records import NOT_AN_OBJECT, type_records
@@ -50,7 +51,9 @@ def account_json_subfolders(
     ``name_filter`` picks the files, which may be compressed. Only string ids count.
     """
     files = select_files(spark, JSON, folder, name_filter)
-    files.require_subfolders(by)
+    if not files.has_subfolders(by):
+        counts = "n_lines long, n_objects long, n_ids long"
+        return spark.createDataFrame([], f"{quoted(by)} string, {counts}")
     lines = on_all_cores(json_files.units_of_files(files, multiline=False).select(by, "value"))
     rows, [found_id] = type_records(lines, "value", [StructField(id_key, StringType())])
     is_object = ~F.col(FAULT).eqNullSafe(NOT_AN_OBJECT)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.formats import TEXT
+from cartage.functions.columns import quoted
 from cartage.session import cores, materialize, materialize_counting
 from cartage.sinks.checks import check_keeps_inputs
 from cartage.sinks.writer import write
@@ -59,7 +60,9 @@ def compact_lines(
     Returns, per subfolder, its files before, and the lines, bytes and files read back after.
     """
     files = _files(spark, source)
-    files.require_subfolders(key)
+    if not files.has_subfolders(key):
+        counts = "n_files_before long, n_lines long, n_bytes long, n_files_after long"
+        return spark.createDataFrame([], f"{quoted(key)} string, {counts}")
     lines = files.lines()
     check_keeps_inputs(lines, Location(spark, destination))
     before = _sizes(files, key)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartage.functions import json
 from cartage.functions.columns import named, with_shared_column
 from cartage.functions.text import is_blank
-from cartage.session import materialize, on_all_cores, prepare_for_parsing
+from cartage.session import materialize, on_all_cores, prepare_for_json
 from cartage.sources.json_records import type_records
 from cartage.sources.records import FAULT
 
@@ -32,7 +32,7 @@ def once_each(feed: DataFrame) -> DataFrame:
 
 def with_members(feed: DataFrame) -> DataFrame:
     """Add ``members``, the line's keys and values; null unless it is exactly one JSON object."""
-    prepare_for_parsing(feed.sparkSession)
+    prepare_for_json(feed.sparkSession)
     return with_shared_column(feed, "members", json.members(json.parse(F.col("line"))))
 
 

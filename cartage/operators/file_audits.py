@@ -13,7 +13,7 @@ from cartage.functions import json
 from cartage.functions.columns import with_shared_column
 from cartage.functions.csv import BACKSLASH, SPREADSHEET, Dialect
 from cartage.functions.text import BYTE_ORDER_MARK, LINE_BREAK, occurrences, without_mark
-from cartage.session import prepare_for_parsing
+from cartage.session import prepare_for_json
 
 
 def _total(numbers: Column) -> Column:
@@ -89,7 +89,7 @@ def multiline_loss(files: DataFrame) -> DataFrame:
     On, it reads a file's first value and silently ignores the rest; off, it reads the lines that
     are values by themselves. ``lost_by_default`` is what having it on would lose.
     """
-    prepare_for_parsing(files.sparkSession)
+    prepare_for_json(files.sparkSession)
     text = without_mark(F.col("content"))
 
     def n_records(values: Column) -> Column:

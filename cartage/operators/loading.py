@@ -11,6 +11,7 @@ from cartage.functions.columns import named, union_all
 from cartage.functions.csv import Dialect
 from cartage.operators.feeds import LOADED, check_lines, once_each
 from cartage.operators.transfer import transfer
+from cartage.session import materialize, parsing_settings
 from cartage.sinks.writer import WriteReport, write
 from cartage.sources.reader import read
 
@@ -29,13 +30,11 @@ def load_json_feed(
     """
     checked = check_lines(once_each(feed.select("line_id", "line")), schema, keys)
     is_loaded = F.col("status") == LOADED
-    # Cached so that the feed is shuffled and parsed once; only bad lines keep their text.
-    checked = checked.withColumn("line", F.when(~is_loaded, F.col("line"))).persist()
-    try:
-        write(checked.where(~is_loaded).select("line_id", "status", "line"), "parquet", quarantine)
-        write(checked.where(is_loaded).select("line_id", *schema.names), "parquet", table)
-    finally:
-        checked.unpersist()
+    # Stored so that the feed is shuffled and parsed once; only bad lines keep their text.
+    with parsing_settings(feed.sparkSession):
+        checked = materialize(checked.withColumn("line", F.when(~is_loaded, F.col("line"))), "feed")
+    write(checked.where(~is_loaded).select("line_id", "status", "line"), "parquet", quarantine)
+    write(checked.where(is_loaded).select("line_id", *schema.names), "parquet", table)
 
 
 def load_csv_exports(
@@ -75,7 +74,7 @@ def convert_through(
     """
     schema = None
     for next_format, folder in stops:
-        options = {} if schema is None else {"schema": schema, "non_finite": True}
+        options = {} if schema is None else {"schema": schema, "non_finite": True, "trusted": True}
         report = transfer(
             spark,
             source_format,

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartage.functions.columns import named
+from cartage.errors import Refused
+from cartage.functions.columns import helper_name, named
 from cartage.session import materialize
 from cartage.sinks.writer import WriteReport, write
 from cartage.skew import salted_join
@@ -26,29 +27,45 @@ def latest_per_key(changes: DataFrame, key: str, order_by: Sequence[str]) -> Dat
     )
 
 
-def upsert(target: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+def upsert(
+    target: DataFrame, latest: DataFrame, key: str, action_column: str | None = None
+) -> DataFrame:
     """The target with all rows of a key replaced by that key's one row in ``latest``.
 
-    ``action`` tells each row's fate: ``kept``, ``updated`` or ``inserted``. Rows with a null key
-    are kept. ``latest`` is used twice, so it should be cheap to read.
+    Rows with a null key are kept. A new ``action_column`` tells each row's fate: ``kept``,
+    ``updated`` or ``inserted``. ``latest`` is used twice, so it should be cheap to read.
     """
     kept = salted_join(target, latest.select(key), [key], "left_anti")
-    known = target.select(key).distinct().withColumn("_is_known", F.lit(True))
-    action = F.when(F.col("_is_known"), "updated").otherwise("inserted")
-    changed = latest.join(known, key, "left").select(*target.columns, action.alias("action"))
-    return changed.unionByName(kept.withColumn("action", F.lit("kept")))
+    if action_column is None:
+        return latest.select(*map(named, target.columns)).unionByName(kept)
+    if action_column.lower() in map(str.lower, target.columns):
+        raise Refused("column_clash", f"the table has a column named {action_column}")
+    is_known = helper_name("is_known")
+    known = target.select(key).distinct().withColumn(is_known, F.lit(True))
+    action = F.when(F.col(is_known), "updated").otherwise("inserted").alias(action_column)
+    changed = latest.join(known, key, "left").select(*map(named, target.columns), action)
+    return changed.unionByName(kept.withColumn(action_column, F.lit("kept")))
 
 
 def merge_into(
-    path: str, changes: DataFrame, key: str, order_by: Sequence[str], file_format: str = "parquet"
+    path: str,
+    changes: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    file_format: str = "parquet",
+    action_column: str | None = None,
 ) -> WriteReport:
     """Merge ``changes`` into the table at ``path`` and put the result in its place.
 
-    The latest change per key wins. The write is always staged, as it reads what it replaces.
+    The latest change per key wins. ``action_column`` is that of :func:`upsert`; one that an
+    earlier merge left in the table, and that ``changes`` therefore lacks, is filled anew. The
+    write is always staged, as it reads what it replaces.
     """
-    target = read(changes.sparkSession, file_format, path).drop("action")
-    latest = latest_per_key(changes, key, order_by).select(*target.columns)
-    merged = upsert(target, materialize(latest, "changes"), key)
+    target = read(changes.sparkSession, file_format, path)
+    if action_column is not None and action_column not in changes.columns:
+        target = target.drop(action_column)
+    latest = latest_per_key(changes, key, order_by).select(*map(named, target.columns))
+    merged = upsert(target, materialize(latest, "changes"), key, action_column)
     return write(merged, file_format, path, staged=True)
 
 

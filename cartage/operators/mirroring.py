@@ -7,18 +7,23 @@ from cartage.errors import Refused
 from cartage.plans.inventory import mirror_actions
 from cartage.session import materialize
 from cartage.sinks.checks import check_apart, check_destination
-from cartage.sinks.copying import copy_files
+from cartage.sinks.copying import checksums, copy_files
 from cartage.sources.listing import list_files
 from cartage.sources.storage import Location
 
 
-def mirror(spark: SparkSession, source: str, destination: str) -> DataFrame:
+def mirror(
+    spark: SparkSession, source: str, destination: str, by_checksum: bool = False
+) -> DataFrame:
     """Copy the files that ``destination`` lacks, or holds in another size or an older version.
 
     Unlike a transfer it keeps names and bytes, and removes nothing; after a stop it goes on with
     the files that are still missing. It also serves to put a backup back. Returns each ``path``
     with its ``action`` as in :func:`~cartage.plans.inventory.mirror_actions`, and the
     ``size_bytes`` and ``md5`` of those it copied.
+
+    ``by_checksum`` reads both sides and compares contents instead of times, which also finds a
+    changed file that has the same size and an old date.
     """
     original, copy = Location(spark, source), Location(spark, destination)
     if original.bucket_is_missing() or not original.is_folder():
@@ -26,11 +31,15 @@ def mirror(spark: SparkSession, source: str, destination: str) -> DataFrame:
     check_destination(copy)
     check_apart(original, copy, "mirror_overlaps")
 
-    def side(folder: str, root: str) -> DataFrame:
-        rooted = {"path": F.concat(F.lit(root), "path"), "etag": F.lit(None).cast("string")}
-        return list_files(spark, folder).withColumns(rooted)
+    def side(folder: Location, root: str) -> DataFrame:
+        files = list_files(spark, folder.uri)
+        if by_checksum:
+            files = files.join(checksums(files, folder).withColumnRenamed("md5", "etag"), "path")
+        else:
+            files = files.withColumn("etag", F.lit(None).cast("string"))
+        return files.withColumn("path", F.concat(F.lit(root), "path"))
 
-    listing = side(source, "from/").union(side(destination, "to/"))
+    listing = side(original, "from/").union(side(copy, "to/"))
     plan = mirror_actions(listing, "from/", "to/").toDF("path", "action", "size_bytes")
     plan = materialize(plan, "mirror")
     manifest = copy_files(plan.where(F.col("action").isin("upload", "replace")), original, copy)

@@ -6,18 +6,21 @@ caller's transformation adds one. Rows are kept exactly; file names and row orde
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartage import roles
 from cartage.errors import Refused
-from cartage.formats import CORRUPT_RECORD, JSON, find_format
+from cartage.formats import CORRUPT_RECORD, CSV, CUSTOM, JSON, TEXT, find_format
+from cartage.functions.columns import named, unused_name
 from cartage.operators.inspection import PREVIEW_ROWS, preview
+from cartage.session import parsing_settings
 from cartage.sinks.checks import check_destination, check_keeps_inputs
 from cartage.sinks.writer import WriteReport, write
-from cartage.sources.reader import read_files
+from cartage.sources.reader import read, read_files
 from cartage.sources.selection import FileSet, select_files
 from cartage.sources.storage import Location
 from cartage.sources.store import ObjectStore, check_bucket_name
@@ -43,6 +46,8 @@ class TransferReport:
             counts += f", {self.result.rows_carried} of them corrupt records"
         if self.result.rows_rejected:
             counts += f"; {self.result.rows_rejected} more set aside"
+        if self.result.displaced:
+            counts += f"\nthe old data is kept in {self.result.displaced}"
         route = f"{self.source} -> {self.destination}"
         return "\n".join([self.schema.treeString(), *self._preview_lines(), route, counts])
 
@@ -105,23 +110,71 @@ def transfer(
         raise Refused("no_input_files", f"no {reading.name} file at {source}")
 
     passes_json_on = reading is JSON and writing is JSON and transform is None
-    options = {"lossless": passes_json_on, **(read_options or {})}
-    rows = read_files(files, reading, multiline=multiline, **options)
-    if not needs_bucket and files.root.contains(target):
-        check_keeps_inputs(rows, target)
-    shown = preview(rows, preview_rows).collect() if preview_rows else []
-    output = rows if transform is None else _around_corrupt_records(rows, transform)
-
-    if needs_bucket:
-        (store or ObjectStore()).create_bucket(spark, target.bucket)
-    result = write(output, writing.name, destination, **write_options)
+    options = {"lossless": passes_json_on, "multiline": multiline, **(read_options or {})}
+    has_schema = options.get("schema") is not None
+    is_plain_lines = reading is TEXT or reading is CUSTOM and not has_schema
+    carries = reading is writing is JSON and write_options.get("rejects_to") is None
+    may_reject = not (is_plain_lines or carries) and (
+        reading in (CSV, JSON) or CUSTOM in (reading, writing)
+    )
+
+    def copy(guess_width: bool) -> tuple[StructType, list[Row], WriteReport]:
+        rows = read_files(
+            files, reading, with_origin=may_reject, guess_width=guess_width, **options
+        )
+        if not needs_bucket and files.root.contains(target):
+            check_keeps_inputs(rows, target)
+        data = rows.drop(*filter(None, [roles.column_with(rows, roles.ORIGIN)]))
+        shown = preview(data, preview_rows).collect() if preview_rows else []
+        output = rows if transform is None else _around_corrupt_records(rows, transform)
+        if needs_bucket and target.bucket_is_missing():
+            (store or ObjectStore()).create_bucket(spark, target.bucket)
+        confirm = {"confirm": _confirm_width} if guess_width else {}
+        return data.schema, shown, write(
+            output, writing.name, destination, **write_options, **confirm
+        )
+
+    # A guessed CSV width saves a pass. The write proves it, or is done again with the true one.
+    can_repeat = write_options.get(
+        "mode", "overwrite"
+    ) == "overwrite" and not write_options.get("backup_to")
+    copied = None
+    with parsing_settings(spark):
+        if reading is CSV and not has_schema and transform is None and can_repeat:
+            with suppress(_UnprovenWidth):
+                copied = copy(guess_width=True)
+        schema, shown, result = copied or copy(guess_width=False)
     if reading is JSON and multiline is not None and (result.rows_carried or result.rows_rejected):
         log.warning("some JSON was unreadable; check that multiline=%s suits it", multiline)
-    report = TransferReport(source, destination, rows.schema, shown, result)
+    report = TransferReport(source, destination, schema, shown, result)
     log.info("%s", report)
     return report
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What a transfer of CSV, JSON or custom lines set aside in ``folder``.
+
+    Per record: its file's ``path``, its ``record`` text, for CSV its ``n_fields`` and the
+    ``expected_fields``, and the ``reason``.
+    """
+    stored = read(spark, "parquet", folder)
+    record, origin = map(named, stored.columns[-2:])
+    return stored.select(
+        origin["path"].alias("path"),
+        record.alias("record"),
+        *(origin[name].alias(name) for name in ("n_fields", "expected_fields", "reason")),
+    )
+
+
+class _UnprovenWidth(Exception):
+    """No more than half of the records had the guessed width, so another may be more usual."""
+
+
+def _confirm_width(n_rows: int, n_rejected: int) -> None:
+    if 2 * n_rejected >= n_rows > 0:
+        raise _UnprovenWidth
+
+
 def _check_route(files: FileSet, destination: Location) -> None:
     check_destination(destination)
     if destination.contains(files.root):
@@ -130,9 +183,19 @@ def _check_route(files: FileSet, destination: Location) -> None:
 
 def _around_corrupt_records(rows: DataFrame, transform: Transformation) -> DataFrame:
     """Keep corrupt records from being filtered away, or mistaken for rows of nulls."""
-    if CORRUPT_RECORD not in rows.columns:
-        return transform(rows)
-    is_corrupt = F.col(CORRUPT_RECORD).isNotNull()
-    transformed = transform(rows.where(~is_corrupt).drop(CORRUPT_RECORD))
-    corrupt = rows.where(is_corrupt).select(CORRUPT_RECORD)
-    return transformed.unionByName(corrupt, allowMissingColumns=True)
+    marker, origin = (roles.column_with(rows, role) for role in (roles.CORRUPT, roles.ORIGIN))
+    data = rows.drop(*filter(None, [origin]))
+    if marker is None:
+        return transform(data)
+    is_corrupt = named(marker).isNotNull()
+    transformed = transform(data.where(~is_corrupt).drop(marker))
+    declared = {unused_name(CORRUPT_RECORD, transformed.columns): (marker, roles.CORRUPT)}
+    if origin is not None:
+        declared[unused_name("origin", transformed.columns)] = (origin, roles.ORIGIN)
+    corrupt = rows.where(is_corrupt).select(
+        *(named(old).alias(new) for new, (old, _) in declared.items())
+    )
+    both = transformed.unionByName(corrupt, allowMissingColumns=True)
+    for name, (_, role) in declared.items():
+        both = roles.declare(both, name, role)
+    return both

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from cartage.sources.storage import escape_glob
 # Spark compares column names without regard to case; JSON keys such as id and ID differ.
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
-_FASTER_PARSING = {
+FASTER_PARSING = {
     # Do not fuse operators into code too long for the JVM to compile, as wide parsers would be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Give a task 128 tiny files instead of 32, which also makes for fewer tiny output files.
@@ -48,15 +48,17 @@ def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
-def prepare_for_parsing(spark: SparkSession) -> None:
-    """Make the settings that reading text relies on.
+def prepare_for_json(spark: SparkSession) -> None:
+    """Let a repeated JSON key take its last value instead of spoiling its object.
 
-    They stay on the session, because Spark looks at them only when a query runs.
+    The setting stays on the session, because Spark looks at it only when a query runs.
     """
-    # A repeated JSON key takes its last value instead of spoiling its object.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for key, value in unless_set(spark, _FASTER_PARSING).items():
-        spark.conf.set(key, value)
+
+
+def parsing_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tune the jobs of a block for parsing text, except where the session's owner has chosen."""
+    return settings(spark, unless_set(spark, FASTER_PARSING))
 
 
 def cores(spark: SparkSession) -> int:
@@ -116,11 +118,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()``, fetched in one call to the JVM instead of one call per file."""
-    strings = getattr(df.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    uris = strings.join("\n", df._jdf.inputFiles())
-    return uris.split("\n") if uris else []
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The URIs of the files that ``df`` reads, sorted. They stay in the JVM until indexed."""
+    java, found = df.sparkSession._jvm.java, df._jdf.inputFiles()
+    # Py4J finds Arrays.sort for an Object[] but not for a String[].
+    uris = df.sparkSession.sparkContext._gateway.new_array(java.lang.Object, len(found))
+    java.lang.System.arraycopy(found, 0, uris, 0, len(found))
+    java.util.Arrays.sort(uris)
+    return uris
 
 
 def size_setting(spark: SparkSession, key: str) -> int:

@@ -31,9 +31,7 @@ def copy_files(files: DataFrame, source: Location, target: Location) -> DataFram
     returns their manifest: ``path``, ``size_bytes`` and ``md5`` per file. Files are streamed, so
     their size is not limited by memory.
     """
-    work = files.agg(F.sum(F.col("size_bytes") + _BYTES_PER_FILE)).collect()[0][0] or 0
-    tasks = max(cores(files.sparkSession), math.ceil(work / TASK_BYTES))
-    dealt = files.select("path").repartition(tasks, "path")
+    dealt = _dealt_by_size(files)
     target.make_folder()
     drafts = WorkFolder(target, "copying") if renames_are_cheap(target) else None
     try:
@@ -50,6 +48,33 @@ def copy_files(files: DataFrame, source: Location, target: Location) -> DataFram
             drafts.discard()
 
 
+def checksums(files: DataFrame, folder: Location) -> DataFrame:
+    """``path`` and ``md5`` of each of ``files``, which is like that of :func:`copy_files`."""
+    filesystem, root = task_filesystem(folder)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            digest = hashlib.md5(usedforsecurity=False)
+            with filesystem.open_input_stream(f"{root}/{path}", compression=None) as reader:
+                while chunk := reader.read(_CHUNK_BYTES):
+                    digest.update(chunk)
+            yield pa.record_batch({"path": [path], "md5": [digest.hexdigest()]})
+
+    return _dealt_by_size(files).mapInArrow(sum_up, "path string, md5 string")
+
+
+def _dealt_by_size(files: DataFrame) -> DataFrame:
+    """Small files are dealt by hash. A file that is a task's worth alone gets a task of its own."""
+    is_large = F.col("size_bytes") >= TASK_BYTES
+    small_work = F.sum(F.when(~is_large, F.col("size_bytes") + _BYTES_PER_FILE))
+    work, n_large = files.agg(small_work, F.count_if(is_large)).first()
+    tasks = max(cores(files.sparkSession), math.ceil((work or 0) / TASK_BYTES))
+    dealt = files.where(~is_large).select("path").repartition(tasks, "path")
+    if not n_large:
+        return dealt
+    return files.where(is_large).select("path").repartition(n_large).union(dealt)
+
+
 def _file_copier(
     source_files: arrow_fs.FileSystem,
     source_root: str,

@@ -5,18 +5,26 @@ from datetime import UTC, datetime
 
 from cartage.sources.storage import Location, WorkFolder
 
+# How many of the replaced versions of a destination are kept.
+KEEP_ALL, KEEP_LAST = "all", "last"
+
 
 class Replacement:
     """Fill ``folder`` inside a ``with`` block; it becomes the destination if the block ends well.
 
     Until then the destination is untouched, so a failed or killed job can simply be run again.
-    What the destination held is not deleted. It moves to ``.NAME.replaced/TIME`` beside it,
-    hidden from readers, for the owner's retention policy to expire; ``displaced`` says where.
+    What the destination held moves into ``.NAME.replaced`` beside it, hidden from readers, and
+    ``displaced`` says where. With ``KEEP_ALL`` each version gets a folder of its own, for the
+    owner's retention policy to expire. With ``KEEP_LAST`` there is one, ``previous``; it is also
+    where the next version is written, so the data never takes more than twice its size.
     """
 
-    def __init__(self, destination: Location):
+    def __init__(self, destination: Location, keep: str = KEEP_ALL):
+        if keep not in (KEEP_ALL, KEEP_LAST):
+            raise ValueError(f"keep_replaced must be {KEEP_ALL} or {KEEP_LAST}, not {keep!r}")
         self.destination = destination
-        self.folder = WorkFolder(destination, "staging")
+        self._draft = WorkFolder(destination, "staging") if keep == KEEP_ALL else None
+        self.folder = self._draft or _history(destination) / "previous"
         self.displaced: Location | None = None
 
     def __enter__(self) -> "Replacement":
@@ -27,23 +35,43 @@ class Replacement:
             if error is None:
                 self._publish()
         finally:
-            self.folder.discard()
+            if self._draft is not None:
+                self._draft.discard()
 
     def _publish(self) -> None:
-        if self.destination.exists():
-            history = self.destination.parent / f".{self.destination.name}.replaced"
-            history.make_folder()
-            displaced = history / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-            self.destination.rename_to(displaced)
-            self.displaced = displaced
+        if not self.destination.exists():
+            self.folder.rename_to(self.destination)
+            return
+        history = _history(self.destination)
+        history.make_folder()
+        self.destination.rename_to(history / "swapping")
         try:
             self.folder.rename_to(self.destination)
-        except Exception:
-            if self.displaced is not None and not self.destination.exists():
-                self.displaced.rename_to(self.destination)
-            raise
+        finally:
+            resting_place = None if self._draft else self.folder
+            self.displaced = finish_swap(self.destination, resting_place)
+
+
+def finish_swap(destination: Location, resting_place: Location | None = None) -> Location | None:
+    """Settle old data that lies between the two renames of a swap, as a killed job may leave it.
+
+    It goes back if the destination is missing. Otherwise it is filed, and its folder returned.
+    """
+    if destination.parent is None or not (old := _history(destination) / "swapping").exists():
+        return None
+    if not destination.exists():
+        old.rename_to(destination)
+        return None
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    resting_place = resting_place or old.parent / name
+    old.rename_to(resting_place)
+    return resting_place
 
 
 def renames_are_cheap(location: Location) -> bool:
     """True on a filesystem. An object store renames by copying every byte."""
     return location.bucket is None and location.parent is not None
+
+
+def _history(destination: Location) -> Location:
+    return destination.parent / f".{destination.name}.replaced"

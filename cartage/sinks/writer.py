@@ -1,7 +1,7 @@
 """One way to write all seven formats, with the same save modes and safety checks for each."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from cartage import roles
 from cartage.errors import Refused, WriteFailed
 from cartage.formats import (
-    CORRUPT_RECORD,
     CSV,
     CUSTOM,
     JSON,
@@ -24,11 +24,12 @@ from cartage.formats import (
     find_format,
 )
 from cartage.functions import delimited
-from cartage.functions.columns import is_nested, named
-from cartage.session import EXACT_NAMES, settings
+from cartage.functions.columns import helper_name, is_nested, named, quoted, unused_name
+from cartage.functions.text import BYTE_ORDER_MARK
+from cartage.session import EXACT_NAMES, parsing_settings, settings
 from cartage.sinks.backup import back_up
 from cartage.sinks.checks import check_apart, check_destination, check_keeps_inputs
-from cartage.sinks.staging import Replacement, renames_are_cheap
+from cartage.sinks.staging import KEEP_ALL, Replacement, finish_swap, renames_are_cheap
 from cartage.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,14 @@ SAVE_MODES = ("overwrite", "overwrite_partitions", "append", "error_if_exists",
 # Where rows that cannot be written go unless the caller names a folder. Readers skip it.
 REJECTED_FOLDER = "_rejected"
 
-_IS_REJECTED = "_row_is_rejected"
+_IS_REJECTED, _FILE_GROUP = helper_name("is_rejected"), helper_name("file_group")
+
+# Files are hashed into this many groups. Only the groups with rejected rows are read again, and
+# the driver learns their numbers instead of a list of paths.
+_FILE_GROUPS = 1 << 16
+
+# The part of monotonically_increasing_id that counts the rows within a task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 _FORMAT_OPTIONS = {
     CSV: {
@@ -77,7 +85,9 @@ def write(
     rejects_to: str | None = None,
     backup_to: str | None = None,
     staged: bool | None = None,
+    keep_replaced: str = KEEP_ALL,
     strict: bool = True,
+    confirm: Callable[[int, int], None] | None = None,
     spark_options: Mapping[str, object] | None = None,
 ) -> WriteReport:
     """Write ``df`` as a folder of files. All checks come before any file changes.
@@ -86,7 +96,7 @@ def write(
         ``partition_by`` subfolders that ``df`` has rows for. ``append`` adds files. If the
         folder exists, ``error_if_exists`` refuses and ``ignore`` skips the write.
     :param rejects_to: the Parquet folder for rows that are set aside, by default ``_rejected``
-        inside the destination. They are the rows with a ``_corrupt_record``, and those that
+        inside the destination. They are those that a Cartage reader found corrupt, and those that
         pipe-delimited lines cannot hold. JSON output carries corrupt records along instead,
         unless this folder is named.
     :param backup_to: a new folder to copy the old destination to first. If that fails, nothing
@@ -94,7 +104,10 @@ def write(
     :param staged: write beside the destination and swap at the end, so that it survives a
         failure; see :class:`~cartage.sinks.staging.Replacement`. This is the default except on
         object stores, where Spark's own overwrite clears the prefix first and nothing is renamed.
+    :param keep_replaced: whether a staged write keeps ``all`` old versions or only the ``last``.
     :param strict: if false, pipes and line breaks in custom fields are written as they are.
+    :param confirm: called with the numbers of all and of rejected rows before a staged write is
+        swapped in; it may raise to call the write off.
     :param spark_options: passed to Spark's writer, for example ``{"compression": "gzip"}``.
     """
     if mode not in SAVE_MODES:
@@ -105,6 +118,7 @@ def write(
     output = _Output(df, found, tuple(partition_by), strict, rejects_to is None)
     destination = Location(spark, path)
     check_destination(destination)
+    finish_swap(destination)
     if mode in ("error_if_exists", "ignore") and destination.exists():
         if mode == "ignore":
             return WriteReport("skipped")
@@ -120,13 +134,22 @@ def write(
 
     rejects_mode = "append" if adds_files else "overwrite"
     try:
-        with Replacement(destination) if staged else nullcontext() as replacement:
+        staging = Replacement(destination, keep_replaced) if staged else nullcontext()
+        with staging as replacement, parsing_settings(spark):
             folder = replacement.folder if staged else destination
             counts = output.save(folder.uri, mode, spark_options or {})
+            if confirm is not None:
+                confirm(counts["rows"], counts["rejected"])
             if counts["rejected"] or rejects_to is not None:
-                rejected = output.rejected_rows() if counts["rejected"] else df.limit(0)
                 rejects_folder = rejects_to or (folder / REJECTED_FOLDER).uri
-                _write_rejects(rejected, rejects_folder, rejects_mode)
+                rejected = output.rejected_rows(counts["file_groups"])
+                write(
+                    rejected,
+                    PARQUET.name,
+                    rejects_folder,
+                    mode=rejects_mode,
+                    keep_replaced=keep_replaced,
+                )
     except (Py4JJavaError, PySparkException, OSError) as error:
         raise WriteFailed(f"writing {destination} failed: {_root_cause(error)}") from error
     if counts["rejected"]:
@@ -148,12 +171,6 @@ def _check_rejects_folder(df: DataFrame, rejects: Location, destination: Locatio
     check_keeps_inputs(df, rejects)
 
 
-def _write_rejects(rejected: DataFrame, folder: str, mode: str) -> None:
-    """Renaming the marker column keeps these rows from being set aside a second time."""
-    plain = rejected.withColumnRenamed(CORRUPT_RECORD, "corrupt_record")
-    write(plain, PARQUET.name, folder, mode=mode)
-
-
 def _root_cause(error: Exception) -> str:
     cause = getattr(error, "java_exception", None)
     while cause is not None and cause.getCause() is not None:
@@ -173,11 +190,14 @@ class _Output:
         may_carry: bool,
     ):
         self.df, self.file_format, self.partition_by = df, file_format, partition_by
-        is_corrupt = F.lit(False)
-        if CORRUPT_RECORD in df.columns:
-            is_corrupt = F.col(CORRUPT_RECORD).isNotNull()
+        self.marker, origin = (
+            roles.column_with(df, role) for role in (roles.CORRUPT, roles.ORIGIN)
+        )
+        is_corrupt = F.lit(False) if self.marker is None else named(self.marker).isNotNull()
+        path = F.lit(None) if origin is None else named(origin)["path"]
+        self.file_group = F.pmod(F.xxhash64(path), _FILE_GROUPS)
         carries = may_carry and file_format is JSON
-        left_out = {*partition_by} if carries else {*partition_by, CORRUPT_RECORD}
+        left_out = {*partition_by, origin} if carries else {*partition_by, origin, self.marker}
         data = StructType([each for each in df.schema if each.name not in left_out])
         _check_columns(file_format, data)
 
@@ -194,23 +214,29 @@ class _Output:
             # A lone empty field would be an empty line, which readers skip.
             self.options["quoteAll"] = True
 
-    def save(self, folder: str, mode: str, spark_options: Mapping[str, object]) -> dict[str, int]:
+    def save(self, folder: str, mode: str, spark_options: Mapping[str, object]) -> dict:
         """Write the rows that fit, counting all of them on the way."""
         seen = Observation()
         with settings(self.df.sparkSession, EXACT_NAMES):
             judged = self.df.select(
-                *self.columns, *map(named, self.partition_by), self.is_rejected.alias(_IS_REJECTED)
+                *self.columns,
+                *map(named, self.partition_by),
+                self.is_rejected.alias(_IS_REJECTED),
+                self.file_group.alias(_FILE_GROUP),
             )
             counted = judged.observe(
                 seen,
                 F.count("*").alias("rows"),
                 F.count_if(_IS_REJECTED).alias("rejected"),
                 F.count_if(self.is_carried).alias("carried"),
+                F.collect_set(F.when(F.col(_IS_REJECTED), F.col(_FILE_GROUP))).alias("file_groups"),
             )
-            writer = counted.where(~F.col(_IS_REJECTED)).drop(_IS_REJECTED).write
+            fitting = counted.where(~F.col(_IS_REJECTED)).drop(_IS_REJECTED, _FILE_GROUP)
+            if self.file_format in (TEXT, CUSTOM) and not self.partition_by:
+                fitting = _keeping_first_mark(fitting)
             scope = "dynamic" if mode == "overwrite_partitions" else "static"
             (
-                writer.format(self.file_format.provider)
+                fitting.write.format(self.file_format.provider)
                 .options(**{**self.options, **spark_options}, partitionOverwriteMode=scope)
                 .partitionBy(*self.partition_by)
                 .mode(mode if mode == "append" else "overwrite")
@@ -218,9 +244,28 @@ class _Output:
             )
         return seen.get
 
-    def rejected_rows(self) -> DataFrame:
+    def rejected_rows(self, file_groups: Sequence[int]) -> DataFrame:
+        """The rows to set aside, as plain data. Their origin spares clean files a second scan."""
         with settings(self.df.sparkSession, EXACT_NAMES):
-            return self.df.where(self.is_rejected)
+            rows = self.df.limit(0)
+            if file_groups:
+                is_listed = F.expr(f"{quoted(_FILE_GROUP)} IN ({', '.join(map(str, file_groups))})")
+                grouped = self.df.withColumn(_FILE_GROUP, self.file_group)
+                rows = grouped.where(is_listed & self.is_rejected).drop(_FILE_GROUP)
+            rows = roles.as_plain_data(rows)
+            if self.marker is None:
+                return rows
+            return rows.withColumnRenamed(self.marker, unused_name("corrupt_record", rows.columns))
+
+
+def _keeping_first_mark(lines: DataFrame) -> DataFrame:
+    """Readers drop a file's leading U+FEFF, so a first line that starts with one gets a second."""
+    line = named(lines.columns[0])
+    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    marked = F.when(
+        is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
+    )
+    return lines.select(F.coalesce(marked, line).alias("value"))
 
 
 def _is_one_string(schema: StructType) -> bool:

@@ -1,11 +1,14 @@
 """Reading CSV files without padding, cutting or trimming a record."""
 
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cartage import roles
 from cartage.functions.columns import all_of, with_shared_column
 from cartage.functions.csv import Dialect
 from cartage.functions.text import is_blank, without_mark
@@ -18,16 +21,19 @@ from cartage.sources.lines import (
     with_places,
     within_split,
 )
-from cartage.sources.records import FAULT, FIELDS, type_fields
-from cartage.sources.selection import FILE_PATH, FileSet
+from cartage.sources.records import FAULT, FIELDS, WRONG_WIDTH, type_fields
+from cartage.sources.selection import COMPRESSED, FILE_PATH, FileSet
 
 # A file is cut into records in memory if a task's heap would hold it this many times over, and
 # it is no larger than a usual split. The result is the same either way.
 _MEMORY_HEADROOM = 32
 _MAX_WHOLE_FILE_BYTES = 128 << 20
 
-# Without a schema, the number of columns is the most common among this many first records.
-WIDTH_SAMPLE = 5_000
+# Why a record of another width is set aside.
+TOO_FEW_FIELDS, TOO_MANY_FIELDS = "too_few_fields", "too_many_fields"
+
+# A guess at the number of columns looks at this many records.
+_GUESS_RECORDS = 200
 
 
 def string_columns(width: int) -> StructType:
@@ -43,8 +49,13 @@ def read_csv(
     header: bool | str,
     non_finite: bool,
     whole_file_bytes: int | None = None,
+    guess_width: bool = False,
 ) -> DataFrame:
-    """The records of ``files`` as rows; see :func:`cartage.read` for the arguments."""
+    """The records of ``files`` as rows; see :func:`cartage.read` for the arguments.
+
+    ``guess_width`` saves the pass that finds the usual width. It is for a caller that counts the
+    rows, and so knows the guess to be right if over half of them fit.
+    """
     if header not in (True, False, "names"):
         raise ValueError(f"header must be True, False or 'names', not {header!r}")
     if header is True and not multiline:
@@ -55,17 +66,28 @@ def read_csv(
     else:
         records = files.lines().where(~is_blank(F.col("value")))
     if schema is None:
-        schema = string_columns(_usual_width(records, dialect))
+        widths = records.select(dialect.width(F.col("value")).alias("width"))
+        schema = string_columns(_guessed_width(widths) if guess_width else _usual_width(widths))
     records = with_shared_column(records, FIELDS, dialect.split_fields(F.col("value")))
     if header == "names":
         records = records.where(~_spells_names(schema))
-    return type_fields(records, "value", schema, non_finite).drop(FAULT)
+    rows = type_fields(
+        records.withColumn(roles.DETAIL, F.size(FIELDS)), "value", schema, non_finite
+    )
+    width = F.col(roles.DETAIL)
+    misfit = F.when(width < len(schema), TOO_FEW_FIELDS).otherwise(TOO_MANY_FIELDS)
+    reason = F.when(F.col(FAULT) == WRONG_WIDTH, misfit).otherwise(F.col(FAULT))
+    return rows.withColumn(roles.DETAIL, roles.detail(reason, width, len(schema))).drop(FAULT)
+
 
+def _usual_width(widths: DataFrame) -> int:
+    """The most frequent among all records; on a tie, the greatest."""
+    return widths.agg(F.mode(-F.col("width"), deterministic=True) * -1).first()[0] or 1
 
-def _usual_width(records: DataFrame, dialect: Dialect) -> int:
-    """Going by the first record alone would let one bad line reject all the others."""
-    widths = Counter(records.select(dialect.width(F.col("value"))).take(WIDTH_SAMPLE))
-    return widths.most_common(1)[0][0][0] if widths else 1
+
+def _guessed_width(widths: DataFrame) -> int:
+    first = Counter(row[0] for row in widths.take(_GUESS_RECORDS))
+    return max(first, key=first.get, default=1)
 
 
 def _spells_names(schema: StructType) -> Column:
@@ -94,36 +116,53 @@ def _multiline_records(
     records = texts.select(*kept, F.explode(found).alias("value"))
     if long_lines is None:
         return records
-    long_lines = long_lines.withColumn("_file_bytes", F.col("_metadata.file_size"))
-    if drop_first or _need_stitching(long_lines, dialect):
-        stitched = _stitch(with_places(long_lines), kept, dialect)
+    sizes = _text_sizes(files, whole_file_bytes)
+    if drop_first or _need_stitching(long_lines, sizes, dialect):
+        stitched = _stitch(with_places(long_lines), sizes, kept, dialect)
         stitched = stitched.where(F.col("_earlier") >= int(drop_first)).drop("_earlier")
         return records.unionByName(materialize(stitched, "records"))
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return records.union(long_lines.select(*kept, bare.alias("value")).where(line != ""))
 
 
+def _text_sizes(files: FileSet, limit: int) -> DataFrame:
+    """The ``_file_bytes`` of each large file; a compressed one is unpacked to count them."""
+    sizes = files.large_files(limit).select(FILE_PATH, F.col("length").alias("_file_bytes"))
+    is_compressed = F.col(FILE_PATH).rlike(COMPRESSED)
+    if sizes.where(is_compressed).isEmpty():
+        return sizes
+    open_file = files.opener()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch[FILE_PATH].to_pylist()):
+            size = open_file(path).uncompressed_size()
+            yield pa.record_batch({FILE_PATH: [path], "_file_bytes": [size]})
+
+    unpacked = sizes.where(is_compressed).mapInArrow(measure, sizes.schema)
+    return materialize(sizes.where(~is_compressed).union(unpacked), "text-sizes")
+
+
 def _lacks_last_break(line_bytes: Column) -> Column:
     """A scan does not say whether a file ends in a line break, but its size does.
 
-    ``line_bytes`` counts one break for every line. The file may also start with a three-byte
-    mark. A compressed file is taken to end in a break.
+    ``line_bytes`` counts one break for every line. The file may also start with a three-byte mark.
     """
     return (F.col("_file_bytes") - line_bytes).isin(-1, 2)
 
 
-def _need_stitching(lines: DataFrame, dialect: Dialect) -> bool:
+def _need_stitching(lines: DataFrame, sizes: DataFrame, dialect: Dialect) -> bool:
     """Whether a line leaves a quote open, or a CR at a line's end might be data."""
     line = F.col("value")
-    may_end_in_return = F.bool_or(line.endswith("\r")) & _lacks_last_break(
-        F.sum(F.octet_length(line) + 1)
+    per_file = lines.groupBy(FILE_PATH).agg(
+        F.bool_or(dialect.ends_inside_quotes(line)).alias("opens"),
+        F.bool_or(line.endswith("\r")).alias("has_return"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
     )
-    needs = F.bool_or(dialect.ends_inside_quotes(line)) | may_end_in_return
-    per_file = lines.groupBy("_metadata.file_path", "_file_bytes").agg(needs.alias("needs"))
-    return not per_file.where("needs").isEmpty()
+    needs = F.col("opens") | F.col("has_return") & _lacks_last_break(F.col("bytes"))
+    return not per_file.join(sizes, FILE_PATH).where(needs).isEmpty()
 
 
-def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
+def _stitch(lines: DataFrame, sizes: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
     """Join the lines of large files into records, split by split.
 
     A line does one of three things to the state "inside quotes": it keeps it, flips it, or
@@ -146,7 +185,7 @@ def _stitch(lines: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
     is_unended = F.col("_ends_unended") & F.lead(PLACE).over(within_split()).isNull()
     so_far = within_split().rowsBetween(Window.unboundedPreceding, 0)
     numbered = (
-        tracked.join(_split_starts(tracked), [FILE_PATH, SPLIT])
+        tracked.join(_split_starts(tracked, sizes), [FILE_PATH, SPLIT])
         .withColumns({"_starts": ~_inside(F.col("_starts_inside")), "_is_unended": is_unended})
         .where("_filled OR _is_unended OR NOT _starts")
         .withColumn("_earlier", F.col("_offset") + F.count_if("_starts").over(so_far) - 1)
@@ -176,11 +215,11 @@ def _inside(at_first: Column) -> Column:
     return (F.coalesce("_anchor", at_first.cast("int")) + F.col("_flipped")) % 2 == 1
 
 
-def _split_starts(tracked: DataFrame) -> DataFrame:
+def _split_starts(tracked: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per split: its starting state, the records before it, and if it ends a file mid-line."""
     forcing_place = F.when(F.col("_forces").isNotNull(), F.col(PLACE))
     last_anchor = F.max_by(F.col("_forces") + F.col("_flipped"), forcing_place)
-    summary = tracked.groupBy(FILE_PATH, SPLIT, "_file_bytes").agg(
+    summary = tracked.groupBy(FILE_PATH, SPLIT).agg(
         F.sum(F.octet_length("value") + 1).alias("_bytes"),
         ((last_anchor + F.sum("_flips")) % 2).alias("_forces"),
         F.when(last_anchor.isNull(), F.sum("_flips")).otherwise(0).alias("_flips"),
@@ -191,7 +230,7 @@ def _split_starts(tracked: DataFrame) -> DataFrame:
     started = F.when(starts_inside, F.col("_if_inside")).otherwise(F.col("_if_outside"))
     is_last = F.lead(SPLIT).over(across_splits()).isNull()
     bytes_so_far = F.sum("_bytes").over(across_splits())
-    return _track_quotes(summary, across_splits()).select(
+    return _track_quotes(summary.join(sizes, FILE_PATH), across_splits()).select(
         FILE_PATH,
         SPLIT,
         starts_inside.alias("_starts_inside"),

@@ -6,15 +6,20 @@ A file is cut into *units*: its non-blank lines if it is JSON Lines, otherwise i
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from cartage import roles
+from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, MICROSECOND_TIMESTAMPS
 from cartage.functions import json
-from cartage.functions.columns import named, with_shared_column
+from cartage.functions.columns import helper_name, named, with_shared_column
 from cartage.functions.text import LINE_BREAK, first_filled_line, is_blank, without_mark
-from cartage.session import EXACT_NAMES, prepare_for_parsing, settings
+from cartage.session import EXACT_NAMES, materialize_counting, prepare_for_json, settings
+from cartage.skew import salted_join
+from cartage.sources import streamed
 from cartage.sources.json_records import (
     RECORD,
     observed_types,
@@ -24,7 +29,6 @@ from cartage.sources.json_records import (
     storable,
     type_records,
 )
-from cartage.sources.lines import SPLIT
 from cartage.sources.records import FAULT
 from cartage.sources.selection import FILE_PATH, FileSet
 
@@ -35,8 +39,8 @@ DOCUMENT = "document"
 # Files up to this size may be held in memory as one text. A variant holds at most 128 MiB.
 WHOLE_FILE_BYTES = 64 << 20
 
-_UNUSED = "_unused"
-_RESERVED_NAMES = {"_metadata", _UNUSED, FILE_PATH}
+_UNUSED = helper_name("unused")
+_RESERVED_NAMES = {"_metadata"}
 
 
 def units_of_texts(texts: DataFrame, multiline: bool | None = None) -> DataFrame:
@@ -45,7 +49,7 @@ def units_of_texts(texts: DataFrame, multiline: bool | None = None) -> DataFrame
     Unless ``multiline`` says otherwise, a file is JSON Lines if its first non-blank line is a
     complete value. Judging by that line alone means a later bad line costs only itself.
     """
-    prepare_for_parsing(texts.sparkSession)
+    prepare_for_json(texts.sparkSession)
     text = F.col("value")
     is_lines = _is_complete(first_filled_line(text)) if multiline is None else F.lit(not multiline)
     cut = F.when(F.col(LAYOUT) == LINES, F.split(text, LINE_BREAK)).otherwise(F.array(text))
@@ -66,56 +70,67 @@ def _units_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def units_of_files(
-    files: FileSet, multiline: bool | None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    files: FileSet,
+    multiline: bool | None,
+    whole_file_bytes: int | None = None,
+    split_arrays: bool = True,
 ) -> DataFrame:
-    """The units of a file set, in ``value``.
+    """The units of a file set, in ``value``. Their records are the same at any file size.
 
-    A file too large to hold as one text is always judged by its first line. As JSON Lines it
-    is split among tasks; as a document it is streamed and gives one unit per record.
+    A file too large to hold as one text is first streamed through a task, which checks it to
+    its end. If it is JSON Lines it is then split among tasks. An array of objects is handed on
+    as shorter arrays, unless ``split_arrays`` is false, and anything else as one text.
     """
-    prepare_for_parsing(files.spark)
+    prepare_for_json(files.spark)
     if multiline is False:
         return _units_of_lines(files.lines())
-    texts, long_lines = files.split_by_size(whole_file_bytes)
+    limit = whole_file_bytes or WHOLE_FILE_BYTES
+    texts, long_lines = files.split_by_size(limit)
     units = units_of_texts(texts, multiline)
     if long_lines is None:
         return units
-    documents = _large_documents(long_lines)
-    is_document = F.col(FILE_PATH).isin(documents)
-    units = units.unionByName(_units_of_lines(long_lines.where(~is_document)))
-    if not documents:
-        return units
-    return units.unionByName(_stream_documents(files, documents, units.columns))
+    is_split = F.col("_kind") == streamed.LINES
+    judged = _judge_large_files(files, limit, multiline is None, split_arrays)
+    large, n_split, n_streamed = materialize_counting(judged, "large-files", is_split, ~is_split)
+    if n_split and n_streamed:
+        split = large.where(is_split).select(FILE_PATH)
+        long_lines = salted_join(long_lines, split, [FILE_PATH], "left_semi")
+    if n_split:
+        units = units.unionByName(_units_of_lines(long_lines))
+    if n_streamed:
+        units = units.unionByName(_stream_units(files, large.where(~is_split), n_streamed))
+    return units
+
+
+def _judge_large_files(
+    files: FileSet, limit: int, may_be_lines: bool, split_arrays: bool
+) -> DataFrame:
+    """Each large file with its ``_kind`` and ``LAYOUT``."""
+    large, open_file = files.large_files(limit).drop("length"), files.opener()
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            opened = open_file(file[FILE_PATH][0].as_py())
+            kind, is_lines = opened.json_kind(may_be_lines, split_arrays)
+            layout = LINES if is_lines else DOCUMENT
+            yield file.append_column("_kind", [kind]).append_column(LAYOUT, [layout])
 
-def _large_documents(long_lines: DataFrame) -> list[str]:
-    """Names of the large files that are not JSON Lines: a part of the scan's own file index.
+    schema = StructType([*large.schema]).add("_kind", "string").add(LAYOUT, "string")
+    return large.mapInArrow(judge, schema)
 
-    Having them as values lets each scan skip the other kind of file without opening it.
-    """
-    splits = (
-        long_lines.where(~is_blank(F.col("value")))
-        .groupBy(FILE_PATH, F.col("_metadata.file_block_start").alias(SPLIT))
-        .agg(F.first(_is_complete(F.col("value"))).alias("is_lines"))
-    )
-    per_file = splits.groupBy(FILE_PATH).agg(F.min_by("is_lines", SPLIT).alias("is_lines"))
-    return [row[FILE_PATH] for row in per_file.where(~F.col("is_lines")).collect()]
-
-
-def _stream_documents(files: FileSet, paths: list[str], columns: list[str]) -> DataFrame:
-    """Let Spark's reader walk documents too large for a variant. A broken one fails the job."""
-    spark = files.spark
-    strict = {"multiLine": True, "mode": "FAILFAST", "allowSingleQuotes": False}
-    with settings(spark, EXACT_NAMES):
-        keys = spark.read.options(**strict).json([files.glob_of(path) for path in paths]).columns
-        untyped = StructType([StructField(key, VariantType()) for key in keys])
-        reader = spark.read.format("json").schema(untyped).options(**strict)
-        rows = files.with_paths(files.load(reader))
-        record = F.to_json(F.struct(*map(named, keys)))
-        made = {"value": record, LAYOUT: F.lit(DOCUMENT)}
-        return rows.where(F.col(FILE_PATH).isin(paths)).select(
-            *(made.get(name, named(name)).alias(name) for name in columns)
-        )
+
+def _stream_units(files: FileSet, large: DataFrame, count: int) -> DataFrame:
+    open_file = files.opener()
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            for unit in open_file(file[FILE_PATH][0].as_py()).json_units(file["_kind"][0].as_py()):
+                yield file.append_column("value", pa.array([unit], pa.binary()))
+
+    schema = StructType([*large.schema]).add("value", "binary")
+    units = large.repartition(count).mapInArrow(stream, schema).drop("_kind")
+    text = F.col("value")
+    return units.withColumn("value", text.cast("string")).where(~is_blank(text))
 
 
 def with_records(units: DataFrame) -> DataFrame:
@@ -125,7 +140,12 @@ def with_records(units: DataFrame) -> DataFrame:
 
 
 def read_json(
-    files: FileSet, multiline: bool | None, checked: StructType, split_arrays: bool, lossless: bool
+    files: FileSet,
+    multiline: bool | None,
+    checked: StructType,
+    split_arrays: bool,
+    lossless: bool,
+    infer: bool = True,
 ) -> DataFrame:
     """The records of ``files`` as rows: the keys of ``checked``, then all others as inferred.
 
@@ -133,17 +153,20 @@ def read_json(
     columns are null and ``CORRUPT_RECORD`` holds its text. So does a record that an earlier
     transfer wrote to carry such a text.
     """
-    units = units_of_files(files, multiline)
-    found, is_flawless = _infer(units, split_arrays)
+    units = units_of_files(files, multiline, split_arrays=split_arrays)
+    found, is_flawless = _infer(units, split_arrays) if infer else (StructType(), False)
     kept = [name for name in units.columns if name not in ("value", LAYOUT)]
-    taken = {*checked.names, *kept, CORRUPT_RECORD}
+    if clashes := set(kept) & set(found.names):
+        raise Refused("column_clash", f"{clashes.pop()} is both a key and the name of subfolders")
+    checked = StructType([each for each in checked if each.name not in (*kept, CORRUPT_RECORD)])
+    taken = {*checked.names, CORRUPT_RECORD}
     further = [each for each in settle(found, lossless) if each.name not in taken]
     carrier = StructField(CORRUPT_RECORD, StringType())
     # Spark's reader would spell a mixed field's numbers as strings in a way of its own.
     converts_nothing = not checked and (lossless or not json.needs_variant(found))
     is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
     if further and is_simple and is_flawless:
-        return _read_flawless_lines(files, further, kept)
+        return _read_flawless_lines(files, further, kept).withColumn(roles.DETAIL, roles.detail())
     rows, (*values, carried) = type_records(
         units, "value", checked, [*further, carrier], split_arrays
     )
@@ -151,6 +174,7 @@ def read_json(
         *(value.alias(each.name) for value, each in zip(values, [*checked, *further])),
         *map(named, kept),
         F.when(F.col(FAULT).isNull(), carried).otherwise(F.col("value")).alias(CORRUPT_RECORD),
+        roles.detail(F.col(FAULT)).alias(roles.DETAIL),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from cartage.functions import json
 from cartage.functions.columns import named, with_shared_column
-from cartage.session import EXACT_NAMES, prepare_for_parsing, settings
+from cartage.session import EXACT_NAMES, prepare_for_json, settings
 from cartage.sources.records import FAULT
 
 # A record as a variant; null in the row of a corrupt text.
@@ -46,7 +46,7 @@ def split_records(
     ``text_column`` keeps the text to show if the row is rejected: its own, or the element's.
     Without ``split_arrays`` an array is corrupt too. Rows that meet ``skip`` are not parsed.
     """
-    prepare_for_parsing(texts.sparkSession)
+    prepare_for_json(texts.sparkSession)
     text, parsed, found = named(text_column), F.col("_parsed"), F.col("_found")
     is_object, is_wanted = json.opens_object(text), F.lit(True) if skip is None else ~skip
     if not split_arrays:

@@ -3,11 +3,22 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cartage import roles
 from cartage.errors import Refused
-from cartage.formats import CSV, CUSTOM, CUSTOM_LINE, JSON, TEXT, Format, find_format
-from cartage.functions.columns import as_struct, named
+from cartage.formats import (
+    CORRUPT_RECORD,
+    CSV,
+    CUSTOM,
+    CUSTOM_LINE,
+    JSON,
+    TEXT,
+    Format,
+    find_format,
+)
+from cartage.functions.columns import as_struct, named, unused_name
 from cartage.functions.csv import BACKSLASH, Dialect
 from cartage.sources.csv_files import read_csv
 from cartage.sources.json_files import read_json, trusting_reader
@@ -45,9 +56,12 @@ def read_files(
     schema: StructType | str | None = None,
     multiline: bool | None = None,
     path_column: str | None = None,
+    with_origin: bool = False,
     dialect: Dialect = BACKSLASH,
     header: bool | str = False,
+    guess_width: bool = False,
     non_finite: bool = False,
+    trusted: bool = False,
     expect: StructType | str | None = None,
     split_arrays: bool = True,
     lossless: bool = False,
@@ -55,22 +69,26 @@ def read_files(
 ) -> DataFrame:
     """Read files that have already been selected.
 
-    No record is dropped. Where one may fail to fit (CSV, JSON without ``schema``, and custom
-    lines with one), the result has a ``_corrupt_record`` column that holds the text of each
-    record that did.
+    No record is dropped. Where one may fail to fit (CSV, JSON, and custom lines with a schema),
+    the result has a ``_corrupt_record`` column that holds the text of each record that did.
 
     :param schema: the columns. Without it, CSV has as many string columns as most of its
-        first records, custom lines stay whole in ``Value``, JSON is inferred from all records, and
-        Parquet and ORC have the columns of all their files. JSON with a schema is trusted: it
-        is read by Spark's own reader, which fails on a value that does not fit, and ignores
-        whatever follows the first value of a line or, with ``multiline``, of a file.
+        records (on a tie, the greater number), custom lines stay whole in ``Value``, JSON is
+        inferred from all records, and Parquet and ORC have the columns of all their files. With
+        it, other JSON keys are left out; use ``expect`` to keep them.
     :param multiline: whether a CSV or JSON record may span lines. Unset, it may in CSV, and
         each JSON file is judged by its first line.
     :param path_column: a column to add for each row's file, relative to the path's folder.
+    :param with_origin: add a struct of each row's file and of why it does not fit, which
+        :func:`cartage.write` stores with the rows that it sets aside, and with no others.
     :param dialect: CSV. How quotes are escaped.
     :param header: CSV. ``True`` drops each file's first record, and ``"names"`` drops the
         records that spell the column names, for folders where only some files have a header.
+    :param guess_width: CSV. See :func:`~cartage.sources.csv_files.read_csv`.
     :param non_finite: CSV and custom. Accept ``NaN`` and ``Infinity`` as numbers.
+    :param trusted: JSON with a schema. Use Spark's own reader, which is faster and takes filters,
+        but fails on a value that does not fit and ignores whatever follows the first value of a
+        line or, with ``multiline``, of a file.
     :param expect: JSON. Keys whose types are checked; further keys are inferred as usual.
     :param split_arrays: JSON. Whether a top-level array of objects gives records, or is corrupt.
     :param lossless: JSON. Infer variants where doubles or strings would alter some values.
@@ -84,13 +102,34 @@ def read_files(
     elif file_format is CUSTOM:
         rows = _read_custom(files, schema, non_finite)
     elif file_format is CSV:
-        rows = read_csv(files, schema, multiline is not False, dialect, header, non_finite)
-    elif file_format is JSON and schema is None:
-        checked = StructType() if expect is None else as_struct(expect)
-        rows = read_json(files, multiline, checked, split_arrays, lossless)
+        spans_lines = multiline is not False
+        rows = read_csv(files, schema, spans_lines, dialect, header, non_finite, None, guess_width)
+    elif file_format is JSON and not (trusted and schema):
+        checked = schema or (StructType() if expect is None else as_struct(expect))
+        rows = read_json(files, multiline, checked, split_arrays, lossless, infer=schema is None)
     else:
         rows = _read_natively(files, file_format, schema, bool(multiline), spark_options or {})
-        return rows if path_column is None else files.with_paths(rows, path_column)
+        if path_column is None and not with_origin:
+            return roles.as_plain_data(rows)
+        rows = roles.as_plain_data(files.with_paths(rows))
+    return _with_declared_columns(rows, path_column, with_origin)
+
+
+def _with_declared_columns(
+    rows: DataFrame, path_column: str | None, with_origin: bool
+) -> DataFrame:
+    """Turn the helper columns of a format's reader into those that the caller asked for."""
+    if path_column in rows.columns:
+        raise Refused("column_clash", f"the data has a column named {path_column}")
+    detail = roles.detail()
+    if roles.DETAIL in rows.columns:
+        rows, detail = roles.declare(rows, CORRUPT_RECORD, roles.CORRUPT), F.col(roles.DETAIL)
+    if with_origin:
+        name = unused_name("origin", [*rows.columns, path_column or ""])
+        members = (detail[each].alias(each) for each in ("reason", "n_fields", "expected_fields"))
+        origin = F.struct(F.col(FILE_PATH).alias("path"), *members)
+        rows = roles.declare(rows.withColumn(name, origin), name, roles.ORIGIN)
+    rows = rows.drop(roles.DETAIL)
     if path_column is None:
         return rows.drop(FILE_PATH)
     return rows.withColumnRenamed(FILE_PATH, path_column)
@@ -101,7 +140,8 @@ def _read_custom(files: FileSet, schema: StructType | None, non_finite: bool) ->
         return files.lines().withColumnRenamed("value", CUSTOM_LINE)
     if [each.dataType for each in schema] == [StringType()]:
         return files.lines().withColumnRenamed("value", schema.names[0])
-    return decode_lines(files.lines(), "value", schema, non_finite).drop(FAULT)
+    rows = decode_lines(files.lines(), "value", schema, non_finite)
+    return rows.withColumn(roles.DETAIL, roles.detail(F.col(FAULT))).drop(FAULT)
 
 
 def _read_natively(

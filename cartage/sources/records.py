@@ -8,7 +8,6 @@ from cartage.formats import CORRUPT_RECORD
 from cartage.functions import delimited
 from cartage.functions.columns import all_of, named, with_shared_column
 from cartage.functions.fields import from_field
-from cartage.session import prepare_for_parsing
 
 # Why a record does not fit its schema; null if it fits.
 FAULT = "_fault"
@@ -27,7 +26,6 @@ def type_fields(
     loses anything that way has its ``FAULT``, and its text in ``CORRUPT_RECORD``. The other
     columns of ``records`` are kept.
     """
-    prepare_for_parsing(records.sparkSession)
     values, readable = [], []
     for position, each in enumerate(schema):
         text = F.get(FIELDS, position)

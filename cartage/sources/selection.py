@@ -15,26 +15,31 @@ with ``_`` or a dot. The custom format also reads the files directly inside a ma
 """
 
 import re
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
 from cartage.formats import CSV, CUSTOM, JSON, Format
-from cartage.functions.columns import named
+from cartage.functions.columns import helper_name, named
 from cartage.functions.paths import is_hidden_name, scanned_path
-from cartage.session import cores, prepare_for_parsing, settings, unless_set
+from cartage.session import cores, settings, unless_set
 from cartage.sources.storage import Location, escape_glob
+from cartage.sources.store import task_filesystem
+from cartage.sources.streamed import LargeFile
 
 # Names, relative to the file set's root, the file that a row was read from.
-FILE_PATH = "_file_path"
+FILE_PATH = helper_name("file_path")
 
 # The endings of compressed files, and how many times larger their text is taken to be.
 COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _COMPRESSION_RATIO = 16
+# Only Hadoop can open these, so they are read whole at any size.
+_HADOOP_CODECS = r"\.(?:deflate|lz4|snappy)\z"
 
 # The subfolders that Spark descends into: visible ones, and any that looks like key=value.
 _ENTERED_FOLDERS = "{[^_.]*,_*=*}"
@@ -87,14 +92,13 @@ class FileSet:
         # A filter on file metadata prunes whole files before any is opened.
         return rows if self.wanted is None else rows.where(self._path.rlike(self.wanted))
 
-    def require_subfolders(self, key: str) -> None:
-        """Refuse a folder whose files do not lie in ``key=value`` subfolders."""
-        if self.root.count_matches(f"{self.glob}/{escape_glob(key)}=*") == 0:
+    def has_subfolders(self, key: str) -> bool:
+        """False for an empty folder. Refuses one whose files lie in no ``key=value`` subfolders."""
+        if self.root.count_matches(f"{self.glob}/{escape_glob(key)}=*"):
+            return True
+        if self.root.has_entries():
             raise Refused("no_input_files", f"{self.root} has no subfolder named {key}=VALUE")
-
-    def glob_of(self, relative_path: str) -> str:
-        """The glob that matches one of the files and nothing else."""
-        return escape_glob(f"{self.root.uri.rstrip('/')}/{relative_path}")
+        return False
 
     def with_paths(self, scan: DataFrame, name: str = FILE_PATH) -> DataFrame:
         """Add each row's relative path to a scan. It costs nothing unless it is selected later."""
@@ -102,7 +106,6 @@ class FileSet:
 
     def lines(self, **options) -> DataFrame:
         """One row per line, in ``value``. Large files are split among tasks."""
-        prepare_for_parsing(self.spark)
         return self.with_paths(self.load(self.spark.read.format("text").options(**options)))
 
     def whole_texts(self) -> DataFrame:
@@ -121,13 +124,26 @@ class FileSet:
 
     def split_by_size(self, limit: int, **line_options) -> tuple[DataFrame, DataFrame | None]:
         """Whole texts of the files up to ``limit`` bytes, and lines of any larger ones."""
-        ratio = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), _COMPRESSION_RATIO)
-        is_large = F.col("_metadata.file_size") * ratio.otherwise(1) > limit
-        texts = self.whole_texts()
+        is_large, texts = _is_larger(limit), self.whole_texts()
         if texts.where(is_large).rdd.getNumPartitions() == 0:
             return texts, None
         return texts.where(~is_large), self.lines(**line_options).where(is_large)
 
+    def large_files(self, limit: int) -> DataFrame:
+        """One row per file over ``limit`` bytes: its subfolder columns, path and ``length``."""
+        files = self.load(self.spark.read.format("binaryFile")).where(_is_larger(limit))
+        return self.with_paths(files).drop("path", "modificationTime", "content")
+
+    def opener(self) -> Callable[[str], LargeFile]:
+        """A function that tasks can carry, from a relative path to that file."""
+        return partial(LargeFile, *task_filesystem(self.root))
+
+
+def _is_larger(limit: int) -> Column:
+    name = F.col("_metadata.file_name")
+    ratio = F.when(name.rlike(_HADOOP_CODECS), 0).when(name.rlike(COMPRESSED), _COMPRESSION_RATIO)
+    return F.col("_metadata.file_size") * ratio.otherwise(1) > limit
+
 
 def select_files(
     spark: SparkSession, file_format: Format, path: str, name_filter: str | None = None

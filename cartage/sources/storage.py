@@ -7,12 +7,11 @@ through it.
 from __future__ import annotations
 
 import os
-import posixpath
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Sequence
 from itertools import product
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -127,22 +126,30 @@ class Location:
         """Whether ``other`` is this location or lies under it, by any name."""
         return is_within(other.uri, self.uri) or is_within(other.real_uri(), self.real_uri())
 
-    def holds_any(self, file_uris: Iterable[str]) -> bool:
-        """Whether any of the files, named by escaped URIs as Spark reports them, lies under here.
+    def holds_any(self, file_uris: Sequence[str]) -> bool:
+        """Whether any of the files, named by sorted URIs as Spark reports them, lies under here.
 
-        Links are followed once per filesystem, at the deepest folder that the files share.
+        Links are followed once per filesystem, at the deepest folder that its files share. The
+        URIs are searched by bisection, so only a few are ever looked at.
         """
-        folders = defaultdict(set)
-        for uri in file_uris:
-            parts = urlsplit(uri)
-            folders[f"{parts.scheme}://{parts.netloc}"].add(posixpath.dirname(unquote(parts.path)))
-        here = (self.uri, self.real_uri())
-        for filesystem, paths in folders.items():
-            shared = posixpath.commonpath(paths).rstrip("/")
-            start = Location(self.spark, f"{filesystem}{shared}/")
+        here, first, count = (self.uri, self.real_uri()), 0, len(file_uris)
+        while first < count:
+            filesystem = re.match(r"[^/]*(?://[^/]*)?", file_uris[first])[0]
+            # "0" is the character after the slash.
+            after = bisect_left(file_uris, f"{filesystem}0", first + 1, count)
+            shared = os.path.commonprefix(
+                [file_uris[first], file_uris[after - 1]]
+            ).rpartition("/")[0]
+            start = Location(self.spark, f"{unquote(shared)}/")
             for base, own in product((start.uri, start.real_uri()), here):
-                if any(is_within(base.rstrip("/") + path[len(shared) :], own) for path in paths):
+                if is_within(base, own):
                     return True
+                if is_within(own, base):
+                    below = self._new_path(own[len(base.rstrip("/")) :]).toUri().getRawPath()
+                    at = bisect_left(file_uris, f"{shared}{below}/", first, after)
+                    if at < after and file_uris[at].startswith(f"{shared}{below}/"):
+                        return True
+            first = after
         return False
 
     def make_folder(self) -> None:

@@ -13,6 +13,13 @@ from cartage.sources.storage import Location
 # and ending with a letter or digit, without doubled dots and not shaped like an IP address.
 BUCKET_NAME = r"^(?!.*\.\.)(?![0-9]+(?:\.[0-9]+){3}$)[a-z0-9][a-z0-9.-]{1,61}[a-z0-9](?![\s\S])"
 
+# Hadoop's providers of keys that Arrow's client finds as well: those in the settings or a
+# credential store, in the environment or a profile, and those of the machine or container.
+_KNOWN_PROVIDERS = re.compile(
+    r"\.(?:SimpleAWS|TemporaryAWS|EnvironmentVariable|Profile|IAMInstance|InstanceProfile"
+    r"|Container|WebIdentityTokenFile|Default)CredentialsProvider\Z"
+)
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -41,7 +48,11 @@ class ObjectStore:
 
     def create_bucket(self, spark: SparkSession, bucket: str) -> None:
         """Hadoop cannot create buckets, so this asks the store directly."""
-        s3_client(spark, bucket, allow_bucket_creation=True).create_dir(bucket)
+        self.client(spark, bucket, allow_bucket_creation=True).create_dir(bucket)
+
+    def client(self, spark: SparkSession, bucket: str, **options) -> arrow_fs.FileSystem:
+        """What talks to the store for the calls that Hadoop lacks."""
+        return s3_client(spark, bucket, **options)
 
 
 def check_bucket_name(bucket: str) -> None:
@@ -50,19 +61,31 @@ def check_bucket_name(bucket: str) -> None:
 
 
 def s3_client(spark: SparkSession, bucket: str, **options) -> arrow_fs.S3FileSystem:
-    """An Arrow client with the endpoint and keys that the session holds for ``bucket``."""
+    """An Arrow client with the endpoint and keys that the session holds for ``bucket``.
+
+    Keys are also looked up in Hadoop's credential stores. A provider that Arrow cannot stand in
+    for is refused, as the client would otherwise act under another identity than Spark does.
+    """
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    text_of = getattr(spark._jvm, "java.nio.CharBuffer").wrap
 
     def setting(name: str) -> str | None:
         return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}") or None
 
+    def secret(name: str) -> str | None:
+        found = (hadoop.getPassword(f"fs.s3a.{scope}{name}") for scope in (f"bucket.{bucket}.", ""))
+        return next((text_of(each).toString() for each in found if each), None)
+
+    providers = re.findall(r"[^\s,]+", setting("aws.credentials.provider") or "")
+    if unknown := [each for each in providers if not _KNOWN_PROVIDERS.search(each)]:
+        raise Refused("unsupported_credentials", f"only Hadoop can use {unknown[0]}")
     return arrow_fs.S3FileSystem(
         endpoint_override=setting("endpoint"),
         region=setting("endpoint.region") or "us-east-1",
         scheme="http" if setting("connection.ssl.enabled") == "false" else "https",
-        access_key=setting("access.key"),
-        secret_key=setting("secret.key"),
-        session_token=setting("session.token"),
+        access_key=secret("access.key"),
+        secret_key=secret("secret.key"),
+        session_token=secret("session.token"),
         force_virtual_addressing=setting("path.style.access") != "true",
         **options,
     )

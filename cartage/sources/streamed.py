@@ -1,0 +1,158 @@
+"""What a task does with one file that is too large to hold as one text.
+
+Spark's readers cannot say where such a file ends, or whether anything follows its first JSON
+value. These functions stream it, and travel with the job so that executors need no Cartage.
+"""
+
+import io
+import json
+import re
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# What a large JSON file turns out to be.
+ARRAY, LINES, TEXT = "array", "lines", "text"
+
+# The longest text that is handed to Spark as one value.
+MAX_UNIT_CHARS = 256 << 20
+
+_CHUNK_CHARS = 1 << 20
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
+_BLANKS = " \t\r\n"
+_VISIBLE = re.compile(f"[^{_BLANKS}]")
+
+
+class LargeFile:
+    def __init__(self, filesystem: arrow_fs.FileSystem, root: str, path: str):
+        self._filesystem, self._root, self.path = filesystem, root.rstrip("/"), path
+
+    def _bytes(self) -> pa.NativeFile:
+        codec = _CODECS.get(self.path.rpartition(".")[2])
+        return self._filesystem.open_input_stream(f"{self._root}/{self.path}", codec, _CHUNK_CHARS)
+
+    def _text(self) -> io.TextIOWrapper:
+        return io.TextIOWrapper(self._bytes(), "utf-8-sig", "surrogateescape", newline="")
+
+    def uncompressed_size(self) -> int:
+        with self._bytes() as stream:
+            return sum(map(len, iter(lambda: stream.read(_CHUNK_CHARS), b"")))
+
+    def json_kind(self, may_be_lines: bool, split_arrays: bool) -> tuple[str, bool]:
+        """``ARRAY``, ``LINES`` or ``TEXT``, and whether its layout is one value per line."""
+        if split_arrays and _succeeds(lambda: all(self._elements())):
+            return ARRAY, may_be_lines and not self._has_several_lines()
+        if may_be_lines and _succeeds(lambda: _decoder().decode(self._first_filled_line())):
+            return LINES, True
+        return TEXT, False
+
+    def json_units(self, kind: str) -> Iterator[bytes]:
+        """An array as shorter arrays of the same elements; any other text as it stands.
+
+        A text too long for one value comes in pieces, each led by a line with its file and number.
+        """
+        units = self._short_arrays() if kind == ARRAY else self._pieces()
+        return (unit.encode("utf-8", "surrogateescape") for unit in units)
+
+    def _short_arrays(self) -> Iterator[str]:
+        held, size = [], 0
+        for element in self._elements():
+            if size > _CHUNK_CHARS:
+                yield f"[{','.join(held)}]"
+                held, size = [], 0
+            held.append(element)
+            size += len(element)
+        yield f"[{','.join(held)}]"
+
+    def _pieces(self) -> Iterator[str]:
+        with self._text() as text:
+            for number, piece in enumerate(iter(lambda: text.read(MAX_UNIT_CHARS), ""), 1):
+                is_whole = number == 1 and len(piece) < MAX_UNIT_CHARS
+                yield piece if is_whole else f"piece {number} of {self.path}\n{piece}"
+
+    def _first_filled_line(self) -> str:
+        with self._text() as text:
+            lines = iter(lambda: text.readline(MAX_UNIT_CHARS), "")
+            return next(filter(_VISIBLE.search, lines), "")
+
+    def _has_several_lines(self) -> bool:
+        with self._text() as text:
+            is_filled = has_ended = False
+            for part in iter(lambda: text.readline(_CHUNK_CHARS), ""):
+                if _VISIBLE.search(part):
+                    if has_ended:
+                        return True
+                    is_filled = True
+                has_ended |= is_filled and part.endswith(("\n", "\r"))
+        return False
+
+    def _elements(self) -> Iterator[str]:
+        """The text of each object; raises unless the file is exactly one array of objects."""
+        with self._text() as text:
+            scanner = _Scanner(text)
+            scanner.expect("[")
+            is_first = True
+            while scanner.peek() != "]":
+                if not is_first:
+                    scanner.expect(",")
+                yield scanner.take_object()
+                is_first = False
+            scanner.expect("]")
+            scanner.expect("")
+
+
+class _Scanner:
+    """A place in a text, of which only the object being read is in memory."""
+
+    def __init__(self, text: io.TextIOWrapper):
+        self._text, self._held, self._at, self._decoder = text, "", 0, _decoder()
+
+    def peek(self) -> str:
+        """The next visible character, or nothing at the end."""
+        while not (found := _VISIBLE.search(self._held, self._at)):
+            self._held, self._at = self._text.read(_CHUNK_CHARS), 0
+            if not self._held:
+                return ""
+        self._at = found.start()
+        return found[0]
+
+    def expect(self, character: str) -> None:
+        if self.peek() != character:
+            raise ValueError(f"expected {character!r}")
+        self._at += 1
+
+    def take_object(self) -> str:
+        if self.peek() != "{":
+            raise ValueError("expected an object")
+        while True:
+            try:
+                start, self._at = self._at, self._decoder.raw_decode(self._held, self._at)[1]
+                return self._held[start : self._at]
+            except ValueError:
+                rest = self._held[self._at :]
+                more = self._text.read(max(_CHUNK_CHARS, len(rest)))
+                if not more or len(rest) > MAX_UNIT_CHARS // 2:
+                    raise
+                self._held, self._at = rest + more, 0
+
+
+def _decoder() -> json.JSONDecoder:
+    """Strict JSON. Numbers are only checked, so none is too long."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=refuse)
+
+
+def _succeeds(parse: Callable[[], object]) -> bool:
+    try:
+        parse()
+    except (ValueError, RecursionError):
+        return False
+    return True

@@ -67,5 +67,5 @@ def read_batches(
     if not Location(spark, folder).exists():
         return spark.createDataFrame([], schema)
     name_filter = f"*{find_format(file_format).extension}"
-    rows = read(spark, file_format, folder, schema=schema, name_filter=name_filter)
+    rows = read(spark, file_format, folder, schema=schema, name_filter=name_filter, trusted=True)
     return rows.select(as_struct(schema).names)

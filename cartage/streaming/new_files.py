@@ -1,26 +1,36 @@
 """A transfer that is run again and again, and copies only the files that are new each time."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
-from cartage.functions.paths import scanned_path
+from cartage.functions.paths import has_hidden_name, scanned_path
+from cartage.session import materialize_counting
 from cartage.sources.lines import PLACE, SPLIT, number_lines
+from cartage.sources.listing import list_files
 from cartage.sources.selection import FILE_PATH, listing_settings
 from cartage.sources.storage import Location, escape_glob
 from cartage.streaming.batches import file_stream, read_batches, start, write_batch
 
+log = logging.getLogger(__name__)
+
 COPIED_LINE = "path string, line_no bigint, value string, run_no int"
 
 
 def copy_new_files(
     spark: SparkSession, source: str, destination: str, ledger: str, run_no: int
-) -> None:
+) -> DataFrame:
     """Append the lines of the files under ``source`` that no earlier run has copied.
 
     Each line records its file's ``path``, its ``line_no`` there, and this ``run_no``. A file is
     known by its path alone, whatever its date, and one already copied is not opened again.
     ``ledger`` is the stream's checkpoint, which holds the lasting record of copied paths.
+
+    A file with a name in its path that starts with ``_`` or a dot is taken to be unfinished, and
+    is copied once it is renamed. Such files are counted in a warning and returned, with ``path``,
+    ``size_bytes`` and ``modified_at``.
     """
     root = Location(spark, source)
     if not root.is_folder():
@@ -43,6 +53,11 @@ def copy_new_files(
             "value",
         )
         start(placed, ledger, append).awaitTermination()
+    hidden = list_files(spark, source).where(has_hidden_name(F.col("path")))
+    hidden, n_hidden = materialize_counting(hidden, "hidden-files", F.lit(True))
+    if n_hidden:
+        log.warning("left %d files with hidden names in %s", n_hidden, root)
+    return hidden
 
 
 def read_copied_lines(spark: SparkSession, destination: str) -> DataFrame:

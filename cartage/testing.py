@@ -2,10 +2,11 @@
 
 import uuid
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 from cartage.sources.storage import Location
-from cartage.sources.store import ObjectStore
+from cartage.sources.store import ObjectStore, task_filesystem
 
 _MOUNT_SETTINGS = {
     "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
@@ -47,5 +48,6 @@ class FolderStore(ObjectStore):
         self.create_bucket(self.root.spark, uri.removeprefix("s3a://"))
         return uri
 
-    def create_bucket(self, spark: SparkSession, bucket: str) -> None:
-        (self.root / bucket).make_folder()
+    def client(self, spark: SparkSession, bucket: str, **options) -> arrow_fs.FileSystem:
+        filesystem, root = task_filesystem(self.root)
+        return arrow_fs.SubTreeFileSystem(root, filesystem)

@@ -125,6 +125,7 @@ SCHEMAS = {
     "roster_files": _FILE,
     "csv_files": _FILE,
     "text_files": _FILE,
+    "large_csv": [("piece_id", _LONG), ("content", _TEXT)],
     "file_listing": [
         ("path", _TEXT),
         ("size_bytes", _LONG),
@@ -166,6 +167,7 @@ def all_tables(seed=0):
         "roster_files": _files(draw, JSON_FILES, ".json"),
         "csv_files": _files(draw, CSV_FILES, ".csv", extra_folder="sheets/"),
         "text_files": _files(draw, TEXT_FILES, ".txt"),
+        "large_csv": _pieces(draw),
         "file_listing": listing,
         "transfer_requests": random_requests(draw, listing, 300),
         "store_buckets": [("one", TIMES[2]), ("two", TIMES[2])],
@@ -173,6 +175,17 @@ def all_tables(seed=0):
     }
 
 
+def _pieces(draw):
+    notes = ['"a\r\n\n,b \\" \\\\"', "", '""', 'x"y', '"\r"', "a,b", '"é\ufeff\n"']
+    ends = ["\n", "\r\n\n"]
+    text = "".join(f"{n},,b, c,,,,,,,{draw.choice(notes)}{draw.choice(ends)}" for n in range(60))
+    cuts = sorted(draw.choices(range(len(text)), k=40))
+    pieces = [text[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
+    return [
+        (1000 * n - 5000, piece) for n, piece in enumerate([*pieces, ',,,,,,,,,,"open\n'])
+    ][::-1]
+
+
 def _books(draw):
     pick = draw.choice
     rows = [

@@ -113,6 +113,10 @@ def compact_json(value):
 
 def csv_records(text, doubled=False):
     """Each record as its fields, and whether a quoted field holds a line break."""
+    return [(fields, spans) for fields, spans, _ in csv_records_with_text(text, doubled)]
+
+
+def csv_records_with_text(text, doubled=False):
     text, records, at = text.removeprefix("\ufeff"), [], 0
     while at < len(text):
         fields, spans, start = [], False, at
@@ -128,7 +132,7 @@ def csv_records(text, doubled=False):
                 break
             at += 1
         if at > start:
-            records.append((fields, spans))
+            records.append((fields, spans, text[start:at]))
         at += 2 if text.startswith("\r\n", at) else 1
     return records
 

@@ -1,16 +1,18 @@
 """The CSV reader against a character-by-character one, on random and deliberately broken text."""
 
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartage import BACKSLASH, CORRUPT_RECORD, SPREADSHEET, read
+from cartage import BACKSLASH, CORRUPT_RECORD, SPREADSHEET, read, rejected_records, transfer
+from cartage.command import main
 from cartage.formats import CSV
 from cartage.sources.csv_files import read_csv, string_columns
 from cartage.sources.selection import FILE_PATH, select_files
 from tests.support import grammar
-from tests.support.tables import assert_same_rows, write_files
+from tests.support.tables import assert_same_rows, bag, write_files, written_lines
 
 PIECES = ["a", "é ", ",", ",", '"', ',"', '",', '""', "\\", '\\"', "\n", "\n", "\r\n", "\r"]
 DIALECTS = pytest.mark.parametrize("dialect", [BACKSLASH, SPREADSHEET], ids=["backslash", "sheet"])
@@ -78,6 +80,37 @@ def test_the_usual_width_wins_over_the_first_record(spark, tmp_path):
     assert_same_rows(read(spark, "csv", folder), rows)
 
 
+@pytest.mark.parametrize("texts", [['a,b,"open', 'a,b,"open\n'], ["a,b,c\r", "a,b,c\r\n"]])
+def test_the_end_of_a_compressed_file_is_read_alike_at_every_size(spark, tmp_path, texts):
+    files = {
+        f"{n}.csv.gz": gzip.compress(f"x,y,z\n{text}".encode()) for n, text in enumerate(texts)
+    }
+    selected = select_files(spark, CSV, write_files(tmp_path, files), "*.csv.gz")
+    whole, by_line = (
+        read_csv(selected, string_columns(3), True, BACKSLASH, False, False, limit).select("_c2")
+        for limit in (10**6, 1)
+    )
+    assert bag(by_line) == bag(whole) and len(bag(whole)) == 3
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_all_records_decide_the_width(spark, tmp_path, order):
+    text = "".join(["a,b\n" * 6_000, "c,d,e\n" * 10_000][::order])
+    source, rejects = write_files(tmp_path / "in", {"a.csv": text}), str(tmp_path / "aside")
+    result = transfer(spark, "csv", source, str(tmp_path / "out"), rejects_to=rejects).result
+    assert (result.rows_written, result.rows_rejected, result.displaced) == (10_000, 6_000, None)
+    assert bag(rejected_records(spark, rejects)) == {
+        ("a.csv", "a,b", 2, 3, "too_few_fields"): 6_000
+    }
+
+
+def test_a_tie_goes_to_the_greater_width_unless_the_command_gives_one(spark, tmp_path):
+    source, destination = write_files(tmp_path / "in", {"a.csv": "a\nb,c\n"}), str(tmp_path / "out")
+    for flags, lines in (([], ["b,c"]), (["--columns", "1"], ['"a"'])):
+        assert main(["csv", source, destination, *flags]) == 0
+        assert written_lines(destination) == lines
+
+
 def test_headers_can_be_recognised_by_their_names(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "ID,inStock\n1,TRUE\n", "b.csv": "2,maybe\n"})
     rows = read(spark, "csv", folder, schema="id int, in_stock boolean", header="names")

@@ -1,5 +1,6 @@
 """The JSON reader against Python's, on records made up for the tests and deliberately broken."""
 
+import gzip
 import json
 import random
 from datetime import date
@@ -14,11 +15,12 @@ from cartage.formats import JSON
 from cartage.functions import json as json_functions
 from cartage.jobs.tables import BOOK, BOOK_KEYS
 from cartage.operators.feeds import check_lines
+from cartage.sources import json_files, streamed
 from cartage.sources.json_files import units_of_files
 from cartage.sources.json_records import RECORD, split_records
 from cartage.sources.selection import select_files
 from tests.support import grammar
-from tests.support.tables import assert_same_rows, write_files, written_lines
+from tests.support.tables import assert_same_rows, bag, write_files, written_lines
 
 VALUES = [
     '"text"', '""', '"12"', '"-1.5e3"', '"true"', '"NaN"', '"{}"', '"[x"', '"}"', '"\\u00e9\\n"',
@@ -85,6 +87,74 @@ def test_files_too_large_for_memory_keep_their_records(spark, tmp_path, tiny_spl
     )
 
 
+RECORDS = [{"n": n, "text": "é]}\n" * (n % 4)} for n in range(12)]
+SHAPES = {
+    "lines": "\ufeff\n" + "\r\n".join(map(json.dumps, RECORDS)) + "\nnoise",
+    "document": json.dumps({"n": 100, "text": "x" * 99}, indent=1),
+    "array": "\ufeff" + json.dumps(RECORDS, indent=1, ensure_ascii=False),
+    "one_line_array": json.dumps(RECORDS) + "\n\n",
+    "arrays_as_lines": "\n".join([json.dumps(RECORDS[:3])] * 2),
+    "several_documents": "\n".join(json.dumps(each, indent=1) for each in RECORDS),
+    "trailing_text": json.dumps(RECORDS, indent=1) + " x",
+    "trailing_comma": json.dumps(RECORDS, indent=1)[:-1] + ",]",
+    "scalar_element": json.dumps([*RECORDS, 1], indent=1),
+    "not_a_number": json.dumps([*RECORDS, {"n": float("nan")}], indent=1),
+    "cut_off": json.dumps(RECORDS, indent=1)[:-9],
+    "empty_array": "[" + " " * 99 + "]",
+    "blank": " \n" * 50,
+}
+
+
+@pytest.mark.parametrize("multiline", [None, True, False])
+def test_json_means_the_same_at_every_size(spark, tmp_path, monkeypatch, multiline):
+    files = {f"kind=a b/{name}.json": text for name, text in SHAPES.items()}
+    files |= {f"{path}.gz": gzip.compress(text.encode()) for path, text in files.items()}
+    folder = write_files(tmp_path, files)
+
+    def read_all():
+        return read(
+            spark, "json", folder, name_filter="*.json*", multiline=multiline, path_column="file"
+        )
+
+    in_memory = bag(read_all())
+    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 50)
+    monkeypatch.setattr(streamed, "_CHUNK_CHARS", 16)
+    assert bag(read_all()) == in_memory
+    assert len({row[-2] for row in in_memory}) >= len(files) - 4
+
+
+def test_a_broken_file_too_long_for_one_value_is_carried_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 50)
+    monkeypatch.setattr(streamed, "MAX_UNIT_CHARS", 300)
+    source = write_files(tmp_path / "in", {"cut.json": SHAPES["cut_off"], "good.json": '{"n":1}'})
+    result = transfer(spark, "json", source, str(tmp_path / "out"), True).result
+    carried = (json.loads(line).get(CORRUPT_RECORD) for line in written_lines(tmp_path / "out"))
+    pieces = sorted(text.split("\n", 1) for text in carried if text)
+    assert pieces[0][0] == "piece 1 of cut.json" and "".join(
+        text for _, text in pieces
+    ) == SHAPES["cut_off"]
+    assert (result.rows_written, result.rows_carried) == (len(pieces) + 1, len(pieces))
+
+
+@pytest.mark.parametrize("tail", ["", "\nnoise"])
+def test_keys_named_like_helper_columns_are_data(spark, tmp_path, tail):
+    line = '{"_fault":1,"_file_path":"keep me","_layout":2,"_unused":3,"origin":4}'
+    source = write_files(tmp_path / "in", {"a.json": line + tail})
+    transfer(spark, "json", source, str(tmp_path / "out"), rejects_to=str(tmp_path / "aside"))
+    assert written_lines(tmp_path / "out") == [line]
+
+
+@pytest.mark.parametrize(("multiline", "written", "carried"), [(None, 1000, 0), (True, 1, 1)])
+def test_a_schema_does_not_hide_records(spark, tmp_path, multiline, written, carried):
+    text = "".join(f'{{"n":{n}}}\n' for n in range(1000))
+    source, destination = write_files(tmp_path / "in", {"a.json": text}), tmp_path / "out"
+    report = transfer(
+        spark, "json", source, str(destination), multiline, read_options={"schema": "n int"}
+    )
+    assert (report.result.rows_written, report.result.rows_carried) == (written, carried)
+    assert multiline is None or json.loads(written_lines(destination)[0]) == {CORRUPT_RECORD: text}
+
+
 def test_inference_takes_the_union_and_widens_mixed_types(spark, tmp_path):
     files = {"a.json": '{"n":1,"m":1,"s":{"x":1}}', "b.json": '{"n":1.5,"m":"x","s":{"y":[]}}'}
     rows = read(spark, "json", write_files(tmp_path, files)).drop(CORRUPT_RECORD)
@@ -178,4 +248,5 @@ def test_a_bad_line_does_not_change_how_the_good_ones_are_read(spark, tmp_path,
 def test_a_record_that_breaks_a_trusted_schema_fails_the_job(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": '{"n":1}\n{"n":"x"}'})
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        read(spark, "json", folder, schema="n int").collect()
+        read(spark, "json", folder, schema="n int", trusted=True).collect()
+    assert_same_rows(read(spark, "json", folder, schema="n int"), [(1, None), (None, '{"n":"x"}')])

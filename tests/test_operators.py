@@ -44,7 +44,8 @@ def test_reading_needs_no_shuffle_and_no_python(spark, tmp_path, file_format):
 def test_columns_and_filters_reach_the_scan(spark, tmp_path, file_format):
     table, folder = spark.sql("VALUES (1, 'x', 'y'), (2, 'z', 'y') AS t(a, b, c)"), tmp_path / "in"
     write(table, file_format, str(folder))
-    rows = read(spark, file_format, str(folder), schema=table.schema, columns=["b"], where="a > 1")
+    options = {"schema": table.schema, "trusted": True, "columns": ["b"], "where": "a > 1"}
+    rows = read(spark, file_format, str(folder), **options)
     assert "GreaterThan(a,1)" in plan_of(rows) and "struct<a:int,b:string>" in plan_of(rows)
     assert_same_rows(rows, [("z",)])
 
@@ -110,10 +111,20 @@ def test_merging_replaces_all_rows_of_a_key_and_can_be_repeated(spark, tmp_path,
     changes = spark.createDataFrame(versions, "id string, n int, at int")
     kept = [("b", 3, "kept"), ("b", 3, "kept"), (None, 4, "kept"), ("a", None, "updated")]
     for action in ("inserted", "updated"):
-        merge_into(table, changes, "id", ["at"])
+        merge_into(table, changes, "id", ["at"], action_column="action")
         assert_same_rows(read(spark, "parquet", table), [*kept, ("c", 7, action)])
 
 
+def test_merging_leaves_a_column_named_action_alone(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write(spark.sql("VALUES (1, 'buy'), (2, 'sell') AS t(id, action)"), "parquet", table)
+    changes = spark.sql("VALUES (2, 'hold', 0) AS t(id, action, at)")
+    with pytest.raises(Refused, match="column_clash"):
+        merge_into(table, changes, "id", ["at"], action_column="action")
+    merge_into(table, changes, "id", ["at"])
+    assert_same_rows(read(spark, "parquet", table), [(1, "buy"), (2, "hold")])
+
+
 def test_a_faithful_copy_has_the_same_fingerprint_and_no_differences(spark):
     rows = [("a", None), (None, "a"), ("", ""), ("x", "y"), ("x", "y")]
 

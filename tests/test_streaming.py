@@ -105,8 +105,10 @@ def test_new_files_are_copied_once_with_their_line_numbers(spark, tmp_path, tiny
     copy_new_files(spark, str(source), destination, str(ledger), 1)
     write_files(source, {"old/dated back": "\nlate"})
     os.utime(source / "old" / "dated back", (0, 0))
+    write_files(source, {"_x": "a", ".x": "b", "_temporary/x": "c"})
     for run_no in (2, 3):
-        copy_new_files(spark, str(source), destination, str(ledger), run_no)
+        hidden = copy_new_files(spark, str(source), destination, str(ledger), run_no)
+        assert_same_rows(hidden.select("path"), [("_x",), (".x",), ("_temporary/x",)])
     first = [("long.txt", n, f"line {n}", 1) for n in range(1, 101)]
     second = [("old/dated back", 1, "", 2), ("old/dated back", 2, "late", 2)]
     assert_same_rows(read_copied_lines(spark, destination), first + second)

@@ -4,10 +4,11 @@ import pickle
 from pathlib import Path
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cartage import ObjectStore, Refused, WriteFailed, read, transfer
+from cartage import ObjectStore, Refused, WriteFailed, migrate_tree, read, transfer
 from cartage.command import Command, main
 from cartage.session import settings
 from cartage.sources.store import check_bucket_name, s3_client
@@ -88,6 +89,88 @@ def test_connection_reaches_hadoop_and_tasks_and_keeps_its_keys_out_of_logs(spar
     assert "made-up" not in repr(connection)
 
 
+@pytest.fixture
+def client_calls(monkeypatch):
+    """Stands in for Arrow's S3 client, and records how it was made and what it was asked."""
+    calls = []
+
+    class FakeClient:
+        def __init__(self, **options):
+            self.options = options
+
+        def create_dir(self, path):
+            calls.append((path, self.options))
+
+    monkeypatch.setattr(arrow_fs, "S3FileSystem", FakeClient)
+    return calls
+
+
+def test_a_bucket_is_created_with_keys_from_a_credential_store(spark, tmp_path, client_calls):
+    # The endpoint and keys are made up for the test.
+    keystore = {
+        "hadoop.security.credential.provider.path": f"localjceks://file{tmp_path}/keys.jceks"
+    }
+    with settings(
+        spark, keystore | {"fs.s3a.endpoint": "store.invalid", "fs.s3a.access.key": "shared"}
+    ):
+        factory = getattr(spark._jvm, "org.apache.hadoop.security.alias.CredentialProviderFactory")
+        provider = factory.getProviders(spark._jsparkSession.sessionState().newHadoopConf())[0]
+        secret = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(False)
+        secret.set("secret", "made-up-secret")
+        provider.createCredentialEntry(
+            "fs.s3a.bucket.fresh.secret.key", secret.getPassword("secret")
+        )
+        provider.flush()
+        ObjectStore().create_bucket(spark, "fresh")
+    ((bucket, options),) = client_calls
+    assert (
+        bucket, options["access_key"], options["secret_key"]
+    ) == ("fresh", "shared", "made-up-secret")
+    assert options["endpoint_override"] == "store.invalid" and options["allow_bucket_creation"]
+
+
+def test_credentials_that_only_hadoop_can_use_are_refused(spark, client_calls):
+    provider = "org.apache.hadoop.fs.s3a.auth.AssumedRoleCredentialProvider"
+    with settings(spark, {"fs.s3a.aws.credentials.provider": provider}):
+        with pytest.raises(Refused, match="unsupported_credentials"):
+            ObjectStore().create_bucket(spark, "fresh")
+    assert not client_calls
+
+
+def test_a_staged_upload_from_the_command_survives_a_failure(
+    spark, store, source, tmp_path, capsys
+):
+    destination = f"{store.new_bucket('intake')}/lines"
+    assert main(["text", source, destination]) == 0
+    # Deliberately not gzip, and past the rows that the preview reads.
+    broken = write_files(tmp_path / "broken", {"a.txt": "line\n" * 999, "b.txt.gz": "x"})
+    assert main(["text", broken, destination, "--name-filter", "*.txt*", "--staged"]) == 1
+    assert_same_rows(read(spark, "text", destination), [("one",), ("two",)])
+    assert main(["text", source, destination, "--staged"]) == 0
+    assert ".lines.replaced/" in capsys.readouterr().out
+
+
+def test_a_tree_is_migrated_folder_by_folder_and_can_be_rerun(spark, tmp_path):
+    files = {
+        "top.log.txt": "a\n\n", "top.txt": "", "k=v/a.json": '{"a":1}\nnoise', "k=v/_b.json": "{}",
+        "k=v/deep er/b.json": '[\n{"b":2},{}]', ".hidden/c": "c",
+    }
+    source, destination = write_files(tmp_path / "in", files), tmp_path / "out"
+    for _ in range(2):
+        formats = {".json": "json", ".txt": "text", ".log.txt": "custom"}
+        assert_same_rows(
+            migrate_tree(spark, source, str(destination), formats),
+            [
+                (".", "custom", 1, 0, 2, 0), (".", "text", 1, 0, 0, 0), ("k=v", "json", 1, 1, 1, 1),
+                ("k=v/deep er", "json", 1, 0, 2, 0), (".hidden", "custom", 0, 1, 0, 0),
+            ],
+        )
+    carried = written_lines(destination / "source_format=json" / "source_folder=k%3Dv")
+    assert carried == ['{"_corrupt_record":"noise"}', '{"a":1}']
+    with pytest.raises(Refused, match="destroys_source"):
+        migrate_tree(spark, source, f"{source}/copy", formats)
+
+
 def test_a_failed_write_keeps_the_old_destination_and_can_be_rerun(spark, source, tmp_path):
     destination = write_files(tmp_path / "out" / "lines", {"part-old.txt": "old\n"})
     before = snapshot(tmp_path / "out")

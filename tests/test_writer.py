@@ -3,6 +3,8 @@
 import csv
 import hashlib
 import json
+import os
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +14,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cartage import CORRUPT_RECORD, Refused, back_up, read, write
+from cartage import CORRUPT_RECORD, Refused, WriteFailed, back_up, mirror, read, transfer, write
+from cartage.session import FASTER_PARSING
 from tests.support.tables import assert_same_rows, snapshot, write_files, written_lines
 
 TYPED = pa.schema(
@@ -142,6 +145,88 @@ def test_only_a_staged_write_may_replace_its_own_input(spark, tmp_path):
     assert written_lines(folder) == ["LINE"]
 
 
+@pytest.mark.parametrize(
+    ("folder", "is_refused"),
+    [("in", True), ("in/a b", True), ("in/a b/c", True), ("in/a", False), ("in/a b/d", False)],
+)
+def test_the_inputs_are_found_at_any_depth(spark, tmp_path, folder, is_refused):
+    write_files(
+        tmp_path / "in", {"a b/c/1.txt": "x", "a/old": "x", "a b/d/old": "x", "z/y/2.txt": "x"}
+    )
+    lines = read(spark, "text", f"{tmp_path}/in/*/*/*")
+    with pytest.raises(Refused, match="destroys_source") if is_refused else nullcontext():
+        write(lines, "text", str(tmp_path / folder), staged=False)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_stored_column_named_like_the_marker_is_data(spark, tmp_path, file_format):
+    source = write_files(tmp_path / "raw", {"a.json": '{"n":1}\nnoise\nmore noise'})
+    read(spark, "json", source).write.parquet(str(tmp_path / "in"))
+    report = transfer(
+        spark, "parquet", str(tmp_path / "in"), str(tmp_path / "out"), write_format=file_format
+    )
+    assert (report.result.rows_written, report.result.rows_rejected) == (3, 0)
+    assert_same_rows(
+        read(spark, file_format, str(tmp_path / "out")),
+        [(1, None), (None, "noise"), (None, "more noise")],
+    )
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_only_files_with_rejects_are_read_again(spark, tmp_path, multiline):
+    source = write_files(tmp_path / "in", {"clean.csv": "1\n2\n", "dirty.csv": "3\nx\n"})
+    rows = read(spark, "csv", source, schema="n int", multiline=multiline, with_origin=True)
+
+    def take_the_clean_file_away(n_rows, n_rejected):
+        Path(source, "clean.csv").unlink()
+
+    write(rows, "csv", str(tmp_path / "out"), confirm=take_the_clean_file_away)
+    assert written_lines(tmp_path / "out") == ['"1"', '"2"', '"3"']
+    rejected = ds.dataset(
+        list(map(str, (tmp_path / "out" / "_rejected").glob("*.parquet")))
+    ).to_table()
+    assert_same_rows(rejected.to_pylist(), [(None, "x", ("dirty.csv", "bad_value", 1, 1))])
+
+
+def test_a_first_line_keeps_its_leading_mark(spark, tmp_path):
+    lines = [("\ufeffa",), ("\ufeffb",)]
+    write(spark.createDataFrame(lines, "line string").coalesce(1), "text", str(tmp_path / "out"))
+    assert_same_rows(read(spark, "text", str(tmp_path / "out")), lines)
+
+
+def test_keeping_only_the_last_version_bounds_the_history(spark, tmp_path):
+    for version in "abcd":
+        report = write(
+            spark.sql(f"SELECT '{version}'"), "text", str(tmp_path / "out"), keep_replaced="last"
+        )
+    assert written_lines(tmp_path / "out") == ["d"]
+    assert written_lines(report.displaced.removeprefix("file:")) == ["c"]
+    assert [each.name for each in (tmp_path / ".out.replaced").iterdir()] == ["previous"]
+
+
+def test_the_next_write_repairs_a_stop_between_the_renames(spark, tmp_path):
+    write_files(tmp_path / ".out.replaced" / "swapping", {"part-0.txt": "old\n"})
+    with pytest.raises(WriteFailed):
+        write(spark.sql("SELECT string(raise_error('stop'))"), "text", str(tmp_path / "out"))
+    assert written_lines(tmp_path / "out") == ["old"]
+
+
+def test_reading_and_writing_leave_the_tuning_settings_alone(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": "a,b"})
+    transfer(spark, "csv", source, str(tmp_path / "out"))
+    read(spark, "custom", source, schema="a int, b int").collect()
+    assert all(spark.conf.get(key, None) is None for key in FASTER_PARSING)
+
+
+def test_a_mirror_by_checksum_finds_a_change_that_size_and_time_hide(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"changed": "new", "same": "abc"})
+    copy = write_files(tmp_path / "out", {"changed": "old", "same": "abc"})
+    os.utime(f"{source}/changed", (0, 0))
+    actions = mirror(spark, source, copy, by_checksum=True).select("path", "action")
+    assert_same_rows(actions, [("changed", "replace"), ("same", "keep")])
+    assert snapshot(copy) == snapshot(source)
+
+
 OLD_FILES = {"a.gz": b"not gzip\r\n", "_SUCCESS": b"", ".hidden": b"\xff", "x/y z/f": b"\0" * 999}
 
 
