@@ -41,13 +41,12 @@ def connected_components(edges: DataFrame, edges_per_part: int = EDGES_PER_PART)
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     is_edge = F.col("high") != F.col("low")
     state, n_edges = materialize_counting(ordered.where(is_edge), "edges", is_edge)
+    # Links settle only while every node stays in its part, so the number of parts is fixed.
+    parts = max(cores(edges.sparkSession), math.ceil(n_edges / edges_per_part))
     while True:
-        parts = max(cores(edges.sparkSession), math.ceil(n_edges / edges_per_part))
         gathered = _relink(state.where(is_edge), parts, at_both_ends=False)
         spread = _relink(gathered.where(is_edge), parts, at_both_ends=True)
-        state, n_edges, unsettled = materialize_counting(
-            spread, "components", is_edge, ~F.col("is_settled")
-        )
+        state, unsettled = materialize_counting(spread, "components", ~F.col("is_settled"))
         if not unsettled:
             return state.where("is_own").select(F.col("high").alias("node"), "root")
 

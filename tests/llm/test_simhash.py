@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -75,7 +76,10 @@ def test_components_of_chains_and_stars(spark):
     noisy = spark.createDataFrame(
         [*edges, *edges[:9], (7777, 7777), (None, 8888)], "a long, b long"
     )
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("components-*"))
     assert_same_rows(connected_components(noisy, edges_per_part=40), roots_by_hand(edges).items())
+    assert len(set(scratch.glob("components-*")) - before) <= 12
 
 
 @pytest.mark.parametrize("stripe_size", [4, 2048])
