@@ -3,16 +3,24 @@
 Each request links the location it reads to the one it writes. Most locations are written from
 just one other, so the graph is mostly long chains and trees. Those are shortened first, by
 pointer jumping, in a number of passes that grows with the logarithm of their length. What is
-left to walk step by step is only the *junctions*, the locations written from several others.
+left are the *junctions*, the locations written from several others. Paths through those are
+doubled as well, except where a junction has so many sources that doubling would multiply links.
+A pass writes only what is still open or newly found.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartage.functions import paths
+from cartage.functions.columns import union_all
 from cartage.session import materialize, materialize_counting
 from cartage.skew import salted_join
 
+# Paths are doubled only at junctions with at most this many open sources.
+_NARROW = 8
+# Longer than any path without a loop. Doubling around a loop stops growing here.
+_ENDLESS = 1 << 40
+
 
 def _request_links(requests: DataFrame) -> DataFrame:
     return requests.select(
@@ -81,30 +89,32 @@ def lineage(requests: DataFrame) -> DataFrame:
     """
     links, chained, junction_links = _shorten(requests)
     origins = links.select("source").subtract(links.select("target"))
-    reached = origins.select(
+    frontier = origins.select(
         F.col("source").alias("origin"),
         F.col("source").alias("head"),
         F.lit(0).cast("bigint").alias("distance"),
-        F.lit(True).alias("is_new"),
     )
-    reached, improved = materialize_counting(reached, "reached", F.col("is_new"))
-    onward_links = junction_links.where("has_head").drop("has_head")
-    while improved:
-        onward = salted_join(reached.where("is_new"), onward_links, ["head"], "inner").select(
-            "origin", "target", F.col("distance") + F.col("hops"), "is_new"
+    frontier, n_found = materialize_counting(frontier, "frontier", F.lit(True))
+    found, jumps = [frontier], [junction_links.where("has_head").select("head", "target", "hops")]
+    can_double = True
+    while n_found:
+        onward = salted_join(frontier, union_all(jumps), ["head"], "inner").selectExpr(
+            "origin", "target AS head", "distance + hops AS distance", "true AS is_new"
         )
-        known_distance = F.min(F.when(~F.col("is_new"), F.col("distance")))
-        best = (
-            reached.withColumn("is_new", F.lit(False))
-            .union(onward)
+        known = F.min(F.when(F.col("is_new").isNull(), F.col("distance")))
+        closer = (
+            onward.unionByName(union_all(found), allowMissingColumns=True)
             .groupBy("origin", "head")
-            .agg(
-                F.min("distance").alias("distance"),
-                (~F.min("distance").eqNullSafe(known_distance)).alias("is_new"),
-            )
+            .agg(F.min("distance").alias("distance"), known.alias("known"))
+            .where(~F.col("distance").eqNullSafe(F.col("known")))
         )
-        reached, improved = materialize_counting(best, "reached", F.col("is_new"))
+        frontier, n_found = materialize_counting(closer.drop("known"), "frontier", F.lit(True))
+        found.append(frontier)
+        if n_found and can_double:
+            longer, can_double = materialize_counting(_doubled(jumps[-1]), "jumps", F.lit(True))
+            jumps.append(longer)
 
+    reached = union_all(found).groupBy("origin", "head").agg(F.min("distance").alias("distance"))
     junctions = reached.where(F.col("distance") > 0).select("origin", "head", "distance")
     along_chains = salted_join(reached, chained.where("has_head"), ["head"], "inner").select(
         "origin", "location", (F.col("distance") + F.col("hops")).alias("hops")
@@ -112,34 +122,74 @@ def lineage(requests: DataFrame) -> DataFrame:
     return along_chains.union(junctions).withColumn("hops", F.col("hops").cast("int"))
 
 
-def _with_waves(rows: DataFrame, junction_links: DataFrame) -> DataFrame:
-    """Set each row's ``wave`` from its head: null while any link into that head has none."""
-    last_wave = F.when(F.count("wave") == F.count("*"), F.max("wave"))
-    junctions = junction_links.groupBy(F.col("target").alias("head")).agg(
-        last_wave.alias("ready_after"), F.lit(True).alias("is_junction")
-    )
-    ready_after = F.when(F.col("is_junction"), F.col("ready_after")).otherwise(0)
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """The shortest way over two of ``jumps``, between narrow junctions."""
+    wide = jumps.groupBy("target").count().where(F.col("count") > _NARROW)
+    narrow = salted_join(jumps, wide.select("target"), ["target"], "left_anti")
+    earlier = narrow.selectExpr("head AS start", "target AS head", "hops AS before")
     return (
-        salted_join(rows, junctions, ["head"], "left")
-        .withColumn("wave", F.when(F.col("has_head"), ready_after + F.col("hops")))
-        .drop("ready_after", "is_junction")
+        salted_join(narrow, earlier, ["head"], "inner")
+        .where(F.col("start") != F.col("target"))
+        .groupBy(F.col("start").alias("head"), "target")
+        .agg(F.min(F.col("before") + F.col("hops")).alias("hops"))
+        .where(F.col("hops") < _ENDLESS)
     )
 
 
+def _junction_waves(junction_links: DataFrame) -> DataFrame:
+    """Each junction as ``head``, with the last wave that writes it; null if that never comes.
+
+    A link waits for its ``head``, or for nothing once that is null. A junction is settled when
+    none of its links waits. The others take over their heads' links, which halves every path.
+    """
+    head, hops = F.col("head"), F.col("hops")
+    junctions = junction_links.select(F.col("target").alias("head")).distinct()
+    # A link from a loop waits for its own target, and so for ever.
+    awaited = F.when(~F.col("has_head"), F.col("target")).when(F.col("is_junction"), head)
+    links = salted_join(
+        junction_links, junctions.withColumn("is_junction", F.lit(True)), ["head"], "left"
+    ).select("target", awaited.alias("head"), "hops")
+    settled, waits = [], F.col("waits")
+    while True:
+        targets = links.groupBy("target").agg(
+            F.count(head).alias("waits"), F.max(hops).alias("wave")
+        )
+        targets, n_settled, n_open = materialize_counting(
+            targets, "frontier", waits == 0, waits > 0
+        )
+        settled.append(
+            targets.where(waits == 0).selectExpr("target AS head", "wave AS ready_after")
+        )
+        if not n_settled or not n_open:
+            return junctions.join(union_all(settled), "head", "left")
+
+        is_narrow = (waits <= _NARROW).alias("is_narrow")
+        still_open = targets.where(waits > 0).select("target", is_narrow)
+        links = salted_join(links, still_open, ["target"], "inner")
+        links = salted_join(links, settled[-1], ["head"], "left").select(
+            "target",
+            F.when(F.col("ready_after").isNull(), head).alias("head"),
+            (hops + F.coalesce("ready_after", F.lit(0))).alias("hops"),
+            "is_narrow",
+        )
+        earlier = links.selectExpr("target AS head", "head AS start", "hops AS before", "is_narrow")
+        jumped = salted_join(links, earlier.where("is_narrow"), ["head", "is_narrow"], "left")
+        start = F.when(F.col("before").isNull(), head).otherwise(F.col("start"))
+        longest = F.least(F.max(hops + F.coalesce("before", F.lit(0))), F.lit(_ENDLESS))
+        links = jumped.groupBy("target", start.alias("head")).agg(longest.alias("hops"))
+        links = materialize(links, "jumps")
+
+
 def waves(requests: DataFrame) -> DataFrame:
     """The ``wave`` in which each request can run, after all those that write its source.
 
     A request on a loop, or waiting for one, is ``blocked`` and has no wave.
     """
     _, chained, junction_links = _shorten(requests)
-    junction_links = junction_links.withColumn("wave", F.lit(None).cast("bigint"))
-    before, placed = -1, 0
-    while placed > before:
-        before = placed
-        junction_links, placed = materialize_counting(
-            _with_waves(junction_links, junction_links), "junctions", F.col("wave").isNotNull()
-        )
+    junctions = _junction_waves(junction_links).withColumn("is_junction", F.lit(True))
     each_request = _from_heads(_request_links(requests).drop("target"), chained)
-    return _with_waves(each_request, junction_links).select(
-        "request_id", F.col("wave").cast("int"), F.col("wave").isNull().alias("blocked")
+    ready_after = F.when(F.col("is_junction"), F.col("ready_after")).otherwise(0)
+    wave = F.when(F.col("has_head"), ready_after + F.col("hops")).cast("int")
+    return salted_join(each_request, junctions, ["head"], "left").select(
+        "request_id", wave.alias("wave"), wave.isNull().alias("blocked")
     )

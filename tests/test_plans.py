@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,22 @@ def test_each_request_sees_what_the_earlier_ones_left(spark, tmp_path):
     assert [row.outcome for row in found] == [outcome for _, outcome in story]
     assert found[-1].total_bytes == 14
     assert_same_rows(found, run_one_by_one(*(rows_of(folder, name) for name in TABLES)))
+
+
+def ladder(junctions):
+    """Each step reads the two before it, so every location is a junction."""
+    return [(f"/n{n + 2 - back}", f"/n{n + 2}") for n in range(junctions) for back in (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [(queue.data_lineage, expected.data_lineage), (queue.transfer_waves, expected.transfer_waves)],
+)
+def test_passes_grow_with_the_logarithm_of_the_junctions(spark, tmp_path, job, answer):
+    hub = [*((f"/n{n}", "/hub") for n in range(12)), ("/hub", "/n20"), ("/hub", "/end")]
+    loop = [("/n9", "/a"), ("/a", "/b"), ("/b", "/c"), ("/c", "/a"), ("/n3", "/b"), ("/n4", "/c")]
+    folder = write_queue(tmp_path, [("csv", *link) for link in ladder(30) + hub + loop])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("frontier-*"))
+    assert_same_rows(job(spark, folder), answer(rows_of(folder, TABLES[0])))
+    assert len(set(scratch.glob("frontier-*")) - before) <= 10
