@@ -75,7 +75,8 @@ def read_files(
     :param schema: the columns. Without it, CSV has as many string columns as most of its
         records (on a tie, the greater number), custom lines stay whole in ``Value``, JSON is
         inferred from all records, and Parquet and ORC have the columns of all their files. With
-        it, other JSON keys are left out; use ``expect`` to keep them.
+        it, other JSON keys are left out; use ``expect`` to keep them. ``NaN`` and ``Infinity``
+        are strings in JSON, and count as numbers there only if it is ``trusted``.
     :param multiline: whether a CSV or JSON record may span lines. Unset, it may in CSV, and
         each JSON file is judged by its first line.
     :param path_column: a column to add for each row's file, relative to the path's folder.

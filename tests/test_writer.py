@@ -5,7 +5,8 @@ import hashlib
 import json
 import os
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,10 +58,21 @@ def test_typed_rows_come_back_unchanged(spark, tmp_path_factory, file_format, da
     rows, folder = data.draw(typed_rows(alphabet)), str(tmp_path_factory.mktemp("trip") / "out")
     table = spark.createDataFrame(pa.table(list(zip(*rows)), schema=TYPED), TYPED_DDL)
     assert write(table, file_format, folder).rows_written == len(rows)
-    found = read(spark, file_format, folder, schema=TYPED_DDL, non_finite=True)
+    found = read(spark, file_format, folder, schema=TYPED_DDL, non_finite=True, trusted=True)
     assert_same_rows(found.drop(CORRUPT_RECORD), rows)
 
 
+def test_json_that_is_not_trusted_is_typed_strictly(spark, tmp_path):
+    row = (
+        "é", -1, 1e300, True, Decimal("-1.50"), date(1900, 1, 1), datetime(2025, 3, 9, 2, 30, 0, 1)
+    )
+    not_a_number = (None, None, float("nan"), *[None] * 4)
+    table = pa.table(list(zip(row, not_a_number)), schema=TYPED)
+    write(spark.createDataFrame(table, TYPED_DDL), "json", str(tmp_path / "out"))
+    found = read(spark, "json", str(tmp_path / "out"), schema=TYPED_DDL)
+    assert_same_rows(found, [(*row, None), (*[None] * 7, '{"number":"NaN"}')])
+
+
 def test_other_programs_can_read_the_files(spark, tmp_path):
     rows = [(1, ' say "a,b"\n'), (2, None)]
     table = spark.createDataFrame(rows, "id bigint, text string").coalesce(1)
