@@ -26,6 +26,11 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def interleave(gaps: Column, pieces: Column) -> Column:
+    """The text in which each of the strings ``gaps`` is followed by its piece, if it has one."""
+    return F.array_join(F.zip_with(gaps, pieces, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartage.functions.columns import union_all, with_shared_column
-from cartage.llm.expressions import matches
-from cartage.llm.pii_patterns import ANY_SHAPE, END, NAME_WORD, PERSON, SHAPES, START
+from cartage.llm.expressions import interleave, matches
+from cartage.llm.pii_patterns import (
+    ANY_SHAPE,
+    END,
+    GIVEN_NAMES,
+    NAME_WORD,
+    SHAPES,
+    START,
+    GivenNames,
+    person_pattern,
+)
 from cartage.llm.surrogates import canonical, given_name_surrogate, surrogate, written_like
 from cartage.session import materialize, materialize_counting
 from cartage.skew import salted_join
@@ -20,15 +29,22 @@ _MAX_ATTEMPTS = 64
 
 
 def replace_pii(
-    docs: DataFrame, key: str, *, text_column: str = "text", count_column: str | None = None
+    docs: DataFrame,
+    key: str,
+    *,
+    given_names: GivenNames = GIVEN_NAMES,
+    text_column: str = "text",
+    count_column: str | None = None,
 ) -> DataFrame:
     """``docs`` with surrogates for the entities of :mod:`cartage.llm.pii_patterns` in its texts.
 
-    Those are email and IP addresses, phone, card and social security numbers, credentials, and
-    people's names. Once a document names someone in full or with a title, each of those words is
-    replaced throughout it. Surrogates follow from the secret ``key``; whoever has it can test a
-    guess, and the query plan holds values derived from it. A given name becomes another known
-    one of its gender and script. Any other surrogate differs from every original in ``docs``.
+    Those are email and IP addresses, phone, card, bank account and social security numbers,
+    credentials, and people's names. Once a document names someone in full or with a title, each
+    of those words is replaced throughout it. Surrogates follow from the secret ``key``; whoever
+    has it can test a guess, and the query plan holds values derived from it.
+
+    ``given_names`` lists capitalised names by script and gender; the default has only common
+    ones. Each becomes another of its list. Any other surrogate differs from every original.
 
     All columns are kept, whatever their names, and no id is needed. ``count_column`` adds or
     replaces a column with the number of replacements. Null texts stay null, and texts without a
@@ -38,11 +54,12 @@ def replace_pii(
     places = [f"c{place}" for place in range(len(docs.columns))]
     text_name = places[docs.columns.index(text_column)]
     rows, text = docs.toDF(*places), F.col(text_name).cast("string")
-    has_mention = F.coalesce(text.rlike(f"{START}(?:{ANY_SHAPE}|{PERSON}){END}"), F.lit(False))
+    person = person_pattern(given_names)
+    given = given_name_surrogate(F.col("mention"), key, given_names)
+    has_mention = F.coalesce(text.rlike(f"{START}(?:{ANY_SHAPE}|{person}){END}"), F.lit(False))
 
-    names = F.array_distinct(
-        matches(F.array_join(matches(text, START + PERSON + END, 1), " "), NAME_WORD)
-    )
+    people = F.array_join(matches(text, START + person + END, 1), " ")
+    names = F.array_distinct(matches(people, NAME_WORD))
     private = rows.where(has_mention).withColumns(
         {"row": F.monotonically_increasing_id(), "names": names}
     )
@@ -53,30 +70,11 @@ def replace_pii(
     found = private.select(
         "row", F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
     )
-    mentions = materialize(_parsed(found, key), "mentions")
-    assigned = _assign_surrogates(
-        mentions.where(F.col("given").isNull()).select(_ENTITY).distinct(), key
-    )
-    replacement = F.coalesce(
-        "given", written_like(F.col("kind"), F.col("body"), F.col("surrogate"))
-    )
-    replacements = (
-        salted_join(mentions, assigned, _ENTITY, "left")
-        .groupBy("row")
-        .agg(
-            F.collect_list(
-                F.struct("place", F.concat("lead", replacement).alias("text"))
-            ).alias("new")
-        )
-    )
+    replacements = _replacements(materialize(_parsed(found, given), "mentions"), key)
 
-    pieces = F.zip_with(
-        F.split(
-            text, pattern, -1
-        ), F.sort_array("new")["text"], lambda gap, new: F.concat_ws("", gap, new)
-    )
+    new_text = interleave(F.split(text, pattern, -1), F.col("new"))
     rewritten = private.join(replacements, "row").withColumns(
-        {text_name: F.array_join(pieces, ""), "count": F.size("new")}
+        {text_name: new_text, "count": F.size("new")}
     )
     untouched = rows.where(~has_mention).withColumns({text_name: text, "count": F.lit(0)})
     result = rewritten.select(*places, "count").unionByName(untouched)
@@ -88,7 +86,7 @@ def replace_pii(
     return result.select(*kept, *([F.col("count").alias(count_column)] if count_column else []))
 
 
-def _parsed(found: DataFrame, key: str) -> DataFrame:
+def _parsed(found: DataFrame, given: Column) -> DataFrame:
     """Each mention's ``kind``, ``lead``, ``body`` and canonical ``value``, or ``given`` name."""
     mention = F.col("mention")
 
@@ -108,10 +106,19 @@ def _parsed(found: DataFrame, key: str) -> DataFrame:
         "place",
         "parts.*",
         canonical(F.col("parts.kind"), F.col("parts.body")).alias("value"),
-        given_name_surrogate(mention, key).alias("given"),
+        given.alias("given"),
     )
 
 
+def _replacements(mentions: DataFrame, key: str) -> DataFrame:
+    """Per ``row``, the ``new`` text of each of its mentions, in their order."""
+    entities = mentions.where(F.col("given").isNull()).select(_ENTITY).distinct()
+    assigned = salted_join(mentions, _assign_surrogates(entities, key), _ENTITY, "left")
+    body = F.coalesce("given", written_like(F.col("kind"), F.col("body"), F.col("surrogate")))
+    placed = F.struct("place", F.concat("lead", body).alias("text"))
+    return assigned.groupBy("row").agg(F.sort_array(F.collect_list(placed))["text"].alias("new"))
+
+
 def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and a ``surrogate`` that is no other's value or surrogate.
 
@@ -121,13 +128,11 @@ def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     by_claim = Window.partitionBy("kind", "surrogate").orderBy(value.asc_nulls_first())
     pending, taken, assigned = entities, [entities.select(kind, value.alias("surrogate"))], []
     for attempt in range(_MAX_ATTEMPTS):
-        claims = pending.select(
-            kind, value, surrogate(kind, value, key, attempt).alias("surrogate")
-        )
+        drawn = surrogate(kind, value, key, attempt)
+        claims = pending.select(kind, value, drawn.alias("surrogate"))
         rivals = claims.unionByName(union_all(taken), allowMissingColumns=True)
-        judged = rivals.withColumn(
-            "is_won", F.row_number().over(by_claim) == 1
-        ).where(value.isNotNull())
+        ranked = rivals.withColumn("is_won", F.row_number().over(by_claim) == 1)
+        judged = ranked.where(value.isNotNull())
         judged, n_lost = materialize_counting(judged, "surrogates", ~is_won)
         assigned.append(judged.where(is_won).drop("is_won"))
         if not n_lost:

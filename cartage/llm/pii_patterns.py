@@ -1,5 +1,7 @@
 """What counts as personal data, as Java regular expressions."""
 
+import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -16,8 +18,30 @@ class Shape(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 
-# Where two shapes fit at one place, the earlier one counts. Card numbers need no valid check
-# digit, as a mistyped one is still private.
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
+# Where two shapes fit at one place, the earlier one counts. Card and account numbers need no
+# valid check digits, as a mistyped one is still private.
 SHAPES = (
     Shape(
         "email",
@@ -31,6 +55,7 @@ SHAPES = (
         r"(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8,}+",
     ),
     Shape("secret", r"(?:AKIA|gh[pousr]_|sk-|sk_live_|xox[bp]-)", r"[A-Za-z0-9]{16,}+"),
+    Shape("iban", "", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
     Shape(
         "card", "", r"(?=\d)(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
     ),
@@ -48,8 +73,10 @@ SHAPES = (
     ),
 )
 
+GivenNames = Mapping[tuple[str, str], Sequence[str]]
+
 # Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
+GIVEN_NAMES: GivenNames = {
     ("Latin", "female"): """Alice Amanda Barbara Camille Carmen Charlotte Claudia Elizabeth Emily
         Emma Fatima Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Margaret Maria Marie Mary
         Monika Olivia Patricia Priya Sabine Sarah Sophie Susan Ursula""".split(),
@@ -70,14 +97,15 @@ GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин ου 
 
 NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
 
-_TITLE = "|".join(TITLES)
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+ANY_SHAPE = "|".join(shape.lead + shape.body for shape in SHAPES)
 
-# Up to three capitalised words after a title, or from a known given name on; they are group 1.
-PERSON = (
-    rf"(?={NAME_WORD}\.? \p{{Lu}})"
-    rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?={NAME_WORD} )(?=(?:{_GIVEN_NAME}) ))"
-    rf"({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})"
-)
 
-ANY_SHAPE = "|".join(shape.lead + shape.body for shape in SHAPES)
+def person_pattern(given_names: GivenNames) -> str:
+    """Up to three capitalised words after a title, or from a given name on; they are group 1."""
+    title = "|".join(TITLES)
+    given = "|".join(re.escape(name) for names in given_names.values() for name in names)
+    return (
+        rf"(?={NAME_WORD}\.? \p{{Lu}})"
+        rf"(?:(?:(?:{title})\.? ){{1,3}}+|(?={NAME_WORD} )(?=(?:{given}) ))"
+        rf"({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})"
+    )

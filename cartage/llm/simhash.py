@@ -161,9 +161,8 @@ def close_pairs(
     first_block = (rows + 1) // _LANES
     n_blocks = np.where(rows + 1 < ends, (ends - 1) // _LANES - first_block + 1, 0)
     for part in slices(offsets_of(n_blocks), _BLOCKS_AT_ONCE):
-        query, block = np.repeat(rows[part], n_blocks[part]), ranges(
-            first_block[part], n_blocks[part]
-        )
+        query = np.repeat(rows[part], n_blocks[part])
+        block = ranges(first_block[part], n_blocks[part])
         before = np.maximum(query + 1 - block * _LANES, 0).astype(np.uint64)
         after = np.maximum((block + 1) * _LANES - ends[query], 0).astype(np.uint64)
         lanes = (_ALL_LANES << before) & (_ALL_LANES >> after)

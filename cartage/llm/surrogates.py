@@ -1,7 +1,7 @@
 """Keyed stand-ins for personal data that keep its type, script, gender and format.
 
 These are column expressions over a *canonical* value, in which the ways of writing one entity
-are the same: digits alone for numbers, lower case for addresses and surnames.
+are the same: numbers without their separators, addresses and surnames in lower case.
 """
 
 import hashlib
@@ -10,8 +10,8 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartage.llm.expressions import constant, let, matches, total
-from cartage.llm.pii_patterns import GENDERED_ENDINGS, GIVEN_NAMES
+from cartage.llm.expressions import constant, interleave, let, matches, total
+from cartage.llm.pii_patterns import GENDERED_ENDINGS, GivenNames
 
 DIGIT_KINDS = ("card", "phone", "ssn")
 
@@ -37,6 +37,7 @@ _HEX_ALPHABETS = ((r"\p{XDigit}", "0123456789abcdef"),)
 def canonical(kind: Column, body: Column) -> Column:
     return (
         F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(body, r"\D", ""))
+        .when(kind == "iban", F.replace(body, F.lit(" ")))
         .when(kind == "secret", body)
         .otherwise(F.lower(body))
     )
@@ -63,39 +64,39 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
         return (
             F.when(kind == "ipv4", _ipv4(value, seed, any_width=extra > 0))
             .when(kind == "card", _card(widened, seed))
+            .when(kind == "iban", _iban(value, seed))
             .when(is_hex, F.when(value.rlike("[a-f]"), in_hex).otherwise(F.upper(in_hex)))
             .otherwise(F.concat(scrambled, kept_end))
         )
 
-    return F.when(kind == "ipv6", F.lower(let(seed, made))).otherwise(let(seed, made))
+    return let(let(seed, made), lambda new: F.when(kind == "ipv6", F.lower(new)).otherwise(new))
 
 
-def given_name_surrogate(name: Column, key: str) -> Column:
+def given_name_surrogate(name: Column, key: str, given_names: GivenNames) -> Column:
     """A keyed cycle through the known names of each script and gender; null for other words.
 
     No name stays itself and no two meet, so these need no collision check.
     """
     following = {}
-    for names in GIVEN_NAMES.values():
-        cycle = sorted(names, key=lambda each: _derived(key, each))
+    for group, names in given_names.items():
+        cycle = sorted(set(names), key=lambda each: _derived(key, each))
+        if len(cycle) < 2 or not following.keys().isdisjoint(cycle):
+            raise ValueError(f"{group} needs two or more given names that no other group has")
         following |= dict(zip(cycle, cycle[1:] + cycle[:1]))
     return F.try_element_at(constant(following, "map<string,string>"), name)
 
 
 def written_like(kind: Column, body: Column, value: Column) -> Column:
     """A canonical value with the separators or letter case of the mention ``body``."""
-    digits, gaps = matches(body, r"\d"), F.split(body, r"\d", -1)
-    extra = F.length(value) - F.size(digits)
-    pieces = F.concat(F.array(F.left(value, extra + 1)), matches(F.substr(value, extra + 2), r"\d"))
-    poured = F.array_join(
-        F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), ""
-    )
+    gaps = F.split(body, r"[A-Z\d]", -1)
+    # What a widened value has beyond the mention's length joins its first character.
+    n_first = F.length(value) - F.size(gaps) + 2
+    pieces = F.concat(F.array(F.left(value, n_first)), matches(F.substr(value, n_first + 1), "."))
+    is_upper_case = (body != F.lower(body)) & (body == F.upper(body))
     return (
-        F.when(kind.isin(*DIGIT_KINDS), poured)
+        F.when(kind.isin(*DIGIT_KINDS, "iban"), interleave(gaps, pieces))
         .when(kind == "surname", F.initcap(value))
-        .when(
-            (kind != "secret") & (body != F.lower(body)) & (body == F.upper(body)), F.upper(value)
-        )
+        .when((kind != "secret") & is_upper_case, F.upper(value))
         .otherwise(value)
     )
 
@@ -139,14 +140,28 @@ def _ipv4(value: Column, seed: Column, any_width: bool) -> Column:
 def _card(value: Column, seed: Column) -> Column:
     """The same first digit, which names the network, and a valid Luhn check digit."""
 
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
     def with_check_digit(digits: Column) -> Column:
         backwards = F.reverse(matches(digits, r"\d")).cast("array<int>")
-        doubled = F.transform(
-            backwards, lambda d, place: F.when(
-                place % 2 == 1, d
-            ).when(d < 5, 2 * d).otherwise(2 * d - 9)
-        )
-        return F.concat(digits, F.pmod(-total(doubled), 10).cast("string"))
+        return F.concat(digits, F.pmod(-total(F.transform(backwards, weighted)), 10).cast("string"))
 
     middle = _scrambled(F.substring(value, 2, F.length(value) - 2), seed, _ALPHABETS[:1])
     return let(F.concat(F.left(value, F.lit(1)), middle), with_check_digit)
+
+
+def _iban(value: Column, seed: Column) -> Column:
+    """The same country, and the valid check digits of ISO 13616 for another account."""
+    country = F.left(value, F.lit(2))
+
+    def appended(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def with_check_digits(account: Column) -> Column:
+        characters = matches(F.concat(account, country, F.lit("00")), ".")
+        check = 98 - F.aggregate(characters, F.lit(0), appended)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    return let(_scrambled(F.substr(value, F.lit(5)), seed, _ALPHABETS), with_check_digits)

@@ -9,6 +9,7 @@ There is no shuffle.
 
 import math
 from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,8 @@ _CHUNK_BYTES = 4 << 20
 _COUNT_BITS = 24
 _UNREACHABLE = 1 << 61
 _DEAD, _ROOT = 0, 1
+# Below this depth, so few branches are quicker to follow one by one than a level at a time.
+_DEEP_LEVEL, _FEW_BRANCHES = 64, 16
 
 
 def sentencepiece_scores(path: str | Path) -> dict[str, float]:
@@ -88,9 +91,10 @@ class UnigramModel:
         counts = np.zeros(len(words), np.int64)
 
         word, at, node = np.arange(len(words)), offsets[:-1], np.zeros(len(words), np.int64)
-        cost = np.zeros(1, np.int64)
+        depth, cost = 0, np.zeros(1, np.int64)
         state = cost_before = np.zeros((1, 0), np.int64)
-        while len(word):
+        while len(word) > (_FEW_BRANCHES if depth >= _DEEP_LEVEL else 0):
+            depth += 1
             is_new = changes(node << 8 | data[at])
             parent, byte = node[is_new], data[at[is_new]]
             node = np.cumsum(is_new) - 1
@@ -103,10 +107,31 @@ class UnigramModel:
             state, cost_before = state[:, :longest], cost_before[:, :longest]
 
             goes_on = at + 1 < offsets[word + 1]
-            counts[order[word[~goes_on]]] = cost[node[~goes_on]] & ((1 << _COUNT_BITS) - 1)
+            counts[order[word[~goes_on]]] = _tokens_in(cost[node[~goes_on]])
             word, at, node = word[goes_on], at[goes_on] + 1, node[goes_on]
+
+        for each, start, fork in zip(word, at, node):
+            begun = list(zip(state[fork].tolist(), cost_before[fork].tolist()))
+            branch = data[start : offsets[each + 1]].tobytes()
+            counts[order[each]] = _tokens_in(self._follow(branch, int(cost[fork]), begun))
         return pa.array(counts)
 
+    def _follow(self, branch: bytes, cost: int, begun: list[tuple[int, int]]) -> int:
+        """The cost at the end of a branch, from its node's cost and the pieces begun there."""
+        targets, piece_cost = self._as_python
+        for byte in branch:
+            earlier, begun = [(_ROOT, cost), *begun], []
+            cost += self._byte_cost
+            for state, cost_before in earlier:
+                if state := targets.get(state << 8 | byte):
+                    begun.append((state, cost_before))
+                    cost = min(cost, cost_before + piece_cost[state])
+        return cost
+
+    @cached_property
+    def _as_python(self) -> tuple[dict[int, int], list[int]]:
+        return dict(zip(self._edges.tolist(), self._targets.tolist())), self._piece_cost.tolist()
+
     def _step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
         row, column = np.nonzero(state)
         edge = state[row, column] << 8 | byte[row]
@@ -142,3 +167,7 @@ def count_tokens(
 
 def _cost(score: float) -> int:
     return (round(-score * SCORE_STEPS) << _COUNT_BITS) + 1
+
+
+def _tokens_in(cost: np.ndarray | int) -> np.ndarray | int:
+    return cost & ((1 << _COUNT_BITS) - 1)

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from cartage.llm import queries
 from cartage.llm.pii import replace_pii
 from cartage.llm.pii_patterns import GIVEN_NAMES
@@ -22,6 +24,8 @@ MENTIONS = {
     "2001:db8::8a2e:370": r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}",
     'token = "0123456789abcdef0123"': r'token = "[0-9a-f]{20}"',
     "ghp_" + "Ak1" * 12: r"ghp_([AEIOU][a-z]\d){12}",
+    "DE00 1234 5678 9012 3456 78": r"DE\d\d( \d{4}){4} \d\d",
+    "GB00MADE12345612345678": r"GB\d\d[A-Z]{4}\d{14}",
     "Dr. Okafor": r"Dr\. [AEIOU][a-z]{5}",
     "Maria Lopez": rf"({'|'.join(GIVEN_NAMES['Latin', 'female'])}) [A-Z][a-z]{{4}}",
     "Иван Петров": rf"({'|'.join(GIVEN_NAMES['Cyrillic', 'male'])}) [А-Я][а-я]{{3}}ов",
@@ -53,13 +57,30 @@ def test_an_entity_is_the_same_however_it_is_written(spark):
         ],
     )
     a, b = first.split("; "), second.split("; ")
-    assert [
-        re.sub(r"\D", "", each)[-10:] for each in a[:2]
-    ] == [re.sub(r"\D", "", each)[-10:] for each in b[:2]]
+    for one, other in zip(a[:2], b[:2]):
+        assert re.sub(r"\D", "", one)[-10:] == re.sub(r"\D", "", other)[-10:]
     assert a[2] == b[2] and a[3] == f"{a[5]} {a[4]}" and b[3:] == [f"Ms. {a[4]}", "Lopezville"]
     assert not re.search("Maria|Lopez", first)
 
 
+def test_account_numbers_get_valid_check_digits_and_end_at_their_length(spark):
+    spaced, bare, other = replaced(
+        spark, ["NL00 MADE 0123 4567 89 BIC", "NL00MADE0123456789", "FR0012345678901234567890A12"]
+    )
+    assert spaced.replace(" ", "") == f"{bare}BIC" and "0123456789" not in bare
+    for number in (bare, other):
+        assert int("".join(str(int(each, 36)) for each in number[4:] + number[:4])) % 97 == 1
+
+
+def test_a_caller_may_list_the_given_names(spark):
+    names = {("Latin", "female"): ["Adaeze", "Ngozi"], ("Latin", "male"): ["Chidi", "Emeka"]}
+    docs = table(spark, [(1, "Adaeze Okafor met Chidi Okafor, and Adaeze left.")])
+    text = replace_pii(docs, KEY, given_names=names).first()["text"]
+    assert re.fullmatch(r"Ngozi (?!Okafor)(\w+) met Emeka \1, and Ngozi left\.", text), text
+    with pytest.raises(ValueError, match="two or more given names"):
+        replace_pii(docs, KEY, given_names={("Latin", "female"): ["Adaeze"]})
+
+
 def test_a_crowded_format_stays_distinct(spark, no_broadcasts):
     names = [f"Mr. {first}{second}" for first in "BCDFGHJKLMNPRSTVWZ" for second in "aeio"]
     found = replaced(spark, names * 2)

@@ -1,8 +1,10 @@
 import functools
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
@@ -52,15 +54,31 @@ def test_trie_agrees_with_one_word_at_a_time(scores, words):
     words = [word.encode() for word in words]
     count = OncePerString(UnigramModel(scores).count_words, capacity=3)
     for batch in (words, words[::-1], []):
-        assert count(pa.array(batch, pa.binary())).to_pylist() == [
-            count_by_hand(w, scores) for w in batch
-        ]
+        expected = [count_by_hand(word, scores) for word in batch]
+        assert count(pa.array(batch, pa.binary())).to_pylist() == expected
+
+
+@pytest.mark.parametrize("n_words", [1, 16, 17, 60])
+def test_deep_branches_agree_with_one_word_at_a_time(n_words):
+    draw = random.Random(n_words)
+
+    def letters(count):
+        return "".join(draw.choices(["a", "b", "ce", "ñé", "ace", "x"], k=count)).encode()
+
+    stem = letters(50)
+    words = [stem[: draw.randint(40, 90)] + letters(draw.randint(0, 200)) for _ in range(n_words)]
+    counts = UnigramModel(SCORES).count_words(pa.array(words, pa.binary()))
+    assert counts.to_pylist() == [count_by_hand(word, SCORES) for word in words]
+
+
+def test_a_pretoken_of_a_megabyte_is_counted_whole():
+    counts = UnigramModel(SCORES).count_words(pa.array([b"ab" * 500_000]))
+    assert counts.to_pylist() == [500_001]
 
 
 def test_odd_rows(spark):
-    rows, count = [*odd_rows(), (1, "ab" * 2_000)], functools.cache(
-        lambda word: count_by_hand(word, SCORES)
-    )
+    rows = [*odd_rows(), (1, "ab" * 2_000)]
+    count = functools.cache(lambda word: count_by_hand(word, SCORES))
     words = [(doc, (text or "").encode().split()) for doc, text in rows]
     expected = [(doc, len(each), sum(map(count, each))) for doc, each in words]
     assert_same_rows(count_tokens(table(spark, rows), UnigramModel(SCORES)), expected)
@@ -80,6 +98,5 @@ def test_sample_tables_against_the_tokenizers_library(spark, sample_dir):
         doc["doc_id"]: sum(map(count, doc["text"].split()))
         for doc in rows_of(sample_dir, "documents")
     }
-    assert {
-        doc: n for doc, _, n in rows_in(queries.unigram_token_counts(spark, sample_dir))
-    } == expected
+    found = rows_in(queries.unigram_token_counts(spark, sample_dir))
+    assert {doc: n_tokens for doc, _, n_tokens in found} == expected
