@@ -20,9 +20,8 @@ def suffix_order(data: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -
     if not len(positions):
         return np.zeros(0, np.int64)
     starts, ends, is_last = _parse(data, offsets)
-    phrases = pack(
-        data[ranges(starts, ends - starts)], offsets_of(ends - starts)
-    ).dictionary_encode()
+    sizes = ends - starts
+    phrases = pack(data[ranges(starts, sizes)], offsets_of(sizes)).dictionary_encode()
     dictionary, dictionary_offsets = unpack(phrases.dictionary)
     in_dictionary = dictionary_offsets[phrases.indices.to_numpy()]
 

@@ -262,10 +262,9 @@ def _split_by_band(segments: DataFrame, min_bytes: int, band_width: int) -> Data
     last = first - (F.length("segment") - min_bytes)
     bands = F.sequence(last - last % band_width, first, F.lit(band_width))
     farthest, nearest = F.least(first, F.col("band") + band_width - 1), F.greatest(last, "band")
+    in_band = F.substring("segment", first - farthest + 1, farthest - nearest + min_bytes)
     return segments.withColumn("band", F.explode(bands)).select(
-        F.substring(
-            "segment", first - farthest + 1, farthest - nearest + min_bytes
-        ).alias("segment"),
+        in_band.alias("segment"),
         farthest.alias("anchor_at"),
         *_DOCUMENT,
         (F.col("start") + first - farthest).alias("start"),

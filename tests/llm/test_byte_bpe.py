@@ -43,9 +43,8 @@ def test_ids_and_offsets(bpe, expected_ids, texts):
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert bpe.decode(ids).to_pylist() == [text.encode() for text in texts]
     starts, ends = (each.to_pylist() for each in bpe.character_offsets(ids))
-    assert [
-        list(zip(*pair)) for pair in zip(starts, ends)
-    ] == [bpe.tokenizer.encode(t).offsets for t in texts]
+    spans = [list(zip(*pair)) for pair in zip(starts, ends)]
+    assert spans == [bpe.tokenizer.encode(text).offsets for text in texts]
 
 
 def test_every_assigned_character(bpe, expected_ids):

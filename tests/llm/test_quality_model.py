@@ -64,9 +64,8 @@ def test_nothing_to_learn_from(spark):
     model = train_quality_model(
         table(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     )
-    assert {
-        score for _, score in rows_in(score_documents(table(spark, odd_rows()), model))
-    } == {0.5}
+    scored = rows_in(score_documents(table(spark, odd_rows()), model))
+    assert {score for _, score in scored} == {0.5}
     assert score_documents(table(spark, []), model).count() == 0
 
 

@@ -26,9 +26,8 @@ def by_hand(doc_id, text):
     repeats = len({at + k for at, each in enumerate(windows) if counts[each] > 1 for k in range(5)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return doc_id, len(words), len(
-        "".join(words)
-    ), symbols, len(lines) - len(set(lines)), repeats, failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, n_dup_lines, repeats, failed
 
 
 def test_measures_on_odd_rows(spark):

@@ -35,9 +35,8 @@ def made_up_urls(sites):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = made_up_urls(
-        ["", "www.", "my-", "best", "m.top", "all"]
-    ) * 2 + [(None, True), ("x", None)]
+    urls = made_up_urls(["", "www.", "my-", "best", "m.top", "all"])
+    examples = urls * 2 + [(None, True), ("x", None)]
     return train_url_model(
         spark.createDataFrame(examples, "url string, blocked boolean"), buckets=4096
     )

@@ -24,9 +24,8 @@ def by_hand(rows, min_revisit_bytes=0):
         payload, first = (html or "").encode(), firsts.get(html or "")
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         revisits = page is not None and page > first and len(payload) >= min_revisit_bytes
-        yield page, len(
-            payload
-        ), digest, "revisit" if revisits else "response", first if revisits else None
+        record_type, refers_to = ("revisit", first) if revisits else ("response", None)
+        yield page, len(payload), digest, record_type, refers_to
 
 
 def made_up_pages(count):
@@ -66,9 +65,8 @@ def test_round_trip_of_odd_rows(spark, no_broadcasts, tmp_path, min_revisit_byte
 
 def test_files_roll_in_order_and_do_not_depend_on_partitioning(spark, tmp_path):
     rows, sizes = made_up_pages(200), {"shard_bytes": 40_000, "file_bytes": 6_000}
-    files = write_warc(
-        table(spark, rows, COLUMNS), str(tmp_path / "a"), **sizes
-    ).orderBy("path").collect()
+    manifest = write_warc(table(spark, rows, COLUMNS), str(tmp_path / "a"), **sizes)
+    files = manifest.orderBy("path").collect()
     write_warc(table(spark, rows[::-1], COLUMNS, partitions=7), str(tmp_path / "b"), **sizes)
     written = archives(tmp_path / "a")
     assert written == archives(tmp_path / "b")
@@ -85,9 +83,8 @@ def test_files_roll_in_order_and_do_not_depend_on_partitioning(spark, tmp_path):
         for each in records
     ]
     responses = {each["WARC-Record-ID"] for each in headers if each["WARC-Type"] == "response"}
-    assert {
-        each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"
-    } < responses
+    revisited = {each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"}
+    assert revisited < responses
     assert len({each["WARC-Record-ID"] for each in headers}) == 200 + len(files)
 
 
