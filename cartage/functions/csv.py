@@ -44,7 +44,7 @@ class Dialect:
 
     def split_fields(self, record: Column) -> Column:
         """The values of a record's fields. Text after a closing quote is kept as it stands."""
-        field = F.lit(f',((?:"{self.inside}"?+)?+{_UNQUOTED})')
+        field = F.lit(f',((?:"{self.inside}"?+)?+[^,]*+)')
         as_written = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
         unquoted = F.transform(as_written, self._unquote)
         return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

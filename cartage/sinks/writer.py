@@ -39,7 +39,7 @@ SAVE_MODES = ("overwrite", "overwrite_partitions", "append", "error_if_exists",
 # Where rows that cannot be written go unless the caller names a folder. Readers skip it.
 REJECTED_FOLDER = "_rejected"
 
-_IS_REJECTED, _FILE_GROUP = helper_name("is_rejected"), helper_name("file_group")
+_FILE_GROUP = helper_name("file_group")
 
 # Files are hashed into this many groups. Only the groups with rejected rows are read again, and
 # the driver learns their numbers instead of a list of paths.
@@ -216,22 +216,21 @@ class _Output:
 
     def save(self, folder: str, mode: str, spark_options: Mapping[str, object]) -> dict:
         """Write the rows that fit, counting all of them on the way."""
-        seen = Observation()
+        seen, rejected_in = Observation(), F.col(_FILE_GROUP)
         with settings(self.df.sparkSession, EXACT_NAMES):
             judged = self.df.select(
                 *self.columns,
                 *map(named, self.partition_by),
-                self.is_rejected.alias(_IS_REJECTED),
-                self.file_group.alias(_FILE_GROUP),
+                F.when(self.is_rejected, self.file_group).alias(_FILE_GROUP),
             )
             counted = judged.observe(
                 seen,
                 F.count("*").alias("rows"),
-                F.count_if(_IS_REJECTED).alias("rejected"),
+                F.count(rejected_in).alias("rejected"),
                 F.count_if(self.is_carried).alias("carried"),
-                F.collect_set(F.when(F.col(_IS_REJECTED), F.col(_FILE_GROUP))).alias("file_groups"),
+                F.collect_set(rejected_in).alias("file_groups"),
             )
-            fitting = counted.where(~F.col(_IS_REJECTED)).drop(_IS_REJECTED, _FILE_GROUP)
+            fitting = counted.where(rejected_in.isNull()).drop(_FILE_GROUP)
             if self.file_format in (TEXT, CUSTOM) and not self.partition_by:
                 fitting = _keeping_first_mark(fitting)
             scope = "dynamic" if mode == "overwrite_partitions" else "static"

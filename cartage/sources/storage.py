@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from itertools import product
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -56,7 +57,13 @@ class Location:
         return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return self._nearby(self._new_path(f"{self.uri.rstrip('/')}/{name}"))
+
+    def _nearby(self, path: JavaObject) -> Location:
+        """Another path on this filesystem, without copying the Hadoop settings again."""
+        other = Location.__new__(Location)
+        vars(other).update(vars(self), _path=path, uri=path.toString())
+        return other
 
     @property
     def name(self) -> str:
@@ -65,7 +72,7 @@ class Location:
     @property
     def parent(self) -> Location | None:
         above = self._path.getParent()
-        return None if above is None else Location(self.spark, above.toString())
+        return None if above is None else self._nearby(above)
 
     @property
     def bucket(self) -> str | None:
@@ -137,9 +144,8 @@ class Location:
             filesystem = re.match(r"[^/]*(?://[^/]*)?", file_uris[first])[0]
             # "0" is the character after the slash.
             after = bisect_left(file_uris, f"{filesystem}0", first + 1, count)
-            shared = os.path.commonprefix(
-                [file_uris[first], file_uris[after - 1]]
-            ).rpartition("/")[0]
+            ends = [file_uris[first], file_uris[after - 1]]
+            shared = os.path.commonprefix(ends).rpartition("/")[0]
             start = Location(self.spark, f"{unquote(shared)}/")
             for base, own in product((start.uri, start.real_uri()), here):
                 if is_within(base, own):
