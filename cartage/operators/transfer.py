@@ -130,14 +130,12 @@ def transfer(
         if needs_bucket and target.bucket_is_missing():
             (store or ObjectStore()).create_bucket(spark, target.bucket)
         confirm = {"confirm": _confirm_width} if guess_width else {}
-        return data.schema, shown, write(
-            output, writing.name, destination, **write_options, **confirm
-        )
+        result = write(output, writing.name, destination, **write_options, **confirm)
+        return data.schema, shown, result
 
     # A guessed CSV width saves a pass. The write proves it, or is done again with the true one.
-    can_repeat = write_options.get(
-        "mode", "overwrite"
-    ) == "overwrite" and not write_options.get("backup_to")
+    overwrites = write_options.get("mode", "overwrite") == "overwrite"
+    can_repeat = overwrites and not write_options.get("backup_to")
     copied = None
     with parsing_settings(spark):
         if reading is CSV and not has_schema and transform is None and can_repeat:

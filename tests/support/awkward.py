@@ -181,9 +181,8 @@ def _pieces(draw):
     text = "".join(f"{n},,b, c,,,,,,,{draw.choice(notes)}{draw.choice(ends)}" for n in range(60))
     cuts = sorted(draw.choices(range(len(text)), k=40))
     pieces = [text[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
-    return [
-        (1000 * n - 5000, piece) for n, piece in enumerate([*pieces, ',,,,,,,,,,"open\n'])
-    ][::-1]
+    pieces.append(',,,,,,,,,,"open\n')
+    return [(1000 * n - 5000, piece) for n, piece in enumerate(pieces)][::-1]
 
 
 def _books(draw):

@@ -130,9 +130,8 @@ def test_a_broken_file_too_long_for_one_value_is_carried_in_pieces(spark, tmp_pa
     result = transfer(spark, "json", source, str(tmp_path / "out"), True).result
     carried = (json.loads(line).get(CORRUPT_RECORD) for line in written_lines(tmp_path / "out"))
     pieces = sorted(text.split("\n", 1) for text in carried if text)
-    assert pieces[0][0] == "piece 1 of cut.json" and "".join(
-        text for _, text in pieces
-    ) == SHAPES["cut_off"]
+    assert pieces[0][0] == "piece 1 of cut.json"
+    assert "".join(text for _, text in pieces) == SHAPES["cut_off"]
     assert (result.rows_written, result.rows_carried) == (len(pieces) + 1, len(pieces))
 
 

@@ -123,9 +123,8 @@ def test_a_bucket_is_created_with_keys_from_a_credential_store(spark, tmp_path,
         provider.flush()
         ObjectStore().create_bucket(spark, "fresh")
     ((bucket, options),) = client_calls
-    assert (
-        bucket, options["access_key"], options["secret_key"]
-    ) == ("fresh", "shared", "made-up-secret")
+    assert bucket == "fresh"
+    assert (options["access_key"], options["secret_key"]) == ("shared", "made-up-secret")
     assert options["endpoint_override"] == "store.invalid" and options["allow_bucket_creation"]
 
 

@@ -194,9 +194,8 @@ def test_only_files_with_rejects_are_read_again(spark, tmp_path, multiline):
 
     write(rows, "csv", str(tmp_path / "out"), confirm=take_the_clean_file_away)
     assert written_lines(tmp_path / "out") == ['"1"', '"2"', '"3"']
-    rejected = ds.dataset(
-        list(map(str, (tmp_path / "out" / "_rejected").glob("*.parquet")))
-    ).to_table()
+    parts = (tmp_path / "out" / "_rejected").glob("*.parquet")
+    rejected = ds.dataset(list(map(str, parts))).to_table()
     assert_same_rows(rejected.to_pylist(), [(None, "x", ("dirty.csv", "bad_value", 1, 1))])
 
 
