@@ -184,13 +184,14 @@ def _single(file: Location) -> FileSet:
 def _matches(root: Location, pattern: str, file_format: Format) -> FileSet:
     names = pattern.split("/")
     folder = escape_glob(root.uri.rstrip("/"))
-    glob = "/".join([folder, *map(_visible_glob, names)])
-    if root.count_matches(glob) == 0:
+    levels = [_visible_glob(name) for name in names]
+    glob = "/".join([folder, *levels])
+    if not root.has_match(*levels):
         return FileSet(root, glob, is_empty=True)
     # Given a flat folder, Spark lists it once; given a glob, it also looks up every match.
     is_one_folder = len(names) == 1 and not is_hidden_name(root.name)
     if is_one_folder and root.count_matches(f"{folder}/{_ENTERED_FOLDERS}/*") == 0:
-        return FileSet(root, escape_glob(root.uri), name_filter=_visible_glob(pattern))
+        return FileSet(root, escape_glob(root.uri), name_filter=levels[0])
     if root.count_matches(f"{glob}/*") == 0:
         return FileSet(root, glob)
     one_level_down = "(/[^_./][^/]*)?" if file_format is CUSTOM else ""

@@ -24,6 +24,9 @@ OBJECT_STORE_SCHEMES = ("s3a", "s3", "gs", "oss", "wasb", "wasbs")
 
 _NO_SUCH_BUCKET = ("FileNotFoundException", "UnknownStoreException")
 
+# How many entries of a folder are tried one by one before a glob lists all of them.
+_FIRST_ENTRIES = 64
+
 
 def escape_glob(text: str) -> str:
     """Make Spark and Hadoop take every character of a path literally."""
@@ -114,6 +117,31 @@ class Location:
         matches = self._fs.globStatus(self._new_path(glob))
         return 0 if matches is None else len(matches)
 
+    def has_match(self, *globs: str) -> bool:
+        """Whether any path below here matches ``globs``, which are Hadoop globs, one per level.
+
+        Usually one of the first entries does. A store or HDFS then sends one page of each
+        level's listing, however many files there are.
+        """
+        found = self
+        for glob in globs:
+            found = found._early_match(glob)
+            if found is None:
+                return self.count_matches("/".join([escape_glob(self.uri.rstrip("/")), *globs])) > 0
+        return True
+
+    def _early_match(self, glob: str) -> Location | None:
+        if not self.is_folder():
+            return None
+        name_filter = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+        entries = self._fs.listStatusIterator(self._path)
+        for _ in range(_FIRST_ENTRIES):
+            if not entries.hasNext():
+                break
+            if name_filter.accept(path := entries.next().getPath()):
+                return self._nearby(path)
+        return None
+
     def matching_names(self, glob: str) -> list[str]:
         """The names of a glob's matches. Meant for globs with only a few."""
         matches = self._fs.globStatus(self._new_path(glob))

@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from cartage import Refused, list_files, read
+from cartage.sources.storage import Location
 from tests.support.tables import assert_same_rows, write_files
 
 # Each file holds its own path, so the lines that are read name the files they came from.
@@ -89,6 +90,28 @@ def test_a_flat_folder_follows_the_same_rules(spark, tmp_path, name):
         assert_same_rows(rows, [(each, each) for each in selected])
 
 
+@pytest.mark.parametrize(("folder", "path"), [("", ""), ("day/", "/*/*")])
+def test_one_glob_resolves_a_read_path(spark, tmp_path, monkeypatch, folder, path):
+    globs, count_matches = [], Location.count_matches
+
+    def recording(location, glob):
+        globs.append(glob)
+        return count_matches(location, glob)
+
+    monkeypatch.setattr(Location, "count_matches", recording)
+    root = write_files(tmp_path, {f"{folder}{number}.txt": "line" for number in range(3)})
+    assert read(spark, "text", root + path).count() == 3
+    assert len(globs) == 1
+
+
+def test_a_match_is_found_wherever_the_listing_has_it(spark, tmp_path):
+    root = Location(spark, write_files(tmp_path, {f"{n}/{n}.txt": "line" for n in range(80)}))
+    assert all(root.has_match(f"{n}") and root.has_match("*", f"{n}.*") for n in range(80))
+    assert not root.has_match("*", "*.csv")
+    assert not root.has_match("*", "*", "*")
+    assert not (root / "absent").has_match("*")
+
+
 @pytest.mark.parametrize("ending", ["", ".gz"])
 def test_whole_documents_keep_their_subfolder_columns(spark, tmp_path, ending):
     document = b'{\n "a": 1\n}'
