@@ -149,7 +149,7 @@ def _changes(guess: DataFrame, answers: DataFrame, homes: DataFrame, slice_bits:
     writes = writes.union(homes.withColumn("size", F.lit(0)))
     lives = materialize(with_wipers(writes, F.when(turn >= 0, turn), slice_bits), "lives")
     return (
-        answers.join(lives.withColumnRenamed("turn", "born"), "born", "left")
+        salted_join(answers, lives.withColumnRenamed("turn", "born"), ["born"], "left")
         .where("born < 0 OR size IS NOT NULL")
         .selectExpr("*", "stack(2, born, 1, if(can_go, wiper, NULL), -1) AS (turn, sign)")
         .where("turn IS NOT NULL")

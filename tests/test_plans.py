@@ -106,6 +106,14 @@ def test_each_request_sees_what_the_earlier_ones_left(spark, tmp_path):
     assert_same_rows(found, run_one_by_one(*(rows_of(folder, name) for name in TABLES)))
 
 
+def test_many_readers_of_one_output_without_broadcasts(spark, tmp_path, no_broadcasts):
+    readers = [("json", f"/hot/part-{'0' * n}*", f"/out/{n}") for n in range(6)]
+    folder = write_queue(tmp_path, [("json", "/in", "/hot"), *readers], {"/in/a.json": 3})
+    found = batch.run_queue(*(load(spark, folder, name) for name in TABLES)).collect()
+    assert {row.outcome for row in found} == {"ok"}
+    assert_same_rows(found, run_one_by_one(*(rows_of(folder, name) for name in TABLES)))
+
+
 def ladder(junctions):
     """Each step reads the two before it, so every location is a junction."""
     return [(f"/n{n + 2 - back}", f"/n{n + 2}") for n in range(junctions) for back in (1, 2)]
