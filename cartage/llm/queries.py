@@ -1,11 +1,12 @@
 """The operators with production settings, each over a whole table of a folder of Parquet tables.
 
-=============  ==========================================================
-``documents``  ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-``labels``     ``doc_id`` and ``quality``, 0 or 1, for some documents
-``benchmark``  ``item_id`` and ``text`` of test items
-``pages``      ``page_id``, ``url``, ``html``
-=============  ==========================================================
+==============  ==========================================================
+``documents``   ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+``labels``      ``doc_id`` and ``quality``, 0 or 1, for some documents
+``benchmark``   ``item_id`` and ``text`` of test items
+``pages``       ``page_id``, ``url``, ``html``
+``embeddings``  ``vec_id`` and ``embedding``, a list of floats
+==============  ==========================================================
 
 Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names, unless one is given.
 """
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from cartage.jobs.tables import load
 from cartage.llm import (
+    backtracking_bpe,
     byte_bpe,
     decontamination,
+    merkle,
     pii,
     quality_model,
     quality_rules,
@@ -27,7 +30,9 @@ from cartage.llm import (
     substring_dedup,
     token_counts,
     warc,
+    whitening,
 )
+from cartage.llm.expressions import constant
 from cartage.session import materialize, scratch_folder
 from cartage.skew import salted_join
 
@@ -36,6 +41,14 @@ SIMHASH = {"shingle_words": 3, "max_distance": 3}
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 UNIGRAM_PIECES = "piece_bpe_32k.model"
+WORD_BPE = "word_bpe_49k.json"
+
+# Embeddings are snapped to a grid of whole numbers, on which near copies become identical.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+N_COMPONENTS = 16
+
+# What a manifest's leaf covers beside the text, in order.
+DESCRIBING_FIELDS = ("doc_id", "source", "lang", "n_chars")
 
 # The setting that holds the secret behind surrogates. Its name makes Spark redact it in logs.
 SURROGATE_KEY_SETTING = "spark.cartage.surrogate.secret"
@@ -133,6 +146,81 @@ def unigram_token_counts(
     return token_counts.count_tokens(load(spark, data_dir, "documents"), model)
 
 
+def word_token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of word-level BPE tokens, and checksums of its ids and decoding."""
+    bpe = backtracking_bpe.WordBpe(_vocabulary(tokenizer_dir, WORD_BPE))
+    encoded = backtracking_bpe.round_trip(load(spark, data_dir, "documents"), bpe)
+    spelled_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding and component: its whitened value, fitted to the distinct grid points.
+
+    ``deviation`` is the exact squared distance from their mean, times the square of their number
+    ``n``; it is null where 64 bits cannot hold it.
+    """
+    embeddings = load(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("embedding"))
+    result = whitening.whiten(points, N_COMPONENTS, count_copies=False)
+    rows = result.rows(deviation=_scaled_deviation(result.groups, result.weight))
+    explained = F.lit(result.model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(result.weight).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def _on_grid(entry: Column) -> Column:
+    """Null for an entry that is not finite, or that lies beyond the range of the grid."""
+    steps = entry.cast("double") * GRID_STEPS
+    return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+
+def _scaled_deviation(groups: DataFrame, n: int) -> Column:
+    """The sum over a ``vector``'s entries x of (n * x - S)^2, with S their sum over ``groups``."""
+    entries = groups.select(F.posexplode("vector"))
+    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)"))).collect()
+    # Taken as n * (x - whole) - rest, which stays small however far the origin is.
+    means = [list(divmod(int(total), n)) for _, total in sorted(sums)]
+
+    def squared(entry: Column, mean: Column) -> Column:
+        scaled = F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(n))
+        distance = F.try_subtract(scaled, mean[1])
+        return F.try_multiply(distance, distance)
+
+    squares = F.zip_with("vector", constant(means, "array<array<long>>"), squared)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, more: F.try_add(total, more))
+
+
+def verified_manifest(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Each document's place in their manifest, and whether its proof holds for another text."""
+    received = merkle.leaf_hash(*map(F.col, DESCRIBING_FIELDS), received_text)
+    fields = [*DESCRIBING_FIELDS, "text"]
+    manifest = merkle.build_manifest(docs, fields, carry={"received": received})
+    checked = manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_hash(F.col("proof")).alias("proof_sha256"),
+        merkle.fold(F.col("received"), F.col("proof")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def trained_quality_model(
     spark: SparkSession, docs: DataFrame, data_dir: str
 ) -> quality_model.QualityModel:
