@@ -1,4 +1,7 @@
-"""The ``cartage`` command: FORMAT READ_PATH WRITE_PATH [true|false] [CreateBucket]."""
+"""The ``cartage`` command: FORMAT READ_PATH WRITE_PATH [true|false] [CreateBucket].
+
+A versioned destination also takes ``history PATH``, ``rollback PATH`` and ``restore PATH VERSION``.
+"""
 
 import argparse
 import logging
@@ -12,6 +15,7 @@ from cartage.errors import Refused, WriteFailed
 from cartage.formats import CSV, FORMATS, find_format
 from cartage.functions.paths import STORE_PREFIX
 from cartage.operators.transfer import TransferReport, transfer
+from cartage.sinks.history import history, restore, roll_back
 from cartage.sinks.staging import KEEP_ALL, KEEP_LAST
 from cartage.sources.csv_files import string_columns
 from cartage.sources.store import ObjectStore
@@ -22,6 +26,10 @@ log = logging.getLogger(__name__)
 MULTILINE_FLAGS = ("true", "false")
 CREATE_BUCKET_FLAG = "CreateBucket"
 
+# The commands for versions, each with its number of arguments.
+_VERSION_COMMANDS = {"history": 1, "rollback": 1, "restore": 2}
+_COMMITS_SHOWN = 100
+
 EXIT_FAILED = 1
 EXIT_REFUSED = 2
 
@@ -70,7 +78,10 @@ class Command:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="cartage",
-        usage="%(prog)s FORMAT READ_PATH WRITE_PATH [true|false] [CreateBucket] [options]",
+        usage=(
+            "%(prog)s FORMAT READ_PATH WRITE_PATH [true|false] [CreateBucket] [options]\n"
+            "       %(prog)s history PATH | rollback PATH | restore PATH VERSION"
+        ),
         description=(
             "Replace WRITE_PATH with the dataset at READ_PATH. "
             f"FORMAT is one of {', '.join(FORMATS)}. true, the default, lets a CSV or JSON "
@@ -94,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
         action=argparse.BooleanOptionalAction,
         help="keep the old destination until the new one is complete; default except on a store",
     )
+    parser.add_argument(
+        "--versioned", action="store_true", help="add a version instead of replacing any file"
+    )
     parser.add_argument(
         "--keep-replaced",
         choices=(KEEP_ALL, KEEP_LAST),
@@ -103,19 +117,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _manage_versions(arguments: Sequence[str], store: ObjectStore | None) -> None:
+    action, *rest = arguments
+    if len(rest) != _VERSION_COMMANDS[action] or not all(map(str.isdecimal, rest[1:])):
+        raise Refused("missing_argument", "give the dataset's path, and to restore also a version")
+    spark = _session()
+    if store is not None:
+        store.connect(spark)
+    if action == "history":
+        history(spark, rest[0]).orderBy("number", ascending=False).show(_COMMITS_SHOWN, False)
+        return
+    now = roll_back(spark, *rest) if action == "rollback" else restore(spark, rest[0], int(rest[1]))
+    print(f"{rest[0]} is at version {now.version}")
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("cartage").getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one transfer on the current or a new session, and return the exit status."""
+    """Run one command on the current or a new session, and return the exit status."""
     options = vars(_parser().parse_intermixed_args(argv))
     arguments, endpoint = options.pop("arguments"), options.pop("endpoint")
+    store = None if endpoint is None else ObjectStore(endpoint)
     try:
+        if arguments and arguments[0] in _VERSION_COMMANDS:
+            _manage_versions(arguments, store)
+            return 0
         command = Command.parse(arguments)
         if (columns := options.pop("columns")) is not None:
             if command.file_format != CSV.name or columns < 1:
                 raise Refused("bad_option", "--columns takes a positive number, and is for csv")
             options["read_options"] = {"schema": string_columns(columns)}
-        spark = SparkSession.builder.appName("cartage").getOrCreate()
-        store = None if endpoint is None else ObjectStore(endpoint)
-        print(command.run(spark, store=store, **options))
+        print(command.run(_session(), store=store, **options))
     except Refused as refusal:
         print(f"cartage: refused: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

@@ -24,11 +24,13 @@ class Dialect:
     """How a quote is written inside a quoted field.
 
     ``inside`` matches the contents of a quoted field. ``escape`` matches an escape sequence
-    in those contents and captures the character it stands for.
+    in those contents and captures the character it stands for. ``escaping`` is a pattern and a
+    replacement that make such sequences.
     """
 
     inside: str
     escape: str
+    escaping: tuple[str, str]
 
     def split_records(self, text: Column) -> Column:
         """The records of a text, without their terminators. Empty lines are skipped."""
@@ -42,20 +44,37 @@ class Dialect:
         outside_quotes = F.when(record.contains('"'), unquoted).otherwise(record)
         return (occurrences(outside_quotes, ",") + 1).cast("int")
 
-    def split_fields(self, record: Column) -> Column:
-        """The values of a record's fields. Text after a closing quote is kept as it stands."""
+    def raw_fields(self, record: Column) -> Column:
+        """The fields of a record as they are written, with their quotes and escapes."""
         field = F.lit(f',((?:"{self.inside}"?+)?+[^,]*+)')
         as_written = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
-        unquoted = F.transform(as_written, self._unquote)
-        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+        return F.when(record.contains('"'), as_written).otherwise(F.split(record, ","))
+
+    def split_fields(self, record: Column) -> Column:
+        """The values of a record's fields."""
+        return F.transform(self.raw_fields(record), self._unquote)
+
+    def value(self, raw_field: Column) -> Column:
+        """The value of one of the :meth:`raw_fields`; null if it is empty."""
+        return F.when(~raw_field.isin("", '"', '""'), self._unquote(raw_field))
 
     def _unquote(self, field: Column) -> Column:
-        parts = f'(?s)"({self.inside})"?+(.*)'
-        inside = F.regexp_replace(F.regexp_extract(field, parts, 1), self.escape, "$1")
-        unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-        between = F.substring(field, 2, F.length(field) - 2)
-        is_simple = field.endswith('"') & ~between.contains('"') & ~between.contains("\\")
-        return F.when(~field.startswith('"'), field).when(is_simple, between).otherwise(unquoted)
+        """Text after a closing quote is kept as it stands."""
+        unquoted = F.regexp_replace(field, rf'(?s)\A"|{self.escape}|"(.*+)', "$1$2")
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    def as_line(self, record: Column, width: int) -> Column:
+        """A record as a text that keeps its values among other records; null for another width.
+
+        Nearly always that is the record itself, and no field is taken out of it. Only one with an
+        open or stray quote, a bare CR or a leading byte-order mark is quoted anew, and so is a
+        lone field, which might pass for a blank line.
+        """
+        field = rf'(?>"{self.inside}"|[^",\r\n]*+)' if width > 1 else f'"{self.inside}"'
+        is_regular = record.rlike(rf"\A(?!\ufeff){field}(?:,{field}){{{width - 1}}}+\z")
+        escaped = F.transform(self.split_fields(record), lambda v: F.regexp_replace(v, *self.escaping))
+        quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+        return F.when(is_regular, record).when(self.width(record) == width, quoted)
 
     def spans_lines(self, record: Column) -> Column:
         """Whether a quoted field of the record holds a line break."""
@@ -63,14 +82,9 @@ class Dialect:
         quoted_parts = F.regexp_replace(F.concat(F.lit(","), record), field, "$1")
         return has_line_break(record) & has_line_break(quoted_parts)
 
-    def ends_inside_quotes(self, line: Column) -> Column:
-        """Whether a record that starts with this line goes on in the next one."""
-        closed = f'(?:"{self.inside}"|(?!")){_UNQUOTED}'
-        return line.contains('"') & line.rlike(rf'\A(?:{closed},)*+"{self.inside}\z')
-
 
 # Spark's own dialect: a backslash escapes a quote or a backslash, and is data elsewhere.
-BACKSLASH = Dialect(inside=r'(?:[^"\\]++|\\["\\]?+)*+', escape=r'\\(["\\])')
+BACKSLASH = Dialect(r'(?:[^"\\]++|\\["\\]?+)*+', r'\\(["\\])', (r'["\\]', r"\\$0"))
 
 # RFC 4180, as spreadsheets write it: a quote is doubled and a backslash is always data.
-SPREADSHEET = Dialect(inside=r'(?:[^"]++|"")*+', escape='"(")')
+SPREADSHEET = Dialect(r'(?:[^"]++|"")*+', '"(")', ('"', '""'))

@@ -4,9 +4,12 @@ Spark's JSON reader is forgiving in ways that lose data: it ignores whatever fol
 value, and it turns any value into a string when asked for one. A variant keeps each value's
 own JSON type, so these expressions can tell ``12`` from ``"12"`` and from ``12.0``. They expect
 a session that has been through :func:`cartage.session.prepare_for_json`.
+
+Validation, inference and decoding all use one parser with one set of options. It takes strings
+and numbers of any length, 1,000 levels of nesting and keys of 50,000 characters.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,7 +26,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from cartage.functions.columns import all_of
+from cartage.functions.columns import all_of, helper_name, is_nested, with_shared_column
 from cartage.functions.text import without_leading_blanks
 
 # How schema_of_variant begins for each JSON type. A whole number that overflows 64 bits is
@@ -47,43 +50,73 @@ PLAIN_TYPES = (StringType, BooleanType, LongType, DoubleType)
 _LIKE_ANOTHER_TYPE = r'\A(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE][+-]?[0-9]++)?|"-?Infinity")\z)'
 
 _UNREADABLE = "_unreadable_json"
+_MAX_DEPTH = 1000
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 
+# A variant holds 128 MiB, and takes less than four times the bytes of its text.
+_SURELY_FITS_VARIANT = 32 << 20
+
 
 def opens_object(text: Column) -> Column:
     return without_leading_blanks(text).startswith("{")
 
 
-def _ends_with_first_value(text: Column) -> Column:
-    """Whether nothing follows a text's first value, which is where Spark's parsers stop.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
 
-    That is plain if the text opens an object and can close it only with its last character.
-    Otherwise it is put in an array, in which its own hash must turn out to come second.
+def _sealed(text: Column) -> Column:
+    """Spark's parsers stop after the first value. So a text is put in an array, in which its own
+    hash comes second only if nothing else follows that value.
     """
-    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
-    is_flat = text.startswith("{") & ~before_last_byte.cast("string").contains("}")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return is_flat | (F.get_json_object(sealed, "$[1]") == seal)
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+
+
+def _parse_sealed(text: Column) -> Column:
+    options = {**_STRICT, "maxNestingDepth": str(_MAX_DEPTH + 1)}
+    return F.from_json(_sealed(text), "array<variant>", options)
+
+
+def _unsealed(values: Column, text: Column) -> Column:
+    return F.when(F.get(values, 1).try_cast("bigint") == F.xxhash64(text), F.get(values, 0))
 
 
 def parse(text: Column) -> Column:
     """The variant for a text that is exactly one JSON value; otherwise null."""
-    return F.when(_ends_with_first_value(text), F.try_parse_json(text))
+    return F.transform(F.array(_parse_sealed(text)), lambda values: _unsealed(values, text))[0]
+
+
+def with_parsed(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add :func:`parse` as a column that is computed once per row, in generated code."""
+    values = helper_name("values")
+    parsed = with_shared_column(df, values, _parse_sealed(text))
+    return with_shared_column(parsed, name, _unsealed(F.col(values), text)).drop(values)
 
 
 def decode(text: Column, schema: StructType) -> Column:
-    """A struct of the keys of ``schema``, by Spark's own parser, and last a string.
+    """:func:`decode_object` for any text. It succeeds only where :func:`parse` would.
 
-    That string is null only if the text is exactly one object that the parser could convert.
     This is several times as fast as a variant, but see :func:`is_surely_string`.
     """
-    one_object = F.when(opens_object(text) & _ends_with_first_value(text), text).otherwise("?")
-    return F.from_json(one_object, StructType([*schema]).add(_UNREADABLE, StringType()), _STRICT)
+    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    is_flat = text.startswith("{") & ~before_last_byte.cast("string").contains("}")
+    is_one_value = is_flat | (F.get_json_object(_sealed(text), "$[1]") == _seal(text))
+    is_usual = opens_object(text) & (F.octet_length(text) <= _SURELY_FITS_VARIANT) & is_one_value
+    return decode_object(F.when(is_usual, text).otherwise("?"), schema)
+
+
+def decode_object(text: Column, schema: StructType) -> Column:
+    """A struct of the keys of ``schema``, for a text known to be one object, and last a string.
+
+    That string is null only if the parser could convert every value.
+    """
+    return F.from_json(text, StructType([*schema]).add(_UNREADABLE, StringType()), _STRICT)
 
 
 def is_surely_string(decoded: Column) -> Column:
@@ -96,7 +129,7 @@ def is_surely_string(decoded: Column) -> Column:
 
 def is_one_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object, whatever it holds."""
-    return decode(text, StructType())[_UNREADABLE].isNull()
+    return decode(text, StructType())[_UNREADABLE].isNull() | is_object(parse(text))
 
 
 def members(value: Column) -> Column:
@@ -104,6 +137,13 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def member(value: Column, key: str) -> Column:
+    """The variant under an object's key; null if the key is absent, or for any other value."""
+    if key.isidentifier():
+        return F.try_variant_get(value, f"$.{key}", "variant")
+    return members(value)[key]
+
+
 def elements(value: Column) -> Column:
     """An array as an array of variants; null for any other value."""
     return F.try_variant_get(value, "$", "array<variant>")
@@ -154,8 +194,7 @@ def typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, VariantType):
         return F.when(~F.is_variant_null(value), value)
     if isinstance(data_type, StructType):
-        found = members(value)
-        fields = [typed(found[each.name], each.dataType).alias(each.name) for each in data_type]
+        fields = [typed(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
         return F.when(is_object(value), F.struct(*fields))
     if isinstance(data_type, MapType):
         return F.transform_values(members(value), lambda _, v: typed(v, data_type.valueType))
@@ -174,8 +213,7 @@ def fits(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, PLAIN_TYPES):
         return value.isNull() | _kind(value).isin("VOID", *_kinds_for(data_type))
     if isinstance(data_type, StructType):
-        found = members(value)
-        inside = all_of(fits(found[each.name], each.dataType) for each in data_type)
+        inside = all_of(fits(member(value, each.name), each.dataType) for each in data_type)
         matches = is_object(value) & inside
     elif isinstance(data_type, MapType):
         matches = F.forall(F.map_values(members(value)), lambda v: fits(v, data_type.valueType))
@@ -186,6 +224,23 @@ def fits(value: Column, data_type: DataType) -> Column:
     return is_null(value) | F.coalesce(matches, F.lit(False))
 
 
+def has_other_keys(value: Column, data_type: DataType) -> Column:
+    """Whether a variant has, at any depth, a value under a key that ``data_type`` lacks."""
+    if isinstance(data_type, ArrayType):
+        found = F.exists(elements(value), lambda item: has_other_keys(item, data_type.elementType))
+    elif isinstance(data_type, MapType):
+        values = F.map_values(members(value))
+        found = F.exists(values, lambda item: has_other_keys(item, data_type.valueType))
+    elif isinstance(data_type, StructType):
+        others = F.map_filter(members(value), lambda k, v: ~k.isin(data_type.names) & ~is_null(v))
+        nested = (each for each in data_type if is_nested(each.dataType))
+        is_covered = all_of(~has_other_keys(member(value, f.name), f.dataType) for f in nested)
+        found = (F.size(others) > 0) | ~is_covered
+    else:
+        return F.lit(False)
+    return F.coalesce(found, F.lit(False))
+
+
 def cast(value: Column, data_type: DataType) -> Column:
     """A variant known to fit ``data_type``, as that type; cheaper than :func:`typed`."""
     return typed(value, data_type) if needs_variant(data_type) else value.try_cast(data_type)

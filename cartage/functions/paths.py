@@ -1,5 +1,8 @@
 """Paths as strings: ``/absolute/local/path`` or ``s3a://bucket/key``, compared exactly."""
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,8 @@ from cartage.functions.text import occurrences
 
 STORE_PREFIX = "s3a://"
 
+FILE_GROUPS = 1 << 16
+
 
 def is_hidden_name(name: str) -> bool:
     """Readers skip names that start with an underscore or a dot."""
@@ -89,11 +94,26 @@ def format_by_extension(path: Column) -> Column:
 
 
 def scanned_path(root: str) -> Column:
-    """In a file scan, the path of the row's file relative to the folder ``root``.
+    """In a file scan, the path of the row's file relative to the folder ``root``."""
+    return F.substr(_absolute_scanned_path(), F.lit(len(root.rstrip("/")) + 2))
 
-    Spark reports it as a URI, in which a plus sign is literal but a space is escaped.
-    """
+
+@cache
+def _absolute_scanned_path() -> Column:
+    """Spark reports it as a URI, in which a plus sign is literal but a space is escaped."""
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    absolute = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
-    return F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))
+    return F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
+
+
+def file_group(path: Column) -> Column:
+    """One of ``FILE_GROUPS`` numbers. The driver can learn those instead of a list of paths."""
+    return F.pmod(F.hash(path), F.lit(FILE_GROUPS))
+
+
+def in_file_groups(path: Column, groups: Sequence[int]) -> Column:
+    """A filter that Spark applies to a scan's files before it opens them."""
+    flags = bytearray(max(groups, default=0) + 1)
+    for group in groups:
+        flags[group] = 1
+    return F.substring(F.lit(bytes(flags)), file_group(path) + 1, 1) == F.lit(b"\x01")

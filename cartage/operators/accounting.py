@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cartage.formats import JSON
-from cartage.functions import paths
-from cartage.functions.columns import quoted
-from cartage.session import on_all_cores
-from cartage.sources import json_files
-from cartage.sources.json_records import NOT_AN_OBJECT, type_records
+from cartage.formats import CORRUPT_RECORD, JSON
+from cartage.functions import json, paths
+from cartage.functions.columns import named, quoted, with_shared_column
+from cartage.roles import DETAIL
+from cartage.sources.json_files import read_json
+from cartage.sources.json_records import NOT_AN_OBJECT
+from cartage.sources.json_units import LAYOUT, units_of_files
 from cartage.sources.listing import list_files
+from cartage.sources.ranges import FILE_PATH
 from cartage.sources.reader import read
-from cartage.sources.records import FAULT
-from cartage.sources.selection import FILE_PATH, select_files
+from cartage.sources.selection import select_files
 
 
 def account_json_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,15 +23,15 @@ def account_json_files(spark: SparkSession, folder: str) -> DataFrame:
     ``layout`` is ``lines`` or ``document``, or ``empty`` for a blank file. A scan never shows
     blank files, so they are taken from a listing of the folder.
     """
-    units = json_files.units_of_files(select_files(spark, JSON, folder), multiline=None)
-    records = F.col("records")
-    counted = (
-        json_files.with_records(units)
-        .groupBy(F.col(FILE_PATH).alias("path"), F.col(json_files.LAYOUT).alias("layout"))
-        .agg(
-            F.sum(F.array_size(records)).alias("n_records"),
-            F.count_if(records.isNull()).alias("n_corrupt"),
-        )
+    units = units_of_files(select_files(spark, JSON, folder), multiline=None)
+    parsed = json.with_parsed(units.texts, "parsed", F.col("value"))
+    sizes = with_shared_column(parsed, "size", F.array_size(json.records(F.col("parsed"))))
+    sizes = sizes.select(F.col(FILE_PATH).alias("path"), F.col(LAYOUT).alias("layout"), "size")
+    if units.index is not None:
+        size = F.when(F.col("fault").isNull(), 1)
+        sizes = sizes.union(units.index.long_parts().select(F.col("file")[FILE_PATH], "layout", size))
+    counted = sizes.groupBy("path", "layout").agg(
+        F.sum("size").alias("n_records"), F.count_if(F.col("size").isNull()).alias("n_corrupt")
     )
     path = F.col("path")
     is_selected = path.endswith(JSON.extension) & ~paths.has_hidden_name(path)
@@ -54,11 +55,11 @@ def account_json_subfolders(
     if not files.has_subfolders(by):
         counts = "n_lines long, n_objects long, n_ids long"
         return spark.createDataFrame([], f"{quoted(by)} string, {counts}")
-    lines = on_all_cores(json_files.units_of_files(files, multiline=False).select(by, "value"))
-    rows, [found_id] = type_records(lines, "value", [StructField(id_key, StringType())])
-    is_object = ~F.col(FAULT).eqNullSafe(NOT_AN_OBJECT)
+    id_field = StructField(id_key, StringType())
+    rows = read_json(files, False, StructType([id_field]), False, lossless=False, infer=False)
+    is_object = F.col(CORRUPT_RECORD).isNull() | ~F.col(DETAIL)["reason"].eqNullSafe(NOT_AN_OBJECT)
     return (
-        rows.select(by, is_object.alias("is_object"), found_id.alias("id"))
+        rows.select(by, is_object.alias("is_object"), named(id_key).alias("id"))
         .groupBy(by)
         .agg(
             F.count("*").alias("n_lines"),

@@ -1,15 +1,18 @@
 """Looking at a dataset before moving it: its schema as a table, and a preview of its rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
+from cartage.formats import JSON
 from cartage.functions.columns import is_nested, quoted
-from cartage.sources.json_files import units_of_texts
-from cartage.sources.json_records import observed_types, settle, split_records
+from cartage.sources.json_files import shapes_of
+from cartage.sources.json_schema import describe_shapes
+from cartage.sources.json_units import JsonUnits, units_of_files, units_of_texts
+from cartage.sources.selection import select_files
 
 PREVIEW_ROWS = 20
 CELL_WIDTH = 20
@@ -42,9 +45,28 @@ def _paths(path: str, data_type: DataType, nullable: bool) -> Iterator[tuple[str
 
 
 def describe_json(files: DataFrame) -> DataFrame:
-    """The :func:`schema_table` inferred from every record of the JSON texts in ``content``."""
+    """The :func:`schema_table` of every record of the JSON texts in ``content``, however long."""
     units = units_of_texts(files.select(F.col("content").alias("value")))
-    return schema_table(files.sparkSession, settle(observed_types(split_records(units, "value"))))
+    return describe_shapes(shapes_of(JsonUnits(units)))
+
+
+def describe_json_files(
+    spark: SparkSession, path: str, multiline: bool | None = None, name_filter: str | None = None
+) -> DataFrame:
+    """:func:`describe_json` for the files of a read path, of any size."""
+    units = units_of_files(select_files(spark, JSON, path, name_filter), multiline)
+    return describe_shapes(shapes_of(units))
+
+
+def preview_of_texts(names: Sequence[str], rows: Iterable[Mapping[str, str | None]]) -> list[Row]:
+    """Rows like those of :func:`preview`, from the first characters of each cell."""
+
+    def cell(text: str | None) -> str:
+        if text is None:
+            return "null"
+        return text if len(text) <= CELL_WIDTH else f"{text[: CELL_WIDTH - 3]}..."
+
+    return [Row(*names)(*(cell(row.get(name)) for name in names)) for row in rows]
 
 
 def preview(

@@ -1,7 +1,8 @@
 """Moving a whole tree of mixed files in one run, with an account of every file.
 
 There is one scan and one write per format, however many folders the tree has. The datasets lie
-at ``source_format=FORMAT/source_folder=FOLDER`` under the destination.
+at ``source_format=FORMAT/source_folder=FOLDER`` under the destination. A folder whose path is too
+long for one name gets its start and a digest, and the table in ``_datasets`` has it in full.
 """
 
 import re
@@ -12,23 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
-from cartage.formats import CORRUPT_RECORD, CUSTOM, JSON, TEXT, Format, find_format
-from cartage.functions.columns import helper_name
+from cartage.formats import CUSTOM, JSON, TEXT, Format, find_format
 from cartage.functions.paths import has_hidden_name
-from cartage.session import materialize, parsing_settings
+from cartage.session import materialize
 from cartage.sinks.checks import check_apart, check_destination
-from cartage.sinks.staging import Replacement, finish_swap, renames_are_cheap
-from cartage.sinks.writer import write
+from cartage.sinks.staging import finish_swap
+from cartage.sinks.verbatim import CARRIER_START, JsonLines
+from cartage.sinks.writer import commit, draft_for, write
+from cartage.sources.json_units import units_of_files
 from cartage.sources.listing import list_files
-from cartage.sources.reader import read_files
+from cartage.sources.ranges import FILE_PATH
 from cartage.sources.selection import FileSet, select_files
 from cartage.sources.storage import Location, escape_glob
+from cartage.sources.version_log import current_folder
 
 SOURCE_FORMAT, SOURCE_FOLDER = "source_format", "source_folder"
 
 _DATASET = [SOURCE_FORMAT, SOURCE_FOLDER]
 _VISIBLE_PATH = r"\A(?:[^_./][^/]*+/)*+[^_./][^/]*+\z"
 
+# With its key, an escaped name of this many bytes is within the 255 that filesystems allow.
+_MAX_NAME_BYTES = 240
+
 
 def migrate_tree(
     spark: SparkSession,
@@ -38,6 +44,7 @@ def migrate_tree(
     *,
     other_format: str = CUSTOM.name,
     staged: bool | None = None,
+    versioned: bool = False,
 ) -> DataFrame:
     """Replace ``destination`` with one dataset per folder of ``source`` and format in it.
 
@@ -45,6 +52,9 @@ def migrate_tree(
     that fits counts, and other files have ``other_format``. A file with a name in its path that
     starts with ``_`` or a dot is skipped. Corrupt JSON is carried along as text.
 
+    An earlier upload stays until the new one is complete, unless ``staged`` is false. In a store,
+    ``versioned`` achieves that without the renames, which copy every byte there.
+
     Returns per ``folder`` (a dot for the top one) and ``format``: ``n_files`` read, ``n_skipped``,
     and the ``n_records`` and ``n_corrupt`` units that were then found at the destination.
     """
@@ -68,22 +78,23 @@ def migrate_tree(
             F.count_if(has_hidden_name(path)).alias("n_skipped"),
         )
     )
-    files = materialize(files, "tree")
+    files = materialize(files.withColumn(SOURCE_FOLDER, _bounded(F.col("folder"))), "tree")
     present = {row[0] for row in files.where("n_files > 0").select("format").distinct().collect()}
 
-    staged = renames_are_cheap(target) if staged is None else staged
-    with Replacement(target) if staged else nullcontext() as replacement, parsing_settings(spark):
-        folder = replacement.folder.uri if staged else target.uri
-        datasets = {
-            each: _rows(FileSet(root, escape_glob(root.uri), wanted=_VISIBLE_PATH + ends), each)
-            for each, ends in patterns.items()
-            if each.name in present
-        }
-        nothing = spark.createDataFrame([], f"value string, {' string, '.join(_DATASET)} string")
-        write(nothing.limit(0), TEXT.name, folder, partition_by=_DATASET, staged=False)
-        for each, rows in datasets.items():
-            write(rows, each.name, folder, mode="append", partition_by=_DATASET)
-    return files.join(_stored_counts(target), ["folder", "format"], "left").fillna(0)
+    if staged is None and target.parent is not None and target.has_entries():
+        staged = True
+    draft = draft_for(target, staged=staged, versioned=versioned)
+    with draft or nullcontext():
+        folder = draft.folder if draft else target
+        nothing = spark.range(0).selectExpr("'' AS value", *(f"'' AS {key}" for key in _DATASET))
+        write(nothing, TEXT.name, folder.uri, partition_by=_DATASET, staged=False)
+        for each, ends in patterns.items():
+            if each.name in present:
+                _upload(FileSet(root, (escape_glob(root.uri),), _VISIBLE_PATH + ends), each, folder)
+        files.write.parquet((folder / "_datasets").uri)
+    stored = _stored_counts(current_folder(target))
+    account = files.join(stored, [SOURCE_FOLDER, "format"], "left").fillna(0)
+    return account.select("folder", "format", "n_files", "n_skipped", "n_records", "n_corrupt")
 
 
 def _ending_patterns(formats: Mapping[str, str], other_format: str) -> dict[Format, str]:
@@ -105,29 +116,32 @@ def _folder_of(path: Column) -> Column:
     return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*+\z", "")).otherwise(".")
 
 
-def _rows(files: FileSet, file_format: Format) -> DataFrame:
-    path = helper_name("path")
-    rows = read_files(files, file_format, lossless=True, path_column=path)
-    if clashes := {name.lower() for name in rows.columns} & set(_DATASET):
-        raise Refused("column_clash", f"the records have a key named {clashes.pop()}")
-    dataset = {SOURCE_FORMAT: F.lit(file_format.name), SOURCE_FOLDER: _folder_of(F.col(path))}
-    return rows.withColumns(dataset).drop(path)
+def _bounded(folder: Column) -> Column:
+    """Escaping makes three bytes of a punctuation mark at most."""
+    size = F.octet_length(folder) + 2 * F.regexp_count(folder, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    digest = F.substring(F.sha2(folder, 256), 1, 32)
+    short = F.concat(F.substring(folder, 1, 50), F.lit("~"), digest)
+    return F.when(size <= _MAX_NAME_BYTES, folder).otherwise(short)
+
+
+def _upload(files: FileSet, file_format: Format, folder: Location) -> None:
+    def dataset_of(path: Column) -> dict[str, Column]:
+        return {SOURCE_FORMAT: F.lit(file_format.name), SOURCE_FOLDER: _bounded(_folder_of(path))}
+
+    if file_format is JSON:
+        commit(JsonLines(units_of_files(files, None), partitions=dataset_of), folder, "append")
+    else:
+        lines = files.lines().withColumns(dataset_of(F.col(FILE_PATH))).drop(FILE_PATH)
+        write(lines, file_format.name, folder.uri, mode="append", partition_by=_DATASET)
 
 
 def _stored_counts(target: Location) -> DataFrame:
     spark = target.spark
     if not target.count_matches(f"{escape_glob(target.uri)}/{SOURCE_FORMAT}=*"):
-        schema = "folder string, format string, n_records long, n_corrupt long"
+        schema = f"{SOURCE_FOLDER} string, format string, n_records long, n_corrupt long"
         return spark.createDataFrame([], schema).limit(0)
-    line = F.col("value")
-    is_corrupt = (
-        (F.col(SOURCE_FORMAT) == JSON.name)
-        & line.contains(CORRUPT_RECORD)
-        & F.get_json_object(line, f"$.{CORRUPT_RECORD}").isNotNull()
-    )
+    is_corrupt = (F.col(SOURCE_FORMAT) == JSON.name) & F.col("value").startswith(CARRIER_START)
     lines = select_files(spark, TEXT, target.uri, name_filter="part-*").lines()
-    return lines.groupBy(
-        F.col(SOURCE_FOLDER).alias("folder"), F.col(SOURCE_FORMAT).alias("format")
-    ).agg(
+    return lines.groupBy(SOURCE_FOLDER, F.col(SOURCE_FORMAT).alias("format")).agg(
         F.count_if(~is_corrupt).alias("n_records"), F.count_if(is_corrupt).alias("n_corrupt")
     )

@@ -1,25 +1,37 @@
 """Moving a dataset between filesystems and object stores.
 
-A transfer is one scan feeding one write. It has no shuffle and no Python stage unless the
-caller's transformation adds one. Rows are kept exactly; file names and row order are not.
+A transfer is one scan feeding one write, and no row is shuffled unless the caller's
+transformation does so. Rows are kept exactly; file names and row order are not. JSON and CSV
+that stay in their format are passed on as text; see :mod:`cartage.sinks.verbatim`.
 """
 
 import logging
+import statistics
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from cartage import roles
 from cartage.errors import Refused
-from cartage.formats import CORRUPT_RECORD, CSV, CUSTOM, JSON, TEXT, find_format
-from cartage.functions.columns import named, unused_name
-from cartage.operators.inspection import PREVIEW_ROWS, preview
+from cartage.formats import CORRUPT_RECORD, CSV, CUSTOM, JSON, TEXT, Format, find_format
+from cartage.functions import json
+from cartage.functions.columns import as_struct, named, unused_name
+from cartage.functions.csv import BACKSLASH
+from cartage.operators.inspection import CELL_WIDTH, PREVIEW_ROWS, preview, preview_of_texts
 from cartage.session import parsing_settings
 from cartage.sinks.checks import check_destination, check_keeps_inputs
-from cartage.sinks.writer import WriteReport, write
+from cartage.sinks.single_file import write_sorted_file
+from cartage.sinks.staging import renames_are_cheap
+from cartage.sinks.verbatim import CsvRecords, JsonLines
+from cartage.sinks.writer import WriteReport, commit, draft_for, write
+from cartage.sources.csv_files import csv_records, string_columns, usual_width
+from cartage.sources.json_schema import MAX_FIELDS
+from cartage.sources.json_units import units_of_files
 from cartage.sources.reader import read, read_files
 from cartage.sources.selection import FileSet, select_files
 from cartage.sources.storage import Location
@@ -29,6 +41,12 @@ log = logging.getLogger(__name__)
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+# The schema that was read, its preview, and what the write did.
+_Copied = tuple[StructType, list[Row], WriteReport]
+
+# A guess at the number of CSV columns looks at this many records.
+_GUESS_RECORDS = 200
+
 
 @dataclass(frozen=True)
 class TransferReport:
@@ -46,6 +64,10 @@ class TransferReport:
             counts += f", {self.result.rows_carried} of them corrupt records"
         if self.result.rows_rejected:
             counts += f"; {self.result.rows_rejected} more set aside"
+        if self.result.rows_trimmed:
+            counts += f"; {self.result.rows_trimmed} had keys that the schema leaves out"
+        if self.result.version:
+            counts += f"\nthis is version {self.result.version}"
         if self.result.displaced:
             counts += f"\nthe old data is kept in {self.result.displaced}"
         route = f"{self.source} -> {self.destination}"
@@ -109,39 +131,22 @@ def transfer(
     if files.is_empty and not allow_empty:
         raise Refused("no_input_files", f"no {reading.name} file at {source}")
 
-    passes_json_on = reading is JSON and writing is JSON and transform is None
-    options = {"lossless": passes_json_on, "multiline": multiline, **(read_options or {})}
-    has_schema = options.get("schema") is not None
-    is_plain_lines = reading is TEXT or reading is CUSTOM and not has_schema
-    carries = reading is writing is JSON and write_options.get("rejects_to") is None
-    may_reject = not (is_plain_lines or carries) and (
-        reading in (CSV, JSON) or CUSTOM in (reading, writing)
-    )
-
-    def copy(guess_width: bool) -> tuple[StructType, list[Row], WriteReport]:
-        rows = read_files(
-            files, reading, with_origin=may_reject, guess_width=guess_width, **options
-        )
-        if not needs_bucket and files.root.contains(target):
-            check_keeps_inputs(rows, target)
-        data = rows.drop(*filter(None, [roles.column_with(rows, roles.ORIGIN)]))
-        shown = preview(data, preview_rows).collect() if preview_rows else []
-        output = rows if transform is None else _around_corrupt_records(rows, transform)
+    def before_writing(rows: DataFrame) -> None:
         if needs_bucket and target.bucket_is_missing():
             (store or ObjectStore()).create_bucket(spark, target.bucket)
-        confirm = {"confirm": _confirm_width} if guess_width else {}
-        result = write(output, writing.name, destination, **write_options, **confirm)
-        return data.schema, shown, result
-
-    # A guessed CSV width saves a pass. The write proves it, or is done again with the true one.
-    overwrites = write_options.get("mode", "overwrite") == "overwrite"
-    can_repeat = overwrites and not write_options.get("backup_to")
-    copied = None
+        elif files.root.contains(target):
+            check_keeps_inputs(rows, target)
+
+    options = {"multiline": multiline, **(read_options or {})}
+    copy = _Copy(files, target, options, write_options, preview_rows, before_writing)
+    keeps_format = reading is writing and transform is None
     with parsing_settings(spark):
-        if reading is CSV and not has_schema and transform is None and can_repeat:
-            with suppress(_UnprovenWidth):
-                copied = copy(guess_width=True)
-        schema, shown, result = copied or copy(guess_width=False)
+        if keeps_format and reading is JSON and copy.can_pass_json_on():
+            schema, shown, result = copy.json_as_text()
+        elif keeps_format and reading is CSV and copy.can_pass_csv_on():
+            schema, shown, result = copy.csv_as_text()
+        else:
+            schema, shown, result = copy.decoded(reading, writing, transform)
     if reading is JSON and multiline is not None and (result.rows_carried or result.rows_rejected):
         log.warning("some JSON was unreadable; check that multiline=%s suits it", multiline)
     report = TransferReport(source, destination, schema, shown, result)
@@ -149,6 +154,130 @@ def transfer(
     return report
 
 
+@dataclass(frozen=True)
+class _Copy:
+    """The ways from checked ``files`` to a checked ``target``."""
+
+    files: FileSet
+    target: Location
+    read_options: Mapping[str, object]
+    write_options: Mapping[str, object]
+    preview_rows: int
+    before_writing: Callable[[DataFrame], None]
+
+    def decoded(self, reading: Format, writing: Format, transform: Transformation | None) -> _Copied:
+        has_schema = self.read_options.get("schema") is not None
+        is_plain_lines = reading is TEXT or reading is CUSTOM and not has_schema
+        may_reject = not is_plain_lines and (reading in (CSV, JSON) or CUSTOM in (reading, writing))
+        options = {"lossless": reading is writing and transform is None, **self.read_options}
+        rows = read_files(self.files, reading, with_origin=may_reject, **options)
+        data = rows.drop(*filter(None, [roles.column_with(rows, roles.ORIGIN)]))
+        shown = preview(data, self.preview_rows).collect() if self.preview_rows else []
+        output = rows if transform is None else _around_corrupt_records(rows, transform)
+        self.before_writing(rows)
+        return data.schema, shown, write(output, writing.name, self.target.uri, **self.write_options)
+
+    def _is_plain_overwrite(self, *allowed: str) -> bool:
+        usual = {"multiline", "mode", "backup_to", "staged", "versioned", "keep_replaced", *allowed}
+        options = {**self.read_options, **self.write_options}
+        is_usual = all(name in usual or value is None for name, value in options.items())
+        overwrites = options.get("mode", "overwrite") == "overwrite"
+        return is_usual and overwrites and not self.files.has_folder_columns
+
+    def can_pass_json_on(self) -> bool:
+        return self._is_plain_overwrite("expect", "split_arrays", "lossless")
+
+    def can_pass_csv_on(self) -> bool:
+        """Only into a draft, which also means that no reader sees a width that was merely guessed."""
+        fields = as_struct(self.read_options.get("schema") or StructType())
+        is_untyped = all(isinstance(each.dataType, StringType) for each in fields)
+        staged, versioned = map(self.write_options.get, ("staged", "versioned"))
+        return (
+            is_untyped
+            and self._is_plain_overwrite("schema", "rejects_to")
+            and bool(staged or renames_are_cheap(self.target))
+            and draft_for(self.target, staged=staged, versioned=versioned) is not None
+        )
+
+    def json_as_text(self) -> _Copied:
+        checked = as_struct(self.read_options.get("expect") or StructType())
+        split_arrays = self.read_options.get("split_arrays", True)
+        units = units_of_files(self.files, self.read_options["multiline"], split_arrays, checked)
+        output = JsonLines(units, checked, split_arrays)
+        self.before_writing(output.df)
+        result = commit(output, self.target, **self.write_options)
+        schema = output.schema()
+
+        n_shown = min(self.preview_rows, result.rows_written)
+        first = [row[0] for row in output.df.select(_json_cells()).take(n_shown)]
+        # Any others are too long to be opened just for a look.
+        first += [dict.fromkeys(schema.names, "...")] * (n_shown - len(first))
+        return schema, preview_of_texts(schema.names, first), result
+
+    def csv_as_text(self) -> _Copied:
+        records = csv_records(self.files, self.read_options["multiline"] is not False, BACKSLASH)
+        first = records.select(*_csv_cells()).take(max(_GUESS_RECORDS, self.preview_rows))
+        self.before_writing(records)
+
+        def copy(schema: StructType, **confirm) -> _Copied:
+            result = commit(CsvRecords(records, schema), self.target, **self.write_options, **confirm)
+            shown = (
+                dict(zip(schema.names, cells), **{CORRUPT_RECORD: None if len(cells) == len(schema) else text})
+                for cells, text in first[: self.preview_rows]
+            )
+            marked = StructType([*schema]).add(CORRUPT_RECORD, StringType())
+            return marked, preview_of_texts(marked.names, shown), result
+
+        if schema := self.read_options.get("schema"):
+            return copy(as_struct(schema))
+        # A guessed width saves a pass. The write proves it, or is done again with the true one.
+        if first and not self.write_options.get("backup_to"):
+            with suppress(_UnprovenWidth):
+                guess = statistics.mode(len(cells) for cells, _ in first)
+                return copy(string_columns(guess), confirm=_confirm_width)
+        return copy(string_columns(usual_width(records, BACKSLASH)))
+
+
+@cache
+def _json_cells() -> Column:
+    members = F.slice(F.map_entries(json.members(F.col("record"))), 1, MAX_FIELDS)
+    cells = F.transform_values(F.map_from_entries(members), lambda _, value: _start_of(value))
+    return F.coalesce(cells, F.create_map(F.lit(CORRUPT_RECORD), _start_of(F.col("value"))))
+
+
+@cache
+def _csv_cells() -> tuple[Column, Column]:
+    fields = BACKSLASH.raw_fields(F.col("value"))
+    cells = F.transform(fields, lambda field: _start_of(BACKSLASH.value(field)))
+    return cells, _start_of(F.col("value"))
+
+
+def _start_of(value: Column) -> Column:
+    """Enough of a value's text to show it in a preview."""
+    return F.substring(value.cast("string"), 1, CELL_WIDTH + 1)
+
+
+def export_file(
+    spark: SparkSession,
+    file_format: str,
+    source: str,
+    path: str,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    **read_options,
+) -> WriteReport:
+    """Deliver some ``columns`` of a dataset as one sorted CSV file with a header, at ``path``.
+
+    See :func:`~cartage.sinks.single_file.write_sorted_file`. The file has no place for a record
+    that cannot be read, so one makes the export fail.
+    """
+    rows = read(spark, file_format, source, **read_options)
+    if marker := roles.column_with(rows, roles.CORRUPT):
+        problem = F.concat(F.lit("unreadable record: "), _start_of(named(marker)))
+        rows = rows.where(F.assert_true(named(marker).isNull(), problem).isNull())
+    return write_sorted_file(rows.select(*map(named, columns)), path, order_by)
+
+
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """What a transfer of CSV, JSON or custom lines set aside in ``folder``.
 

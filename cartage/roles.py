@@ -15,6 +15,9 @@ CORRUPT = "corrupt"
 # A struct of the record's ``path`` and the members of :func:`detail`.
 ORIGIN = "origin"
 
+# The ``reason`` of a good JSON record, some of whose values the caller's schema has no place for.
+OTHER_KEYS = "other_keys"
+
 # Holds :func:`detail` between a format's reader and :func:`cartage.sources.reader.read_files`.
 DETAIL = helper_name("detail")
 

@@ -24,6 +24,12 @@ def check_keeps_inputs(df: DataFrame, destination: Location) -> None:
         raise Refused("destroys_source", f"{destination} holds input files")
 
 
+def check_keeps_file(df: DataFrame, file: Location) -> None:
+    """Refuse to replace a file that ``df`` reads."""
+    if file.exists() and file.is_among(input_files(df)):
+        raise Refused("destroys_source", f"{file} is an input file")
+
+
 def check_apart(one: Location, other: Location, reason: str) -> None:
     if one.contains(other) or other.contains(one):
         raise Refused(reason, f"{one} and {other} must lie apart")

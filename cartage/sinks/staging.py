@@ -3,11 +3,13 @@
 import uuid
 from datetime import UTC, datetime
 
-from cartage.sources.storage import Location, WorkFolder
+from cartage.sources.storage import Location, WorkFolder, escape_glob
 
 # How many of the replaced versions of a destination are kept.
 KEEP_ALL, KEEP_LAST = "all", "last"
 
+_REPLACED_MARK = "_replaced-"
+
 
 class Replacement:
     """Fill ``folder`` inside a ``with`` block; it becomes the destination if the block ends well.
@@ -15,8 +17,9 @@ class Replacement:
     Until then the destination is untouched, so a failed or killed job can simply be run again.
     What the destination held moves into ``.NAME.replaced`` beside it, hidden from readers, and
     ``displaced`` says where. With ``KEEP_ALL`` each version gets a folder of its own, for the
-    owner's retention policy to expire. With ``KEEP_LAST`` there is one, ``previous``; it is also
-    where the next version is written, so the data never takes more than twice its size.
+    owner's retention policy to expire. With ``KEEP_LAST`` two slots take turns. One holds the
+    last replaced version, whatever happens, while the next is written over the one before that.
+    So the data never takes more than three times its size.
     """
 
     def __init__(self, destination: Location, keep: str = KEEP_ALL):
@@ -24,7 +27,7 @@ class Replacement:
             raise ValueError(f"keep_replaced must be {KEEP_ALL} or {KEEP_LAST}, not {keep!r}")
         self.destination = destination
         self._draft = WorkFolder(destination, "staging") if keep == KEEP_ALL else None
-        self.folder = self._draft or _history(destination) / "previous"
+        self.folder = self._draft or min(_slots(destination), key=_replaced_at)
         self.displaced: Location | None = None
 
     def __enter__(self) -> "Replacement":
@@ -63,11 +66,23 @@ def finish_swap(destination: Location, resting_place: Location | None = None) ->
         old.rename_to(destination)
         return None
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    resting_place = resting_place or old.parent / name
+    if resting_place is None:
+        resting_place = old.parent / name
+    else:
+        (old / f"{_REPLACED_MARK}{name}").make_folder()
     old.rename_to(resting_place)
     return resting_place
 
 
+def _slots(destination: Location) -> list[Location]:
+    return [_history(destination) / f"slot-{number}" for number in (0, 1)]
+
+
+def _replaced_at(slot: Location) -> str:
+    """Sorts by when a slot got its version; one that has none, or a failed write, comes first."""
+    return max(slot.matching_names(f"{escape_glob(slot.uri)}/{_REPLACED_MARK}*"), default="")
+
+
 def renames_are_cheap(location: Location) -> bool:
     """True on a filesystem. An object store renames by copying every byte."""
     return location.bucket is None and location.parent is not None

@@ -1,36 +1,24 @@
 """One way to write all seven formats, with the same save modes and safety checks for each."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql import DataFrame
 
-from cartage import roles
 from cartage.errors import Refused, WriteFailed
-from cartage.formats import (
-    CSV,
-    CUSTOM,
-    JSON,
-    MICROSECOND_TIMESTAMPS,
-    PARQUET,
-    TEXT,
-    Format,
-    find_format,
-)
-from cartage.functions import delimited
-from cartage.functions.columns import helper_name, is_nested, named, quoted, unused_name
-from cartage.functions.text import BYTE_ORDER_MARK
+from cartage.formats import PARQUET, find_format
 from cartage.session import EXACT_NAMES, parsing_settings, settings
 from cartage.sinks.backup import back_up
 from cartage.sinks.checks import check_apart, check_destination, check_keeps_inputs
+from cartage.sinks.history import NewVersion
+from cartage.sinks.outputs import Output, TableOutput
 from cartage.sinks.staging import KEEP_ALL, Replacement, finish_swap, renames_are_cheap
 from cartage.sources.storage import Location
+from cartage.sources.version_log import VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -39,32 +27,16 @@ SAVE_MODES = ("overwrite", "overwrite_partitions", "append", "error_if_exists",
 # Where rows that cannot be written go unless the caller names a folder. Readers skip it.
 REJECTED_FOLDER = "_rejected"
 
-_FILE_GROUP = helper_name("file_group")
-
-# Files are hashed into this many groups. Only the groups with rejected rows are read again, and
-# the driver learns their numbers instead of a list of paths.
-_FILE_GROUPS = 1 << 16
-
-# The part of monotonically_increasing_id that counts the rows within a task.
-_ROW_IN_TASK = (1 << 33) - 1
-
-_FORMAT_OPTIONS = {
-    CSV: {
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "lineSep": "\n",
-        **MICROSECOND_TIMESTAMPS,
-    },
-    JSON: {"ignoreNullFields": True, **MICROSECOND_TIMESTAMPS},
-}
+_ADDING_MODES = ("append", "overwrite_partitions")
 
 
 @dataclass(frozen=True)
 class WriteReport:
     """What a write did.
 
-    ``rows_carried`` of the written rows are corrupt records passed on as JSON. ``displaced``
-    is where a staged write left the old destination, and ``manifest`` lists the backup.
+    ``rows_carried`` of the written rows are corrupt records passed on as JSON, and
+    ``rows_trimmed`` had JSON keys that the caller's schema leaves out. ``displaced`` is where the
+    old data lies now, ``version`` names a versioned write, and ``manifest`` lists the backup.
     """
 
     outcome: str
@@ -73,6 +45,8 @@ class WriteReport:
     rows_rejected: int = 0
     displaced: str | None = None
     manifest: DataFrame | None = None
+    rows_trimmed: int = 0
+    version: int | None = None
 
 
 def write(
@@ -83,12 +57,9 @@ def write(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     rejects_to: str | None = None,
-    backup_to: str | None = None,
-    staged: bool | None = None,
-    keep_replaced: str = KEEP_ALL,
     strict: bool = True,
-    confirm: Callable[[int, int], None] | None = None,
     spark_options: Mapping[str, object] | None = None,
+    **replacing,
 ) -> WriteReport:
     """Write ``df`` as a folder of files. All checks come before any file changes.
 
@@ -99,24 +70,46 @@ def write(
         inside the destination. They are those that a Cartage reader found corrupt, and those that
         pipe-delimited lines cannot hold. JSON output carries corrupt records along instead,
         unless this folder is named.
+    :param strict: if false, pipes and line breaks in custom fields are written as they are.
+    :param spark_options: passed to Spark's writer, for example ``{"compression": "gzip"}``.
+    :param replacing: what becomes of the old data; see :func:`commit`.
+    """
+    if mode == "overwrite_partitions" and not partition_by:
+        raise ValueError("overwrite_partitions needs partition_by")
+    found, may_carry = find_format(file_format), rejects_to is None
+    output = TableOutput(df, found, partition_by, strict, may_carry, spark_options or {})
+    return commit(output, Location(df.sparkSession, path), mode, rejects_to, **replacing)
+
+
+def commit(
+    output: Output,
+    destination: Location,
+    mode: str = "overwrite",
+    rejects_to: str | None = None,
+    *,
+    backup_to: str | None = None,
+    staged: bool | None = None,
+    versioned: bool = False,
+    keep_replaced: str = KEEP_ALL,
+    confirm: Callable[[int, int], None] | None = None,
+) -> WriteReport:
+    """Check the destination, save ``output`` and make it what readers see.
+
     :param backup_to: a new folder to copy the old destination to first. If that fails, nothing
         is written.
     :param staged: write beside the destination and swap at the end, so that it survives a
         failure; see :class:`~cartage.sinks.staging.Replacement`. This is the default except on
         object stores, where Spark's own overwrite clears the prefix first and nothing is renamed.
+    :param versioned: add a version to the destination and point to it; see
+        :mod:`cartage.sinks.history`. That is as safe as staging and needs no rename. A destination
+        that has versions gets another in any case.
     :param keep_replaced: whether a staged write keeps ``all`` old versions or only the ``last``.
-    :param strict: if false, pipes and line breaks in custom fields are written as they are.
-    :param confirm: called with the numbers of all and of rejected rows before a staged write is
-        swapped in; it may raise to call the write off.
-    :param spark_options: passed to Spark's writer, for example ``{"compression": "gzip"}``.
+    :param confirm: called with the numbers of all and of rejected rows before a staged or
+        versioned write takes effect; it may raise to call the write off.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
-    if mode == "overwrite_partitions" and not partition_by:
-        raise ValueError("overwrite_partitions needs partition_by")
-    spark, found = df.sparkSession, find_format(file_format)
-    output = _Output(df, found, tuple(partition_by), strict, rejects_to is None)
-    destination = Location(spark, path)
+    spark = destination.spark
     check_destination(destination)
     finish_swap(destination)
     if mode in ("error_if_exists", "ignore") and destination.exists():
@@ -124,47 +117,68 @@ def write(
             return WriteReport("skipped")
         raise Refused("destination_exists", destination.uri)
 
-    adds_files = mode in ("append", "overwrite_partitions")
-    staged = not adds_files and (renames_are_cheap(destination) if staged is None else staged)
-    if not staged and mode != "append":
-        check_keeps_inputs(df, destination)
+    draft = draft_for(destination, mode, staged, versioned, keep_replaced)
+    folder = draft.folder if draft else destination
+    if mode != "append":
+        check_keeps_inputs(output.df, folder)
     if rejects_to is not None:
-        _check_rejects_folder(df, Location(spark, rejects_to), destination)
-    manifest = None if backup_to is None else back_up(spark, path, backup_to)
-
-    rejects_mode = "append" if adds_files else "overwrite"
-    try:
-        staging = Replacement(destination, keep_replaced) if staged else nullcontext()
-        with staging as replacement, parsing_settings(spark):
-            folder = replacement.folder if staged else destination
-            counts = output.save(folder.uri, mode, spark_options or {})
-            if confirm is not None:
-                confirm(counts["rows"], counts["rejected"])
-            if counts["rejected"] or rejects_to is not None:
-                rejects_folder = rejects_to or (folder / REJECTED_FOLDER).uri
-                rejected = output.rejected_rows(counts["file_groups"])
-                write(
-                    rejected,
-                    PARQUET.name,
-                    rejects_folder,
-                    mode=rejects_mode,
-                    keep_replaced=keep_replaced,
-                )
-    except (Py4JJavaError, PySparkException, OSError) as error:
-        raise WriteFailed(f"writing {destination} failed: {_root_cause(error)}") from error
-    if counts["rejected"]:
-        shown = rejects_to or destination / REJECTED_FOLDER
-        log.warning("set %d rows aside in %s", counts["rejected"], shown)
+        _check_rejects_folder(output.df, Location(spark, rejects_to), destination)
+    manifest = None if backup_to is None else back_up(spark, destination.uri, backup_to)
+
+    rejects_mode = "append" if mode in _ADDING_MODES else "overwrite"
+    with reporting_failure(destination), draft or nullcontext(), closing(output), parsing_settings(spark):
+        counts = output.save(folder, mode)
+        if confirm is not None:
+            confirm(counts.rows, counts.rejected)
+        if rejects_to is not None:
+            options = {"mode": rejects_mode, "keep_replaced": keep_replaced}
+            write(output.rejected_rows(), PARQUET.name, rejects_to, **options)
+        elif counts.rejected:
+            with settings(spark, EXACT_NAMES):
+                output.rejected_rows().write.parquet((folder / REJECTED_FOLDER).uri, rejects_mode)
+
+    version = draft.version if isinstance(draft, NewVersion) else None
+    if counts.rejected:
+        shown = rejects_to or (folder if version else destination) / REJECTED_FOLDER
+        log.warning("set %d rows aside in %s", counts.rejected, shown)
+    if counts.trimmed:
+        log.warning("%d records had keys that the schema leaves out", counts.trimmed)
     return WriteReport(
         "written",
-        rows_written=counts["rows"] - counts["rejected"],
-        rows_carried=counts["carried"],
-        rows_rejected=counts["rejected"],
-        displaced=replacement.displaced.uri if staged and replacement.displaced else None,
+        rows_written=counts.rows - counts.rejected,
+        rows_carried=counts.carried,
+        rows_rejected=counts.rejected,
+        rows_trimmed=counts.trimmed,
+        displaced=draft.displaced.uri if draft and draft.displaced else None,
         manifest=manifest,
+        version=version,
     )
 
 
+def draft_for(
+    destination: Location,
+    mode: str = "overwrite",
+    staged: bool | None = None,
+    versioned: bool = False,
+    keep_replaced: str = KEEP_ALL,
+) -> NewVersion | Replacement | None:
+    """Where a write stays out of sight until it is complete; ``None`` if it is made in place."""
+    if versioned or VersionLog(destination).exists():
+        if mode in _ADDING_MODES:
+            raise Refused("unsupported_mode", f"a version of {destination} is never added to")
+        return NewVersion(destination)
+    staged = renames_are_cheap(destination) if staged is None else staged
+    return Replacement(destination, keep_replaced) if staged and mode not in _ADDING_MODES else None
+
+
+@contextmanager
+def reporting_failure(destination: Location) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException, OSError) as error:
+        raise WriteFailed(f"writing {destination} failed: {_root_cause(error)}") from error
+
+
 def _check_rejects_folder(df: DataFrame, rejects: Location, destination: Location) -> None:
     check_apart(rejects, destination, "rejects_overlap")
     check_destination(rejects)
@@ -176,106 +190,3 @@ def _root_cause(error: Exception) -> str:
     while cause is not None and cause.getCause() is not None:
         cause = cause.getCause()
     return str(error if cause is None else cause.toString()).strip().partition("\n")[0]
-
-
-class _Output:
-    """A table, split into the rows a format can hold and those to set aside."""
-
-    def __init__(
-        self,
-        df: DataFrame,
-        file_format: Format,
-        partition_by: tuple[str, ...],
-        strict: bool,
-        may_carry: bool,
-    ):
-        self.df, self.file_format, self.partition_by = df, file_format, partition_by
-        self.marker, origin = (
-            roles.column_with(df, role) for role in (roles.CORRUPT, roles.ORIGIN)
-        )
-        is_corrupt = F.lit(False) if self.marker is None else named(self.marker).isNotNull()
-        path = F.lit(None) if origin is None else named(origin)["path"]
-        self.file_group = F.pmod(F.xxhash64(path), _FILE_GROUPS)
-        carries = may_carry and file_format is JSON
-        left_out = {*partition_by, origin} if carries else {*partition_by, origin, self.marker}
-        data = StructType([each for each in df.schema if each.name not in left_out])
-        _check_columns(file_format, data)
-
-        self.is_carried = is_corrupt if carries else F.lit(False)
-        self.is_rejected = F.lit(False) if carries else is_corrupt
-        self.columns: list[Column] = [named(name) for name in data.names]
-        if file_format is CUSTOM and not _is_one_string(data):
-            line = delimited.encode(data)
-            self.columns = [line.alias("_line")]
-            if strict:
-                self.is_rejected = self.is_rejected | ~delimited.splits_back(line, len(data))
-        self.options = dict(_FORMAT_OPTIONS.get(file_format, {}))
-        if file_format is CSV and len(data) == 1:
-            # A lone empty field would be an empty line, which readers skip.
-            self.options["quoteAll"] = True
-
-    def save(self, folder: str, mode: str, spark_options: Mapping[str, object]) -> dict:
-        """Write the rows that fit, counting all of them on the way."""
-        seen, rejected_in = Observation(), F.col(_FILE_GROUP)
-        with settings(self.df.sparkSession, EXACT_NAMES):
-            judged = self.df.select(
-                *self.columns,
-                *map(named, self.partition_by),
-                F.when(self.is_rejected, self.file_group).alias(_FILE_GROUP),
-            )
-            counted = judged.observe(
-                seen,
-                F.count("*").alias("rows"),
-                F.count(rejected_in).alias("rejected"),
-                F.count_if(self.is_carried).alias("carried"),
-                F.collect_set(rejected_in).alias("file_groups"),
-            )
-            fitting = counted.where(rejected_in.isNull()).drop(_FILE_GROUP)
-            if self.file_format in (TEXT, CUSTOM) and not self.partition_by:
-                fitting = _keeping_first_mark(fitting)
-            scope = "dynamic" if mode == "overwrite_partitions" else "static"
-            (
-                fitting.write.format(self.file_format.provider)
-                .options(**{**self.options, **spark_options}, partitionOverwriteMode=scope)
-                .partitionBy(*self.partition_by)
-                .mode(mode if mode == "append" else "overwrite")
-                .save(folder)
-            )
-        return seen.get
-
-    def rejected_rows(self, file_groups: Sequence[int]) -> DataFrame:
-        """The rows to set aside, as plain data. Their origin spares clean files a second scan."""
-        with settings(self.df.sparkSession, EXACT_NAMES):
-            rows = self.df.limit(0)
-            if file_groups:
-                is_listed = F.expr(f"{quoted(_FILE_GROUP)} IN ({', '.join(map(str, file_groups))})")
-                grouped = self.df.withColumn(_FILE_GROUP, self.file_group)
-                rows = grouped.where(is_listed & self.is_rejected).drop(_FILE_GROUP)
-            rows = roles.as_plain_data(rows)
-            if self.marker is None:
-                return rows
-            return rows.withColumnRenamed(self.marker, unused_name("corrupt_record", rows.columns))
-
-
-def _keeping_first_mark(lines: DataFrame) -> DataFrame:
-    """Readers drop a file's leading U+FEFF, so a first line that starts with one gets a second."""
-    line = named(lines.columns[0])
-    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    marked = F.when(
-        is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
-    )
-    return lines.select(F.coalesce(marked, line).alias("value"))
-
-
-def _is_one_string(schema: StructType) -> bool:
-    return len(schema) == 1 and isinstance(schema[0].dataType, StringType)
-
-
-def _check_columns(file_format: Format, data: StructType) -> None:
-    if file_format is TEXT and not _is_one_string(data):
-        raise Refused("unsupported_columns", f"text needs one string column, not {data.names}")
-    if file_format is CSV:
-        for each in data:
-            if is_nested(each.dataType) or isinstance(each.dataType, BinaryType):
-                kind = each.dataType.simpleString()
-                raise Refused("unsupported_columns", f"CSV cannot hold {each.name} ({kind})")

@@ -1 +1,7 @@
-"""Finding the files that a path means, and reading them as tables."""
+"""Finding and reading files. Task code travels with each job, so executors need no Cartage."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,39 +1,24 @@
 """Reading CSV files without padding, cutting or trimming a record."""
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartage import roles
-from cartage.functions.columns import all_of, with_shared_column
-from cartage.functions.csv import Dialect
+from cartage.functions.columns import all_of, helper_name, named, with_shared_column
+from cartage.functions.csv import SPREADSHEET, Dialect
 from cartage.functions.text import is_blank, without_mark
-from cartage.session import materialize, task_memory
-from cartage.sources.lines import (
-    PLACE,
-    SPLIT,
-    across_splits,
-    sum_before,
-    with_places,
-    within_split,
-)
+from cartage.sources import csv_index
 from cartage.sources.records import FAULT, FIELDS, WRONG_WIDTH, type_fields
-from cartage.sources.selection import COMPRESSED, FILE_PATH, FileSet
-
-# A file is cut into records in memory if a task's heap would hold it this many times over, and
-# it is no larger than a usual split. The result is the same either way.
-_MEMORY_HEADROOM = 32
-_MAX_WHOLE_FILE_BYTES = 128 << 20
+from cartage.sources.selection import FileSet, is_larger, whole_text_limit
 
 # Why a record of another width is set aside.
 TOO_FEW_FIELDS, TOO_MANY_FIELDS = "too_few_fields", "too_many_fields"
 
-# A guess at the number of columns looks at this many records.
-_GUESS_RECORDS = 200
+# A record's place in its file, from 1.
+RECORD_NO = helper_name("record_no")
 
 
 def string_columns(width: int) -> StructType:
@@ -48,192 +33,89 @@ def read_csv(
     dialect: Dialect,
     header: bool | str,
     non_finite: bool,
-    whole_file_bytes: int | None = None,
-    guess_width: bool = False,
+    numbered: bool = False,
+    required_texts: Sequence[str] = (),
 ) -> DataFrame:
     """The records of ``files`` as rows; see :func:`cartage.read` for the arguments.
 
-    ``guess_width`` saves the pass that finds the usual width. It is for a caller that counts the
-    rows, and so knows the guess to be right if over half of them fit.
+    Records in which no field can hold one of the ``required_texts`` are dropped unsplit.
     """
     if header not in (True, False, "names"):
         raise ValueError(f"header must be True, False or 'names', not {header!r}")
-    if header is True and not multiline:
-        raise ValueError("header=True needs multiline; header='names' works line by line")
-    if multiline:
-        affordable = min(task_memory(files.spark) // _MEMORY_HEADROOM, _MAX_WHOLE_FILE_BYTES)
-        records = _multiline_records(files, dialect, header is True, whole_file_bytes or affordable)
-    else:
-        records = files.lines().where(~is_blank(F.col("value")))
+    records = csv_records(files, multiline, dialect, header is True, numbered)
     if schema is None:
-        widths = records.select(dialect.width(F.col("value")).alias("width"))
-        schema = string_columns(_guessed_width(widths) if guess_width else _usual_width(widths))
-    records = with_shared_column(records, FIELDS, dialect.split_fields(F.col("value")))
-    if header == "names":
-        records = records.where(~_spells_names(schema))
-    rows = type_fields(
-        records.withColumn(roles.DETAIL, F.size(FIELDS)), "value", schema, non_finite
-    )
-    width = F.col(roles.DETAIL)
-    misfit = F.when(width < len(schema), TOO_FEW_FIELDS).otherwise(TOO_MANY_FIELDS)
-    reason = F.when(F.col(FAULT) == WRONG_WIDTH, misfit).otherwise(F.col(FAULT))
-    return rows.withColumn(roles.DETAIL, roles.detail(reason, width, len(schema))).drop(FAULT)
+        schema = string_columns(usual_width(records, dialect))
+    for text in required_texts:
+        records = records.where(_without_quoting(F.col("value")).contains(_without_quoting(F.lit(text))))
+    return type_csv_records(records, schema, dialect, non_finite, header == "names")
 
 
-def _usual_width(widths: DataFrame) -> int:
-    """The most frequent among all records; on a tie, the greatest."""
-    return widths.agg(F.mode(-F.col("width"), deterministic=True) * -1).first()[0] or 1
-
-
-def _guessed_width(widths: DataFrame) -> int:
-    first = Counter(row[0] for row in widths.take(_GUESS_RECORDS))
-    return max(first, key=first.get, default=1)
-
-
-def _spells_names(schema: StructType) -> Column:
-    """Whether a record begins with the column names, apart from case and underscores."""
-    return all_of(
-        F.lower(F.replace(F.get(FIELDS, position), F.lit("_"))).eqNullSafe(
-            name.replace("_", "").lower()
-        )
-        for position, name in enumerate(schema.names)
-    )
-
-
-def _multiline_records(
-    files: FileSet, dialect: Dialect, drop_first: bool, whole_file_bytes: int
+def csv_records(
+    files: FileSet, multiline: bool, dialect: Dialect, drop_first: bool = False, numbered: bool = False
 ) -> DataFrame:
-    """Small files are cut in memory. Large ones are read by line, and split among tasks.
+    """The text of each record in ``value``, with the columns of its file and maybe ``RECORD_NO``.
 
-    Only if one of their lines leaves a quote open must they be shuffled to join lines up. The
-    result is then stored, so that a preview and a write do not each repeat the shuffle.
+    Where records may span lines, small files are cut in memory and large ones by range.
     """
-    texts, long_lines = files.split_by_size(whole_file_bytes, lineSep="\n")
-    kept, line = [name for name in texts.columns if name != "value"], F.col("value")
-    found = dialect.split_records(without_mark(line))
+    if not multiline:
+        if drop_first or numbered:
+            raise ValueError("header=True and record numbers need multiline")
+        return files.lines().where(~is_blank(F.col("value")))
+    limit, texts = whole_text_limit(files.spark), files.whole_texts()
+    large = files.large_files(texts, limit)
+    kept = [named(name) for name in texts.columns if name != "value"]
+
+    def exploded(batches: DataFrame, file: list, records: Column, before: Column) -> DataFrame:
+        if not numbered:
+            return batches.select(*file, F.explode(records).alias("value"))
+        place = helper_name("place")
+        rows = batches.select(*file, before.alias(RECORD_NO), F.posexplode(records).alias(place, "value"))
+        return rows.withColumn(RECORD_NO, F.col(RECORD_NO).cast("long") + F.col(place) + 1).drop(place)
+
+    found = dialect.split_records(without_mark(F.col("value")))
     if drop_first:
         found = F.filter(found, lambda _, place: place > 0)
-    records = texts.select(*kept, F.explode(found).alias("value"))
-    if long_lines is None:
-        return records
-    sizes = _text_sizes(files, whole_file_bytes)
-    if drop_first or _need_stitching(long_lines, sizes, dialect):
-        stitched = _stitch(with_places(long_lines), sizes, kept, dialect)
-        stitched = stitched.where(F.col("_earlier") >= int(drop_first)).drop("_earlier")
-        return records.unionByName(materialize(stitched, "records"))
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.union(long_lines.select(*kept, bare.alias("value")).where(line != ""))
-
-
-def _text_sizes(files: FileSet, limit: int) -> DataFrame:
-    """The ``_file_bytes`` of each large file; a compressed one is unpacked to count them."""
-    sizes = files.large_files(limit).select(FILE_PATH, F.col("length").alias("_file_bytes"))
-    is_compressed = F.col(FILE_PATH).rlike(COMPRESSED)
-    if sizes.where(is_compressed).isEmpty():
-        return sizes
-    open_file = files.opener()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch[FILE_PATH].to_pylist()):
-            size = open_file(path).uncompressed_size()
-            yield pa.record_batch({FILE_PATH: [path], "_file_bytes": [size]})
-
-    unpacked = sizes.where(is_compressed).mapInArrow(measure, sizes.schema)
-    return materialize(sizes.where(~is_compressed).union(unpacked), "text-sizes")
-
-
-def _lacks_last_break(line_bytes: Column) -> Column:
-    """A scan does not say whether a file ends in a line break, but its size does.
-
-    ``line_bytes`` counts one break for every line. The file may also start with a three-byte mark.
-    """
-    return (F.col("_file_bytes") - line_bytes).isin(-1, 2)
+    if large is None:
+        return exploded(texts, kept, found, F.lit(0))
+    batches = csv_index.record_batches(large, dialect == SPREADSHEET, drop_first, numbered)
+    by_range = exploded(batches, ["file.*"], F.col("records"), F.col("before"))
+    return exploded(texts.where(~is_larger(limit)), kept, found, F.lit(0)).unionByName(by_range)
 
 
-def _need_stitching(lines: DataFrame, sizes: DataFrame, dialect: Dialect) -> bool:
-    """Whether a line leaves a quote open, or a CR at a line's end might be data."""
-    line = F.col("value")
-    per_file = lines.groupBy(FILE_PATH).agg(
-        F.bool_or(dialect.ends_inside_quotes(line)).alias("opens"),
-        F.bool_or(line.endswith("\r")).alias("has_return"),
-        F.sum(F.octet_length(line) + 1).alias("bytes"),
-    )
-    needs = F.col("opens") | F.col("has_return") & _lacks_last_break(F.col("bytes"))
-    return not per_file.join(sizes, FILE_PATH).where(needs).isEmpty()
-
-
-def _stitch(lines: DataFrame, sizes: DataFrame, kept: list[str], dialect: Dialect) -> DataFrame:
-    """Join the lines of large files into records, split by split.
-
-    A line does one of three things to the state "inside quotes": it keeps it, flips it, or
-    forces it whatever it was. So does a whole split, and so the same running calculation gives
-    first each split's starting state and then each line's.
-
-    ``_earlier`` counts the file's records before this one.
-    """
-    line = F.col("value")
-    opens = dialect.ends_inside_quotes(line)
-    stays_open = ~line.contains('"') | dialect.ends_inside_quotes(F.concat(F.lit('"'), line))
-    effects = lines.withColumns({"_opens": opens, "_stays_open": stays_open}).withColumns(
-        {
-            "_forces": F.when(F.col("_opens") == F.col("_stays_open"), F.col("_opens").cast("int")),
-            "_flips": (F.col("_opens") & ~F.col("_stays_open")).cast("int"),
-            "_filled": ~line.isin("", "\r"),
-        }
-    )
-    tracked = _track_quotes(effects, within_split())
-    is_unended = F.col("_ends_unended") & F.lead(PLACE).over(within_split()).isNull()
-    so_far = within_split().rowsBetween(Window.unboundedPreceding, 0)
-    numbered = (
-        tracked.join(_split_starts(tracked, sizes), [FILE_PATH, SPLIT])
-        .withColumns({"_starts": ~_inside(F.col("_starts_inside")), "_is_unended": is_unended})
-        .where("_filled OR _is_unended OR NOT _starts")
-        .withColumn("_earlier", F.col("_offset") + F.count_if("_starts").over(so_far) - 1)
-        .withColumn("value", F.concat(line, F.when(F.col("_is_unended"), "").otherwise("\n")))
-    )
-    is_whole_record = F.col("_starts") & ~F.col("_opens")
-    pieces = F.array_sort(F.collect_list(F.struct(SPLIT, PLACE, "value")))
-    spanning = (
-        numbered.where(~is_whole_record)
-        .groupBy(*kept, "_earlier")
-        .agg(F.array_join(pieces["value"], "").alias("value"))
-    )
-    records = numbered.where(is_whole_record).select(*spanning.columns).unionByName(spanning)
-    return records.withColumn("value", F.explode(dialect.split_records(line)))
+def type_csv_records(
+    records: DataFrame,
+    schema: StructType,
+    dialect: Dialect,
+    non_finite: bool = False,
+    drop_names: bool = False,
+) -> DataFrame:
+    """Split and type the texts in ``value``. With ``drop_names``, headers among them go."""
+    records = with_shared_column(records, FIELDS, dialect.raw_fields(F.col("value")))
+    if drop_names:
+        records = records.where(~_spells_names(schema, dialect))
+    records = records.withColumn(roles.DETAIL, F.size(FIELDS))
+    rows = type_fields(records, "value", schema, non_finite, dialect.value)
+    width = F.col(roles.DETAIL)
+    misfit = F.when(width < len(schema), TOO_FEW_FIELDS).otherwise(TOO_MANY_FIELDS)
+    reason = F.when(F.col(FAULT) == WRONG_WIDTH, misfit).otherwise(F.col(FAULT))
+    return rows.withColumn(roles.DETAIL, roles.detail(reason, width, len(schema))).drop(FAULT)
 
 
-def _track_quotes(effects: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add what :func:`_inside` needs to know about the earlier rows of ``window``."""
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return effects.withColumn("_flipped", sum_before(F.col("_flips"), window)).withColumn(
-        "_anchor", F.last(F.col("_forces") + F.col("_flipped"), ignorenulls=True).over(earlier)
-    )
+def usual_width(records: DataFrame, dialect: Dialect) -> int:
+    """The most frequent number of fields among all records; on a tie, the greatest."""
+    width = dialect.width(F.col("value"))
+    return records.agg(F.mode(-width, deterministic=True) * -1).first()[0] or 1
 
 
-def _inside(at_first: Column) -> Column:
-    """Whether a row starts inside quotes: the last forced state, plus the flips since."""
-    return (F.coalesce("_anchor", at_first.cast("int")) + F.col("_flipped")) % 2 == 1
+def _without_quoting(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit('"')), F.lit("\\"))
 
 
-def _split_starts(tracked: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per split: its starting state, the records before it, and if it ends a file mid-line."""
-    forcing_place = F.when(F.col("_forces").isNotNull(), F.col(PLACE))
-    last_anchor = F.max_by(F.col("_forces") + F.col("_flipped"), forcing_place)
-    summary = tracked.groupBy(FILE_PATH, SPLIT).agg(
-        F.sum(F.octet_length("value") + 1).alias("_bytes"),
-        ((last_anchor + F.sum("_flips")) % 2).alias("_forces"),
-        F.when(last_anchor.isNull(), F.sum("_flips")).otherwise(0).alias("_flips"),
-        F.count_if(F.col("_filled") & ~_inside(F.lit(False))).alias("_if_outside"),
-        F.count_if(F.col("_filled") & ~_inside(F.lit(True))).alias("_if_inside"),
-    )
-    starts_inside = _inside(F.lit(False))
-    started = F.when(starts_inside, F.col("_if_inside")).otherwise(F.col("_if_outside"))
-    is_last = F.lead(SPLIT).over(across_splits()).isNull()
-    bytes_so_far = F.sum("_bytes").over(across_splits())
-    return _track_quotes(summary.join(sizes, FILE_PATH), across_splits()).select(
-        FILE_PATH,
-        SPLIT,
-        starts_inside.alias("_starts_inside"),
-        sum_before(started, across_splits()).alias("_offset"),
-        (is_last & _lacks_last_break(bytes_so_far)).alias("_ends_unended"),
+def _spells_names(schema: StructType, dialect: Dialect) -> Column:
+    """Whether a record begins with the column names, apart from case and underscores."""
+    return all_of(
+        F.lower(F.replace(dialect.value(F.get(FIELDS, position)), F.lit("_"))).eqNullSafe(
+            name.replace("_", "").lower()
+        )
+        for position, name in enumerate(schema.names)
     )

@@ -1,13 +1,12 @@
-"""Reading JSON files of either layout without losing a record or changing a value.
+"""Reading JSON files of either layout as a table, without losing a record or changing a value.
 
-A file is cut into *units*: its non-blank lines if it is JSON Lines, otherwise its whole text.
+:mod:`cartage.sources.json_units` cuts the files into units, and
 :mod:`cartage.sources.json_records` finds the records in them. A corrupt unit is kept as text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -15,130 +14,24 @@ from cartage import roles
 from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, MICROSECOND_TIMESTAMPS
 from cartage.functions import json
-from cartage.functions.columns import helper_name, named, with_shared_column
-from cartage.functions.text import LINE_BREAK, first_filled_line, is_blank, without_mark
-from cartage.session import EXACT_NAMES, materialize_counting, prepare_for_json, settings
-from cartage.skew import salted_join
-from cartage.sources import streamed
+from cartage.functions.columns import all_of, helper_name, named, union_all
+from cartage.session import EXACT_NAMES, settings
 from cartage.sources.json_records import (
     RECORD,
-    observed_types,
     parsed_type,
-    settle,
     split_records,
-    storable,
+    type_long_records,
     type_records,
 )
+from cartage.sources.json_schema import ShapeWatch
+from cartage.sources.json_units import LAYOUT, LINES, JsonUnits, units_of_files
 from cartage.sources.records import FAULT
-from cartage.sources.selection import FILE_PATH, FileSet
-
-LAYOUT = "_layout"
-LINES = "lines"
-DOCUMENT = "document"
-
-# Files up to this size may be held in memory as one text. A variant holds at most 128 MiB.
-WHOLE_FILE_BYTES = 64 << 20
+from cartage.sources.selection import FileSet
 
 _UNUSED = helper_name("unused")
 _RESERVED_NAMES = {"_metadata"}
 
 
-def units_of_texts(texts: DataFrame, multiline: bool | None = None) -> DataFrame:
-    """Cut whole file texts in ``value`` into units, and add each file's ``LAYOUT``.
-
-    Unless ``multiline`` says otherwise, a file is JSON Lines if its first non-blank line is a
-    complete value. Judging by that line alone means a later bad line costs only itself.
-    """
-    prepare_for_json(texts.sparkSession)
-    text = F.col("value")
-    is_lines = _is_complete(first_filled_line(text)) if multiline is None else F.lit(not multiline)
-    cut = F.when(F.col(LAYOUT) == LINES, F.split(text, LINE_BREAK)).otherwise(F.array(text))
-    return (
-        texts.withColumn("value", without_mark(text))
-        .withColumn(LAYOUT, F.when(is_lines, LINES).otherwise(DOCUMENT))
-        .withColumn("value", F.explode(cut))
-        .where(~is_blank(text))
-    )
-
-
-def _is_complete(line: Column) -> Column:
-    return json.parse(line).isNotNull()
-
-
-def _units_of_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_blank(F.col("value"))).withColumn(LAYOUT, F.lit(LINES))
-
-
-def units_of_files(
-    files: FileSet,
-    multiline: bool | None,
-    whole_file_bytes: int | None = None,
-    split_arrays: bool = True,
-) -> DataFrame:
-    """The units of a file set, in ``value``. Their records are the same at any file size.
-
-    A file too large to hold as one text is first streamed through a task, which checks it to
-    its end. If it is JSON Lines it is then split among tasks. An array of objects is handed on
-    as shorter arrays, unless ``split_arrays`` is false, and anything else as one text.
-    """
-    prepare_for_json(files.spark)
-    if multiline is False:
-        return _units_of_lines(files.lines())
-    limit = whole_file_bytes or WHOLE_FILE_BYTES
-    texts, long_lines = files.split_by_size(limit)
-    units = units_of_texts(texts, multiline)
-    if long_lines is None:
-        return units
-    is_split = F.col("_kind") == streamed.LINES
-    judged = _judge_large_files(files, limit, multiline is None, split_arrays)
-    large, n_split, n_streamed = materialize_counting(judged, "large-files", is_split, ~is_split)
-    if n_split and n_streamed:
-        split = large.where(is_split).select(FILE_PATH)
-        long_lines = salted_join(long_lines, split, [FILE_PATH], "left_semi")
-    if n_split:
-        units = units.unionByName(_units_of_lines(long_lines))
-    if n_streamed:
-        units = units.unionByName(_stream_units(files, large.where(~is_split), n_streamed))
-    return units
-
-
-def _judge_large_files(
-    files: FileSet, limit: int, may_be_lines: bool, split_arrays: bool
-) -> DataFrame:
-    """Each large file with its ``_kind`` and ``LAYOUT``."""
-    large, open_file = files.large_files(limit).drop("length"), files.opener()
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            opened = open_file(file[FILE_PATH][0].as_py())
-            kind, is_lines = opened.json_kind(may_be_lines, split_arrays)
-            layout = LINES if is_lines else DOCUMENT
-            yield file.append_column("_kind", [kind]).append_column(LAYOUT, [layout])
-
-    schema = StructType([*large.schema]).add("_kind", "string").add(LAYOUT, "string")
-    return large.mapInArrow(judge, schema)
-
-
-def _stream_units(files: FileSet, large: DataFrame, count: int) -> DataFrame:
-    open_file = files.opener()
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            for unit in open_file(file[FILE_PATH][0].as_py()).json_units(file["_kind"][0].as_py()):
-                yield file.append_column("value", pa.array([unit], pa.binary()))
-
-    schema = StructType([*large.schema]).add("value", "binary")
-    units = large.repartition(count).mapInArrow(stream, schema).drop("_kind")
-    text = F.col("value")
-    return units.withColumn("value", text.cast("string")).where(~is_blank(text))
-
-
-def with_records(units: DataFrame) -> DataFrame:
-    """Add ``records``, the array of a unit's records; it is null for a corrupt unit."""
-    parsed = with_shared_column(units, "_parsed", json.parse(F.col("value")))
-    return parsed.withColumn("records", json.records(F.col("_parsed"))).drop("_parsed")
-
-
 def read_json(
     files: FileSet,
     multiline: bool | None,
@@ -146,45 +39,87 @@ def read_json(
     split_arrays: bool,
     lossless: bool,
     infer: bool = True,
+    required_texts: Sequence[str] = (),
 ) -> DataFrame:
     """The records of ``files`` as rows: the keys of ``checked``, then all others as inferred.
 
     A record in which a checked key has another type is corrupt, like an unreadable unit: its
     columns are null and ``CORRUPT_RECORD`` holds its text. So does a record that an earlier
-    transfer wrote to carry such a text.
+    transfer wrote to carry such a text. Without ``infer``, a record that has values under other
+    keys says so in its ``DETAIL``. Units in which no string can hold one of the
+    ``required_texts`` are dropped unparsed.
     """
-    units = units_of_files(files, multiline, split_arrays=split_arrays)
-    found, is_flawless = _infer(units, split_arrays) if infer else (StructType(), False)
-    kept = [name for name in units.columns if name not in ("value", LAYOUT)]
-    if clashes := set(kept) & set(found.names):
-        raise Refused("column_clash", f"{clashes.pop()} is both a key and the name of subfolders")
+    units = units_of_files(files, multiline, split_arrays, checked)
+    kept, carrier = units.file_columns, StructField(CORRUPT_RECORD, StringType())
     checked = StructType([each for each in checked if each.name not in (*kept, CORRUPT_RECORD)])
-    taken = {*checked.names, CORRUPT_RECORD}
-    further = [each for each in settle(found, lossless) if each.name not in taken]
-    carrier = StructField(CORRUPT_RECORD, StringType())
-    # Spark's reader would spell a mixed field's numbers as strings in a way of its own.
-    converts_nothing = not checked and (lossless or not json.needs_variant(found))
-    is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
-    if further and is_simple and is_flawless:
-        return _read_flawless_lines(files, further, kept).withColumn(roles.DETAIL, roles.detail())
-    rows, (*values, carried) = type_records(
-        units, "value", checked, [*further, carrier], split_arrays
-    )
-    return rows.select(
-        *(value.alias(each.name) for value, each in zip(values, [*checked, *further])),
-        *map(named, kept),
-        F.when(F.col(FAULT).isNull(), carried).otherwise(F.col("value")).alias(CORRUPT_RECORD),
-        roles.detail(F.col(FAULT)).alias(roles.DETAIL),
+    further = []
+    if infer:
+        watch = ShapeWatch(shapes_of(units, split_arrays).distinct(), F.expr("every(is_usual) AS usual"))
+        watch.evaluate()
+        found = watch.schema(lossless)
+        if clashes := set(kept) & set(found.names):
+            raise Refused("column_clash", f"{clashes.pop()} is both a key and a subfolder's name")
+        further = [each for each in found if each.name not in {*checked.names, CORRUPT_RECORD}]
+        # Spark's reader would spell a mixed field's numbers as strings in a way of its own.
+        converts_nothing = not checked and (lossless or not _spells_out(watch.schema(True), found))
+        is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
+        if further and is_simple and units.index is None and watch.measured["usual"]:
+            return _read_flawless_lines(files, further, kept).withColumn(roles.DETAIL, roles.detail())
+
+    texts, text = units.texts, F.col("value")
+    if required_texts:
+        texts = texts.where(all_of(map(text.contains, required_texts)) | text.contains("\\"))
+    fields = [*checked, *further, carrier]
+    typed = [type_records(texts, "value", checked, [*further, carrier], split_arrays)]
+    if units.index is not None:
+        parts = units.index.whole_texts(units.index.long_parts())
+        parts = parts.select("file.*", "value", F.col("fault").alias(FAULT))
+        typed.append(type_long_records(parts, fields))
+
+    reason = F.col(FAULT)
+    if not infer:
+        reason = F.coalesce(reason, F.when(_has_other_keys(text, fields), roles.OTHER_KEYS))
+    with settings(files.spark, EXACT_NAMES):
+        return union_all(
+            rows.select(
+                *(value.alias(each.name) for value, each in zip(values, fields)),
+                *map(named, kept),
+                F.when(F.col(FAULT).isNull(), carried).otherwise(text).alias(CORRUPT_RECORD),
+                roles.detail(reason).alias(roles.DETAIL),
+            )
+            for rows, (*values, carried) in typed
+        )
+
+
+def shapes_of(units: JsonUnits, split_arrays: bool = True) -> DataFrame:
+    """The ``shape`` of every record, and whether its unit ``is_usual``: a line with one object."""
+    is_object_line = json.opens_object(F.col("value")) & (F.col(LAYOUT) == LINES)
+    texts = units.texts.select("value", is_object_line.alias("is_usual"))
+    shapes = split_records(texts, "value", split_arrays).select(
+        F.schema_of_variant(RECORD).alias("shape"),
+        (F.col("is_usual") & F.col(RECORD).isNotNull()).alias("is_usual"),
     )
+    if units.index is None:
+        return shapes
+    return shapes.union(units.index.long_parts().select(F.explode("shapes"), F.lit(False)))
 
 
-def _infer(units: DataFrame, split_arrays: bool) -> tuple[StructType, bool]:
-    """The types in all records, and whether every unit is a line that is one good object."""
-    is_object_line = json.opens_object(F.col("value")) & (F.col(LAYOUT) == LINES)
-    records = split_records(units.withColumn("_is_usual", is_object_line), "value", split_arrays)
-    flaws, seen = F.count_if(F.col(RECORD).isNull() | ~F.col("_is_usual")), Observation()
-    found = observed_types(records.select(RECORD, "_is_usual").observe(seen, flaws.alias("flaws")))
-    return storable(found), seen.get["flaws"] == 0
+def _has_other_keys(text: Column, fields: list[StructField]) -> Column:
+    """A record that is too long for a variant is taken to have some."""
+
+    def judged(record: Column) -> Column:
+        return record.isNull() | json.has_other_keys(record, StructType(fields))
+
+    return F.exists(F.array(json.parse(text)), judged)
+
+
+def _spells_out(exact: DataType, settled: DataType) -> bool:
+    """Whether ``settled`` makes a string of any value that is none."""
+    if isinstance(exact, ArrayType):
+        return _spells_out(exact.elementType, settled.elementType)
+    if isinstance(exact, StructType):
+        return any(_spells_out(one.dataType, other.dataType) for one, other in zip(exact, settled))
+    return exact != settled and isinstance(settled, StringType)
 
 
 def _has_ordinary_names(data_type: DataType) -> bool:

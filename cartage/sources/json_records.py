@@ -1,30 +1,18 @@
-"""From JSON texts to records, their common schema, and typed rows.
+"""From JSON texts to records, and from those to typed rows.
 
 A text that is one object is a record, and an array of objects is one record per element. Any
 other text is corrupt.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    FractionalType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from cartage.functions import json
 from cartage.functions.columns import named, with_shared_column
-from cartage.session import EXACT_NAMES, prepare_for_json, settings
+from cartage.session import prepare_for_json
 from cartage.sources.records import FAULT
 
 # A record as a variant; null in the row of a corrupt text.
@@ -34,9 +22,6 @@ RECORD = "_record"
 NOT_AN_OBJECT = "not_an_object"
 WRONG_TYPE = "wrong_type"
 
-# A double keeps this many digits. Any whole number among a field's values makes it wider.
-_DOUBLE_DIGITS = 15
-
 
 def split_records(
     texts: DataFrame, text_column: str, split_arrays: bool = True, skip: Column | None = None
@@ -50,10 +35,10 @@ def split_records(
     text, parsed, found = named(text_column), F.col("_parsed"), F.col("_found")
     is_object, is_wanted = json.opens_object(text), F.lit(True) if skip is None else ~skip
     if not split_arrays:
-        return with_shared_column(texts, RECORD, F.when(is_wanted & is_object, json.parse(text)))
+        return json.with_parsed(texts, RECORD, F.when(is_wanted & is_object, text))
     no_record = F.array(F.lit(None).cast(VariantType()))
     return (
-        texts.withColumn("_parsed", F.when(is_wanted, json.parse(text)))
+        json.with_parsed(texts, "_parsed", F.when(is_wanted, text))
         .withColumn("_found", F.when(is_object, F.array(parsed)).otherwise(json.records(parsed)))
         # The text of an array is dropped before the explosion, or each element would copy it.
         .withColumn(text_column, F.when(is_object | found.isNull(), text))
@@ -63,56 +48,6 @@ def split_records(
     )
 
 
-def observed_types(records: DataFrame) -> StructType:
-    """The union of the fields of all of :func:`split_records`, found in one distributed pass.
-
-    A field of mixed types is a variant. :func:`settle` makes a table's schema of this.
-    """
-    with settings(records.sparkSession, EXACT_NAMES):
-        found = records.agg(F.schema_of_variant_agg(RECORD)).collect()[0][0]
-    return StructType() if found == "VOID" else StructType.fromDDL(_as_ddl(found))
-
-
-def _as_ddl(variant_schema: str) -> str:
-    """Spell ``OBJECT`` as ``STRUCT`` and quote every key, as a key may be an SQL keyword."""
-
-    def respell(match: re.Match) -> str:
-        return match["quoted"] or (f"`{match['key']}`:" if match["key"] else "STRUCT<")
-
-    return re.sub(r"(?P<quoted>`(?:[^`]|``)*`)|(?P<key>\w+):|OBJECT<", respell, variant_schema)
-
-
-def settle(found: DataType, lossless: bool = False) -> DataType:
-    """A field whose numbers are not all whole is a double, and one of mixed types is a string.
-
-    With ``lossless`` either is a variant instead wherever that would change a value's JSON type
-    or digits.
-    """
-    if isinstance(found, StructType):
-        return StructType([StructField(f.name, settle(f.dataType, lossless)) for f in found])
-    if isinstance(found, ArrayType):
-        return ArrayType(settle(found.elementType, lossless))
-    if isinstance(found, FractionalType):
-        fits_double = isinstance(found, DecimalType) and found.precision <= _DOUBLE_DIGITS
-        return VariantType() if lossless and not fits_double else DoubleType()
-    if isinstance(found, VariantType) and lossless:
-        return found
-    return StringType() if isinstance(found, (NullType, VariantType)) else found
-
-
-def storable(found: StructType) -> StructType:
-    """Count an object that never has members as mixed, because no format stores such a struct."""
-
-    def inner(data_type: DataType) -> DataType:
-        if isinstance(data_type, ArrayType):
-            return ArrayType(inner(data_type.elementType))
-        if isinstance(data_type, StructType):
-            return storable(data_type) if len(data_type) else VariantType()
-        return data_type
-
-    return StructType([StructField(each.name, inner(each.dataType)) for each in found])
-
-
 def type_records(
     texts: DataFrame,
     text_column: str,
@@ -162,6 +97,19 @@ def type_records(
     ]
 
 
+def type_long_records(
+    parts: DataFrame, fields: Sequence[StructField]
+) -> tuple[DataFrame, list[Column]]:
+    """:func:`type_records` for texts in ``value`` that no variant holds, but whose ``FAULT`` is known."""
+    by_place = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(fields)])
+    text = F.when(F.col(FAULT).isNull(), F.col("value"))
+    decoded = json.decode_object(text, StructType([*fields]))
+    rows = parts.withColumn("_values", decoded.cast(StructType([*by_place]).add("error", "string")))
+    fault = F.coalesce(FAULT, F.when(F.col("_values.error").isNotNull(), WRONG_TYPE))
+    values = [F.when(F.col(FAULT).isNull(), F.col(f"_values.{place}")) for place in by_place.names]
+    return rows.withColumn(FAULT, fault), values
+
+
 def parsed_type(inferred: DataType) -> DataType:
     """The type in which to have Spark's parser read values known to be of an inferred type."""
     return VariantType() if json.needs_variant(inferred) else inferred

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartage.session import materialize
-from cartage.sources.selection import FILE_PATH
+from cartage.sources.ranges import FILE_PATH
 
 SPLIT = "_split"
 PLACE = "_place"
@@ -22,10 +22,6 @@ def with_places(lines: DataFrame) -> DataFrame:
     )
 
 
-def within_split() -> WindowSpec:
-    return Window.partitionBy(FILE_PATH, SPLIT).orderBy(PLACE)
-
-
 def across_splits() -> WindowSpec:
     return Window.partitionBy(FILE_PATH).orderBy(SPLIT)
 

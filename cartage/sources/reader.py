@@ -20,10 +20,12 @@ from cartage.formats import (
 )
 from cartage.functions.columns import as_struct, named, unused_name
 from cartage.functions.csv import BACKSLASH, Dialect
-from cartage.sources.csv_files import read_csv
+from cartage.sources.csv_files import RECORD_NO, read_csv
 from cartage.sources.json_files import read_json, trusting_reader
+from cartage.sources.pushdown import Needs, needs_of
+from cartage.sources.ranges import FILE_PATH
 from cartage.sources.records import FAULT, decode_lines
-from cartage.sources.selection import FILE_PATH, FileSet, select_files
+from cartage.sources.selection import FileSet, select_files
 
 
 def read(
@@ -39,10 +41,13 @@ def read(
     """Read a file, a folder or a pattern as a table.
 
     :mod:`cartage.sources.selection` says which files a path means and what ``name_filter``
-    does. ``where`` and ``columns`` reach the scan as far as the format allows. For the other
-    ``options`` see :func:`read_files`.
+    does. ``where`` and ``columns`` reach the scan as far as the format allows; for CSV and JSON
+    with a schema see :mod:`cartage.sources.pushdown`. A JSON key that neither uses is not checked
+    for its type. For the other ``options`` see :func:`read_files`.
     """
-    found = find_format(file_format)
+    found, is_narrowed = find_format(file_format), columns is not None or where is not None
+    if found in (CSV, JSON) and is_narrowed and options.get("schema") is not None:
+        options["needs"] = needs_of(spark, as_struct(options["schema"]), columns, where)
     rows = read_files(select_files(spark, found, path, name_filter), found, **options)
     if where is not None:
         rows = rows.where(where)
@@ -59,12 +64,13 @@ def read_files(
     with_origin: bool = False,
     dialect: Dialect = BACKSLASH,
     header: bool | str = False,
-    guess_width: bool = False,
+    number_column: str | None = None,
     non_finite: bool = False,
     trusted: bool = False,
     expect: StructType | str | None = None,
     split_arrays: bool = True,
     lossless: bool = False,
+    needs: Needs = Needs(),
     spark_options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read files that have already been selected.
@@ -75,8 +81,8 @@ def read_files(
     :param schema: the columns. Without it, CSV has as many string columns as most of its
         records (on a tie, the greater number), custom lines stay whole in ``Value``, JSON is
         inferred from all records, and Parquet and ORC have the columns of all their files. With
-        it, other JSON keys are left out; use ``expect`` to keep them. ``NaN`` and ``Infinity``
-        are strings in JSON, and count as numbers there only if it is ``trusted``.
+        it, other JSON keys are left out, which a transfer counts; use ``expect`` to keep them.
+        ``NaN`` and ``Infinity`` are strings in JSON, and numbers only if it is ``trusted``.
     :param multiline: whether a CSV or JSON record may span lines. Unset, it may in CSV, and
         each JSON file is judged by its first line.
     :param path_column: a column to add for each row's file, relative to the path's folder.
@@ -85,7 +91,7 @@ def read_files(
     :param dialect: CSV. How quotes are escaped.
     :param header: CSV. ``True`` drops each file's first record, and ``"names"`` drops the
         records that spell the column names, for folders where only some files have a header.
-    :param guess_width: CSV. See :func:`~cartage.sources.csv_files.read_csv`.
+    :param number_column: CSV. A column to add for each record's place in its file, from 1.
     :param non_finite: CSV and custom. Accept ``NaN`` and ``Infinity`` as numbers.
     :param trusted: JSON with a schema. Use Spark's own reader, which is faster and takes filters,
         but fails on a value that does not fit and ignores whatever follows the first value of a
@@ -93,6 +99,7 @@ def read_files(
     :param expect: JSON. Keys whose types are checked; further keys are inferred as usual.
     :param split_arrays: JSON. Whether a top-level array of objects gives records, or is corrupt.
     :param lossless: JSON. Infer variants where doubles or strings would alter some values.
+    :param needs: CSV and JSON. What the query uses, so that the rest need not be decoded.
     :param spark_options: passed to Spark's reader for Parquet, ORC, Avro and trusted JSON.
     """
     if multiline not in (True, False, None):
@@ -103,25 +110,23 @@ def read_files(
     elif file_format is CUSTOM:
         rows = _read_custom(files, schema, non_finite)
     elif file_format is CSV:
-        spans_lines = multiline is not False
-        rows = read_csv(files, schema, spans_lines, dialect, header, non_finite, None, guess_width)
+        layout, numbered = (multiline is not False, dialect, header), number_column is not None
+        rows = read_csv(files, schema, *layout, non_finite, numbered, needs.texts)
+        if numbered:
+            rows = _with_name(rows, RECORD_NO, number_column)
     elif file_format is JSON and not (trusted and schema):
-        checked = schema or (StructType() if expect is None else as_struct(expect))
-        rows = read_json(files, multiline, checked, split_arrays, lossless, infer=schema is None)
+        checked, infer = needs.prune(schema or as_struct(expect or StructType())), schema is None
+        rows = read_json(files, multiline, checked, split_arrays, lossless, infer, needs.texts)
     else:
         rows = _read_natively(files, file_format, schema, bool(multiline), spark_options or {})
         if path_column is None and not with_origin:
             return roles.as_plain_data(rows)
         rows = roles.as_plain_data(files.with_paths(rows))
-    return _with_declared_columns(rows, path_column, with_origin)
+    return with_declared_columns(rows, path_column, with_origin)
 
 
-def _with_declared_columns(
-    rows: DataFrame, path_column: str | None, with_origin: bool
-) -> DataFrame:
+def with_declared_columns(rows: DataFrame, path_column: str | None, with_origin: bool) -> DataFrame:
     """Turn the helper columns of a format's reader into those that the caller asked for."""
-    if path_column in rows.columns:
-        raise Refused("column_clash", f"the data has a column named {path_column}")
     detail = roles.detail()
     if roles.DETAIL in rows.columns:
         rows, detail = roles.declare(rows, CORRUPT_RECORD, roles.CORRUPT), F.col(roles.DETAIL)
@@ -133,7 +138,13 @@ def _with_declared_columns(
     rows = rows.drop(roles.DETAIL)
     if path_column is None:
         return rows.drop(FILE_PATH)
-    return rows.withColumnRenamed(FILE_PATH, path_column)
+    return _with_name(rows, FILE_PATH, path_column)
+
+
+def _with_name(rows: DataFrame, helper: str, name: str) -> DataFrame:
+    if name in rows.columns:
+        raise Refused("column_clash", f"the data has a column named {name}")
+    return rows.withColumnRenamed(helper, name)
 
 
 def _read_custom(files: FileSet, schema: StructType | None, non_finite: bool) -> DataFrame:
@@ -153,7 +164,7 @@ def _read_natively(
     spark_options: Mapping[str, object],
 ) -> DataFrame:
     if schema is None and files.is_empty:
-        raise Refused("no_input_files", f"nothing matches {files.glob}")
+        raise Refused("no_input_files", f"no {file_format.name} file matches in {files.root}")
     if file_format is JSON:
         reader = trusting_reader(files.spark, schema, multiline)
     else:

@@ -1,6 +1,8 @@
 """From delimited records to typed rows, for CSV and the custom format alike."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -18,21 +20,28 @@ FIELDS = "_fields"
 
 
 def type_fields(
-    records: DataFrame, text_column: str, schema: StructType, non_finite: bool = False
+    records: DataFrame,
+    text_column: str,
+    schema: StructType,
+    non_finite: bool = False,
+    text_of: Callable[[Column], Column] = lambda field: F.when(field != "", field),
 ) -> DataFrame:
     """Turn the array ``FIELDS`` into the columns of ``schema``, by position.
 
+    ``text_of`` gives a field's text, or null if it is empty. Each column decodes its own field,
+    so one that no query asks for costs nothing, and one outside a filter is decoded after it.
+
     Missing, empty and unreadable fields are null and further fields are dropped. A record that
     loses anything that way has its ``FAULT``, and its text in ``CORRUPT_RECORD``. The other
     columns of ``records`` are kept.
     """
     values, readable = [], []
     for position, each in enumerate(schema):
-        text = F.get(FIELDS, position)
-        value = from_field(text, each.dataType, non_finite)
-        values.append(value.alias(each.name))
+        value = text = text_of(F.get(FIELDS, position))
         if not isinstance(each.dataType, StringType):
-            readable.append(value.isNotNull() | (text == ""))
+            value = from_field(text, each.dataType, non_finite)
+            readable.append(value.isNotNull() | text.isNull())
+        values.append(value.alias(each.name))
     fault = F.when(F.size(FIELDS) != len(schema), WRONG_WIDTH).when(~all_of(readable), BAD_VALUE)
     others = [named(name) for name in records.columns if name not in (text_column, FIELDS)]
     return records.select(

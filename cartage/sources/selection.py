@@ -12,10 +12,12 @@ which is empty for the custom format, the first that applies wins:
 
 Only ``*`` is special. It stops at a slash and never matches a hidden name, one that starts
 with ``_`` or a dot. The custom format also reads the files directly inside a matched folder.
+A folder that has versions stands for its current one.
 """
 
+import logging
+import math
 import re
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -25,24 +27,21 @@ from pyspark.sql import functions as F
 
 from cartage.errors import Refused
 from cartage.formats import CSV, CUSTOM, JSON, Format
-from cartage.functions.columns import helper_name, named
+from cartage.functions.columns import named
 from cartage.functions.paths import is_hidden_name, scanned_path
-from cartage.session import cores, settings, unless_set
+from cartage.session import cores, settings, size_setting, task_memory, unless_set
+from cartage.sources import patterns
+from cartage.sources.ranges import COMPRESSED, FILE_PATH, UNKNOWN_END, LargeFiles, SourceFile
 from cartage.sources.storage import Location, escape_glob
-from cartage.sources.store import task_filesystem
-from cartage.sources.streamed import LargeFile
+from cartage.sources.store import task_filesystem, tasks_can_open
+from cartage.sources.version_log import current_folder
 
-# Names, relative to the file set's root, the file that a row was read from.
-FILE_PATH = helper_name("file_path")
+log = logging.getLogger(__name__)
 
-# The endings of compressed files, and how many times larger their text is taken to be.
-COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_COMPRESSION_RATIO = 16
-# Only Hadoop can open these, so they are read whole at any size.
-_HADOOP_CODECS = r"\.(?:deflate|lz4|snappy)\z"
-
-# The subfolders that Spark descends into: visible ones, and any that looks like key=value.
-_ENTERED_FOLDERS = "{[^_.]*,_*=*}"
+# A text is held in memory up to this size, and only if a task's heap would hold it this many
+# times over. A longer one is read by range, with the same result.
+WHOLE_TEXT_BYTES = 16 << 20
+_MEMORY_HEADROOM = 32
 
 _NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
@@ -60,17 +59,23 @@ def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
 class FileSet:
     """The files that a read path selects.
 
-    ``root`` is the deepest folder that the path names literally, and ``glob`` is the Hadoop
-    pattern to load. Spark descends into any folder that a glob matches, so where there are
-    such folders ``wanted`` is a regular expression for the relative paths to keep. With a
-    ``name_filter``, ``glob`` is a folder whose ``key=value`` subfolders become columns.
+    ``root`` is the deepest folder that the path names literally, and ``globs`` are the Hadoop
+    patterns to load. Spark descends into any folder that a glob matches, so where there are
+    such folders ``wanted`` is a regular expression for the relative paths to keep. Only files
+    whose names match ``name_filter`` are read. With ``has_folder_columns``, the glob is a folder
+    whose ``key=value`` subfolders become columns. No file has more text than ``longest_text``.
     """
 
     root: Location
-    glob: str
-    is_empty: bool = False
+    globs: tuple[str, ...]
     wanted: str | None = None
     name_filter: str | None = None
+    has_folder_columns: bool = False
+    longest_text: float = math.inf
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.globs
 
     @property
     def spark(self) -> SparkSession:
@@ -82,19 +87,19 @@ class FileSet:
 
     def load(self, reader: DataFrameReader) -> DataFrame:
         """Scan the files with a reader whose format and options are already set."""
-        if self.name_filter is None:
-            # Spark would look for a stream's log under the pattern, and warn that it found none.
-            reader, quiet = reader.option("recursiveFileLookup", True), _NO_STREAM_LOG
-        else:
-            reader, quiet = reader.option("pathGlobFilter", self.name_filter), {}
+        if self.name_filter is not None:
+            reader = reader.option("pathGlobFilter", self.name_filter)
+        reader = reader.option("recursiveFileLookup", not self.has_folder_columns)
+        # Spark would look for a stream's log under a pattern, and warn that it found none.
+        quiet = {} if self.has_folder_columns else _NO_STREAM_LOG
         with listing_settings(self.spark), settings(self.spark, quiet):
-            rows = reader.load([] if self.is_empty else self.glob)
+            rows = reader.load(list(self.globs))
         # A filter on file metadata prunes whole files before any is opened.
         return rows if self.wanted is None else rows.where(self._path.rlike(self.wanted))
 
     def has_subfolders(self, key: str) -> bool:
         """False for an empty folder. Refuses one whose files lie in no ``key=value`` subfolders."""
-        if self.root.count_matches(f"{self.glob}/{escape_glob(key)}=*"):
+        if self.root.count_matches(f"{self.globs[0]}/{escape_glob(key)}=*"):
             return True
         if self.root.has_entries():
             raise Refused("no_input_files", f"{self.root} has no subfolder named {key}=VALUE")
@@ -114,7 +119,8 @@ class FileSet:
         Spark's binary source opens a file several times as fast as its text source. But it does
         not decompress, and on a store it costs one more request per file.
         """
-        is_plain = (self.name_filter or self.glob).endswith((CSV.extension, JSON.extension))
+        names = self.name_filter or "".join(self.globs[:1])
+        is_plain = names.endswith((CSV.extension, JSON.extension))
         if not is_plain or self.root.bucket is not None:
             return self.lines(wholetext=True)
         files = self.load(self.spark.read.format("binaryFile"))
@@ -122,27 +128,43 @@ class FileSet:
         text = F.col("content").cast("string").alias("value")
         return self.with_paths(files.select(text, *subfolders))
 
-    def split_by_size(self, limit: int, **line_options) -> tuple[DataFrame, DataFrame | None]:
-        """Whole texts of the files up to ``limit`` bytes, and lines of any larger ones."""
-        is_large, texts = _is_larger(limit), self.whole_texts()
-        if texts.where(is_large).rdd.getNumPartitions() == 0:
-            return texts, None
-        return texts.where(~is_large), self.lines(**line_options).where(is_large)
-
-    def large_files(self, limit: int) -> DataFrame:
-        """One row per file over ``limit`` bytes: its subfolder columns, path and ``length``."""
-        files = self.load(self.spark.read.format("binaryFile")).where(_is_larger(limit))
-        return self.with_paths(files).drop("path", "modificationTime", "content")
+    def large_files(self, scan: DataFrame, limit: int) -> LargeFiles | None:
+        """The files of one of our scans that are to be read by range; ``None`` if none are.
 
-    def opener(self) -> Callable[[str], LargeFile]:
-        """A function that tasks can carry, from a relative path to that file."""
-        return partial(LargeFile, *task_filesystem(self.root))
-
-
-def _is_larger(limit: int) -> Column:
+        They are those with over ``limit`` bytes of text, provided that tasks can open them.
+        """
+        if self.longest_text <= limit or scan.where(is_larger(limit)).rdd.getNumPartitions() == 0:
+            return None
+        if not tasks_can_open(self.root):
+            log.warning("only Hadoop can open %s, so its large files are read whole", self.root)
+            return None
+        listed = self.load(self.spark.read.format("binaryFile")).where(is_larger(limit))
+        subfolders = map(named, listed.columns[listed.columns.index("content") + 1 :])
+        is_compressed = F.col("path").rlike(COMPRESSED)
+        whole = self.with_paths(listed).select(
+            F.struct(*subfolders, FILE_PATH).alias("file"),
+            F.lit(0).cast("long").alias("start"),
+            F.when(is_compressed, UNKNOWN_END).otherwise(F.col("length")).alias("end"),
+        )
+        sizes = F.sum(F.when(is_compressed, 0).otherwise(F.col("length"))), F.count_if(is_compressed)
+        n_bytes, n_compressed = listed.agg(*sizes).first()
+        block = max(limit // 8, 4)
+        largest_split = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        split = min(largest_split, max(block, math.ceil(n_bytes / cores(self.spark))))
+        open_file = partial(SourceFile, *task_filesystem(self.root), block)
+        return LargeFiles(whole, open_file, split, math.ceil(n_bytes / split) + n_compressed)
+
+
+def whole_text_limit(spark: SparkSession) -> int:
+    return min(WHOLE_TEXT_BYTES, task_memory(spark) // _MEMORY_HEADROOM)
+
+
+def is_larger(limit: int) -> Column:
+    """In a scan, whether a file has over ``limit`` bytes of text, and a codec that tasks have."""
     name = F.col("_metadata.file_name")
-    ratio = F.when(name.rlike(_HADOOP_CODECS), 0).when(name.rlike(COMPRESSED), _COMPRESSION_RATIO)
-    return F.col("_metadata.file_size") * ratio.otherwise(1) > limit
+    ratio = F.when(name.rlike(COMPRESSED), patterns.COMPRESSION_RATIO)
+    ratio = ratio.when(name.rlike(r"\.(?:deflate|lz4|snappy)\z"), 0).otherwise(1)
+    return F.col("_metadata.file_size") * ratio > limit
 
 
 def select_files(
@@ -160,7 +182,8 @@ def select_files(
     if name_filter is not None:
         if not location.is_folder():
             raise Refused("missing_source", f"{location} is not a folder")
-        return FileSet(location, escape_glob(location.uri), name_filter=name_filter)
+        root = current_folder(location)
+        return FileSet(root, (escape_glob(root.uri),), None, name_filter, has_folder_columns=True)
     if "*" in location.uri:
         pattern = location.uri + extension if location.uri.endswith("*") else location.uri
         cut = pattern.rindex("/", 0, pattern.index("*")) + 1
@@ -178,25 +201,35 @@ def select_files(
 
 
 def _single(file: Location) -> FileSet:
-    return FileSet(file.parent, escape_glob(file.uri), is_empty=is_hidden_name(file.name))
+    return FileSet(file.parent, () if is_hidden_name(file.name) else (escape_glob(file.uri),))
 
 
 def _matches(root: Location, pattern: str, file_format: Format) -> FileSet:
-    names = pattern.split("/")
-    folder = escape_glob(root.uri.rstrip("/"))
-    levels = [_visible_glob(name) for name in names]
-    glob = "/".join([folder, *levels])
-    if not root.has_match(*levels):
-        return FileSet(root, glob, is_empty=True)
-    # Given a flat folder, Spark lists it once; given a glob, it also looks up every match.
-    is_one_folder = len(names) == 1 and not is_hidden_name(root.name)
-    if is_one_folder and root.count_matches(f"{folder}/{_ENTERED_FOLDERS}/*") == 0:
-        return FileSet(root, escape_glob(root.uri), name_filter=levels[0])
-    if root.count_matches(f"{glob}/*") == 0:
-        return FileSet(root, glob)
-    one_level_down = "(/[^_./][^/]*)?" if file_format is CUSTOM else ""
+    root, names = current_folder(root), pattern.split("/")
+    start, last = escape_glob(root.uri.rstrip("/")) + "/", _visible_glob(names[-1])
+    enters_folders = file_format is CUSTOM
     depth = "/".join(["[^/]+"] * len(names))
-    return FileSet(root, glob, wanted=rf"\A{depth}{one_level_down}\z")
+    wanted = rf"\A{depth}{'(/[^_./][^/]*)?' * enters_folders}\z"
+    found = patterns.expand(root, names)
+    if found is None:
+        glob = start + "/".join(map(_visible_glob, names))
+        is_empty = not tasks_can_open(root) and root.count_matches(glob) == 0
+        return FileSet(root, () if is_empty else (glob,), wanted)
+
+    found = [each for each in found if each.has_files or enters_folders]
+    has_folders = any(each.has_folders for each in found)
+    if has_folders and enters_folders:
+        return FileSet(root, tuple(start + escape_glob(f.folder) + last for f in found), wanted)
+
+    def glob_for(match: patterns.FolderMatch) -> str:
+        # Given a flat folder, Spark lists it once; given a glob, it also looks up every match.
+        folder = start + escape_glob(match.folder)
+        is_hidden = is_hidden_name(folder.split("/")[-2])
+        return folder if match.is_flat and not is_hidden else folder + last
+
+    longest = max((each.longest_text for each in found), default=0)
+    globs = tuple(map(glob_for, found))
+    return FileSet(root, globs, wanted if has_folders else None, last, longest_text=longest)
 
 
 def _visible_glob(name: str) -> str:

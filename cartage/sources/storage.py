@@ -1,7 +1,6 @@
 """Files and folders on any filesystem that the session's Hadoop settings can reach.
 
-Everything here is a call about one path or one pattern. Rows and file contents never pass
-through it.
+Everything here is a call about one path or one pattern. No data passes through it.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ OBJECT_STORE_SCHEMES = ("s3a", "s3", "gs", "oss", "wasb", "wasbs")
 
 _NO_SUCH_BUCKET = ("FileNotFoundException", "UnknownStoreException")
 
-# How many entries of a folder are tried one by one before a glob lists all of them.
-_FIRST_ENTRIES = 64
-
 
 def escape_glob(text: str) -> str:
     """Make Spark and Hadoop take every character of a path literally."""
@@ -117,30 +113,19 @@ class Location:
         matches = self._fs.globStatus(self._new_path(glob))
         return 0 if matches is None else len(matches)
 
-    def has_match(self, *globs: str) -> bool:
-        """Whether any path below here matches ``globs``, which are Hadoop globs, one per level.
+    def entries(self, at_most: int) -> list[tuple[str, bool, int]] | None:
+        """Each entry's name, whether it is a folder, and its size; ``None`` if there are more.
 
-        Usually one of the first entries does. A store or HDFS then sends one page of each
-        level's listing, however many files there are.
+        A store or HDFS sends one page of the listing for that, however many entries there are.
         """
-        found = self
-        for glob in globs:
-            found = found._early_match(glob)
-            if found is None:
-                return self.count_matches("/".join([escape_glob(self.uri.rstrip("/")), *globs])) > 0
-        return True
-
-    def _early_match(self, glob: str) -> Location | None:
         if not self.is_folder():
-            return None
-        name_filter = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
-        entries = self._fs.listStatusIterator(self._path)
-        for _ in range(_FIRST_ENTRIES):
-            if not entries.hasNext():
-                break
-            if name_filter.accept(path := entries.next().getPath()):
-                return self._nearby(path)
-        return None
+            return []
+        listing, found = self._fs.listStatusIterator(self._path), []
+        while listing.hasNext():
+            if len(found) == at_most:
+                return None
+            found.append(listing.next())
+        return [(each.getPath().getName(), each.isDirectory(), each.getLen()) for each in found]
 
     def matching_names(self, glob: str) -> list[str]:
         """The names of a glob's matches. Meant for globs with only a few."""
@@ -186,6 +171,28 @@ class Location:
             first = after
         return False
 
+    def is_among(self, file_uris: Sequence[str]) -> bool:
+        """Whether this is one of the files, named by sorted URIs as Spark reports them."""
+        uri = self._path.toUri()
+        spelled = f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+        at = bisect_left(file_uris, spelled)
+        return at < len(file_uris) and file_uris[at] == spelled
+
+    def create_note(self, text: str) -> None:
+        """Make a small file of our own. It fails if the path is taken."""
+        stream = self._fs.create(self._path, False)
+        stream.write(text.encode())
+        stream.close()
+
+    def read_note(self) -> str:
+        if not self.is_file():
+            raise FileNotFoundError(self.uri)
+        stream = self._fs.open(self._path)
+        try:
+            return stream.readAllBytes().decode(errors="replace")
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
@@ -194,20 +201,34 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def move_files(self, target: Location, extension: str) -> None:
+        """Move the files of this folder, if there is one, to another with another extension."""
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            path = status.getPath()
+            name = path.getName().rpartition(".")[0] + extension
+            if not self._fs.rename(path, self._new_path(target._path, name)):
+                raise OSError(f"could not move {name} to {target}")
 
-class WorkFolder(Location):
-    """A hidden folder with a new name beside ``neighbour``: the only kind we ever delete."""
 
-    def __init__(self, neighbour: Location, purpose: str):
-        if neighbour.parent is None:
-            raise ValueError(f"{neighbour} has no parent folder to work in")
-        name = f".{neighbour.name}.{purpose}-{os.urandom(8).hex()}"
-        super().__init__(neighbour.spark, (neighbour.parent / name).uri)
+class NewFolder(Location):
+    """A folder with a name that nothing else has, in ``parent``: the only kind we ever delete."""
+
+    def __init__(self, parent: Location, label: str):
+        vars(self).update(vars(parent / f"{label}-{os.urandom(8).hex()}"))
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
 
+class WorkFolder(NewFolder):
+    """A hidden :class:`NewFolder` beside ``neighbour``."""
+
+    def __init__(self, neighbour: Location, purpose: str):
+        if (parent := neighbour.parent) is None:
+            raise ValueError(f"{neighbour} has no parent folder to work in")
+        super().__init__(parent, f".{neighbour.name}.{purpose}")
+
+
 def is_within(uri: str, folder_uri: str) -> bool:
     """Whether ``uri`` equals or lies under ``folder_uri``; ``/a/bc`` is not under ``/a/b``."""
     return f"{uri}/".startswith(f"{folder_uri.rstrip('/')}/")

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass, field
 
+from pyarrow import ArrowException
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -99,3 +100,12 @@ def task_filesystem(location: Location) -> tuple[arrow_fs.FileSystem, str]:
     if uri.startswith("s3a://"):
         return s3_client(location.spark, location.bucket), uri.removeprefix("s3a://").rstrip("/")
     return arrow_fs.FileSystem.from_uri(uri)
+
+
+def tasks_can_open(location: Location) -> bool:
+    """False for a filesystem, or a provider of keys, that Hadoop knows and Arrow does not."""
+    try:
+        task_filesystem(location)
+    except (Refused, OSError, ArrowException):
+        return False
+    return True

@@ -10,7 +10,8 @@ from cartage.functions.paths import has_hidden_name, scanned_path
 from cartage.session import materialize_counting
 from cartage.sources.lines import PLACE, SPLIT, number_lines
 from cartage.sources.listing import list_files
-from cartage.sources.selection import FILE_PATH, listing_settings
+from cartage.sources.ranges import FILE_PATH
+from cartage.sources.selection import listing_settings
 from cartage.sources.storage import Location, escape_glob
 from cartage.streaming.batches import file_stream, read_batches, start, write_batch
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartage.session import settings
+from cartage.sources import selection
 from cartage.testing import FolderStore
 from tests.support import awkward
 
@@ -46,6 +47,12 @@ def tiny_splits(spark):
         yield
 
 
+@pytest.fixture
+def tiny_memory(monkeypatch):
+    """Make texts of over 64 bytes be read by range, in blocks of 8 bytes, as huge ones would."""
+    monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", 64)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

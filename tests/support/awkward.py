@@ -126,6 +126,7 @@ SCHEMAS = {
     "csv_files": _FILE,
     "text_files": _FILE,
     "large_csv": [("piece_id", _LONG), ("content", _TEXT)],
+    "large_json": [("piece_id", _LONG), ("file_name", _TEXT), ("content", _TEXT)],
     "file_listing": [
         ("path", _TEXT),
         ("size_bytes", _LONG),
@@ -168,6 +169,11 @@ def all_tables(seed=0):
         "csv_files": _files(draw, CSV_FILES, ".csv", extra_folder="sheets/"),
         "text_files": _files(draw, TEXT_FILES, ".txt"),
         "large_csv": _pieces(draw),
+        "large_json": [
+            (100 * start - n, f"a [{n}].json", text[start : start + 7])
+            for n, text in enumerate(JSON_FILES)
+            for start in range(0, len(text) + 1, 7)
+        ],
         "file_listing": listing,
         "transfer_requests": random_requests(draw, listing, 300),
         "store_buckets": [("one", TIMES[2]), ("two", TIMES[2])],

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cartage import BACKSLASH, CORRUPT_RECORD, SPREADSHEET, read, rejected_records, transfer
 from cartage.command import main
-from cartage.formats import CSV
-from cartage.sources.csv_files import read_csv, string_columns
-from cartage.sources.selection import FILE_PATH, select_files
+from cartage.operators import transfer as transfers
+from cartage.session import settings
+from cartage.sources import selection
+from cartage.sources.csv_files import string_columns
 from tests.support import grammar
 from tests.support.tables import assert_same_rows, bag, write_files, written_lines
 
@@ -39,34 +40,75 @@ def test_records_and_fields_follow_the_grammar(spark, dialect):
     assert_same_rows(found.select("n", "place", *parts), wanted)
 
 
-def read_in_splits(spark, tmp_path, texts, dialect, header):
-    """Read the texts as files too large for memory; also return the rows they should give."""
+@pytest.fixture
+def in_splits(spark, monkeypatch):
+    """Make files of over 20 bytes too large for memory, and split them as large ones would be."""
+    monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", 20)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        yield
+
+
+def read_numbered(spark, tmp_path, texts, dialect, header):
+    """Read the texts as files; also return the rows they should give."""
     files = {f"{n}.csv": text for n, text in enumerate(texts)}
-    selected = select_files(spark, CSV, write_files(tmp_path, files))
-    rows = read_csv(selected, string_columns(3), True, dialect, header, False, whole_file_bytes=20)
+    options = {"dialect": dialect, "header": header, "path_column": "path", "number_column": "no"}
+    rows = read(spark, "csv", write_files(tmp_path, files), schema=string_columns(3), **options)
     wanted = [
-        (*(field or None for field in [*fields, "", ""][:3]), path, len(fields) == 3)
+        (*(field or None for field in [*fields, "", ""][:3]), path, no, len(fields) == 3)
         for path, text in files.items()
-        for fields, _ in grammar.csv_records(text, dialect is SPREADSHEET)[header:]
+        for no, (fields, _) in enumerate(grammar.csv_records(text, dialect is SPREADSHEET)[header:], 1)
     ]
-    return rows.select("_c0", "_c1", "_c2", FILE_PATH, F.col(CORRUPT_RECORD).isNull()), wanted
+    return rows.select("_c0", "_c1", "_c2", "path", "no", F.col(CORRUPT_RECORD).isNull()), wanted
 
 
 @DIALECTS
 @pytest.mark.parametrize("header", [False, True])
-def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, tiny_splits, dialect, header):
+def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, in_splits, dialect, header):
     long_field = 'a,"' + "one field\r\n\n" * 30 + '",c\nd,e,f'
     texts = [*random_texts(25, 150), long_field, 'a,"open\r\n' * 9, "\ufeffa,b,c\n" * 9 + "\r"]
-    assert_same_rows(*read_in_splits(spark, tmp_path, texts, dialect, header))
+    assert_same_rows(*read_numbered(spark, tmp_path, texts, dialect, header))
 
 
-def test_a_large_file_of_one_line_records_is_not_shuffled(spark, tmp_path, tiny_splits):
-    texts = random_texts(8, 150, ["a", ",", ',"x,y",', "\n", "\r\n", "\r"])
-    assert_same_rows(*read_in_splits(spark, tmp_path / "any", texts, BACKSLASH, False))
-    ended = [f"\ufeff{text}\n" for text in texts]
-    found, wanted = read_in_splits(spark, tmp_path / "ended", ended, BACKSLASH, False)
+def test_a_large_file_is_shared_by_tasks_and_no_record_is_shuffled(spark, tmp_path, in_splits):
+    texts = random_texts(4, 150, ["a", ",", ',"x,y",', ',"x\n",', "\n", "\r\n", "\r"])
+    texts += [f"﻿{text}\n" for text in texts]
+    found, wanted = read_numbered(spark, tmp_path, texts, BACKSLASH, False)
     assert_same_rows(found, wanted)
-    assert all(path.endswith(".csv") for path in found.inputFiles())
+    tasks = found.select("path", F.spark_partition_id()).distinct().groupBy("path").count()
+    assert tasks.agg(F.max("count")).first()[0] > 2
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" not in plan.partition("MapInArrow")[0]
+
+
+def test_a_copy_passes_records_on_without_changing_a_value(spark, tmp_path):
+    texts = [*random_texts(150, 30), '﻿﻿a,b', 'a,"open\\', "a,b\r", '"kept","as is"\n']
+    source = write_files(tmp_path / "in", {f"{n}.csv": text for n, text in enumerate(texts)})
+    destination, options = tmp_path / "out", {"schema": string_columns(2)}
+    transfer(spark, "csv", source, str(destination), read_options=options)
+    records = [each for text in texts for each in grammar.csv_records_with_text(text)]
+    parts = (part.read_bytes().decode() for part in destination.glob("*.csv"))
+    copied = [fields for part in parts for fields, _ in grammar.csv_records(part)]
+    assert_same_rows(copied, [fields for fields, *_ in records if len(fields) == 2])
+    assert '"kept","as is"' in written_lines(destination)
+    assert_same_rows(
+        rejected_records(spark, f"{destination}/_rejected").select("record", "n_fields"),
+        [(text, len(fields)) for fields, _, text in records if len(fields) != 2],
+    )
+    assert sorted(each.name for each in tmp_path.iterdir()) == ["in", "out"]
+
+
+def test_no_guessed_width_is_written_where_readers_would_see_it(spark, store, tmp_path, monkeypatch):
+    widths, write = [], transfers.write
+
+    def recording(rows, *arguments, **options):
+        widths.append(sum(name.startswith("_c") and name != CORRUPT_RECORD for name in rows.columns))
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(transfers, "write", recording)
+    monkeypatch.delattr(transfers, "commit")
+    source = write_files(tmp_path / "in", {"a.csv": "a,b\n" * 300 + "c,d,e\n" * 10_000})
+    result = transfer(spark, "csv", source, f"{store.new_bucket('intake')}/out").result
+    assert (widths, result.rows_written, result.rows_rejected) == ([3], 10_000, 300)
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -81,16 +123,14 @@ def test_the_usual_width_wins_over_the_first_record(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [['a,b,"open', 'a,b,"open\n'], ["a,b,c\r", "a,b,c\r\n"]])
-def test_the_end_of_a_compressed_file_is_read_alike_at_every_size(spark, tmp_path, texts):
+def test_the_end_of_a_compressed_file_is_read_alike_at_every_size(spark, tmp_path, monkeypatch, texts):
     files = {
         f"{n}.csv.gz": gzip.compress(f"x,y,z\n{text}".encode()) for n, text in enumerate(texts)
     }
-    selected = select_files(spark, CSV, write_files(tmp_path, files), "*.csv.gz")
-    whole, by_line = (
-        read_csv(selected, string_columns(3), True, BACKSLASH, False, False, limit).select("_c2")
-        for limit in (10**6, 1)
-    )
-    assert bag(by_line) == bag(whole) and len(bag(whole)) == 3
+    folder, options = write_files(tmp_path, files), {"name_filter": "*.gz", "columns": ["_c2"]}
+    whole = bag(read(spark, "csv", folder, **options))
+    monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", 1)
+    assert bag(read(spark, "csv", folder, **options)) == whole and len(whole) == 3
 
 
 @pytest.mark.parametrize("order", [1, -1])

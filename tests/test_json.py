@@ -15,10 +15,7 @@ from cartage.formats import JSON
 from cartage.functions import json as json_functions
 from cartage.jobs.tables import BOOK, BOOK_KEYS
 from cartage.operators.feeds import check_lines
-from cartage.sources import json_files, streamed
-from cartage.sources.json_files import units_of_files
-from cartage.sources.json_records import RECORD, split_records
-from cartage.sources.selection import select_files
+from cartage.sources import selection
 from tests.support import grammar
 from tests.support.tables import assert_same_rows, bag, write_files, written_lines
 
@@ -72,19 +69,15 @@ def test_a_wrong_layout_flag_loses_no_text(spark, tmp_path, multiline, numbers,
     assert_same_rows(read(spark, "json", folder, multiline=multiline), rows)
 
 
-def test_files_too_large_for_memory_keep_their_records(spark, tmp_path, tiny_splits):
+def test_files_too_large_for_memory_keep_their_records(spark, tmp_path, tiny_memory):
     records = [{"n": n, "inner": {"text": "x" * n}} for n in range(30)]
     files = {
         "lines.json": "\n" * 100 + "\n".join(map(json.dumps, records)),
         "document.json": json.dumps(records, indent=2),
         "small.json": json.dumps(records[0], indent=1),
     }
-    selected = select_files(spark, JSON, write_files(tmp_path, files))
-    found = split_records(units_of_files(selected, None, whole_file_bytes=200), "value")
-    texts = [row[0] for row in found.select(F.to_json(RECORD)).collect()]
-    assert sorted(map(json.loads, texts), key=lambda each: each["n"]) == sorted(
-        records * 2 + records[:1], key=lambda each: each["n"]
-    )
+    wanted = [(each["inner"], each["n"], None) for each in records * 2 + records[:1]]
+    assert_same_rows(read(spark, "json", write_files(tmp_path, files)), wanted)
 
 
 RECORDS = [{"n": n, "text": "é]}\n" * (n % 4)} for n in range(12)]
@@ -117,22 +110,17 @@ def test_json_means_the_same_at_every_size(spark, tmp_path, monkeypatch, multili
         )
 
     in_memory = bag(read_all())
-    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 50)
-    monkeypatch.setattr(streamed, "_CHUNK_CHARS", 16)
+    monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", 50)
     assert bag(read_all()) == in_memory
     assert len({row[-2] for row in in_memory}) >= len(files) - 4
 
 
-def test_a_broken_file_too_long_for_one_value_is_carried_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 50)
-    monkeypatch.setattr(streamed, "MAX_UNIT_CHARS", 300)
+def test_a_broken_file_too_long_for_memory_is_carried_whole(spark, tmp_path, tiny_memory):
     source = write_files(tmp_path / "in", {"cut.json": SHAPES["cut_off"], "good.json": '{"n":1}'})
     result = transfer(spark, "json", source, str(tmp_path / "out"), True).result
-    carried = (json.loads(line).get(CORRUPT_RECORD) for line in written_lines(tmp_path / "out"))
-    pieces = sorted(text.split("\n", 1) for text in carried if text)
-    assert pieces[0][0] == "piece 1 of cut.json"
-    assert "".join(text for _, text in pieces) == SHAPES["cut_off"]
-    assert (result.rows_written, result.rows_carried) == (len(pieces) + 1, len(pieces))
+    copied = list(map(json.loads, written_lines(tmp_path / "out")))
+    assert copied == [{CORRUPT_RECORD: SHAPES["cut_off"]}, {"n": 1}]
+    assert (result.rows_written, result.rows_carried) == (2, 1)
 
 
 @pytest.mark.parametrize("tail", ["", "\nnoise"])
@@ -249,3 +237,51 @@ def test_a_record_that_breaks_a_trusted_schema_fails_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read(spark, "json", folder, schema="n int", trusted=True).collect()
     assert_same_rows(read(spark, "json", folder, schema="n int"), [(1, None), (None, '{"n":"x"}')])
+
+
+def test_a_copy_omits_null_members_and_changes_nothing_else(spark, tmp_path):
+    draw = random.Random(0)
+    scalars = ["null", "null", "1.50", "1E400", '":null,"', r'"\"a\":null}"', "[null]", "{}"]
+
+    def some_object(depth):
+        values = [*scalars, *([some_object(depth - 1), f"[{some_object(0)}]"] if depth else [])]
+        keys = draw.sample(["a", "null", "", r"\\", ",", "b"], draw.randint(0, 4))
+        gap = draw.choice(["", " "])
+        return f"{{{gap}" + f",{gap}".join(f'"{k}"{gap}:{gap}{draw.choice(values)}' for k in keys) + "}"
+
+    def exact(line):
+        return json.loads(line, parse_float=str)
+
+    lines = [some_object(2) for _ in range(500)]
+    hiding = '{"a":1,"a":null}'
+    source = write_files(tmp_path / "in", {"a.json": "\n".join([*lines, hiding])})
+    transfer(spark, "json", source, str(tmp_path / "out"))
+    copied = written_lines(tmp_path / "out")
+    copied.remove(hiding)
+    assert sorted(map(str, map(exact, copied))) == sorted(
+        str(without_null_members(exact(line))) for line in lines
+    )
+
+
+def test_a_copy_reports_the_schema_that_it_saw_in_passing(spark, tmp_path):
+    deep = '{"k":' * 60 + "1" + "}" * 60
+    files = {"a.json": '{"n":1,"s":{"long key to be cut":2}}\nnoise', "b.json": f'[{{"n":0.10}},{deep}]'}
+    source, tracker = write_files(tmp_path / "in", files), spark.sparkContext.statusTracker()
+    jobs_before = max(tracker.getJobIdsForGroup(), default=-1)
+    transfer(spark, "json", source, str(tmp_path / "out"), preview_rows=0)
+    assert max(tracker.getJobIdsForGroup()) == jobs_before + 1
+    assert deep in written_lines(tmp_path / "out")
+
+    report = transfer(spark, "json", source, str(tmp_path / "out"))
+    assert report.schema.simpleString() == read(spark, "json", source).schema.simpleString()
+    assert len(report.preview) == 4
+    assert ("null", "1", '{"long key to be ...', "null") in report.preview
+    assert ("null", "null", "null", "noise") in report.preview
+
+
+def test_keys_outside_a_schema_are_counted(spark, tmp_path):
+    lines = ['{"n":1}', '{"n":2,"x":null}', '{"n":3,"x":0}', '{"s":[{"a":1,"x":0}]}', '{"n":"4"}']
+    source = write_files(tmp_path / "in", {"a.json": "\n".join(lines)})
+    options = {"schema": "n int, s array<struct<a: int>>"}
+    result = transfer(spark, "json", source, str(tmp_path / "out"), read_options=options).result
+    assert (result.rows_written, result.rows_trimmed, result.rows_carried) == (5, 2, 1)

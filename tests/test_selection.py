@@ -5,6 +5,9 @@ import gzip
 import pytest
 
 from cartage import Refused, list_files, read
+from cartage.formats import TEXT
+from cartage.sources import patterns, selection
+from cartage.sources.selection import select_files
 from cartage.sources.storage import Location
 from tests.support.tables import assert_same_rows, write_files
 
@@ -91,7 +94,7 @@ def test_a_flat_folder_follows_the_same_rules(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(("folder", "path"), [("", ""), ("day/", "/*/*")])
-def test_one_glob_resolves_a_read_path(spark, tmp_path, monkeypatch, folder, path):
+def test_the_driver_makes_no_glob_to_resolve_a_read_path(spark, tmp_path, monkeypatch, folder, path):
     globs, count_matches = [], Location.count_matches
 
     def recording(location, glob):
@@ -99,17 +102,29 @@ def test_one_glob_resolves_a_read_path(spark, tmp_path, monkeypatch, folder, pat
         return count_matches(location, glob)
 
     monkeypatch.setattr(Location, "count_matches", recording)
-    root = write_files(tmp_path, {f"{folder}{number}.txt": "line" for number in range(3)})
-    assert read(spark, "text", root + path).count() == 3
-    assert len(globs) == 1
+    root = write_files(tmp_path, {f"{folder}{number}.txt": "line" for number in range(40)})
+    assert read(spark, "text", root + path).count() == 40
+    assert select_files(spark, TEXT, root + path).globs == (f"file:{root}/{folder}",)
+    assert not globs
 
 
 def test_a_match_is_found_wherever_the_listing_has_it(spark, tmp_path):
-    root = Location(spark, write_files(tmp_path, {f"{n}/{n}.txt": "line" for n in range(80)}))
-    assert all(root.has_match(f"{n}") and root.has_match("*", f"{n}.*") for n in range(80))
-    assert not root.has_match("*", "*.csv")
-    assert not root.has_match("*", "*", "*")
-    assert not (root / "absent").has_match("*")
+    root = write_files(tmp_path, {f"{n % 9}/{n}/{n}.txt": str(n) for n in range(80)})
+    assert_same_rows(read(spark, "text", f"{root}/*/*7/*"), [(str(n),) for n in range(7, 80, 10)])
+    for pattern in ("*/*/*.csv", "*/*/*/*", "*/*", "absent/*", "absent/*/*"):
+        assert select_files(spark, TEXT, f"{root}/{pattern}").is_empty
+
+
+@pytest.mark.parametrize("obstacle", ["too many folders", "only Hadoop can list"])
+def test_a_pattern_that_tasks_cannot_expand_is_left_to_spark(spark, root, monkeypatch, obstacle):
+    if obstacle == "too many folders":
+        monkeypatch.setattr(patterns, "MAX_FOLDERS", 1)
+    else:
+        for module in (patterns, selection):
+            monkeypatch.setattr(module, "tasks_can_open", lambda _: False)
+    selected = ["sub/c.txt", "folder.txt/e.txt", "s3a/h.txt"]
+    assert_same_rows(read(spark, "text", f"{root}/*/*"), [(each,) for each in selected])
+    assert read(spark, "text", f"{root}/z*/*").isEmpty()
 
 
 @pytest.mark.parametrize("ending", ["", ".gz"])

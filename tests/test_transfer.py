@@ -170,6 +170,24 @@ def test_a_tree_is_migrated_folder_by_folder_and_can_be_rerun(spark, tmp_path):
         migrate_tree(spark, source, f"{source}/copy", formats)
 
 
+def test_a_tree_of_any_depth_and_any_keys_replaces_an_upload_last(spark, store, tmp_path):
+    deep = "/".join(f"level {n} of forty é" for n in range(40))
+    lines = '{"source_folder":1}\n{"_corrupt_record":"data"}\n{"a":1,"_corrupt_record":2}\nnoise'
+    source = write_files(tmp_path / "in", {f"{deep}/a/x.json": lines, f"{deep}/b/x.json": "{}"})
+    destination, formats = f"{store.new_bucket('intake')}/tree", {".json": "json"}
+    wanted = [(f"{deep}/a", "json", 1, 0, 3, 1), (f"{deep}/b", "json", 1, 0, 1, 0)]
+    assert_same_rows(migrate_tree(spark, source, destination, formats), wanted)
+    datasets = read(spark, "parquet", f"{destination}/_datasets", columns=["folder"])
+    assert_same_rows(datasets, [row[:1] for row in wanted])
+
+    before = snapshot(tmp_path / "store")
+    # Deliberately not gzip.
+    write_files(source, {"broken.gz": "x"})
+    with pytest.raises(WriteFailed):
+        migrate_tree(spark, source, destination, formats)
+    assert snapshot(tmp_path / "store") == before
+
+
 def test_a_failed_write_keeps_the_old_destination_and_can_be_rerun(spark, source, tmp_path):
     destination = write_files(tmp_path / "out" / "lines", {"part-old.txt": "old\n"})
     before = snapshot(tmp_path / "out")

@@ -212,7 +212,24 @@ def test_keeping_only_the_last_version_bounds_the_history(spark, tmp_path):
         )
     assert written_lines(tmp_path / "out") == ["d"]
     assert written_lines(report.displaced.removeprefix("file:")) == ["c"]
-    assert [each.name for each in (tmp_path / ".out.replaced").iterdir()] == ["previous"]
+    assert sorted(map(written_lines, (tmp_path / ".out.replaced").iterdir())) == [["b"], ["c"]]
+
+
+def test_the_last_version_survives_a_failure_and_can_be_copied_back(spark, tmp_path):
+    destination, options = str(tmp_path / "out"), {"keep_replaced": "last"}
+    _, older, last = (
+        write(spark.sql(f"SELECT '{each}'"), "text", destination, **options).displaced for each in "abc"
+    )
+    before = snapshot(tmp_path)
+    with pytest.raises(Refused, match="destroys_source"):
+        transfer(spark, "text", older, destination, **options)
+    assert snapshot(tmp_path) == before
+    for _ in range(2):
+        with pytest.raises(WriteFailed):
+            write(spark.sql("SELECT string(raise_error('stop'))"), "text", destination, **options)
+    displaced = transfer(spark, "text", last, destination, **options).result.displaced
+    assert written_lines(destination) == ["b"]
+    assert written_lines(displaced.removeprefix("file:")) == ["c"]
 
 
 def test_the_next_write_repairs_a_stop_between_the_renames(spark, tmp_path):
