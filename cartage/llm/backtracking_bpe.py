@@ -6,14 +6,14 @@ longest token that an Aho-Corasick automaton finds at each place, tries shorter
 not compatible with the last, and steps back where none is. A place is given up at most once,
 which makes the time linear in the length of a word.
 
-Documents are encoded where they are scanned, without a shuffle, and a task encodes each
-distinct word once. Decoding gathers the tokens' bytes through a table of offsets.
+Documents are encoded where they are scanned, without a shuffle, and a worker encodes a frequent
+word only once. Decoding gathers the tokens' bytes through a table of offsets.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from cartage.functions.columns import named
 from cartage.llm.batches import (
@@ -44,9 +44,11 @@ from cartage.llm.batches import (
 # A word's last symbol is written this far up in Unicode, so that it is a letter of its own.
 _WORD_END = 0x10000
 _NO_TOKEN = -1
+# Leads a special token among a word's pieces. No other piece holds a space.
+_SPECIAL = " "
 
 _PAIR_TABLE_SIZE = 1 << 18
-_CHUNK_BYTES = 2 * CHUNK_BYTES
+_CHUNK_BYTES = 4 << 20
 _SPACE = re.compile(rb"\s")
 
 
@@ -133,7 +135,8 @@ class WordBpe:
         text = Path(path).read_text(encoding="utf-8")
         described, library = json.loads(text), Tokenizer.from_str(text)
         _check_supported(described, library)
-        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self._normalizer = library.normalizer or normalizers.Sequence([])
+        self._pre_tokenizer = library.pre_tokenizer
         model = described["model"]
 
         def spelled(token: str) -> str:
@@ -157,26 +160,44 @@ class WordBpe:
         self._bytes = np.frombuffer(b"".join(spellings), np.uint8)
         self._offsets = offsets_of(np.fromiter(map(len, spellings), np.int64))
 
-    def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from an array of UTF-8 texts to their id lists, for use by one task."""
-        encode_words = partial(self._encode_words, self._merges.word_encoder())
-        return partial(_encode_texts, OncePerString(encode_words))
+    def __getstate__(self) -> dict:
+        """What :attr:`encode` remembers stays in its own process."""
+        return {name: value for name, value in vars(self).items() if name != "encode"}
 
-    def _encode_words(self, encode_piece: Callable[[str], list[int]], words: pa.Array) -> pa.Array:
-        ids, ends = [], [0]
-        for word in words.cast(pa.string()).to_pylist():
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from an array of UTF-8 texts to their id lists.
+
+        It remembers a bounded number of words, and of the pieces that words are split into.
+        """
+        encode_pieces = OncePerString(partial(self._encode_pieces, self._merges.word_encoder()))
+        return partial(_encode_texts, OncePerString(partial(self._encode_words, encode_pieces)))
+
+    def _encode_words(self, encode_pieces: OncePerString, words: pa.Array) -> pa.Array:
+        pieces, ends = [], [0]
+        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
             for part in self._special.split(word):
                 if part in self._special_ids:
-                    ids.append(self._special_ids[part])
-                    continue
-                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                    ids += map(self._ids.__getitem__, encode_piece(_ending_a_word(piece)))
+                    pieces.append(_SPECIAL + part)
+                else:
+                    normal = self._normalizer.normalize_str(part)
+                    pieces += [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+            ends.append(len(pieces))
+        ids = encode_pieces(pa.array(pieces, pa.string()).cast(pa.binary()))
+        return lists(ids.flatten(), list_offsets(ids)[ends])
+
+    def _encode_pieces(self, encode_word: Callable[[str], list[int]], pieces: pa.Array) -> pa.Array:
+        ids, ends = [], [0]
+        for piece in pieces.cast(pa.string()).to_numpy(zero_copy_only=False):
+            if piece[0] == _SPECIAL:
+                ids.append(self._special_ids[piece[1:]])
+            else:
+                ids += map(self._ids.__getitem__, encode_word(_ending_a_word(piece)))
             ends.append(len(ids))
         return lists(np.array(ids, np.int32), np.array(ends))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Per id list, the UTF-8 of its tokens as the vocabulary spells them, with spaces between."""
+        """Per id list, its tokens as the vocabulary spells them, in UTF-8 with spaces between."""
         flat, sizes = ids.flatten().fill_null(-1).to_numpy(), np.diff(self._offsets)
         is_known = (flat >= 0) & (flat < len(sizes)) & (sizes.take(flat, mode="clip") > 0)
         tokens = pack(self._bytes, self._offsets).take(flat[is_known])
@@ -222,12 +243,9 @@ def _encode_texts(encode_words: OncePerString, texts: pa.Array) -> pa.Array:
 def _encoded(docs: DataFrame, bpe: WordBpe, id_column: str, text_column: str, decodes: bool):
     # A vocabulary has a fixed size of some megabytes, and a worker keeps it from task to task.
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-    encoders = []
 
     def of_chunk(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(shared.value.encoder())
-        columns = {"token_ids": encoders[0](texts)}
+        columns = {"token_ids": shared.value.encode(texts)}
         if decodes:
             columns["decoded_text"] = shared.value.decode(columns["token_ids"]).view(pa.string())
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,14 +36,14 @@ def expected(library, text):
 
 
 def assert_like_the_library(bpe, library, texts):
-    ids = bpe.encoder()(pa.array([text.encode() for text in texts], pa.binary()))
+    ids = bpe.encode(pa.array([text.encode() for text in texts], pa.binary()))
     found = list(zip(ids.to_pylist(), bpe.decode(ids).cast(pa.string()).to_pylist()))
     assert found == [expected(library, text) for text in texts]
 
 
 def merged_one_by_one(word, merges):
-    tokens = list(word)
-    while found := [(merges.index(p), at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in merges]:
+    tokens, ranks = list(word), {pair: rank for rank, pair in enumerate(merges)}
+    while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]:
         _, at = min(found)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens
@@ -98,7 +99,8 @@ def test_odd_rows(spark, bpe, library):
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark, bpe, library):
-    ids = spark.sql("VALUES (1, array(320, NULL, -1, 99999, 49407)), (2, NULL) AS t(doc_id, token_ids)")
+    ids = spark.sql("VALUES (1, array(320, NULL, -1, 99999, 49407)), (2, NULL)")
+    ids = ids.toDF("doc_id", "token_ids")
     assert_same_rows(decode(ids, bpe), [(1, "a</w> <|endoftext|>"), (2, "")])
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
     assert_same_rows(encode(broken, bpe), [(1, expected(library, "a�")[0])])
