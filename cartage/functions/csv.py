@@ -72,7 +72,8 @@ class Dialect:
         """
         field = rf'(?>"{self.inside}"|[^",\r\n]*+)' if width > 1 else f'"{self.inside}"'
         is_regular = record.rlike(rf"\A(?!\ufeff){field}(?:,{field}){{{width - 1}}}+\z")
-        escaped = F.transform(self.split_fields(record), lambda v: F.regexp_replace(v, *self.escaping))
+        values = self.split_fields(record)
+        escaped = F.transform(values, lambda value: F.regexp_replace(value, *self.escaping))
         quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
         return F.when(is_regular, record).when(self.width(record) == width, quoted)
 

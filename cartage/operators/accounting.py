@@ -29,7 +29,8 @@ def account_json_files(spark: SparkSession, folder: str) -> DataFrame:
     sizes = sizes.select(F.col(FILE_PATH).alias("path"), F.col(LAYOUT).alias("layout"), "size")
     if units.index is not None:
         size = F.when(F.col("fault").isNull(), 1)
-        sizes = sizes.union(units.index.long_parts().select(F.col("file")[FILE_PATH], "layout", size))
+        parts = units.index.long_parts()
+        sizes = sizes.union(parts.select(F.col("file")[FILE_PATH], "layout", size))
     counted = sizes.groupBy("path", "layout").agg(
         F.sum("size").alias("n_records"), F.count_if(F.col("size").isNull()).alias("n_corrupt")
     )

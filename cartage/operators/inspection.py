@@ -45,7 +45,7 @@ def _paths(path: str, data_type: DataType, nullable: bool) -> Iterator[tuple[str
 
 
 def describe_json(files: DataFrame) -> DataFrame:
-    """The :func:`schema_table` of every record of the JSON texts in ``content``, however long."""
+    """The :func:`schema_table` of every record of the JSON texts in ``content``."""
     units = units_of_texts(files.select(F.col("content").alias("value")))
     return describe_shapes(shapes_of(JsonUnits(units)))
 

@@ -165,7 +165,9 @@ class _Copy:
     preview_rows: int
     before_writing: Callable[[DataFrame], None]
 
-    def decoded(self, reading: Format, writing: Format, transform: Transformation | None) -> _Copied:
+    def decoded(
+        self, reading: Format, writing: Format, transform: Transformation | None
+    ) -> _Copied:
         has_schema = self.read_options.get("schema") is not None
         is_plain_lines = reading is TEXT or reading is CUSTOM and not has_schema
         may_reject = not is_plain_lines and (reading in (CSV, JSON) or CUSTOM in (reading, writing))
@@ -175,7 +177,8 @@ class _Copy:
         shown = preview(data, self.preview_rows).collect() if self.preview_rows else []
         output = rows if transform is None else _around_corrupt_records(rows, transform)
         self.before_writing(rows)
-        return data.schema, shown, write(output, writing.name, self.target.uri, **self.write_options)
+        result = write(output, writing.name, self.target.uri, **self.write_options)
+        return data.schema, shown, result
 
     def _is_plain_overwrite(self, *allowed: str) -> bool:
         usual = {"multiline", "mode", "backup_to", "staged", "versioned", "keep_replaced", *allowed}
@@ -188,7 +191,7 @@ class _Copy:
         return self._is_plain_overwrite("expect", "split_arrays", "lossless")
 
     def can_pass_csv_on(self) -> bool:
-        """Only into a draft, which also means that no reader sees a width that was merely guessed."""
+        """Only into a draft, so that no reader sees a width that was merely guessed."""
         fields = as_struct(self.read_options.get("schema") or StructType())
         is_untyped = all(isinstance(each.dataType, StringType) for each in fields)
         staged, versioned = map(self.write_options.get, ("staged", "versioned"))
@@ -220,9 +223,11 @@ class _Copy:
         self.before_writing(records)
 
         def copy(schema: StructType, **confirm) -> _Copied:
-            result = commit(CsvRecords(records, schema), self.target, **self.write_options, **confirm)
+            output = CsvRecords(records, schema)
+            result = commit(output, self.target, **self.write_options, **confirm)
             shown = (
-                dict(zip(schema.names, cells), **{CORRUPT_RECORD: None if len(cells) == len(schema) else text})
+                dict(zip(schema.names, cells))
+                | {CORRUPT_RECORD: None if len(cells) == len(schema) else text}
                 for cells, text in first[: self.preview_rows]
             )
             marked = StructType([*schema]).add(CORRUPT_RECORD, StringType())

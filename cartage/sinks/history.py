@@ -17,7 +17,7 @@ _COMMIT = "number int, action string, version int, folder string, committed_at t
 
 
 class NewVersion:
-    """Fill ``folder`` inside a ``with`` block; it becomes the current version if the block ends well.
+    """Fill ``folder`` inside a ``with`` block; it is the current version if the block ends well.
 
     ``displaced`` is then the folder of the version before. Files that the destination held before
     it had versions stay where they are, and count as its first version.

@@ -35,7 +35,7 @@ FORMAT_OPTIONS = {
 
 
 class Counts(NamedTuple):
-    """All ``rows``, and those that were set aside, carried as corrupt, or written without some keys."""
+    """All ``rows``, and those set aside, carried as corrupt, or written without some keys."""
 
     rows: int
     rejected: int = 0

@@ -54,7 +54,8 @@ def write_sorted_file(df: DataFrame, path: str, order_by: Sequence[str]) -> Writ
             _join(_header(df.columns), parts, replacement.folder)
     finally:
         parts.discard()
-    return WriteReport("written", n_rows, displaced=replacement.displaced and replacement.displaced.uri)
+    displaced = replacement.displaced and replacement.displaced.uri
+    return WriteReport("written", n_rows, displaced=displaced)
 
 
 def _write_parts(df: DataFrame, order_by: Sequence[str], folder: Location) -> int:

@@ -82,8 +82,7 @@ class JsonLines(Output):
     def save(self, folder: Location, mode: str) -> Counts:
         rows, options = self.df.select(FILE_PATH, *_shape_and_line()), dict(_LINES_AS_THEY_ARE)
         if self._index is not None:
-            shapes = self._index.long_parts().select(F.explode("shapes").alias("shape"))
-            rows = rows.unionByName(shapes, allowMissingColumns=True)
+            rows = rows.unionByName(self._index.shapes(), allowMissingColumns=True)
             options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
         is_carried = f"line IS NOT NULL AND (shape IS NULL OR shape = '{json_text.CARRIER_SHAPE}')"
         measures = "count(line) AS lines", f"count_if({is_carried}) AS carried"
@@ -92,7 +91,8 @@ class JsonLines(Output):
         lines = self._watch.rows.where("line IS NOT NULL").withColumns(subfolders)
         with settings(folder.spark, EXACT_NAMES):
             writer = lines.select("line", *subfolders).write.options(**options)
-            writer.partitionBy(*subfolders).csv(folder.uri, "append" if mode == "append" else "overwrite")
+            writer = writer.mode("append" if mode == "append" else "overwrite")
+            writer.partitionBy(*subfolders).csv(folder.uri)
         n_lines, n_carried = self._watch.measured["lines"], self._watch.measured["carried"]
         if self._index is not None:
             n_long, n_long_carried = self._save_long_parts(folder)
@@ -104,7 +104,8 @@ class JsonLines(Output):
     def schema(self) -> StructType:
         """What :meth:`save` saw: the checked keys, then as many others as a table could have."""
         taken = {*(each.name for each in self._checked), CORRUPT_RECORD}
-        further = (f for f in self._watch.schema(lossless=False, may_cut=True) if f.name not in taken)
+        seen = self._watch.schema(lossless=False, may_cut=True)
+        further = (each for each in seen if each.name not in taken)
         return StructType([*self._checked, *further, StructField(CORRUPT_RECORD, StringType())])
 
     def _save_long_parts(self, folder: Location) -> tuple[int, int]:
@@ -140,9 +141,8 @@ class JsonLines(Output):
                 filesystem.move(draft, final)
             yield {"saved": True}
 
-        is_carrier = F.col("shapes") == F.array(F.lit(json_text.CARRIER_SHAPE))
         parts = self._index.long_parts().withColumns(subfolders)
-        parts = parts.withColumn("is_carried", F.col("fault").isNotNull() | is_carrier).drop("shapes")
+        parts = parts.withColumn("is_carried", F.expr("fault IS NOT NULL OR is_carrier"))
         saved = self._index.large.scan(parts, save, "saved boolean")
         return tuple(saved.agg(F.count("saved"), F.count_if("is_carried")).first())
 
@@ -202,7 +202,7 @@ class CsvRecords(Output):
         sorted_out = with_shared_column(self.df, "line", _csv_line(len(self._schema))).selectExpr(
             f"coalesce(line, to_json(array({FILE_PATH}, value)))", "int(line IS NULL) AS aside"
         )
-        counted = sorted_out.observe(seen, F.expr("count(*) AS rows"), F.expr("sum(aside) AS aside"))
+        counted = sorted_out.observe(seen, *map(F.expr, ("count(*) rows", "sum(aside) aside")))
         # With a file open for each folder, Spark does not sort the rows by folder.
         with settings(folder.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
             counted.write.partitionBy("aside").text(self._work.uri, compression="none")

@@ -126,7 +126,12 @@ def commit(
     manifest = None if backup_to is None else back_up(spark, destination.uri, backup_to)
 
     rejects_mode = "append" if mode in _ADDING_MODES else "overwrite"
-    with reporting_failure(destination), draft or nullcontext(), closing(output), parsing_settings(spark):
+    with (
+        reporting_failure(destination),
+        draft or nullcontext(),
+        closing(output),
+        parsing_settings(spark),
+    ):
         counts = output.save(folder, mode)
         if confirm is not None:
             confirm(counts.rows, counts.rejected)

@@ -46,12 +46,17 @@ def read_csv(
     if schema is None:
         schema = string_columns(usual_width(records, dialect))
     for text in required_texts:
-        records = records.where(_without_quoting(F.col("value")).contains(_without_quoting(F.lit(text))))
+        bare_record, bare_text = map(_without_quoting, (F.col("value"), F.lit(text)))
+        records = records.where(bare_record.contains(bare_text))
     return type_csv_records(records, schema, dialect, non_finite, header == "names")
 
 
 def csv_records(
-    files: FileSet, multiline: bool, dialect: Dialect, drop_first: bool = False, numbered: bool = False
+    files: FileSet,
+    multiline: bool,
+    dialect: Dialect,
+    drop_first: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """The text of each record in ``value``, with the columns of its file and maybe ``RECORD_NO``.
 
@@ -69,8 +74,9 @@ def csv_records(
         if not numbered:
             return batches.select(*file, F.explode(records).alias("value"))
         place = helper_name("place")
-        rows = batches.select(*file, before.alias(RECORD_NO), F.posexplode(records).alias(place, "value"))
-        return rows.withColumn(RECORD_NO, F.col(RECORD_NO).cast("long") + F.col(place) + 1).drop(place)
+        first = (before.cast("long") + 1).alias(RECORD_NO)
+        rows = batches.select(*file, first, F.posexplode(records).alias(place, "value"))
+        return rows.withColumn(RECORD_NO, F.col(RECORD_NO) + F.col(place)).drop(place)
 
     found = dialect.split_records(without_mark(F.col("value")))
     if drop_first:

@@ -54,7 +54,8 @@ def read_json(
     checked = StructType([each for each in checked if each.name not in (*kept, CORRUPT_RECORD)])
     further = []
     if infer:
-        watch = ShapeWatch(shapes_of(units, split_arrays).distinct(), F.expr("every(is_usual) AS usual"))
+        shapes = shapes_of(units, split_arrays).distinct()
+        watch = ShapeWatch(shapes, F.expr("every(is_usual) AS usual"))
         watch.evaluate()
         found = watch.schema(lossless)
         if clashes := set(kept) & set(found.names):
@@ -64,7 +65,8 @@ def read_json(
         converts_nothing = not checked and (lossless or not _spells_out(watch.schema(True), found))
         is_simple = converts_nothing and _has_ordinary_names(StructType([*further, carrier]))
         if further and is_simple and units.index is None and watch.measured["usual"]:
-            return _read_flawless_lines(files, further, kept).withColumn(roles.DETAIL, roles.detail())
+            rows = _read_flawless_lines(files, further, kept)
+            return rows.withColumn(roles.DETAIL, roles.detail())
 
     texts, text = units.texts, F.col("value")
     if required_texts:
@@ -101,7 +103,7 @@ def shapes_of(units: JsonUnits, split_arrays: bool = True) -> DataFrame:
     )
     if units.index is None:
         return shapes
-    return shapes.union(units.index.long_parts().select(F.explode("shapes"), F.lit(False)))
+    return shapes.union(units.index.shapes().select("shape", F.lit(False)))
 
 
 def _has_other_keys(text: Column, fields: list[StructField]) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from cartage.functions import json
 from cartage.functions.columns import with_shared_column
+from cartage.functions.json_text import CARRIER_SHAPE
 from cartage.session import EXACT_NAMES, materialize, settings
 from cartage.sources import json_pieces
 from cartage.sources.json_records import NOT_AN_OBJECT, WRONG_TYPE
@@ -32,12 +33,14 @@ def index_units(
 ) -> DataFrame:
     """The pieces of the spans ``units``, which also have a ``layout``. Blank units have none.
 
-    ``is_json`` and ``fault`` are the unit's verdict. The pieces that share a ``part`` are a corrupt
-    unit, some short records, or one record. If a part ``is_long``, over ``limit`` bytes, each of
-    its pieces has its ``shape``, and ``fits`` says whether its ``checked`` keys have their types.
+    ``is_json`` is the unit's verdict. The pieces that share a ``part`` are a corrupt unit, some
+    short records, or one record, and a part ``is_long`` if it has over ``limit`` bytes. A corrupt
+    unit has a ``fault``, and so has a long record whose ``checked`` keys have other types. Each
+    piece of a long record has its ``shape``; one that only holds a corrupt text ``is_carrier``.
     """
     cut = large.cut(units, json_pieces.survey_commas)
-    pieces = _enclosed(large.scan(cut, json_pieces.open_brackets, "closed long, opened array<string>"))
+    brackets = large.scan(cut, json_pieces.open_brackets, "closed long, opened array<string>")
+    pieces = _enclosed(brackets)
     starts_record = (F.col("start") == F.col("unit")) | (F.col("before") == F.array(F.lit("[")))
     pieces = _in_parts(pieces, last_cut(starts_record), limit)
 
@@ -59,11 +62,18 @@ def index_units(
     judged = judged.withColumns({name: F.bool_and(name).over(whole_unit) for name in verdicts})
     is_sound = F.col("has_records")
     judged = _in_parts(judged, F.when(is_sound, F.col("part")).otherwise(F.col("unit")), limit)
-    judged = judged.where("NOT is_blank").withColumn("fault", F.when(~is_sound, NOT_AN_OBJECT))
-    # An array that is long only for its blanks has no record to be long.
-    judged = judged.withColumn("is_long", F.expr("is_long AND coalesce(fault, shape) IS NOT NULL"))
+
+    whole_part = Window.partitionBy("file", "unit", "part")
+    fits = F.bool_and("fits").over(whole_part)
+    of_part = {
+        "fault": F.when(~is_sound, NOT_AN_OBJECT).when(~fits, WRONG_TYPE),
+        "is_carrier": F.bool_and(F.col("shape") == CARRIER_SHAPE).over(whole_part),
+        # An array that is long only for its blanks has no record to be long.
+        "is_long": F.expr("is_long AND (shape IS NOT NULL OR NOT has_records)"),
+    }
+    index = judged.where("NOT is_blank").withColumns(of_part)
     with settings(units.sparkSession, EXACT_NAMES):
-        return materialize(judged.drop("is_blank", "has_records"), "json-index")
+        return materialize(index.drop("is_blank", "has_records", "fits"), "json-index")
 
 
 def _enclosed(pieces: DataFrame) -> DataFrame:
@@ -121,14 +131,17 @@ class JsonIndex:
 
     def short_texts(self) -> DataFrame:
         """The parts that are not long. An array comes as shorter arrays of the same elements."""
-        return self.fragments(joined_pieces(self.pieces.where("NOT is_long AND fault IS NULL"), "part"))
+        pieces = self.pieces.where("NOT is_long AND fault IS NULL")
+        return self.fragments(joined_pieces(pieces, "part"))
 
     def long_parts(self) -> DataFrame:
-        """The spans of the other parts: a record with its ``shapes``, or a text with a ``fault``."""
-        fault = F.coalesce(F.max("fault"), F.when(~F.bool_and("fits"), WRONG_TYPE))
-        shapes = F.collect_set(F.when(F.col("fault").isNull(), F.col("shape")))
-        pieces = self.pieces.where("is_long OR fault IS NOT NULL")
-        return joined_pieces(pieces, "part", fault.alias("fault"), shapes.alias("shapes"))
+        """The spans of the other parts, each with its ``fault`` and whether it ``is_carrier``."""
+        verdicts = (F.max(name).alias(name) for name in ("fault", "is_carrier"))
+        return joined_pieces(self.pieces.where("is_long OR fault IS NOT NULL"), "part", *verdicts)
+
+    def shapes(self) -> DataFrame:
+        """The ``shape`` of each piece of a good long record."""
+        return self.pieces.where("is_long AND fault IS NULL").select("shape")
 
     def whole_texts(self, parts: DataFrame) -> DataFrame:
         """Add to :meth:`long_parts` their text in ``value``. Each must fit a task's memory."""
@@ -136,7 +149,7 @@ class JsonIndex:
         def read(file: SourceFile, part: dict) -> Iterator[dict]:
             yield {"value": b"".join(part_blocks(file, part))}
 
-        found = self.large.scan(parts.drop("shapes"), read, "value binary")
+        found = self.large.scan(parts, read, "value binary")
         return found.withColumn("value", F.col("value").cast("string"))
 
 

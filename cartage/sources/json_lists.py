@@ -7,7 +7,7 @@ record's other values, wherever in it they lie, and a window over the index hand
 piece. A second pass gives the elements, so none of them is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
@@ -16,7 +16,6 @@ from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, JSON
 from cartage.functions import json
 from cartage.functions.columns import as_struct, helper_name, union_all, with_shared_column
-from cartage.functions.json_text import CARRIER_SHAPE
 from cartage.session import materialize
 from cartage.sources.json_index import JsonIndex, joined_pieces, last_cut
 from cartage.sources.json_records import RECORD, split_records
@@ -75,7 +74,7 @@ def read_list(
 
 
 def _exploded(lists: DataFrame) -> DataFrame:
-    """``elements`` is a whole list, unless there are ``n_elements`` and the place of its ``first``."""
+    """``elements`` is a whole list, unless it comes with ``n_elements`` and its ``first`` place."""
     if "first" not in lists.columns:
         lists = lists.withColumns({"n_elements": F.array_size("elements"), "first": F.lit(0)})
     each = F.posexplode_outer("elements").alias("pos", "element")
@@ -90,13 +89,13 @@ def _only_text(text: Column, wanted: StructType) -> Column:
 
 def _long_lists(index: JsonIndex, key: str, wanted: StructType) -> list[DataFrame]:
     """The lists of long records, and the long texts that are corrupt or carry a corrupt one."""
-    is_carrier = F.col("shapes") == F.array(F.lit(CARRIER_SHAPE))
-    texts = index.whole_texts(index.long_parts().where(F.col("fault").isNotNull() | is_carrier))
+    texts = index.whole_texts(index.long_parts().where("fault IS NOT NULL OR is_carrier"))
     carried = json.decode_object(F.col("value"), wanted[-1:])[CORRUPT_RECORD]
     text = F.when(F.col("fault").isNull(), carried).otherwise(F.col("value"))
     no_list = F.lit(None).cast("array<variant>").alias("elements")
 
-    placed = materialize(_placed(_with_records(index, _runs(index, key, wanted)), key, wanted), "lists")
+    runs = _with_records(index, _runs(index, key, wanted))
+    placed = materialize(_placed(runs, key, wanted), "lists")
     own = F.when(F.col("begins_list"), json.member(F.col(RECORD), key))
     elements = json.elements(own.when(F.col("n_own") > 0, json.member(F.col(RECORD), _CONTINUED)))
     return [
@@ -107,9 +106,6 @@ def _long_lists(index: JsonIndex, key: str, wanted: StructType) -> list[DataFram
 
 def _runs(index: JsonIndex, key: str, wanted: StructType) -> DataFrame:
     """The long records, in runs of pieces that cut neither an element nor a wanted value."""
-    is_carrier = F.bool_and(F.col("shape") == CARRIER_SHAPE).over(_whole_record())
-    pieces = index.pieces.where("is_long AND fault IS NULL").withColumn("is_carrier", is_carrier)
-
     # The record is the top of its unit, or an element of that. The next bracket is a member's.
     around = F.col("before")
     level = F.when(F.get(around, 0) == "[", 2).otherwise(1)
@@ -117,7 +113,8 @@ def _runs(index: JsonIndex, key: str, wanted: StructType) -> DataFrame:
     as_object = F.concat(F.lit("{"), F.left(opener, F.length(opener) - 1), F.lit("0}"))
     member = F.get(F.json_object_keys(as_object), 0)
     cuts_value = member.isin(wanted.names) | (member == key) & (F.size(around) > level + 1)
-    pieces = pieces.where("NOT is_carrier").withColumn("run", last_cut(~cuts_value.eqNullSafe(True)))
+    pieces = index.pieces.where("is_long AND fault IS NULL AND NOT is_carrier")
+    pieces = pieces.withColumn("run", last_cut(~cuts_value.eqNullSafe(True)))
 
     def renamed(bracket: Column, place: Column) -> Column:
         continued = F.concat(F.lit(f'"{_CONTINUED}":'), F.right(bracket, F.lit(1)))
@@ -155,7 +152,8 @@ def _placed(runs: DataFrame, key: str, wanted: StructType) -> DataFrame:
         F.when(F.col("is_in_list"), n_continued).alias("n_continued"),
     )
     list_start = F.max(F.when(F.col("has_key"), start)).over(_whole_record())
-    n_own = F.when(start == list_start, F.col("n_begun")).when(start > list_start, F.col("n_continued"))
+    n_own = F.when(start == list_start, F.col("n_begun"))
+    n_own = n_own.when(start > list_start, F.col("n_continued"))
     latest = (
         F.last(f"value_{n}", ignorenulls=True).over(_whole_record())[0].alias(name)
         for n, name in enumerate(wanted.names)
@@ -171,5 +169,5 @@ def _placed(runs: DataFrame, key: str, wanted: StructType) -> DataFrame:
     return placed.where("n_own > 0 OR start = part AND coalesce(n_elements, 0) = 0")
 
 
-def _whole_record():
+def _whole_record() -> WindowSpec:
     return in_unit("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

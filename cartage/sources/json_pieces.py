@@ -54,7 +54,8 @@ def survey_commas(file: SourceFile, split: dict) -> Iterator[dict]:
             outermost = commas[depths == depths.min(initial=len(text))] + offset - len(escape)
             cuts.append(sorted({*outermost[:1].tolist(), *outermost[-1:].tolist()}))
         ends_inside = [n_quotes % 2 == 1, n_quotes % 2 == 0]
-        yield {"start": offset, "end": offset + len(block), "ends_inside": ends_inside, "cuts": cuts}
+        span = {"start": offset, "end": offset + len(block)}
+        yield {**span, "ends_inside": ends_inside, "cuts": cuts}
         escape = b"\\" * ((len(text) - len(text.rstrip(b"\\"))) % 2)
 
 
@@ -102,7 +103,8 @@ def fragment(file: SourceFile, piece: dict) -> Iterator[dict]:
     # The comma at a cut is left out, unless it lacks a value on this side.
     is_stray = before and body[:1] in b"]}" or after and body[-1:] in b"[{"
     closing = "".join("]" if each.endswith("[") else "}" for each in reversed(after))
-    yield {"value": b"," if is_stray else b"".join(["".join(before).encode(), body, closing.encode()])}
+    parts = [b","] if is_stray else ["".join(before).encode(), body, closing.encode()]
+    yield {"value": b"".join(parts)}
 
 
 def outline(file: SourceFile, piece: dict) -> Iterator[dict]:

@@ -100,7 +100,7 @@ def type_records(
 def type_long_records(
     parts: DataFrame, fields: Sequence[StructField]
 ) -> tuple[DataFrame, list[Column]]:
-    """:func:`type_records` for texts in ``value`` that no variant holds, but whose ``FAULT`` is known."""
+    """:func:`type_records` for texts in ``value`` that no variant holds, with a known ``FAULT``."""
     by_place = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(fields)])
     text = F.when(F.col(FAULT).isNull(), F.col("value"))
     decoded = json.decode_object(text, StructType([*fields]))

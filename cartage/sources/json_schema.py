@@ -112,7 +112,8 @@ def _path_table(shapes: DataFrame, max_keys: int | None = None) -> DataFrame:
     above = F.transform(F.sequence(F.lit(1), depth - 1), lambda n: F.slice("steps", 1, n))
     ancestry = paths.where(depth > 1).select("steps", F.explode(above).alias("ancestor"))
     opaque = paths.where(is_opaque).select(F.col("steps").alias("ancestor"))
-    return paths.join(salted_join(ancestry, opaque, ["ancestor"], "left_semi"), "steps", "left_anti")
+    hidden = salted_join(ancestry, opaque, ["ancestor"], "left_semi")
+    return paths.join(hidden, "steps", "left_anti")
 
 
 def describe_shapes(shapes: DataFrame) -> DataFrame:

@@ -151,6 +151,7 @@ def _short_lines(lines: DataFrame, large: LargeFiles, runs: DataFrame) -> Iterat
 
     if groups:
         is_own = in_file_groups(F.col("file")[FILE_PATH], groups)
-        texts = large.scan(runs.where("is_lines AND NOT is_long").where(is_own), read, "value binary")
+        short = runs.where("is_lines AND NOT is_long").where(is_own)
+        texts = large.scan(short, read, "value binary")
         cut = F.split(F.col("value").cast("string"), LINE_BREAK)
         yield texts.select("file.*", F.explode(cut).alias("value"))

@@ -146,7 +146,7 @@ class FileSet:
             F.lit(0).cast("long").alias("start"),
             F.when(is_compressed, UNKNOWN_END).otherwise(F.col("length")).alias("end"),
         )
-        sizes = F.sum(F.when(is_compressed, 0).otherwise(F.col("length"))), F.count_if(is_compressed)
+        sizes = F.sum(F.col("length") * (~is_compressed).cast("int")), F.count_if(is_compressed)
         n_bytes, n_compressed = listed.agg(*sizes).first()
         block = max(limit // 8, 4)
         largest_split = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")

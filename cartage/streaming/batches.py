@@ -55,7 +55,7 @@ def start(
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-def write_batch(df: DataFrame, file_format: str, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, file_format: str, folder: str, batch_id: int | str) -> None:
     """Give each batch a subfolder of its own, so that a replay replaces its first attempt."""
     write(df, file_format, f"{folder.rstrip('/')}/batch={batch_id}")
 

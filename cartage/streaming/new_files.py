@@ -1,27 +1,38 @@
 """A transfer that is run again and again, and copies only the files that are new each time."""
 
+import io
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.errors import Refused
 from cartage.functions.paths import has_hidden_name, scanned_path
-from cartage.session import materialize_counting
+from cartage.session import cores, materialize_counting
 from cartage.sources.lines import PLACE, SPLIT, number_lines
 from cartage.sources.listing import list_files
 from cartage.sources.ranges import FILE_PATH
 from cartage.sources.selection import listing_settings
 from cartage.sources.storage import Location, escape_glob
+from cartage.sources.store import task_filesystem
 from cartage.streaming.batches import file_stream, read_batches, start, write_batch
 
 log = logging.getLogger(__name__)
 
 COPIED_LINE = "path string, line_no bigint, value string, run_no int"
 
+_CHUNK_CHARS = 1 << 20
+
 
 def copy_new_files(
-    spark: SparkSession, source: str, destination: str, ledger: str, run_no: int
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    ledger: str,
+    run_no: int,
+    copy_hidden: bool = False,
 ) -> DataFrame:
     """Append the lines of the files under ``source`` that no earlier run has copied.
 
@@ -31,7 +42,7 @@ def copy_new_files(
 
     A file with a name in its path that starts with ``_`` or a dot is taken to be unfinished, and
     is copied once it is renamed. Such files are counted in a warning and returned, with ``path``,
-    ``size_bytes`` and ``modified_at``.
+    ``size_bytes`` and ``modified_at``. With ``copy_hidden`` they are copied like any other.
     """
     root = Location(spark, source)
     if not root.is_folder():
@@ -53,14 +64,40 @@ def copy_new_files(
             F.col("_metadata.file_block_start").alias(SPLIT),
             "value",
         )
-        start(placed, ledger, append).awaitTermination()
+        start(placed.where(~has_hidden_name(F.col(FILE_PATH))), ledger, append).awaitTermination()
     hidden = list_files(spark, source).where(has_hidden_name(F.col("path")))
     hidden, n_hidden = materialize_counting(hidden, "hidden-files", F.lit(True))
+    if n_hidden and copy_hidden:
+        _copy_hidden_files(root, hidden.select("path"), Location(spark, destination), run_no)
+        return hidden.limit(0)
     if n_hidden:
         log.warning("left %d files with hidden names in %s", n_hidden, root)
     return hidden
 
 
+def _copy_hidden_files(root: Location, paths: DataFrame, target: Location, run_no: int) -> None:
+    """Spark's sources skip these, so tasks stream them. Their finished batches are their ledger."""
+    spark, (filesystem, folder) = root.spark, task_filesystem(root)
+    batches = f"{escape_glob(target.uri)}/batch=hidden-"
+    n_batches = target.count_matches(f"{batches}*/_SUCCESS")
+    copied = spark.read.schema(COPIED_LINE).parquet(*(f"{batches}{n}" for n in range(n_batches)))
+    new = paths.join(copied.select("path").distinct(), "path", "left_anti")
+
+    def read_lines(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in stream for path in batch["path"].to_pylist()):
+            opened, first = filesystem.open_input_stream(f"{folder}/{path}"), 1
+            with io.TextIOWrapper(opened, "utf-8-sig", "replace") as text:
+                while lines := text.readlines(_CHUNK_CHARS):
+                    numbers, first = range(first, first + len(lines)), first + len(lines)
+                    columns = [path] * len(lines), numbers, [x.removesuffix("\n") for x in lines]
+                    yield pa.record_batch(list(columns), ["path", "line_no", "value"])
+
+    dealt = new.repartition(cores(spark), "path")
+    lines = dealt.mapInArrow(read_lines, "path string, line_no bigint, value string")
+    lines = lines.withColumn("run_no", F.lit(run_no))
+    write_batch(lines, "parquet", target.uri, f"hidden-{n_batches}")
+
+
 def read_copied_lines(spark: SparkSession, destination: str) -> DataFrame:
     """Everything that :func:`copy_new_files` has copied so far."""
     return read_batches(spark, "parquet", destination, COPIED_LINE)

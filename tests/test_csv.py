@@ -53,10 +53,11 @@ def read_numbered(spark, tmp_path, texts, dialect, header):
     files = {f"{n}.csv": text for n, text in enumerate(texts)}
     options = {"dialect": dialect, "header": header, "path_column": "path", "number_column": "no"}
     rows = read(spark, "csv", write_files(tmp_path, files), schema=string_columns(3), **options)
+    doubled = dialect is SPREADSHEET
     wanted = [
         (*(field or None for field in [*fields, "", ""][:3]), path, no, len(fields) == 3)
         for path, text in files.items()
-        for no, (fields, _) in enumerate(grammar.csv_records(text, dialect is SPREADSHEET)[header:], 1)
+        for no, (fields, _) in enumerate(grammar.csv_records(text, doubled)[header:], 1)
     ]
     return rows.select("_c0", "_c1", "_c2", "path", "no", F.col(CORRUPT_RECORD).isNull()), wanted
 
@@ -97,11 +98,11 @@ def test_a_copy_passes_records_on_without_changing_a_value(spark, tmp_path):
     assert sorted(each.name for each in tmp_path.iterdir()) == ["in", "out"]
 
 
-def test_no_guessed_width_is_written_where_readers_would_see_it(spark, store, tmp_path, monkeypatch):
+def test_readers_never_see_a_guessed_width(spark, store, tmp_path, monkeypatch):
     widths, write = [], transfers.write
 
     def recording(rows, *arguments, **options):
-        widths.append(sum(name.startswith("_c") and name != CORRUPT_RECORD for name in rows.columns))
+        widths.append(sum(name.removeprefix("_c").isdigit() for name in rows.columns))
         return write(rows, *arguments, **options)
 
     monkeypatch.setattr(transfers, "write", recording)
@@ -123,7 +124,9 @@ def test_the_usual_width_wins_over_the_first_record(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [['a,b,"open', 'a,b,"open\n'], ["a,b,c\r", "a,b,c\r\n"]])
-def test_the_end_of_a_compressed_file_is_read_alike_at_every_size(spark, tmp_path, monkeypatch, texts):
+def test_the_end_of_a_compressed_file_is_read_alike_at_every_size(
+    spark, tmp_path, monkeypatch, texts
+):
     files = {
         f"{n}.csv.gz": gzip.compress(f"x,y,z\n{text}".encode()) for n, text in enumerate(texts)
     }

@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartage import CORRUPT_RECORD, read, transfer, write
-from cartage.formats import JSON
 from cartage.functions import json as json_functions
 from cartage.jobs.tables import BOOK, BOOK_KEYS
 from cartage.operators.feeds import check_lines
@@ -247,7 +246,8 @@ def test_a_copy_omits_null_members_and_changes_nothing_else(spark, tmp_path):
         values = [*scalars, *([some_object(depth - 1), f"[{some_object(0)}]"] if depth else [])]
         keys = draw.sample(["a", "null", "", r"\\", ",", "b"], draw.randint(0, 4))
         gap = draw.choice(["", " "])
-        return f"{{{gap}" + f",{gap}".join(f'"{k}"{gap}:{gap}{draw.choice(values)}' for k in keys) + "}"
+        members = (f'"{key}"{gap}:{gap}{draw.choice(values)}' for key in keys)
+        return f"{{{gap}" + f",{gap}".join(members) + "}"
 
     def exact(line):
         return json.loads(line, parse_float=str)
@@ -265,7 +265,10 @@ def test_a_copy_omits_null_members_and_changes_nothing_else(spark, tmp_path):
 
 def test_a_copy_reports_the_schema_that_it_saw_in_passing(spark, tmp_path):
     deep = '{"k":' * 60 + "1" + "}" * 60
-    files = {"a.json": '{"n":1,"s":{"long key to be cut":2}}\nnoise', "b.json": f'[{{"n":0.10}},{deep}]'}
+    files = {
+        "a.json": '{"n":1,"s":{"long key to be cut":2}}\nnoise',
+        "b.json": f'[{{"n":0.10}},{deep}]',
+    }
     source, tracker = write_files(tmp_path / "in", files), spark.sparkContext.statusTracker()
     jobs_before = max(tracker.getJobIdsForGroup(), default=-1)
     transfer(spark, "json", source, str(tmp_path / "out"), preview_rows=0)

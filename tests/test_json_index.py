@@ -1,4 +1,4 @@
-"""JSON too long for one task, against Python's parser. The texts are made up and deliberately broken."""
+"""JSON too long for one task, against Python's parser, on made-up and deliberately broken texts."""
 
 import hashlib
 import json
@@ -42,7 +42,8 @@ def random_files(count):
     """Objects, arrays and lines, of which a third have one character altered."""
     draw = random.Random(count)
     for n in range(count):
-        rosters = [some_roster(draw) for _ in range(draw.randint(1, 2))] + ["{}"] * draw.randint(0, 9)
+        rosters = [some_roster(draw) for _ in range(draw.randint(1, 2))]
+        rosters += ["{}"] * draw.randint(0, 9)
         draw.shuffle(rosters)
         as_lines = "\r\n".join(each.replace("\n", "") for each in [*rosters, f"[{rosters[0]}]"])
         text = draw.choice([some_roster(draw), f" [{','.join(rosters)}]\n", as_lines])
@@ -88,7 +89,7 @@ UNITS = [unit for content in ALL_FILES.values() for unit in units_of(content)]
 def test_a_copy_holds_every_record_and_every_corrupt_text(spark, folder, tmp_path):
     def spelled(value):
         if isinstance(value, dict):
-            return str(sorted((key, spelled(each)) for key, each in value.items() if each is not None))
+            return str(sorted((k, spelled(each)) for k, each in value.items() if each is not None))
         return str(list(map(spelled, value))) if isinstance(value, list) else repr(value)
 
     result = transfer(spark, "json", folder, str(tmp_path / "out")).result
@@ -110,10 +111,11 @@ def test_a_list_gives_its_elements_with_the_values_beside_it(spark, folder):
         for pos, user in enumerate(users or []):
             wanted.append((*head, pos, [user.get("id")] if isinstance(user, dict) else None, None))
     beside = "by string, tags array<string>"
-    assert_same_rows(read_list(spark, folder, "users", element="struct<id: int>", beside=beside), wanted)
+    found = read_list(spark, folder, "users", element="struct<id: int>", beside=beside)
+    assert_same_rows(found, wanted)
 
 
-def test_counts_are_equal_at_every_size_also_at_the_limits_of_the_parser(spark, tmp_path, monkeypatch):
+def test_counts_are_equal_at_every_size_also_at_the_parsers_limits(spark, tmp_path, monkeypatch):
     def nested(levels):
         return '{"a":[0,' * (levels // 2) + "0" + ",0]}" * (levels // 2)
 
@@ -123,7 +125,8 @@ def test_counts_are_equal_at_every_size_also_at_the_limits_of_the_parser(spark,
         "too_deep": nested(1000),
         "too_long_key": '{"' + "k" * 60_000 + '":[1,2]}',
     }
-    files = {f"{name}.json": "[\n" + '{"n":1},' * 3000 + f"{last}]" for name, last in last_elements.items()}
+    start = "[\n" + '{"n":1},' * 3000
+    files = {f"{name}.json": f"{start}{last}]" for name, last in last_elements.items()}
     wanted = [(path, "document", *((0, 1) if "too" in path else (3001, 0))) for path in files]
     folder = write_files(tmp_path, files | FILES)
     for limit in (selection.WHOLE_TEXT_BYTES, 800):
@@ -163,7 +166,8 @@ def test_an_object_of_300_mebibytes_arrives_with_every_user(spark, tmp_path):
     assert report.schema["users"].dataType.elementType.names == ["id", "late", "note"]
     types = {"element": "struct<id: long, note: string>", "beside": "by string"}
     users = read_list(spark, str(tmp_path / "out"), "users", multiline=False, **types)
-    is_right = (F.col("element.note") == json.loads(note)) & F.expr("element.id = pos AND by = 'me'")
+    is_right = F.expr("element.id = pos AND by = 'me'")
+    is_right &= F.col("element.note") == json.loads(note)
     per_task = users.where(is_right).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row[1] for row in per_task) == n_users and len(per_task) > 2
 
@@ -177,8 +181,11 @@ def test_a_million_distinct_keys_are_described_and_copied(spark, tmp_path):
     assert report.result.rows_written == 20_000 and len(report.schema) < 2 * json_schema.MAX_FIELDS
 
 
-def test_a_table_keeps_a_crowded_object_whole_and_refuses_too_many_columns(spark, tmp_path, monkeypatch):
-    lines = [f'{{"by_id":{{"u{n}":{{"x":1}}}},"few":{{"a":{n}}},"c{n % 9}":0}}' for n in range(1100)]
+def test_a_crowded_object_stays_whole_and_too_many_columns_are_refused(
+    spark, tmp_path, monkeypatch
+):
+    records = ({"by_id": {f"u{n}": {"x": 1}}, "few": {"a": n}, f"c{n % 9}": 0} for n in range(1100))
+    lines = map(json.dumps, records)
     folder = write_files(tmp_path, {"a.json": "\n".join(lines)})
     rows = read(spark, "json", folder).where("few.a = 5").select("by_id", "c5")
     assert_same_rows(rows, [('{"u5":{"x":1}}', 0)])

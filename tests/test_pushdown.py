@@ -11,7 +11,9 @@ from tests.support.tables import assert_same_rows, write_files
 SCHEMA = "id int, author string, note string, day date"
 # The author is spelled plainly, with quoting or escapes, and in another field.
 FILES = {
-    "a.csv": '1,Ann,x,2025-01-01\n2,"An"n,,2024-01-01\n3,Bob,Ann,\n' + '4,Bob,"y",2025-01-01\n' * 97,
+    "a.csv": "\n".join(
+        ["1,Ann,x,2025-01-01", '2,"An"n,,2024-01-01', "3,Bob,Ann,", *['4,Bob,"y",2025-01-01'] * 97]
+    ),
     "a.json": "\n".join(
         [
             '{"id":1,"author":"Ann","note":"x","day":"2025-01-01"}',

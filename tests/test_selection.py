@@ -94,7 +94,7 @@ def test_a_flat_folder_follows_the_same_rules(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(("folder", "path"), [("", ""), ("day/", "/*/*")])
-def test_the_driver_makes_no_glob_to_resolve_a_read_path(spark, tmp_path, monkeypatch, folder, path):
+def test_a_read_path_is_resolved_without_a_glob(spark, tmp_path, monkeypatch, folder, path):
     globs, count_matches = [], Location.count_matches
 
     def recording(location, glob):

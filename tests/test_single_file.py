@@ -23,7 +23,9 @@ def records_in(file):
 def test_many_sorted_parts_become_one_file(spark, tmp_path, monkeypatch, can_seek):
     if not can_seek:
         remote = arrow_fs.SubTreeFileSystem("/", arrow_fs.LocalFileSystem())
-        monkeypatch.setattr(single_file, "task_filesystem", lambda at: (remote, at.path_in_filesystem))
+        monkeypatch.setattr(
+            single_file, "task_filesystem", lambda at: (remote, at.path_in_filesystem)
+        )
     rows = [(n % 3, text) for n, text in enumerate(TEXTS * 7)]
     table, file = spark.createDataFrame(rows, "n int, `a,b` string"), tmp_path / "new" / "all.csv"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

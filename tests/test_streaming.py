@@ -113,6 +113,13 @@ def test_new_files_are_copied_once_with_their_line_numbers(spark, tmp_path, tiny
     second = [("old/dated back", 1, "", 2), ("old/dated back", 2, "late", 2)]
     assert_same_rows(read_copied_lines(spark, destination), first + second)
 
+    for run_no in (4, 5):
+        copy_new_files(spark, str(source), destination, str(ledger), run_no, copy_hidden=True)
+        write_files(source, {"_y": "\ufeffd\r\n\re"})
+    hidden = [("_x", 1, "a", 4), (".x", 1, "b", 4), ("_temporary/x", 1, "c", 4)]
+    hidden += [("_y", n, line, 5) for n, line in enumerate(["d", "", "e"], 1)]
+    assert_same_rows(read_copied_lines(spark, destination), first + second + hidden)
+
 
 def test_copies_may_not_land_among_the_new_files(spark, tmp_path):
     with pytest.raises(Refused, match="destination_in_source"):

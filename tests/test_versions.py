@@ -1,4 +1,4 @@
-"""Versioned destinations: no failure or rollback loses a finished version, and nothing is renamed."""
+"""Versioned destinations: no failure or rollback loses a version, and nothing is renamed."""
 
 import pytest
 
@@ -81,7 +81,8 @@ def test_the_command_adopts_older_files_as_the_first_version(spark, tmp_path, ca
     destination = write_files(tmp_path / "out", {"a.csv": "old,row"})
     assert main(["rollback", destination]) == main(["restore", destination]) == 2
     assert main(["csv", source, destination, "--versioned"]) == 0
-    for command, first in ((["rollback", destination], "old"), (["restore", destination, "2"], "new")):
+    commands = {"old": ["rollback", destination], "new": ["restore", destination, "2"]}
+    for first, command in commands.items():
         assert main(command) == 0
         assert {row[0] for row in read(spark, "csv", destination).collect()} == {first}
     assert main(["history", destination]) == 0

@@ -218,7 +218,8 @@ def test_keeping_only_the_last_version_bounds_the_history(spark, tmp_path):
 def test_the_last_version_survives_a_failure_and_can_be_copied_back(spark, tmp_path):
     destination, options = str(tmp_path / "out"), {"keep_replaced": "last"}
     _, older, last = (
-        write(spark.sql(f"SELECT '{each}'"), "text", destination, **options).displaced for each in "abc"
+        write(spark.sql(f"SELECT '{line}'"), "text", destination, **options).displaced
+        for line in "abc"
     )
     before = snapshot(tmp_path)
     with pytest.raises(Refused, match="destroys_source"):
