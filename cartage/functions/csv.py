@@ -5,8 +5,9 @@ from its first line break, even one inside quotes. A copy that must not change a
 every record's own width and text, so records are cut with regular expressions instead.
 
 A field that starts with a double quote runs to its closing quote, or to the end of the text.
-A quote anywhere else is data. LF or CRLF ends a record. All repetition in the patterns is
-possessive, so they take linear time and constant stack however long a field is.
+A quote anywhere else is data. LF or CRLF ends a record. The patterns repeat their groups
+possessively, so they take linear time and constant stack however long a field is. Inside those, a
+character class repeats greedily, which never backtracks there and which Java runs much faster.
 """
 
 from dataclasses import dataclass
@@ -35,7 +36,7 @@ class Dialect:
     def split_records(self, text: Column) -> Column:
         """The records of a text, without their terminators. Empty lines are skipped."""
         quoted_field = rf'(?<![^,\n])"{self.inside}"?+'
-        record = rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++'
+        record = rf'(?:[^"\r\n]+|{quoted_field}|"|\r(?!\n))++'
         return F.regexp_extract_all(text, F.lit(record), 0)
 
     def width(self, record: Column) -> Column:
@@ -46,7 +47,7 @@ class Dialect:
 
     def raw_fields(self, record: Column) -> Column:
         """The fields of a record as they are written, with their quotes and escapes."""
-        field = F.lit(f',((?:"{self.inside}"?+)?+[^,]*+)')
+        field = F.lit(f',((?:"{self.inside}"?+)?+[^,]*)')
         as_written = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
         return F.when(record.contains('"'), as_written).otherwise(F.split(record, ","))
 
@@ -60,7 +61,8 @@ class Dialect:
 
     def _unquote(self, field: Column) -> Column:
         """Text after a closing quote is kept as it stands."""
-        unquoted = F.regexp_replace(field, rf'(?s)\A"|{self.escape}|"(.*+)', "$1$2")
+        next_step = rf'(?s)\A"|\G((?>[^"\\]*))(?:{self.escape}|"(.*)|(\\))'
+        unquoted = F.regexp_replace(field, next_step, "$1$2$3$4")
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     def as_line(self, record: Column, width: int) -> Column:
@@ -70,7 +72,7 @@ class Dialect:
         open or stray quote, a bare CR or a leading byte-order mark is quoted anew, and so is a
         lone field, which might pass for a blank line.
         """
-        field = rf'(?>"{self.inside}"|[^",\r\n]*+)' if width > 1 else f'"{self.inside}"'
+        field = rf'(?>"{self.inside}"|[^",\r\n]*)' if width > 1 else f'"{self.inside}"'
         is_regular = record.rlike(rf"\A(?!\ufeff){field}(?:,{field}){{{width - 1}}}+\z")
         values = self.split_fields(record)
         escaped = F.transform(values, lambda value: F.regexp_replace(value, *self.escaping))
@@ -85,7 +87,7 @@ class Dialect:
 
 
 # Spark's own dialect: a backslash escapes a quote or a backslash, and is data elsewhere.
-BACKSLASH = Dialect(r'(?:[^"\\]++|\\["\\]?+)*+', r'\\(["\\])', (r'["\\]', r"\\$0"))
+BACKSLASH = Dialect(r'(?:[^"\\]+|\\["\\]?+)*+', r'\\(["\\])', (r'["\\]', r"\\$0"))
 
 # RFC 4180, as spreadsheets write it: a quote is doubled and a backslash is always data.
-SPREADSHEET = Dialect(r'(?:[^"]++|"")*+', '"(")', ('"', '""'))
+SPREADSHEET = Dialect(r'(?:[^"]+|"")*+', '"(")', ('"', '""'))

@@ -9,6 +9,8 @@ Validation, inference and decoding all use one parser with one set of options. I
 and numbers of any length, 1,000 levels of nesting and keys of 50,000 characters.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,7 +28,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from cartage.functions.columns import all_of, helper_name, is_nested, with_shared_column
+from cartage.functions.columns import all_of, helper_name, is_nested
 from cartage.functions.text import without_leading_blanks
 
 # How schema_of_variant begins for each JSON type. A whole number that overflows 64 bits is
@@ -49,6 +51,7 @@ PLAIN_TYPES = (StringType, BooleanType, LongType, DoubleType)
 # that overflows a double as Infinity, in quotes.
 _LIKE_ANOTHER_TYPE = r'\A(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE][+-]?[0-9]++)?|"-?Infinity")\z)'
 
+_TEXT, _VALUES = helper_name("text"), helper_name("values")
 _UNREADABLE = "_unreadable_json"
 _MAX_DEPTH = 1000
 _STRICT = {
@@ -94,9 +97,17 @@ def parse(text: Column) -> Column:
 
 def with_parsed(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add :func:`parse` as a column that is computed once per row, in generated code."""
-    values = helper_name("values")
-    parsed = with_shared_column(df, values, _parse_sealed(text))
-    return with_shared_column(parsed, name, _unsealed(F.col(values), text)).drop(values)
+    values, value = _parsing_steps()
+    parsed = df.select("*", text.alias(_TEXT)).select("*", values).select("*", value.alias(name))
+    return parsed.drop(_TEXT, _VALUES)
+
+
+# Building an expression takes a call to the JVM per node, so the fixed ones are built once.
+@cache
+def _parsing_steps() -> tuple[Column, Column]:
+    """Generators, for the reason given in :func:`~cartage.functions.columns.with_shared_column`."""
+    values, value = _parse_sealed(F.col(_TEXT)), _unsealed(F.col(_VALUES), F.col(_TEXT))
+    return F.explode(F.array(values)).alias(_VALUES), F.explode(F.array(value))
 
 
 def decode(text: Column, schema: StructType) -> Column:

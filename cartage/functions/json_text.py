@@ -1,6 +1,6 @@
 """Reshaping texts that are known to be JSON, without decoding and so without changing a digit.
 
-All repetition in the patterns is possessive, so they take linear time however long a text is.
+The patterns repeat their groups possessively, so they take linear time however long a text is.
 """
 
 from functools import reduce
@@ -17,25 +17,25 @@ INDENTATION = r"[\r\n][ \t\r\n]*+"
 # The shape of a record that only carries a corrupt text.
 CARRIER_SHAPE = f"OBJECT<{CORRUPT_RECORD}: STRING>"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NULL_MEMBER = rf"\s*+{_STRING}\s*+:\s*+null\s*+"
 # What is kept, then null members: those that end an object, or one before another member.
 _LAST_NULLS = rf",?+{_NULL_MEMBER}(?:,{_NULL_MEMBER})*+(?=\}})"
 _UP_TO_NULLS = (
-    rf'\G((?:[^",]++|(?!{_LAST_NULLS}),|(?!{_NULL_MEMBER}){_STRING})*+)'
+    rf'\G((?:[^",]+|(?!{_LAST_NULLS}),|(?!{_NULL_MEMBER}){_STRING})*+)'
     rf"(?:{_LAST_NULLS}|(?:{_NULL_MEMBER},\s*+)++)"
 )
 
 # An object with up to this many levels of objects in it.
 _OBJECT_LEVELS = 40
 _OBJECT = reduce(
-    lambda inner, _: rf'\{{(?:[^"{{}}]++|{_STRING}|{inner})*+\}}', range(_OBJECT_LEVELS), "(?!)"
+    lambda inner, _: rf'\{{(?:[^"{{}}]+|{_STRING}|{inner})*+\}}', range(_OBJECT_LEVELS), "(?!)"
 )
 
 
 def compact(text: Column) -> Column:
     """A text on one line. One that is indented or spaced loses its blanks outside strings."""
-    packed = F.regexp_replace(text, rf'((?:{_STRING}|[^"\s]++)*+)\s*+', "$1")
+    packed = F.regexp_replace(text, rf'((?:{_STRING}|[^"\s]+)*+)\s*+', "$1")
     return F.when(has_line_break(text) | text.contains('": '), packed).otherwise(text)
 
 

@@ -223,7 +223,7 @@ class _Copy:
         self.before_writing(records)
 
         def copy(schema: StructType, **confirm) -> _Copied:
-            output = CsvRecords(records, schema)
+            output = CsvRecords(records, len(schema))
             result = commit(output, self.target, **self.write_options, **confirm)
             shown = (
                 dict(zip(schema.names, cells))

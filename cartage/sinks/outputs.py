@@ -60,7 +60,7 @@ class Output(ABC):
         """Let go of any work files."""
 
 
-def as_rejects(rows: DataFrame) -> DataFrame:
+def _as_rejects(rows: DataFrame) -> DataFrame:
     """Rows as plain data, under names that every reader of Parquet takes."""
     marker, rows = roles.column_with(rows, roles.CORRUPT), roles.as_plain_data(rows)
     if marker is None:
@@ -145,7 +145,7 @@ class TableOutput(Output):
         with settings(self.df.sparkSession, EXACT_NAMES):
             is_suspect = in_file_groups(self.path, self.groups_with_rejects)
             rows = self.df.where(is_suspect & self.is_rejected)
-            return as_rejects(rows if self.groups_with_rejects else rows.limit(0))
+            return _as_rejects(rows if self.groups_with_rejects else rows.limit(0))
 
 
 def _keeping_first_mark(lines: DataFrame) -> DataFrame:

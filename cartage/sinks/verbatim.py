@@ -21,14 +21,13 @@ from cartage.functions import json, json_text
 from cartage.functions.columns import with_shared_column
 from cartage.functions.csv import BACKSLASH
 from cartage.session import EXACT_NAMES, settings
-from cartage.sinks.outputs import Counts, Output, as_rejects
+from cartage.sinks.outputs import Counts, Output
 from cartage.sinks.staging import renames_are_cheap
-from cartage.sources.csv_files import type_csv_records
+from cartage.sources.csv_files import TOO_FEW_FIELDS, TOO_MANY_FIELDS
 from cartage.sources.json_index import part_blocks
 from cartage.sources.json_schema import ShapeWatch
 from cartage.sources.json_units import JsonUnits
 from cartage.sources.ranges import FILE_PATH, SourceFile
-from cartage.sources.reader import with_declared_columns
 from cartage.sources.storage import Location, WorkFolder, escape_glob
 from cartage.sources.store import task_filesystem
 
@@ -147,7 +146,6 @@ class JsonLines(Output):
         return tuple(saved.agg(F.count("saved"), F.count_if("is_carried")).first())
 
 
-# Building an expression takes a call to the JVM per node, so the fixed ones are built once.
 @cache
 def _each_record() -> Column:
     """Turns a unit's ``value`` and parsed ``record`` into those of each record in it.
@@ -183,7 +181,15 @@ def _shape_and_line() -> tuple[Column, Column]:
 
 @cache
 def _csv_line(width: int) -> Column:
-    return BACKSLASH.as_line(F.col("value"), width)
+    return F.explode(F.array(BACKSLASH.as_line(F.col("value"), width))).alias("line")
+
+
+@cache
+def _line_or_reject() -> tuple[Column, Column]:
+    """A record that goes ``aside`` is written as JSON, with its file and its width."""
+    line, record = F.col("line"), F.col("value")
+    reject = F.to_json(F.array(FILE_PATH, record, BACKSLASH.width(record).cast("string")))
+    return F.coalesce(line, reject), line.isNull().cast("int").alias("aside")
 
 
 class CsvRecords(Output):
@@ -193,15 +199,13 @@ class CsvRecords(Output):
     its files to the destination under new names, so this is for where renames are cheap.
     """
 
-    def __init__(self, records: DataFrame, schema: StructType):
-        self.df, self._schema = records.select(FILE_PATH, "value"), schema
+    def __init__(self, records: DataFrame, width: int):
+        self.df, self._width = records, width
         self._work: WorkFolder | None = None
 
     def save(self, folder: Location, mode: str) -> Counts:
         self._work, seen = WorkFolder(folder, "sorting"), Observation()
-        sorted_out = with_shared_column(self.df, "line", _csv_line(len(self._schema))).selectExpr(
-            f"coalesce(line, to_json(array({FILE_PATH}, value)))", "int(line IS NULL) AS aside"
-        )
+        sorted_out = self.df.select("*", _csv_line(self._width)).select(*_line_or_reject())
         counted = sorted_out.observe(seen, *map(F.expr, ("count(*) rows", "sum(aside) aside")))
         # With a file open for each folder, Spark does not sort the rows by folder.
         with settings(folder.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
@@ -215,11 +219,12 @@ class CsvRecords(Output):
     def rejected_rows(self) -> DataFrame:
         aside = self._work / "aside=1"
         lines = self._work.spark.read.text([escape_glob(aside.uri)] if aside.exists() else [])
-        records = lines.selectExpr("from_json(value, 'array<string>') AS pair").selectExpr(
-            f"pair[0] AS {FILE_PATH}", "pair[1] AS value"
+        reason = f"if(int(reject[2]) < {self._width}, '{TOO_FEW_FIELDS}', '{TOO_MANY_FIELDS}')"
+        widths = f"int(reject[2]) AS n_fields, {self._width} AS expected_fields"
+        return lines.selectExpr("from_json(value, 'array<string>') AS reject").selectExpr(
+            "reject[1] AS corrupt_record",
+            f"struct(reject[0] AS path, {reason} AS reason, {widths}) AS origin",
         )
-        typed = type_csv_records(records, self._schema, BACKSLASH)
-        return as_rejects(with_declared_columns(typed, None, with_origin=True))
 
     def close(self) -> None:
         if self._work is not None:

@@ -1,6 +1,7 @@
 """Reading CSV files without padding, cutting or trimming a record."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def read_csv(
     for text in required_texts:
         bare_record, bare_text = map(_without_quoting, (F.col("value"), F.lit(text)))
         records = records.where(bare_record.contains(bare_text))
-    return type_csv_records(records, schema, dialect, non_finite, header == "names")
+    return _typed(records, schema, dialect, non_finite, header == "names")
 
 
 def csv_records(
@@ -88,25 +89,26 @@ def csv_records(
     return exploded(texts.where(~is_larger(limit)), kept, found, F.lit(0)).unionByName(by_range)
 
 
-def type_csv_records(
-    records: DataFrame,
-    schema: StructType,
-    dialect: Dialect,
-    non_finite: bool = False,
-    drop_names: bool = False,
+def _typed(
+    records: DataFrame, schema: StructType, dialect: Dialect, non_finite: bool, drop_names: bool
 ) -> DataFrame:
     """Split and type the texts in ``value``. With ``drop_names``, headers among them go."""
     records = with_shared_column(records, FIELDS, dialect.raw_fields(F.col("value")))
     if drop_names:
         records = records.where(~_spells_names(schema, dialect))
     records = records.withColumn(roles.DETAIL, F.size(FIELDS))
-    rows = type_fields(records, "value", schema, non_finite, dialect.value)
+    rows = type_fields(records, "value", schema, non_finite, partial(_field, dialect))
     width = F.col(roles.DETAIL)
     misfit = F.when(width < len(schema), TOO_FEW_FIELDS).otherwise(TOO_MANY_FIELDS)
     reason = F.when(F.col(FAULT) == WRONG_WIDTH, misfit).otherwise(F.col(FAULT))
     return rows.withColumn(roles.DETAIL, roles.detail(reason, width, len(schema))).drop(FAULT)
 
 
+@cache
+def _field(dialect: Dialect, position: int) -> Column:
+    return dialect.value(F.get(FIELDS, position))
+
+
 def usual_width(records: DataFrame, dialect: Dialect) -> int:
     """The most frequent number of fields among all records; on a tie, the greatest."""
     width = dialect.width(F.col("value"))
@@ -120,7 +122,7 @@ def _without_quoting(text: Column) -> Column:
 def _spells_names(schema: StructType, dialect: Dialect) -> Column:
     """Whether a record begins with the column names, apart from case and underscores."""
     return all_of(
-        F.lower(F.replace(dialect.value(F.get(FIELDS, position)), F.lit("_"))).eqNullSafe(
+        F.lower(F.replace(_field(dialect, position), F.lit("_"))).eqNullSafe(
             name.replace("_", "").lower()
         )
         for position, name in enumerate(schema.names)

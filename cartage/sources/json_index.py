@@ -25,7 +25,7 @@ from cartage.session import EXACT_NAMES, materialize, settings
 from cartage.sources import json_pieces
 from cartage.sources.json_records import NOT_AN_OBJECT, WRONG_TYPE
 from cartage.sources.lines import sum_before
-from cartage.sources.ranges import LargeFiles, SourceFile, earlier, in_unit
+from cartage.sources.ranges import LargeFiles, SourceFile, in_unit
 
 
 def index_units(
@@ -84,7 +84,8 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
     depth, level, change = F.col("depth"), F.col("level"), F.size("opened") - F.col("closed")
     deepest = F.least(F.greatest(depth, depth + change, F.lit(0)), F.lit(json_pieces.TOO_DEEP))
     opened_here = F.get("opened", (level - depth + F.col("closed")).try_cast("int"))
-    still_open = F.last(opened_here, ignorenulls=True).over(earlier(in_unit("level")))
+    earlier = in_unit("level").rowsBetween(Window.unboundedPreceding, -1)
+    still_open = F.last(opened_here, ignorenulls=True).over(earlier)
     by_level = F.sort_array(F.collect_list(F.struct("level", "bracket")))
     return (
         pieces.withColumn("depth", sum_before(change, in_unit()))

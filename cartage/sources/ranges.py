@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,7 @@ FILE_PATH = helper_name("file_path")
 # The endings of the compressed files that a task can open, and Arrow's names for their codecs.
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 COMPRESSED = rf"\.(?:{'|'.join(CODECS)})\z"
+_IS_COMPRESSED = f"file.{FILE_PATH} RLIKE r'{COMPRESSED}'"
 
 # Stands for the end of a compressed file, whose size is not known.
 UNKNOWN_END = 1 << 62
@@ -149,8 +150,8 @@ class LargeFiles:
                         for values in read(file, row.to_pylist()[0]):
                             yield _extended(row.select(kept_names), values, found_fields)
 
-        split = F.when(_is_compressed(), 0).otherwise(F.expr(f"(end - 1) div {self.split_bytes}"))
-        task = F.pmod(F.hash("file") + split, F.lit(self.n_tasks)).cast("int")
+        split = f"if({_IS_COMPRESSED}, 0, (end - 1) div {self.split_bytes})"
+        task = F.expr(f"int(pmod(hash(file) + {split}, {self.n_tasks}))")
         dealt = spans.repartitionById(self.n_tasks, task).sortWithinPartitions("file", "start")
         return dealt.mapInArrow(read_spans, StructType([*kept, *found]))
 
@@ -162,31 +163,31 @@ class LargeFiles:
         ``survey`` yields at least one ``SURVEY`` for a split. The result also has ``unit``, the
         start of the span that was cut, and ``surveyed_to``, the end of the survey that cut there.
         """
-        step = F.when(_is_compressed(), UNKNOWN_END).otherwise(self.split_bytes)
-        starts = F.sequence("start", F.greatest(F.col("start"), F.col("end") - 1), step)
-        splits = spans.withColumn("unit", F.col("start")).withColumn("start", F.explode(starts))
-        splits = splits.withColumn("end", F.least(F.col("end"), F.col("start") + step))
+        step = f"if({_IS_COMPRESSED}, {UNKNOWN_END}, {self.split_bytes})"
+        splits = spans.selectExpr(
+            "* EXCEPT (start)",
+            "start AS unit",
+            f"explode(sequence(start, greatest(start, end - 1), {step})) AS start",
+        ).selectExpr("* EXCEPT (end)", f"least(end, start + {step}) AS end")
 
         # A range keeps the state "inside quotes", flips it, or forces it whatever it was. So the
         # state at a range's start is the last forced one, plus the flips since.
-        if_outside, if_inside = (F.col("ends_inside")[guess].cast("int") for guess in (0, 1))
-        flips = F.count_if(if_outside > if_inside).over(earlier(in_unit()))
-        forced = F.when(if_outside == if_inside, if_outside + F.col("flips"))
-        anchor = F.coalesce(F.last(forced, ignorenulls=True).over(earlier(in_unit())), F.lit(0))
-        cuts = F.col("cuts")[((anchor + F.col("flips")) % 2).cast("int")]
-        is_first = F.row_number().over(in_unit()) == 1
-        chosen = {
-            "cuts": F.when(is_first, F.array_union(F.array("unit"), cuts)).otherwise(cuts),
-            "surveyed_to": F.col("end"),
-            "end": F.max("end").over(Window.partitionBy("file", "unit")),
-        }
+        in_order = "PARTITION BY file, unit ORDER BY start"
+        before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        forced = "if(ends_inside[0] = ends_inside[1], int(ends_inside[0]) + flips, null)"
+        state = f"int((coalesce(last({forced}, true) {before}, 0) + flips) % 2)"
+        own_start = f"if(row_number() OVER ({in_order}) = 1, array(unit), array())"
         return (
             self.scan(splits, survey, SURVEY)
-            .withColumn("flips", flips)
-            .withColumns(chosen)
-            .withColumn("start", F.explode("cuts"))
-            .withColumn("end", F.coalesce(F.lead("start").over(in_unit()), "end"))
-            .drop("ends_inside", "cuts", "flips")
+            .selectExpr("*", f"count_if(ends_inside[0] AND NOT ends_inside[1]) {before} AS flips")
+            .selectExpr(
+                "* EXCEPT (start, end, ends_inside, cuts, flips)",
+                f"array_union({own_start}, cuts[{state}]) AS starts",
+                "end AS surveyed_to",
+                "max(end) OVER (PARTITION BY file, unit) AS stop",
+            )
+            .selectExpr("* EXCEPT (starts)", "explode(starts) AS start")
+            .selectExpr("* EXCEPT (stop)", f"coalesce(lead(start) OVER ({in_order}), stop) AS end")
         )
 
 
@@ -198,14 +199,6 @@ def _extended(row: pa.RecordBatch, values: dict, fields: pa.Schema) -> pa.Record
     return row
 
 
-def _is_compressed() -> Column:
-    return F.col("file")[FILE_PATH].rlike(COMPRESSED)
-
-
 def in_unit(*more_keys: str) -> WindowSpec:
     """The spans that were cut from one, in order."""
     return Window.partitionBy("file", "unit", *more_keys).orderBy("start")
-
-
-def earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -19,16 +19,20 @@ BAD_VALUE = "bad_value"
 FIELDS = "_fields"
 
 
+def _plain_field(position: int) -> Column:
+    return F.expr(f"nullif(get({FIELDS}, {position}), '')")
+
+
 def type_fields(
     records: DataFrame,
     text_column: str,
     schema: StructType,
     non_finite: bool = False,
-    text_of: Callable[[Column], Column] = lambda field: F.when(field != "", field),
+    text_at: Callable[[int], Column] = _plain_field,
 ) -> DataFrame:
     """Turn the array ``FIELDS`` into the columns of ``schema``, by position.
 
-    ``text_of`` gives a field's text, or null if it is empty. Each column decodes its own field,
+    ``text_at`` gives a field's text, or null if it is empty. Each column decodes its own field,
     so one that no query asks for costs nothing, and one outside a filter is decoded after it.
 
     Missing, empty and unreadable fields are null and further fields are dropped. A record that
@@ -37,7 +41,7 @@ def type_fields(
     """
     values, readable = [], []
     for position, each in enumerate(schema):
-        value = text = text_of(F.get(FIELDS, position))
+        value = text = text_at(position)
         if not isinstance(each.dataType, StringType):
             value = from_field(text, each.dataType, non_finite)
             readable.append(value.isNotNull() | text.isNull())

@@ -63,7 +63,8 @@ class FileSet:
     patterns to load. Spark descends into any folder that a glob matches, so where there are
     such folders ``wanted`` is a regular expression for the relative paths to keep. Only files
     whose names match ``name_filter`` are read. With ``has_folder_columns``, the glob is a folder
-    whose ``key=value`` subfolders become columns. No file has more text than ``longest_text``.
+    whose ``key=value`` subfolders become columns. ``longest_text`` is the estimated size of the
+    largest file's text, or infinite if that is not known.
     """
 
     root: Location
@@ -133,7 +134,10 @@ class FileSet:
 
         They are those with over ``limit`` bytes of text, provided that tasks can open them.
         """
-        if self.longest_text <= limit or scan.where(is_larger(limit)).rdd.getNumPartitions() == 0:
+        if self.longest_text <= limit:
+            return None
+        is_unknown = math.isinf(self.longest_text)
+        if is_unknown and scan.where(is_larger(limit)).rdd.getNumPartitions() == 0:
             return None
         if not tasks_can_open(self.root):
             log.warning("only Hadoop can open %s, so its large files are read whole", self.root)
