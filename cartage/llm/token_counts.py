@@ -38,8 +38,10 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 SCORE_STEPS = 256
 
 _CHUNK_BYTES = 4 << 20
-# A cost holds the negated score in its high bits and the token count in these low ones.
-_COUNT_BITS = 24
+# A cost holds the negated score in its high bits and the token count in these low ones. That
+# fits 64 bits down to this depth; below it, costs are Python's integers, which have no limit.
+_COUNT_BITS, _MAX_LEVEL = 24, 1 << 20
+_WIDE_COUNT_BITS = 64
 _UNREACHABLE = 1 << 61
 _DEAD, _ROOT = 0, 1
 # Below this depth, so few branches are quicker to follow one by one than a level at a time.
@@ -93,7 +95,7 @@ class UnigramModel:
         word, at, node = np.arange(len(words)), offsets[:-1], np.zeros(len(words), np.int64)
         depth, cost = 0, np.zeros(1, np.int64)
         state = cost_before = np.zeros((1, 0), np.int64)
-        while len(word) > (_FEW_BRANCHES if depth >= _DEEP_LEVEL else 0):
+        while depth < _MAX_LEVEL and len(word) > (_FEW_BRANCHES if depth >= _DEEP_LEVEL else 0):
             depth += 1
             is_new = changes(node << 8 | data[at])
             parent, byte = node[is_new], data[at[is_new]]
@@ -111,17 +113,18 @@ class UnigramModel:
             word, at, node = word[goes_on], at[goes_on] + 1, node[goes_on]
 
         for each, start, fork in zip(word, at, node):
-            begun = list(zip(state[fork].tolist(), cost_before[fork].tolist()))
+            begun = list(zip(state[fork].tolist(), map(_widened, cost_before[fork].tolist())))
             branch = data[start : offsets[each + 1]].tobytes()
-            counts[order[each]] = _tokens_in(self._follow(branch, int(cost[fork]), begun))
+            final_cost = self._follow(branch, _widened(int(cost[fork])), begun)
+            counts[order[each]] = final_cost % (1 << _WIDE_COUNT_BITS)
         return pa.array(counts)
 
     def _follow(self, branch: bytes, cost: int, begun: list[tuple[int, int]]) -> int:
-        """The cost at the end of a branch, from its node's cost and the pieces begun there."""
-        targets, piece_cost = self._as_python
+        """The wide cost at the end of a branch, from its node's cost and the pieces begun there."""
+        (targets, piece_cost), byte_cost = self._as_python, _widened(self._byte_cost)
         for byte in branch:
             earlier, begun = [(_ROOT, cost), *begun], []
-            cost += self._byte_cost
+            cost += byte_cost
             for state, cost_before in earlier:
                 if state := targets.get(state << 8 | byte):
                     begun.append((state, cost_before))
@@ -130,7 +133,8 @@ class UnigramModel:
 
     @cached_property
     def _as_python(self) -> tuple[dict[int, int], list[int]]:
-        return dict(zip(self._edges.tolist(), self._targets.tolist())), self._piece_cost.tolist()
+        targets = dict(zip(self._edges.tolist(), self._targets.tolist()))
+        return targets, list(map(_widened, self._piece_cost.tolist()))
 
     def _step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
         row, column = np.nonzero(state)
@@ -145,9 +149,9 @@ def count_tokens(
 ) -> DataFrame:
     """Per row: its id, ``n_pretokens`` and ``n_tokens``.
 
-    A null, empty or blank text has none of either. Texts of any length are counted whole; a
-    single pre-token may have up to 16 million tokens. Repeated rows and null ids are passed
-    through, other columns are left out, and no rows give no rows.
+    A null, empty or blank text has none of either. Texts and pre-tokens of any length are counted
+    whole. Repeated rows and null ids are passed through, other columns are left out, and no rows
+    give no rows.
     """
     count_words = OncePerString(model.count_words)
 
@@ -169,5 +173,11 @@ def _cost(score: float) -> int:
     return (round(-score * SCORE_STEPS) << _COUNT_BITS) + 1
 
 
+def _widened(cost: int) -> int:
+    if cost == _UNREACHABLE:
+        return _UNREACHABLE << _WIDE_COUNT_BITS
+    return (cost >> _COUNT_BITS << _WIDE_COUNT_BITS) + _tokens_in(cost)
+
+
 def _tokens_in(cost: np.ndarray | int) -> np.ndarray | int:
     return cost & ((1 << _COUNT_BITS) - 1)

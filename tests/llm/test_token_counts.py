@@ -76,6 +76,11 @@ def test_a_pretoken_of_a_megabyte_is_counted_whole():
     assert counts.to_pylist() == [500_001]
 
 
+def test_a_pretoken_may_have_more_tokens_than_24_bits_can_count():
+    counts = UnigramModel(SCORES).count_words(pa.array([b"x" * 17_000_002]))
+    assert counts.to_pylist() == [17_000_003]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "ab" * 2_000)]
     count = functools.cache(lambda word: count_by_hand(word, SCORES))
