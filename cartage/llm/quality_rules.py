@@ -27,8 +27,9 @@ _BOILERPLATE = (
 )
 # Lines that are one entry of a menu.
 _MENU_ENTRY = (
-    r"(?i)\A\W*(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous|back to top"
-    r"|read more|share|about(?: us)?|contact(?: us)?|skip to (?:main )?content)\W*\z"
+    r"(?i)\A[^\p{L}\p{N}]*+(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous"
+    r"|back to top|read more|share|about(?: us)?|contact(?: us)?|skip to (?:main )?content)"
+    r"[^\p{L}\p{N}]*+\z"
 )
 _MENU_SEPARATOR = "[|»›•·>]"
 _SENTENCE_END = r"[.!?…][\"'”’»)\]]*+(?:\s|\z)|[。！？؟।]"

@@ -75,6 +75,16 @@ def test_lines_go_first_and_then_documents(spark):
     )
 
 
+def test_a_menu_word_amid_prose_of_another_script_is_no_menu(spark):
+    lines = {
+        "Введите слово search в поле и нажмите кнопку рядом с ним сейчас.": 0,
+        "请点击 home 返回首页。": 0,
+        "» Search «": 1,
+    }
+    judged = apply_quality_rules(table(spark, list(enumerate(lines))))
+    assert_same_rows(judged.select("doc_id", "n_navigation_lines"), enumerate(lines.values()))
+
+
 def test_sample_tables(spark, sample_dir):
     judged = queries.rule_verdicts(spark, sample_dir)
     assert not re.search(
