@@ -12,6 +12,7 @@ import hashlib
 import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from urllib.parse import quote
@@ -83,8 +84,8 @@ def write_warc(
 
     A null payload counts as empty, and payloads of any length are written whole. A null or empty
     URL becomes ``about:blank``; white space and control characters in one are percent-encoded.
-    A row with a null id is always a response. Repeated rows each get a record, other columns are
-    left out, and no rows give an archive without files.
+    A row with a null id is always a response. Repeated rows each get a record with an id of its
+    own, other columns are left out, and no rows give an archive without files.
     """
     spark = pages.sparkSession
     folder = Location(spark, destination)
@@ -235,13 +236,13 @@ class _ShardWriter:
 
     def _members(self, rows: Iterator[dict]) -> Iterator[tuple[int | None, bytes]]:
         for page_id, same_id in groupby(rows, lambda row: row["id"]):
-            marks = {}
+            marks, repeats = {}, Counter()
             for row in same_id:
                 if row["refers_to"] is not None:
                     marks[row["content"]] = row
                 else:
                     mark = marks.get(hashlib.sha256(row["payload"]).digest()) if marks else None
-                    yield page_id, self._page_record(row, mark)
+                    yield page_id, self._page_record(row, mark, repeats)
 
     def _write_file(
         self, name: str, member: tuple, members: Iterator[tuple]
@@ -278,7 +279,8 @@ class _ShardWriter:
         block = b"software: cartage\r\nformat: WARC File Format 1.1\r\n"
         return self._record("warcinfo", _record_id(name), headers, block)
 
-    def _page_record(self, page: dict, mark: dict | None) -> bytes:
+    def _page_record(self, page: dict, mark: dict | None, repeats: Counter) -> bytes:
+        """``repeats`` counts the earlier records of this page id that would share a record id."""
         payload, uri = page["payload"], _target_uri(page["url"])
         digest = _digest(payload)
         http = (
@@ -291,7 +293,10 @@ class _ShardWriter:
             "Content-Type": "application/http; msgtype=response",
             "Page-Id": page["id"],
         }
-        record_id = _record_id(page["id"], uri, digest)
+        # Nothing refers to a page without an id, so one count does for all of those.
+        alike = None if page["id"] is None else (uri, digest)
+        record_id = _record_id(page["id"], uri, digest, *filter(None, [repeats[alike]]))
+        repeats[alike] += 1
         if mark is None:
             return self._record("response", record_id, headers, http.encode() + payload)
         original_uri = _target_uri(mark["refers_to_url"])

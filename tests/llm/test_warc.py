@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import re
 
 import pytest
 from pyspark.errors import PythonException
@@ -88,6 +89,15 @@ def test_files_roll_in_order_and_do_not_depend_on_partitioning(spark, tmp_path):
     assert len({each["WARC-Record-ID"] for each in headers}) == 200 + len(files)
 
 
+def test_repeated_rows_get_distinct_record_ids(spark, tmp_path):
+    rows = [(1, None, "x"), (1, "", "x"), (2, "u", "x"), (None, "u", "y")] * 2
+    write_warc(table(spark, rows, COLUMNS), str(tmp_path))
+    text = b"".join(map(gzip.decompress, archives(tmp_path).values())).decode()
+    ids = set(re.findall("WARC-Record-ID: (.*)", text))
+    assert len(ids) == len(rows) + 1
+    assert set(re.findall("WARC-Refers-To: (.*)", text)) < ids
+
+
 def test_only_a_manifest_commits(spark, tmp_path):
     # A made-up leftover of a run that was killed.
     (tmp_path / "pages-000009-0000.warc.gz").write_bytes(b"half a file")
