@@ -5,6 +5,7 @@ Many strings or lists are held as one flat array and ``offsets``: item ``i`` is
 follows the chunk size and its longest text, not the size of its partition.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ CHUNK_BYTES = 1 << 20
 
 # Per byte value, whether it is ASCII white space.
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SPACE = re.compile(rb"\s")
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -121,6 +123,16 @@ def slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def windows(data: np.ndarray, size: int, border: re.Pattern = _SPACE) -> Iterator[slice]:
+    """Stretches of about ``size`` bytes that end before a ``border``, and so cut no word."""
+    start = 0
+    while start < len(data):
+        found = border.search(data.data, start + size)
+        end = found.start() if found else len(data)
+        yield slice(start, end)
+        start = end
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal ones."""
     is_first = np.ones(len(values), bool)

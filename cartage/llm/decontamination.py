@@ -4,17 +4,21 @@ Spark builds a BM25 index of the test items, whose terms are word trigrams. Ever
 document is a query against it, and each item over the threshold is then verified by how much of
 its question and of its answer the retrieving passages hold. The corpus is never shuffled.
 
-Texts are compared as lower-cased words, without punctuation.
+Texts are compared as lower-cased words, without punctuation. In a script that is written without
+spaces, each character is a word.
 """
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +29,22 @@ from cartage.llm.batches import (
     changes,
     find_words,
     lists,
+    mix,
     ngram_hashes,
     offsets_of,
     owners,
+    pack,
     per_text,
     slices,
     unpack,
     valid_utf8,
+    windows,
 )
 from cartage.llm.block_max_wand import InvertedIndex
-from cartage.session import materialize
+from cartage.session import materialize, scratch_folder
 from cartage.skew import salted_join
+from cartage.sources.storage import Location
+from cartage.sources.store import task_filesystem
 
 PASSAGE_WORDS, PASSAGE_STRIDE = 128, 64
 
@@ -47,6 +56,15 @@ _FULL_MATCH_TERMS = 16
 
 _IS_WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
+# The code points of Thai and Lao, Myanmar, Khmer, and Japanese and Chinese, as half-open ranges.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000)
+# Those of general, CJK and full-width punctuation.
+_PUNCTUATION = (0x2000, 0x2040, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21)
+
+# A long text is hashed in windows that end before white space or a Chinese character.
+_WINDOW_END = re.compile(rb"[\s\xe4-\xe9]")
+_PASSAGES_AT_ONCE = 1 << 12
+
 _EVIDENCE = pa.schema(
     {
         "score": pa.float64(),
@@ -63,13 +81,15 @@ class Criteria:
 
     Either ``min_overlap`` of its question's words and of its answer's lie in five-word sequences
     that the document has too, and those are at least ``min_words``; or the two share a run of
-    ``min_run`` words.
+    ``min_run`` words; or the document has the whole item word for word. An item of fewer than
+    ``min_quoted_words`` may be any common phrase, and counts only if the document has no more.
     """
 
     min_score: float = 0.35
     min_overlap: float = 0.5
     min_words: int = 8
     min_run: int = 13
+    min_quoted_words: int = 4
 
 
 def find_leaks(
@@ -88,12 +108,13 @@ def find_leaks(
 
     That is the best passage's BM25 ``score``, ``question_overlap``, ``answer_overlap`` (null
     without an answer) and the ``longest_run`` of shared words. An index of up to about
-    ``max_index_words`` words goes to the tasks. A larger benchmark is searched a part at a time,
-    with the statistics of the whole, so the result is the same.
+    ``max_index_words`` words goes to the tasks. A larger benchmark is stored in shards that the
+    tasks load, and is searched a shard at a time with the statistics of the whole, so the result
+    is the same.
 
-    Null and empty texts match nothing, and neither do items under ``min_words`` words. Texts of
-    any length are read whole. Repeated documents and items each give their rows, null ids are
-    passed through, other columns are left out, and an empty table gives no rows.
+    Null and empty texts and items match nothing. Texts of any length are read whole, a window at
+    a time. Repeated documents and items each give their rows, null ids are passed through, other
+    columns are left out, and an empty table gives no rows.
     """
     question = named(question_column).cast("string")
     answer = named(answer_column).cast("string") if answer_column else F.lit("")
@@ -114,16 +135,32 @@ def find_leaks(
         f"item_id {hashed.schema['item_id'].dataType.simpleString()}, "
         "score double, question_overlap double, answer_overlap double, longest_run long"
     )
-    n_parts, found = math.ceil((n_terms or 1) / max_index_words), []
-    for part in range(n_parts):
-        in_part = F.pmod(F.xxhash64("item"), n_parts) == part
-        finder = _Finder(
-            hashed.where(in_part).drop("terms").toArrow(),
-            postings.where(in_part).toArrow(),
-            criteria,
-        )
-        found.append(texts.mapInArrow(finder.leaks_in, schema))
-    return union_all(found).toDF(id_column, item_id_column, *_EVIDENCE.names)
+    hashed, n_shards = hashed.drop("terms"), math.ceil((n_terms or 1) / max_index_words)
+    if n_shards == 1:
+        searches = [_Finder(hashed.toArrow(), postings.toArrow(), criteria).leaks_in]
+    else:
+        searches = _sharded_searches(hashed, postings, criteria, n_shards)
+    found = union_all(texts.mapInArrow(search, schema) for search in searches)
+    return found.toDF(id_column, item_id_column, *_EVIDENCE.names)
+
+
+def _sharded_searches(
+    items: DataFrame, postings: DataFrame, criteria: Criteria, n_shards: int
+) -> list[Callable]:
+    """A task function per shard. The driver holds none of the shards."""
+    folder = Location(items.sparkSession, scratch_folder(items.sparkSession, "index-shards"))
+    shard, names = F.pmod(F.xxhash64("item"), n_shards), ("items", "postings")
+    for name, table in zip(names, (items, postings)):
+        dealt = table.withColumn("shard", shard).repartition("shard")
+        dealt.write.partitionBy("shard").parquet((folder / name).uri)
+    filesystem, root = task_filesystem(folder)
+
+    def search(number: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (f"{root}/{name}/shard={number}" for name in names)
+        tables = (pq.read_table(path, filesystem=filesystem) for path in paths)
+        return _Finder(*tables, criteria).leaks_in(stream)
+
+    return [partial(search, row[0]) for row in items.select(shard).distinct().collect()]
 
 
 def drop_contaminated(
@@ -166,22 +203,48 @@ def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
 def _hashed_ngrams(text: Column, n: int) -> Column:
     def of_chunk(texts: pa.Array) -> pa.Array:
         words, offsets = _hashed_words(texts)
-        hashes, is_whole = ngram_hashes(words, offsets, n)
+        hashes, is_whole = _ngrams(words, offsets, n)
         return lists(hashes[is_whole].view(np.int64), offsets_of(is_whole)[offsets])
 
     return per_text(of_chunk, "array<long>")(valid_utf8(text))
 
 
+def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`ngram_hashes`, in which a text of fewer words is one n-gram."""
+    hashes, is_whole = ngram_hashes(words, offsets, n)
+    is_short = (np.diff(offsets) > 0) & (np.diff(offsets) < n)
+    first, last = offsets[:-1][is_short], offsets[1:][is_short] - 1
+    hashes[first], is_whole[first] = mix(words[first]) + words[last], True
+    return hashes, is_whole
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the offsets of each text's words."""
+    data, offsets = unpack(texts)
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for window in windows(data, CHUNK_BYTES, _WINDOW_END):
+        borders = offsets.clip(window.start, window.stop) - window.start
+        found, own = _hashed_window(pack(data[window], borders))
+        hashes.append(found)
+        counts += np.diff(own)
+    return np.concatenate(hashes), offsets_of(counts)
+
+
+def _hashed_window(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = unpack(pc.utf8_lower(texts.cast(pa.large_string())))
-    in_word = _IS_WORD_BYTE[data]
-    # Punctuation and spaces beyond ASCII: U+0080 to U+00BF, U+2000 to U+203F, U+3000 to U+303F.
-    latin = np.flatnonzero(data == 0xC2)
-    wide = np.flatnonzero((data | 1) == 0xE3)
-    wide = wide[data[wide + 1] == 0x80]
-    in_word[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = False
-    words = find_words(in_word, offsets)
-    return SubstringHashes(data).between(words.starts, words.ends), words.offsets
+    wide = np.flatnonzero(data >> 4 == 0xE)
+    high, middle, low = (data[wide + byte].astype(np.int32) for byte in range(3))
+    codes = (high & 0xF) << 12 | (middle & 0x3F) << 6 | low & 0x3F
+
+    def among(ranges: tuple[int, ...]) -> np.ndarray:
+        return wide[np.searchsorted(ranges, codes, "right") % 2 == 1]
+
+    # The characters from U+0080 to U+00BF are punctuation too.
+    in_word, latin, marks = _IS_WORD_BYTE[data], np.flatnonzero(data == 0xC2), among(_PUNCTUATION)
+    in_word[np.concatenate([latin, latin + 1, marks, marks + 1, marks + 2])] = False
+    alone = among(_UNSPACED)
+    starts, ends, _ = find_words(in_word, np.concatenate([offsets, alone, alone + 3]))
+    return SubstringHashes(data).between(starts, ends), np.searchsorted(starts, offsets)
 
 
 class _Finder:
@@ -209,58 +272,73 @@ class _Finder:
         words = words.view(np.int64)
         for (row, item), hits in self._retrieved(words, offsets).items():
             question, answer = (self._items[name][item].as_py() for name in ("question", "answer"))
-            passages = [words[start:end].tolist() for _, start, end in hits]
+            passages = [words[start:end] for _, start, end in hits]
             if evidence := _evidence(question, answer, passages, self._criteria):
                 yield row, item, evidence | {"score": max(score for score, _, _ in hits)}
 
     def _retrieved(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list]:
         """Per text and item, the score, start and end of each passage that retrieves it."""
-        index, threshold = self._index, self._criteria.min_score
-        trigrams, is_whole = ngram_hashes(words.view(np.uint64), offsets, _TERM_WORDS)
-        terms = np.where(is_whole, index.look_up(trigrams.view(np.int64)), -1)
-
         n_passages = np.maximum(1, 1 - (PASSAGE_WORDS - np.diff(offsets)) // PASSAGE_STRIDE)
         first = offsets_of(n_passages)
         row = owners(first)
         starts = offsets[row] + (np.arange(len(row)) - first[row]) * PASSAGE_STRIDE
         ends = np.minimum(starts + PASSAGE_WORDS, offsets[row + 1])
-        term_ends = np.maximum(starts, ends - _TERM_WORDS + 1)
+
+        hits = defaultdict(list)
+        for begin in range(0, len(row), _PASSAGES_AT_ONCE):
+            some = slice(begin, begin + _PASSAGES_AT_ONCE)
+            low, high = starts[some][0], ends[some][-1]
+            window = words[low:high].view(np.uint64), offsets.clip(low, high) - low
+            for at, item, score in self._searched(*window, starts[some] - low, ends[some] - low):
+                passage = begin + at
+                hits[int(row[passage]), item].append((score, starts[passage], ends[passage]))
+        return hits
+
+    def _searched(
+        self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each passage's number, with each item that it retrieves and the score."""
+        index, threshold = self._index, self._criteria.min_score
+        trigrams, is_whole = _ngrams(words, offsets, _TERM_WORDS)
+        terms = np.where(is_whole, index.look_up(trigrams.view(np.int64)), -1)
+        term_ends = np.maximum(np.minimum(starts + 1, ends), ends - _TERM_WORDS + 1)
 
         # WAND's first step, for all passages at once: most have no pivot at all.
         ceilings = np.append(index.ceilings, 0)[terms]
         reachable = np.concatenate([[0], np.cumsum(ceilings)])
         has_pivot = reachable[term_ends] - reachable[starts] >= threshold - 1e-6
-        hits = defaultdict(list)
         for passage in np.flatnonzero(has_pivot):
             query = np.sort(terms[starts[passage] : term_ends[passage]])
             for item, score in index.search(query[changes(query) & (query >= 0)], threshold):
-                hits[int(row[passage]), item].append((score, starts[passage], ends[passage]))
-        return hits
+                yield passage, item, score
 
 
 def _evidence(
-    question: list, answer: list, passages: list[list], criteria: Criteria
+    question: list, answer: list, passages: list[np.ndarray], criteria: Criteria
 ) -> dict | None:
     """The overlaps of a leaked item with the passages, or None if it is not leaked."""
     shared = [_shared_words(part, passages) for part in (question, answer)]
     overlaps = [
         count / len(part) if part else None for count, part in zip(shared, (question, answer))
     ]
-    run = max(_longest_run(question + answer, passage) for passage in passages)
+    run = max(_longest_run(question + answer, passage.tolist()) for passage in passages)
     is_covered = all(share is None or share >= criteria.min_overlap for share in overlaps)
-    if run >= criteria.min_run or is_covered and sum(shared) >= criteria.min_words:
+    is_telling = run >= criteria.min_quoted_words or run == len(passages[0])
+    is_quoted = is_telling and run == len(question) + len(answer)
+    if is_quoted or run >= criteria.min_run or is_covered and sum(shared) >= criteria.min_words:
         return {"question_overlap": overlaps[0], "answer_overlap": overlaps[1], "longest_run": run}
     return None
 
 
-def _shared_words(part: list, passages: list[list]) -> int:
+def _shared_words(part: list, passages: list[np.ndarray]) -> int:
     """How many words of ``part`` lie in sequences that a passage has too."""
     n = min(_OVERLAP_WORDS, len(part))
 
     def sequences(words: list) -> Iterator[tuple]:
         return zip(*(words[skip:] for skip in range(n)))
 
-    known = {each for passage in passages for each in sequences(passage)}
+    own = set(sequences(part))
+    known = {each for passage in passages for each in own.intersection(sequences(passage.tolist()))}
     return len(
         {at + k for at, each in enumerate(sequences(part)) if each in known for k in range(n)}
     )

@@ -7,6 +7,7 @@ Arrow batches, without a shuffle.
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartage.functions.columns import named
 from cartage.llm.batches import (
+    CHUNK_BYTES,
     IS_SPACE,
     SubstringHashes,
     changes,
@@ -29,8 +31,10 @@ from cartage.llm.batches import (
     pack,
     per_text,
     ranges,
+    slices,
     unpack,
     utf8,
+    windows,
 )
 
 PASSAGE_WORDS = 64
@@ -172,7 +176,10 @@ def train_quality_model(
 
     def packed_features(chunk: pa.Array) -> pa.Array:
         bags = passage_features(chunk)
-        return pack(bags.features, bags.offsets * bags.features.strides[0])
+        sizes = np.diff(bags.offsets)
+        fits = sizes <= max_passages / 10
+        kept = bags.features[np.repeat(fits, sizes)]
+        return pack(kept.ravel(), offsets_of(sizes * fits) * 4 * _N_FEATURES)
 
     features = per_text(packed_features, "binary")(utf8(F.col("text")))
     passages = F.octet_length("features") / (4 * _N_FEATURES)
@@ -182,8 +189,8 @@ def train_quality_model(
     sample = (
         texts.join(F.broadcast(chosen), "id")
         .select("id", "label", features.alias("features"))
-        .withColumn("used", F.sum(F.when(passages <= max_passages / 10, passages)).over(in_order))
-        .where((passages <= max_passages / 10) & (F.col("used") <= max_passages))
+        .withColumn("used", F.sum(passages).over(in_order))
+        .where((passages > 0) & (F.col("used") <= max_passages))
         .select("used", "label", "features")
         .toArrow()
         .sort_by("used")
@@ -198,9 +205,9 @@ def score_documents(
 ) -> DataFrame:
     """Per row: its id and ``score``.
 
-    A null or empty text is one passage without words. Texts of any length are read whole.
-    Repeated rows and null ids are passed through, other columns are left out, and no rows give
-    no rows.
+    A null or empty text is one passage without words. Texts of any length are read whole, in
+    windows that end at white space. Repeated rows and null ids are passed through, other columns
+    are left out, and no rows give no rows.
     """
     return docs.select(named(id_column), model.score(named(text_column)).alias("score"))
 
@@ -212,34 +219,69 @@ def passage_features(texts: pa.Array) -> Bags:
     repetition, and the passage's length in words and bytes.
     """
     data, offsets = unpack(texts)
-    words = find_words(~IS_SPACE[data], offsets)
-    n_words, text_of_word = np.diff(words.offsets), owners(words.offsets)
+    starts, hashes = _hashed_words(data, offsets)
+    word_offsets = np.searchsorted(starts, offsets.astype(starts.dtype))
+    n_words = np.diff(word_offsets)
     n_passages = np.maximum(1, -(-n_words // PASSAGE_WORDS))
     bag_offsets = offsets_of(n_passages)
-    count = bag_offsets[-1]
 
-    place = np.arange(len(text_of_word)) - words.offsets[text_of_word]
-    passage = bag_offsets[text_of_word] + place * n_passages[text_of_word] // n_words[text_of_word]
-    byte_offsets = np.full(count + 1, len(data))
-    is_first = changes(passage)
-    byte_offsets[passage[is_first]] = words.starts[is_first]
-    byte_offsets[bag_offsets] = offsets
-    passage_bytes, passage_words = np.diff(byte_offsets), np.bincount(passage, minlength=count)
+    bag = owners(bag_offsets)
+    words_before = -(-(np.arange(len(bag)) - bag_offsets[bag]) * n_words[bag] // n_passages[bag])
+    first_words = np.append(word_offsets[bag] + words_before, len(hashes))
+    first_bytes = starts[first_words].astype(np.int64)
+    first_bytes[bag_offsets] = offsets
+    del starts
+
+    def trigram_keys(part: slice) -> np.ndarray:
+        own = hashes[part.start : part.stop + 2]
+        borders = (word_offsets - part.start).clip(0, len(own))
+        trigrams, is_whole = ngram_hashes(own, borders, 3)
+        # One that runs past its text's end repeats nothing, so its place stands in for it.
+        trigrams[~is_whole] = part.start + np.flatnonzero(~is_whole)
+        return (trigrams + mix(owners(borders)))[: part.stop - part.start]
+
+    is_doubled = ~changes(hashes)
+    is_doubled[word_offsets[:-1][n_words > 0]] = False
+    repeats_trigram = _seen_before(trigram_keys, len(hashes))
+    features = np.empty((len(bag), _N_FEATURES), np.float32)
+    for some in slices(first_bytes, CHUNK_BYTES):
+        at_bytes, at_words = (at[some.start : some.stop + 1] for at in (first_bytes, first_words))
+        own = (each[at_words[0] : at_words[-1]] for each in (hashes, is_doubled, repeats_trigram))
+        sizes = np.diff(at_bytes), np.diff(at_words)
+        features[some] = _features(data[at_bytes[0] : at_bytes[-1]], *sizes, *own)
+    return Bags(features, bag_offsets)
+
+
+def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, followed by the end of ``data``, and each word's hash."""
+    starts, hashes = [], [np.zeros(0, np.uint64)]
+    for window in windows(data, CHUNK_BYTES):
+        words = find_words(~IS_SPACE[data[window]], offsets - window.start)
+        starts.append((words.starts + window.start).astype(np.uint32))
+        hashes.append(SubstringHashes(data[window]).between(words.starts, words.ends))
+    return np.concatenate([*starts, np.uint32([len(data)])]), np.concatenate(hashes)
+
+
+def _features(
+    data: np.ndarray,
+    passage_bytes: np.ndarray,
+    passage_words: np.ndarray,
+    hashes: np.ndarray,
+    is_doubled: np.ndarray,
+    repeats_trigram: np.ndarray,
+) -> np.ndarray:
+    """The features of some consecutive passages, from their bytes and their words."""
+    count, passage = len(passage_bytes), owners(offsets_of(passage_words))
 
     def shares(cells: np.ndarray, kinds: int, of: np.ndarray) -> np.ndarray:
         counts = np.bincount(cells, minlength=count * kinds).reshape(count, kinds)
         return np.sqrt(counts / np.maximum(of, 1)[:, None])
 
-    hashes = SubstringHashes(data).between(words.starts, words.ends)
-    trigrams, is_whole = ngram_hashes(hashes, words.offsets, 3)
-    repeats = (
-        ~changes(hashes) & (place > 0),
-        _seen_before(hashes, passage),
-        _seen_before(trigrams, text_of_word) & is_whole,
-    )
+    repeats_word = _seen_before(lambda part: hashes[part] + mix(passage[part]), len(hashes))
+    repeats = is_doubled, repeats_word, repeats_trigram
     byte_cells = np.repeat(np.arange(count) * _N_CLASSES, passage_bytes) + _CLASS_OF_BYTE[data]
     word_cells = passage * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).astype(np.int64)
-    features = np.column_stack(
+    return np.column_stack(
         [
             shares(byte_cells, _N_CLASSES, passage_bytes),
             shares(word_cells, _WORD_BUCKETS, passage_words),
@@ -248,16 +290,19 @@ def passage_features(texts: pa.Array) -> Bags:
             np.log1p(passage_bytes),
         ]
     )
-    return Bags(np.ascontiguousarray(features, np.float32), bag_offsets)
 
 
-def _seen_before(hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-    """Whether each hash occurs earlier in its scope. Positions ride in the keys' low bits."""
-    low = len(hashes).bit_length()
-    keys = mix(hashes + mix(scopes)) >> low << low | np.arange(len(hashes), dtype=np.uint64)
+def _seen_before(keys_in: Callable[[slice], np.ndarray], count: int) -> np.ndarray:
+    """Whether each of ``count`` keys has occurred earlier. Positions ride in their low bits."""
+    low, keys, seen = count.bit_length(), np.empty(count, np.uint64), np.zeros(count, bool)
+    parts = [slice(at, min(at + CHUNK_BYTES, count)) for at in range(0, count, CHUNK_BYTES)]
+    for part in parts:
+        places = np.arange(part.start, part.stop, dtype=np.uint64)
+        keys[part] = mix(keys_in(part)) >> low << low | places
     keys.sort()
-    seen = np.zeros(len(keys), bool)
-    seen[keys[~changes(keys >> low)] & ((1 << low) - 1)] = True
+    for part in parts:
+        some = keys[part.start : part.stop + 1]
+        seen[some[~changes(some >> low)] & ((1 << low) - 1)] = True
     return seen
 
 

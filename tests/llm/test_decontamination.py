@@ -1,14 +1,17 @@
 import math
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartage.llm import queries
+from cartage.llm import decontamination, queries
 from cartage.llm.block_max_wand import InvertedIndex
-from cartage.llm.decontamination import drop_contaminated, find_leaks
+from cartage.llm.decontamination import Criteria, drop_contaminated, find_leaks
 from tests.llm.corpus import odd_rows, prose, table
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -65,6 +68,68 @@ def test_planted_leaks_among_odd_rows(spark, max_index_words):
     )
 
 
+SHORT_ITEMS = [
+    (0, "Who wrote the novel Middlemarch?", "George Eliot"),
+    (1, "长江发源于中国的哪一个省份？", "青海省"),
+    (2, "Two words", None),
+]
+
+
+@pytest.mark.parametrize("in_windows", [False, True])
+def test_short_items_and_scripts_without_spaces(spark, monkeypatch, in_windows):
+    if in_windows:
+        monkeypatch.setattr(decontamination, "CHUNK_BYTES", 16)
+        monkeypatch.setattr(decontamination, "_PASSAGES_AT_ONCE", 1)
+    rows = [
+        (1, f"{prose(1, 253)} who wrote the novel 'Middlemarch'? GEORGE ELIOT. {prose(2, 90)}"),
+        (2, "Who wrote the novel Middlemarch? Nobody knows."),
+        (3, "今天的问题是：长江发源于中国的哪一个省份?青海省就是答案。"),
+        (4, "长江很长，中国的省份很多。"),
+        (5, "two, words!"),
+        (6, "More than two words."),
+    ]
+    items = table(spark, SHORT_ITEMS, ITEM_COLUMNS)
+    leaks = find_leaks(table(spark, rows), items, answer_column="answer")
+    found = leaks.select("doc_id", "item_id", "longest_run")
+    assert_same_rows(found, [(1, 0, 7), (3, 1, 16), (5, 2, 2)])
+
+
+def test_scores_are_those_of_plain_bm25(spark):
+    def trigrams(text):
+        words = re.findall(r"\w+", text)
+        return Counter(zip(words, words[1:], words[2:]))
+
+    texts = [f"{prose('shared', 9)} {prose(n, 8 * n + 8)} {prose('shared', 5)}" for n in range(4)]
+    counts = list(map(trigrams, texts))
+    mean_length = sum(own.total() for own in counts) / len(counts)
+
+    def weight(term, own):
+        df = sum(term in other for other in counts)
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        return math.log(1 + (4 - df + 0.5) / (df + 0.5)) * own[term] * 2.2 / (own[term] + damping)
+
+    quotes = [" ".join(text.split()[2:20]) for text in texts]
+    items = table(spark, list(enumerate(texts)), ITEM_COLUMNS[:2])
+    leaks = sorted(find_leaks(table(spark, list(enumerate(quotes))), items).collect())
+    assert [leak[:2] for leak in leaks] == [(n, n) for n in range(4)]
+    for leak, quote, own in zip(leaks, quotes, counts):
+        full_match = sum(weight(term, own) for term in own) / len(own) * min(len(own), 16)
+        score = sum(weight(term, own) for term in trigrams(quote))
+        assert leak.score == pytest.approx(score / full_match)
+
+
+def test_a_text_of_50_megabytes_is_searched_in_300():
+    postings = pa.table({"term": [1], "item": [0], "impact": [1.0]})
+    finder = decontamination._Finder(postings.select(["item"]), postings, Criteria())
+    text = f"{prose(1, 10_000)} ".encode()
+    batch = pa.record_batch({"id": [1], "text": [text * (50_000_000 // len(text))]})
+    tracemalloc.start()
+    assert not list(finder.leaks_in([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 300e6
+
+
 def test_dropping_and_empty_tables(spark):
     leak = prose("leak", 25)
     docs = table(spark, [(1, leak), (1, leak), (2, prose(2, 50)), (None, leak), (3, None)])

@@ -1,10 +1,15 @@
+import math
+import re
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartage.llm import queries
+from cartage.llm import quality_model, queries
+from cartage.llm.batches import SubstringHashes
 from cartage.llm.quality_model import fit, passage_features, score_documents, train_quality_model
 from tests.llm.corpus import odd_rows, prose, rows_in, table
 from tests.support.tables import rows_of
@@ -43,6 +48,63 @@ def test_features_do_not_depend_on_neighbours():
     assert (together.features == np.vstack([bags_of(text).features for text in texts])).all()
 
 
+def features_by_hand(text):
+    data = text.encode()
+    found = list(re.finditer(rb"\S+", data))
+    words, count = [each[0] for each in found], max(1, math.ceil(len(found) / 64))
+    trigrams = list(zip(words, words[1:], words[2:]))
+    places = range(len(words))
+    passages = [[n for n in places if n * count // len(words) == k] for k in range(count)]
+    borders = [0, *(found[own[0]].start() for own in passages[1:]), len(data)]
+    for own, start, end in zip(passages, borders, borders[1:]):
+        hashers = ((SubstringHashes(np.frombuffer(words[n], np.uint8)), len(words[n])) for n in own)
+        buckets = Counter(int(hasher.between([0], [size])[0]) % 64 for hasher, size in hashers)
+        classes = Counter(quality_model._CLASS_OF_BYTE[byte] for byte in data[start:end])
+        per_word = [
+            *(buckets[bucket] for bucket in range(64)),
+            sum(n > 0 and words[n] == words[n - 1] for n in own),
+            len(own) - len({words[n] for n in own}),
+            sum(n < len(trigrams) and trigrams[n] in trigrams[:n] for n in own),
+        ]
+        yield [
+            *(math.sqrt(classes[k] / max(end - start, 1)) for k in range(quality_model._N_CLASSES)),
+            *(math.sqrt(each / max(len(own), 1)) for each in per_word),
+            math.log1p(len(own)),
+            math.log1p(end - start),
+        ]
+
+
+def score_by_hand(model, passages):
+    w, pooled, total = model.weights, 0, 0
+    for features in passages:
+        encoded = np.tanh((features - model.mean) / model.spread @ w["encoder"] + w["encoder_bias"])
+        gated = np.tanh(encoded @ w["content"]) / (1 + np.exp(-encoded @ w["gate"]))
+        weight = math.exp(gated @ w["attention"])
+        pooled, total = pooled + weight * encoded, total + weight
+    return 1 / (1 + math.exp(-(pooled / total @ w["output"] + w["output_bias"].item())))
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 1 << 20])
+def test_features_and_scores_are_those_of_plain_loops(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(quality_model, "CHUNK_BYTES", chunk_bytes)
+    texts = ["", " x x\n", spoiled(3), "x x x x", " ", f"{prose(1, 70)} {prose(1, 70)}", ""]
+    bags, wanted = bags_of(*texts), [np.array(list(features_by_hand(text))) for text in texts]
+    np.testing.assert_allclose(bags.features, np.vstack(wanted), rtol=1e-6)
+    model = fit(bags, np.arange(len(texts)) % 2, steps=5)
+    scores = [score_by_hand(model, passages) for passages in wanted]
+    np.testing.assert_allclose(model.forward(bags).scores, scores, rtol=1e-4)
+
+
+def test_a_text_of_50_megabytes_is_scored_in_300():
+    model, text = fit(bags_of("a", "b"), np.arange(2), steps=1), f"{prose(1, 10_000)} ".encode()
+    texts = pa.array([text * (50_000_000 // len(text))])
+    tracemalloc.start()
+    model.forward(passage_features(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 300e6
+
+
 def test_attention_finds_the_passage_that_decides(spark):
     rows = [(doc, spoiled(doc) if doc % 2 else prose(doc, 704)) for doc in range(400)]
     labels = [(doc, 1 - doc % 2) for doc in range(300)] + [(0, 1), (1, None), (None, 0), (999, 0)]
