@@ -41,7 +41,10 @@ def replace_pii(
     Those are email and IP addresses, phone, card, bank account and social security numbers,
     credentials, and people's names. Once a document names someone in full or with a title, each
     of those words is replaced throughout it. Surrogates follow from the secret ``key``; whoever
-    has it can test a guess, and the query plan holds values derived from it.
+    has it can test a guess, and the query plan holds values derived from it. The documents with
+    a mention and the table from value to surrogate are left, unmasked, in the session's scratch
+    folder: guard and expire that like the corpus itself. If a format has so few values that 64
+    draws find no free one, which only addresses can, a ``RuntimeError`` is raised.
 
     ``given_names`` lists capitalised names by script and gender; the default has only common
     ones. Each becomes another of its list. Any other surrogate differs from every original.

@@ -1,7 +1,7 @@
 """What counts as personal data, as Java regular expressions."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -71,18 +71,23 @@ SHAPES = (
         rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}"
         rf"|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})",
     ),
+    Shape("ipv6", "", rf"(?=[A-Fa-f]{{0,3}}+\d)\p{{XDigit}}{{4}}:(?::{_HEXTET}){{1,6}}"),
 )
 
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES: GivenNames = {
-    ("Latin", "female"): """Alice Amanda Barbara Camille Carmen Charlotte Claudia Elizabeth Emily
-        Emma Fatima Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Margaret Maria Marie Mary
-        Monika Olivia Patricia Priya Sabine Sarah Sophie Susan Ursula""".split(),
-    ("Latin", "male"): """Ahmed Antonio Carlos Charles Daniel David François Hans James Javier John
-        José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed Pablo Paul Peter Philippe
-        Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
+    ("Latin", "female"): """Alice Amanda Angela Ashley Barbara Betty Brenda Camille Carmen Catherine
+        Charlotte Christine Claudia Cynthia Deborah Dorothy Elizabeth Emily Emma Fatima Isabel Jane
+        Jennifer Jessica Julia Karen Kathleen Kimberly Laura Linda Lisa Lucia Margaret Maria Marie
+        Mary Melissa Michelle Monika Nancy Nicole Olivia Pamela Patricia Priya Rachel Rebecca Sabine
+        Samantha Sandra Sarah Sharon Sophie Stephanie Susan Ursula""".split(),
+    ("Latin", "male"): """Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles
+        Christopher Daniel David Donald Edward Eric François Gary George Hans Jacob James Jason
+        Javier Jeffrey John Jonathan José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Luis Matthew
+        Michael Miguel Mohammed Nicholas Pablo Patrick Paul Peter Philippe Pierre Richard Robert
+        Ronald Ryan Samuel Stefan Stephen Steven Thomas Timothy William Wolfgang""".split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
@@ -95,17 +100,35 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Monsieur Madame Señor Señora Sr
 # Surname endings that show gender, which a surrogate keeps.
 GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин ου ος ης ska ski ová dóttir".split()
 
-NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
+# Words that are capitalised because they start a sentence, and so end a name before them.
+FUNCTION_WORDS = """The This That These Those There Then And But Or If When While After Before As At
+    By For From In Of On To With It Its He She His Her We Our You They Their Is Was Der Die Das Ein
+    Eine Und Les Une Et Los Las Una""".split()
+
+# A capitalised word, also like McDonald or O'Brien, or one in capitals.
+_CASED_WORD = (
+    r"(?:\p{Lu}['’])?+\p{Lu}(?:\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?+|\p{Lu}{1,30}+)"
+)
+_CASELESS_WORD = r"\p{Lo}[\p{Lo}\p{M}]{1,15}+"
+NAME_WORD = f"{_CASED_WORD}|{_CASELESS_WORD}"
 
 ANY_SHAPE = "|".join(shape.lead + shape.body for shape in SHAPES)
 
 
 def person_pattern(given_names: GivenNames) -> str:
-    """Up to three capitalised words after a title, or from a given name on; they are group 1."""
-    title = "|".join(TITLES)
-    given = "|".join(re.escape(name) for names in given_names.values() for name in names)
+    """Up to three capitalised words after a title, or from a given name on; they are group 1.
+
+    A script without capitals does not show where a name ends, so two words after a title count.
+    """
+    names = (re.escape(name) for own in given_names.values() for name in own)
+    title, given, function_word = map(_also_in_capitals, (TITLES, names, FUNCTION_WORDS))
+    word = rf"(?!{function_word}{END}){_CASED_WORD}"
     return (
-        rf"(?={NAME_WORD}\.? \p{{Lu}})"
-        rf"(?:(?:(?:{title})\.? ){{1,3}}+|(?={NAME_WORD} )(?=(?:{given}) ))"
-        rf"({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})"
+        rf"(?={_CASED_WORD}\.? [\p{{Lu}}\p{{Lo}}])"
+        rf"(?:(?:(?:{'|'.join(TITLES)}) |{title}\. ){{1,3}}+|(?={given} {word}))"
+        rf"({_CASED_WORD}(?:[ -]{word}){{0,2}}|{_CASELESS_WORD}(?: {_CASELESS_WORD})?)"
     )
+
+
+def _also_in_capitals(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(f'{word}|{word.upper()}' for word in words)})"

@@ -11,6 +11,7 @@
 Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names, unless one is given.
 """
 
+import logging
 import os
 from pathlib import Path
 
@@ -36,6 +37,8 @@ from cartage.llm.expressions import constant
 from cartage.session import materialize, scratch_folder
 from cartage.skew import salted_join
 
+log = logging.getLogger(__name__)
+
 MIN_QUALITY = 0.3
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 
@@ -240,7 +243,10 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's secret. Without one, surrogates follow from a key that anyone can read."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so surrogates follow from a public key", SURROGATE_KEY_SETTING)
+    return key or _TRIAL_KEY
 
 
 def bpe_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.ByteBpe:

@@ -19,7 +19,7 @@ DIGIT_KINDS = ("card", "phone", "ssn")
 ATTEMPTS_IN_FORMAT = 8
 
 # A character is replaced from the first alphabet whose pattern fits it. Vowels stay vowels, so
-# that names can be pronounced.
+# that names can be pronounced. A letter of any other script becomes one of its neighbours.
 _ALPHABETS = (
     (r"\p{N}", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
@@ -29,7 +29,7 @@ _ALPHABETS = (
     (r"\p{IsGreek}", "βγδθκλμνπρτφχ"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵周吴明华伟芳静"),
     (r"\p{IsArabic}", "بتجحدرسصعفقكلمن"),
-    (r"\p{L}", "bcdfghjklmnprstvwz"),
+    (r"\p{IsLatin}", "bcdfghjklmnprstvwz"),
 )
 _HEX_ALPHABETS = ((r"\p{XDigit}", "0123456789abcdef"),)
 
@@ -83,6 +83,7 @@ def given_name_surrogate(name: Column, key: str, given_names: GivenNames) -> Col
         if len(cycle) < 2 or not following.keys().isdisjoint(cycle):
             raise ValueError(f"{group} needs two or more given names that no other group has")
         following |= dict(zip(cycle, cycle[1:] + cycle[:1]))
+    following |= {old.upper(): new.upper() for old, new in following.items()}
     return F.try_element_at(constant(following, "map<string,string>"), name)
 
 
@@ -93,9 +94,14 @@ def written_like(kind: Column, body: Column, value: Column) -> Column:
     n_first = F.length(value) - F.size(gaps) + 2
     pieces = F.concat(F.array(F.left(value, n_first)), matches(F.substr(value, n_first + 1), "."))
     is_upper_case = (body != F.lower(body)) & (body == F.upper(body))
+
+    def cased(letter: Column, place: Column) -> Column:
+        is_capital = F.substring(body, place + 1, 1).rlike(r"\p{Lu}")
+        return F.when(is_capital | is_upper_case, F.upper(letter)).otherwise(letter)
+
     return (
         F.when(kind.isin(*DIGIT_KINDS, "iban"), interleave(gaps, pieces))
-        .when(kind == "surname", F.initcap(value))
+        .when(kind == "surname", F.array_join(F.transform(matches(value, "."), cased), ""))
         .when((kind != "secret") & is_upper_case, F.upper(value))
         .otherwise(value)
     )
@@ -115,7 +121,8 @@ def _scrambled(value: Column, seed: Column, alphabets: tuple) -> Column:
     def replaced(character: Column, place: Column) -> Column:
         lower = F.lower(character)
         alphabet = F.coalesce(
-            *(F.when(lower.rlike(pattern), letters) for pattern, letters in alphabets)
+            *(F.when(lower.rlike(pattern), letters) for pattern, letters in alphabets),
+            F.when(lower.rlike(r"[\p{L}&&\P{IsLatin}]"), _neighbours(lower)),
         )
         drawn = let(
             alphabet, lambda own: F.substring(own, _draw(seed, place, F.length(own)) + 1, 1)
@@ -125,6 +132,17 @@ def _scrambled(value: Column, seed: Column, alphabets: tuple) -> Column:
     return F.array_join(F.transform(matches(value, "(?s)."), replaced), "")
 
 
+def _neighbours(letter: Column) -> Column:
+    """A letter and the small ones in its row of 16 code points, which lie in one Unicode block."""
+    stem = F.regexp_replace(F.hex(letter), r".\z", "")
+    row = F.transform(
+        matches(F.lit("0123456789ABCDEF"), "."),
+        lambda digit: F.unhex(F.concat(stem, digit)).cast("string"),
+    )
+    usable = F.filter(row, lambda c: F.concat(c, F.upper(c)).rlike(r"\p{Lo}|\p{Ll}\p{Lu}\z"))
+    return F.concat(letter, F.array_join(usable, ""))
+
+
 def _ipv4(value: Column, seed: Column, any_width: bool) -> Column:
     def octet(original: Column, place: Column) -> Column:
         if any_width:

@@ -29,6 +29,15 @@ MENTIONS = {
     "Dr. Okafor": r"Dr\. [AEIOU][a-z]{5}",
     "Maria Lopez": rf"({'|'.join(GIVEN_NAMES['Latin', 'female'])}) [A-Z][a-z]{{4}}",
     "Иван Петров": rf"({'|'.join(GIVEN_NAMES['Cyrillic', 'male'])}) [А-Я][а-я]{{3}}ов",
+    "fe80::1": r"[0-9a-f]{4}::[0-9a-f]",
+    "Mr. McDonald": r"Mr\. [A-Z][a-z][A-Z][a-z]{5}",
+    "Dr. O'Brien": r"Dr\. [A-Z]'[A-Z][a-z]{4}",
+    "JOHN SMITH": rf"(?!JOHN)({'|'.join(GIVEN_NAMES['Latin', 'male']).upper()}) (?!SMITH)[A-Z]+",
+    "Kevin Miller": rf"({'|'.join(GIVEN_NAMES['Latin', 'male'])}) (?!Miller)[A-Z][a-z]{{5}}",
+    "Dr. Smith The talk. The end": r"Dr\. [A-Z][a-z]{4} The talk\. The end",
+    "Dr. Արամ": r"Dr\. [Ա-Ֆ][ՠ-ֆ]{3}",
+    "Dr. 김민준": r"Dr\. [가-힣]{3}",
+    "Dr. כהן": r"Dr\. [א-ת]{3}",
 }
 
 
