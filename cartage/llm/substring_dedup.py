@@ -17,6 +17,7 @@ Hashes only decide what is looked at together; a collision costs time and change
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _SLICE_BYTES = 256 << 10
 _BANDS_PER_SPLIT = 8
+# A task remembers about this many of the anchors that it has met last.
+_REMEMBERED_ANCHORS = 1 << 21
 
 
 def remove_repeats(
@@ -134,39 +137,10 @@ def _unpacked_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _runs_with_repeated_anchor(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per document, the ``runs`` whose anchor occurs more than once in the corpus."""
-
-    def find_runs(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.zeros(0, np.uint64)
-        for batch in stream:
-            data, offsets = unpack(batch["text"])
-            for begin in range(0, len(data) - min_bytes + 1, _SLICE_BYTES):
-                piece = data[begin : begin + _SLICE_BYTES + min_bytes - 1]
-                row, runs, anchors = _anchored_runs(piece, offsets - begin, min_bytes)
-
-                # An anchor that repeats within the task is shuffled once under its own key. Its
-                # other runs are known repeats and travel under scattered keys.
-                distinct, first, which, counts = np.unique(anchors, True, True, True)
-                was_sent = np.isin(distinct, frequent, assume_unique=True)
-                is_known = (was_sent | (counts > 1))[which]
-                keeps_key = np.zeros(len(anchors), bool)
-                keeps_key[first[~was_sent]] = True
-                frequent = distinct[was_sent | (counts > 1)]
-                doc = batch["doc"].to_numpy()[row]
-                keys = np.where(keeps_key, anchors, mix(anchors + mix(doc) + mix(runs)))
-                yield pa.record_batch(
-                    {
-                        "anchor": keys.view(np.int64),
-                        "doc": doc,
-                        "tie": batch["tie"].take(row),
-                        "run": runs,
-                        "is_known": is_known,
-                    }
-                )
-
     schema = "anchor long, doc long, tie long, run long, is_known boolean"
     return (
         texts.select(*_DOCUMENT, "text")
-        .mapInArrow(find_runs, schema)
+        .mapInArrow(partial(_keyed_runs, min_bytes), schema)
         .withColumn("occurrences", F.expr("count(*) OVER (PARTITION BY anchor)"))
         .where(F.col("is_known") | (F.col("occurrences") > 1))
         .groupBy(_DOCUMENT)
@@ -174,6 +148,40 @@ def _runs_with_repeated_anchor(texts: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _keyed_runs(min_bytes: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's runs, each with the key that it is shuffled under.
+
+    An anchor goes under its own key about twice per task, however its occurrences are spread,
+    which shows that its first run has a match. Its other runs are known repeats and travel under
+    scattered keys, so no anchor is a hot key.
+    """
+    met, repeated = np.zeros((2, _REMEMBERED_ANCHORS), np.uint64)
+    for batch in stream:
+        data, offsets = unpack(batch["text"])
+        for begin in range(0, len(data) - min_bytes + 1, _SLICE_BYTES):
+            piece = data[begin : begin + _SLICE_BYTES + min_bytes - 1]
+            row, runs, anchors = _anchored_runs(piece, offsets - begin, min_bytes)
+
+            distinct, first, which, counts = np.unique(anchors, True, True, True)
+            slots = distinct % _REMEMBERED_ANCHORS
+            was_sent = repeated[slots] == distinct
+            repeats = (met[slots] == distinct) | (counts > 1)
+            met[slots], repeated[slots[repeats]] = distinct, distinct[repeats]
+            keeps_key = np.zeros(len(anchors), bool)
+            keeps_key[first[~was_sent]] = True
+            doc = batch["doc"].to_numpy()[row]
+            keys = np.where(keeps_key, anchors, mix(anchors + mix(doc) + mix(runs)))
+            yield pa.record_batch(
+                {
+                    "anchor": keys.view(np.int64),
+                    "doc": doc,
+                    "tie": batch["tie"].take(row),
+                    "run": runs,
+                    "is_known": (was_sent | (counts > 1))[which],
+                }
+            )
+
+
 def _anchored_runs(
     piece: np.ndarray, offsets: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartage.llm import queries
+from cartage.llm import queries, substring_dedup
 from cartage.llm.batches import unpack
 from cartage.llm.prefix_free import suffix_order
 from cartage.llm.substring_dedup import remove_repeats
@@ -75,6 +75,14 @@ def test_a_split_character_is_replaced_in_the_text(spark):
     assert (2, b"\xa8!", "�!") in rows_in(found.select("doc_id", "kept_bytes", "kept_text"))
 
 
+def test_a_passage_met_once_per_slice_is_spread_over_keys(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SLICE_BYTES", 1_000)
+    texts = [f"{prose(n, 300)} {prose('shared', 40)}".encode() for n in range(200)]
+    batch = pa.record_batch({"doc": range(200), "tie": [0] * 200, "text": texts})
+    keys = pa.Table.from_batches(substring_dedup._keyed_runs(100, [batch]))["anchor"]
+    assert np.unique_counts(keys.to_numpy()).counts.max() == 2
+
+
 def test_sample_tables(spark, sample_dir):
     rows = [(each["doc_id"], each["text"]) for each in rows_of(sample_dir, "documents")]
     expected = [
