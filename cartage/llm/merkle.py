@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartage.functions.columns import named
+from cartage.llm.expressions import let
 from cartage.session import materialize, materialize_counting
 
 # One step of a proof: a node's place in its run, and the other nodes of that run.
@@ -193,7 +194,6 @@ class _Shape:
             step = F.struct(position.alias("position"), siblings.alias("siblings"))
             longer = F.when(node["is_top"], proof).otherwise(F.concat(F.array(step), proof))
             # Bound to a variable, or every leaf would build the steps above it again.
-            leaves = F.transform(F.array(longer), lambda path: self._leaves(child, path, height - 1))
-            return leaves[0]
+            return let(longer, lambda path: self._leaves(child, path, height - 1))
 
         return F.flatten(F.transform(node["children"], of_child))

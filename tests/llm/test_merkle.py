@@ -38,7 +38,8 @@ def manifest_of(rows, fan_out=3):
     """Per row, which begins with its id and group: itself, its leaf, subroot, root and proof."""
 
     def order(row):
-        return row[1] is not None, (row[1] or "").encode(), row[0] is not None, row[0], leaf_of(*row)
+        group = row[1] is not None, (row[1] or "").encode()
+        return group, row[0] is not None, row[0], leaf_of(*row)
 
     groups = [list(own) for _, own in groupby(sorted(rows, key=order), key=lambda row: row[1])]
     trees = [tree_of([leaf_of(*row) for row in own], fan_out) for own in groups]
@@ -89,7 +90,7 @@ def test_one_row_is_its_own_root_and_no_rows_give_none(spark):
 
 
 def test_sample_documents_and_a_changed_copy(spark, sample_dir):
-    changed = F.when(F.col("doc_id") % 3 == 0, F.concat("text", F.lit("."))).otherwise(F.col("text"))
+    changed = F.expr("if(doc_id % 3 = 0, concat(text, '.'), text)")
     found = queries.verified_manifest(load(spark, sample_dir, "documents"), changed)
     docs = rows_of(sample_dir, "documents")
     wanted = list(verdicts_of(docs, lambda doc_id, text: text + "." * (doc_id % 3 == 0)))

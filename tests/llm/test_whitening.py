@@ -55,7 +55,8 @@ UNUSABLE = [None, [], [1, None], [math.nan, 1], [1, -math.inf], [1, 2, 3]]
 
 def test_odd_rows_and_a_direction_without_variance(spark):
     rows = [(1, [1, 0.0]), (1, [1, 0.0]), (2, [1, -0.0]), (None, [3, 0])]
-    result = whiten(embeddings(spark, [*rows, *((9, each) for each in UNUSABLE)]), 5, count_copies=False)
+    rows += [(9, each) for each in UNUSABLE]
+    result = whiten(embeddings(spark, rows), 5, count_copies=False)
     wanted = [(1, [-1, 0]), (1, [-1, 0]), (2, [-1, 0]), (None, [1, 0])]
     assert_same_rows(result.rows(), wanted + [(9, None)] * len(UNUSABLE))
     assert (result.weight, result.identity_error, list(result.model.explained)) == (2, 0, [1, 0])
