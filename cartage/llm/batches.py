@@ -42,13 +42,30 @@ def per_text(
     """A function of a binary column that calls ``compute`` on one chunk of texts at a time."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in returning_memory(batches):
             for part in slices(unpack(texts)[1], chunk_bytes):
                 yield compute(texts[part])
 
     return F.arrow_udf(over_chunks, returns)
 
 
+def returning_memory(batches: Iterable) -> Iterator:
+    """Pass batches on, and hand the memory that each one's work took back to the system.
+
+    Spark keeps idle workers for later stages, and Arrow's default allocator would let each of
+    them hold on to its peak.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        for batch in batches:
+            yield batch
+            usual.release_unused()
+            system.release_unused()
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def beside_id(df: DataFrame, id_column: str, fields: Column) -> DataFrame:
     """The id and the members of the struct ``fields``, whatever other columns are called."""
     both = df.select(named(id_column).alias("id"), fields.alias("fields"))

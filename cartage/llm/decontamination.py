@@ -35,6 +35,7 @@ from cartage.llm.batches import (
     owners,
     pack,
     per_text,
+    returning_memory,
     slices,
     unpack,
     valid_utf8,
@@ -256,7 +257,7 @@ class _Finder:
         self._index = InvertedIndex(postings["term"].to_numpy(), row, postings["impact"].to_numpy())
 
     def leaks_in(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
+        for batch in returning_memory(stream):
             for part in slices(unpack(batch["text"])[1], CHUNK_BYTES):
                 if leaks := list(self._verified(batch["text"][part])):
                     rows, items, evidence = map(list, zip(*leaks))
