@@ -34,7 +34,7 @@ from cartage.sources.json_schema import MAX_FIELDS
 from cartage.sources.json_units import units_of_files
 from cartage.sources.reader import read, read_files
 from cartage.sources.selection import FileSet, select_files
-from cartage.sources.storage import Location
+from cartage.sources.storage import Location, is_within
 from cartage.sources.store import ObjectStore, check_bucket_name
 
 log = logging.getLogger(__name__)
@@ -126,15 +126,14 @@ def transfer(
     needs_bucket = create_bucket and target.bucket_is_missing()
     if needs_bucket:
         check_bucket_name(target.bucket)
-    else:
-        _check_route(files, target)
+    lies_in_source = not needs_bucket and _check_route(files, target)
     if files.is_empty and not allow_empty:
         raise Refused("no_input_files", f"no {reading.name} file at {source}")
 
     def before_writing(rows: DataFrame) -> None:
         if needs_bucket and target.bucket_is_missing():
             (store or ObjectStore()).create_bucket(spark, target.bucket)
-        elif files.root.contains(target):
+        elif lies_in_source:
             check_keeps_inputs(rows, target)
 
     options = {"multiline": multiline, **(read_options or {})}
@@ -307,10 +306,13 @@ def _confirm_width(n_rows: int, n_rejected: int) -> None:
         raise _UnprovenWidth
 
 
-def _check_route(files: FileSet, destination: Location) -> None:
+def _check_route(files: FileSet, destination: Location) -> bool:
+    """Refuse a destination that holds the source's folder, and say whether it lies in it."""
     check_destination(destination)
-    if destination.contains(files.root):
+    names = [(files.root.uri, destination.uri), (files.root.real_uri(), destination.real_uri())]
+    if any(is_within(source, target) for source, target in names):
         raise Refused("destroys_source", f"{destination} is or contains {files.root}")
+    return any(is_within(target, source) for source, target in names)
 
 
 def _around_corrupt_records(rows: DataFrame, transform: Transformation) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +14,7 @@ from cartage import roles
 from cartage.errors import Refused
 from cartage.formats import CSV, CUSTOM, JSON, MICROSECOND_TIMESTAMPS, TEXT, Format
 from cartage.functions import delimited
-from cartage.functions.columns import helper_name, is_nested, named, unused_name
+from cartage.functions.columns import helper_name, is_nested, named, quoted, unused_name
 from cartage.functions.paths import file_group, in_file_groups
 from cartage.functions.text import BYTE_ORDER_MARK
 from cartage.session import EXACT_NAMES, settings
@@ -82,50 +84,53 @@ class TableOutput(Output):
         spark_options: Mapping[str, object],
     ):
         self.df, self.file_format, self.partition_by = df, file_format, partition_by
-        self.marker, origin = (
-            roles.column_with(df, role) for role in (roles.CORRUPT, roles.ORIGIN)
-        )
-        is_corrupt = F.lit(False) if self.marker is None else named(self.marker).isNotNull()
-        self.path = F.lit("") if origin is None else named(origin)["path"]
-        self.reason = F.lit("") if origin is None else named(origin)["reason"]
-        self.groups_with_rejects: list[int] = []
-        carries = may_carry and file_format is JSON
-        left_out = {*partition_by, origin} if carries else {*partition_by, origin, self.marker}
+        marker, self.origin = (roles.column_with(df, r) for r in (roles.CORRUPT, roles.ORIGIN))
+        self.carrier = marker if may_carry and file_format is JSON else None
+        left_out = {*partition_by, self.origin, marker} - {self.carrier}
         data = StructType([each for each in df.schema if each.name not in left_out])
         check_columns(file_format, data)
 
-        self.is_carried = is_corrupt if carries else F.lit(False)
-        self.is_rejected = F.lit(False) if carries else is_corrupt
-        self.columns: list[Column] = [named(name) for name in data.names]
+        self.columns: list[Column | str] = list(map(quoted, data.names))
+        self.faults = [] if marker == self.carrier else [named(marker).isNotNull()]
         if file_format is CUSTOM and not _is_one_string(data):
             line = delimited.encode(data)
             self.columns = [line.alias("_line")]
             if strict:
-                self.is_rejected = self.is_rejected | ~delimited.splits_back(line, len(data))
+                self.faults.append(~delimited.splits_back(line, len(data)))
+        elif len(data) == len(df.columns):
+            self.columns = ["*"]
+        self.groups_with_rejects: list[int] = []
         self.options = dict(FORMAT_OPTIONS.get(file_format, {}))
         if file_format is CSV and len(data) == 1:
             # A lone empty field would be an empty line, which readers skip.
             self.options["quoteAll"] = True
         self.options |= spark_options
 
+    def _path(self) -> Column:
+        return F.lit("") if self.origin is None else named(self.origin)["path"]
+
+    def _counted(self, seen: Observation) -> DataFrame:
+        """The rows that fit. A table is not measured for what cannot happen to it."""
+        helpers, measures = {}, ["count(*) AS rows"]
+        if self.faults:
+            helpers[_FILE_GROUP] = F.when(reduce(or_, self.faults), file_group(self._path()))
+            measures += f"count({_FILE_GROUP}) AS rejected", f"collect_set({_FILE_GROUP}) AS groups"
+        if self.carrier is not None:
+            measures.append(f"count({quoted(self.carrier)}) AS carried")
+        if self.origin is not None:
+            helpers[_IS_TRIMMED] = named(self.origin)["reason"] == roles.OTHER_KEYS
+            measures.append(f"count_if({_IS_TRIMMED}) AS trimmed")
+        further = (column.alias(name) for name, column in helpers.items())
+        rows = self.df.select(*self.columns, *map(named, self.partition_by), *further)
+        rows = rows.observe(seen, *map(F.expr, measures))
+        if self.faults:
+            rows = rows.where(f"{_FILE_GROUP} IS NULL")
+        return rows.drop(*helpers) if helpers else rows
+
     def save(self, folder: Location, mode: str) -> Counts:
-        seen, rejected_in = Observation(), F.col(_FILE_GROUP)
+        seen = Observation()
         with settings(self.df.sparkSession, EXACT_NAMES):
-            judged = self.df.select(
-                *self.columns,
-                *map(named, self.partition_by),
-                F.when(self.is_rejected, file_group(self.path)).alias(_FILE_GROUP),
-                (self.reason == roles.OTHER_KEYS).alias(_IS_TRIMMED),
-            )
-            counted = judged.observe(
-                seen,
-                F.count("*").alias("rows"),
-                F.count(rejected_in).alias("rejected"),
-                F.count_if(self.is_carried).alias("carried"),
-                F.count_if(_IS_TRIMMED).alias("trimmed"),
-                F.collect_set(rejected_in).alias("file_groups"),
-            )
-            fitting = counted.where(rejected_in.isNull()).drop(_FILE_GROUP, _IS_TRIMMED)
+            fitting = self._counted(seen)
             if self.file_format in (TEXT, CUSTOM) and not self.partition_by:
                 fitting = _keeping_first_mark(fitting)
             scope = "dynamic" if mode == "overwrite_partitions" else "static"
@@ -137,25 +142,24 @@ class TableOutput(Output):
                 .save(folder.uri)
             )
         measured = seen.get
-        self.groups_with_rejects = list(measured.pop("file_groups"))
+        self.groups_with_rejects = list(measured.pop("groups", []))
         return Counts(**measured)
 
     def rejected_rows(self) -> DataFrame:
         """Their origin spares the files without rejects a second scan."""
         with settings(self.df.sparkSession, EXACT_NAMES):
-            is_suspect = in_file_groups(self.path, self.groups_with_rejects)
-            rows = self.df.where(is_suspect & self.is_rejected)
-            return _as_rejects(rows if self.groups_with_rejects else rows.limit(0))
+            if not self.groups_with_rejects:
+                return _as_rejects(self.df.limit(0))
+            is_suspect = in_file_groups(self._path(), self.groups_with_rejects)
+            return _as_rejects(self.df.where(is_suspect & reduce(or_, self.faults)))
 
 
 def _keeping_first_mark(lines: DataFrame) -> DataFrame:
     """Readers drop a file's leading U+FEFF, so a first line that starts with one gets a second."""
-    line = named(lines.columns[0])
-    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    marked = F.when(
-        is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
-    )
-    return lines.select(F.coalesce(marked, line).alias("value"))
+    line, mark = quoted(lines.columns[0]), f"'{BYTE_ORDER_MARK}'"
+    is_first = f"monotonically_increasing_id() & {_ROW_IN_TASK} = 0"
+    marked = f"if({is_first} AND startswith({line}, {mark}), {mark} || {line}, {line})"
+    return lines.selectExpr(f"{marked} AS value")
 
 
 def _is_one_string(schema: StructType) -> bool:
