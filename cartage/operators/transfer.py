@@ -194,12 +194,11 @@ class _Copy:
         fields = as_struct(self.read_options.get("schema") or StructType())
         is_untyped = all(isinstance(each.dataType, StringType) for each in fields)
         staged, versioned = map(self.write_options.get, ("staged", "versioned"))
-        return (
-            is_untyped
-            and self._is_plain_overwrite("schema", "rejects_to")
-            and bool(staged or renames_are_cheap(self.target))
+        has_draft = staged or (
+            renames_are_cheap(self.target)
             and draft_for(self.target, staged=staged, versioned=versioned) is not None
         )
+        return is_untyped and has_draft and self._is_plain_overwrite("schema", "rejects_to")
 
     def json_as_text(self) -> _Copied:
         checked = as_struct(self.read_options.get("expect") or StructType())

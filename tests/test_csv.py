@@ -81,6 +81,13 @@ def test_a_large_file_is_shared_by_tasks_and_no_record_is_shuffled(spark, tmp_pa
     assert "Exchange" not in plan.partition("MapInArrow")[0]
 
 
+def test_bytes_that_are_no_utf8_are_read_alike_at_every_size(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"a.csv": b'caf\xe9,"x\n\xff"\n' * 9})
+    whole = read(spark, "csv", folder).collect()
+    monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", 20)
+    assert read(spark, "csv", folder).collect() == whole and len(whole) == 9
+
+
 def test_a_copy_passes_records_on_without_changing_a_value(spark, tmp_path):
     texts = [*random_texts(150, 30), '﻿﻿a,b', 'a,"open\\', "a,b\r", '"kept","as is"\n']
     source = write_files(tmp_path / "in", {f"{n}.csv": text for n, text in enumerate(texts)})

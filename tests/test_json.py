@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartage import CORRUPT_RECORD, read, transfer, write
+from cartage import CORRUPT_RECORD, describe_json_files, read, transfer, write
 from cartage.functions import json as json_functions
 from cartage.jobs.tables import BOOK, BOOK_KEYS
 from cartage.operators.feeds import check_lines
@@ -269,10 +269,12 @@ def test_a_copy_reports_the_schema_that_it_saw_in_passing(spark, tmp_path):
         "a.json": '{"n":1,"s":{"long key to be cut":2}}\nnoise',
         "b.json": f'[{{"n":0.10}},{deep}]',
     }
-    source, tracker = write_files(tmp_path / "in", files), spark.sparkContext.statusTracker()
-    jobs_before = max(tracker.getJobIdsForGroup(), default=-1)
+    source, context = write_files(tmp_path / "in", files), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "copy")
     transfer(spark, "json", source, str(tmp_path / "out"), preview_rows=0)
-    assert max(tracker.getJobIdsForGroup()) == jobs_before + 1
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("copy")) == 1
     assert deep in written_lines(tmp_path / "out")
 
     report = transfer(spark, "json", source, str(tmp_path / "out"))
@@ -288,3 +290,13 @@ def test_keys_outside_a_schema_are_counted(spark, tmp_path):
     options = {"schema": "n int, s array<struct<a: int>>"}
     result = transfer(spark, "json", source, str(tmp_path / "out"), read_options=options).result
     assert (result.rows_written, result.rows_trimmed, result.rows_carried) == (5, 2, 1)
+
+
+@pytest.mark.parametrize("files", [{}, {"a.json": ""}, {"a.json": " \n"}, {"a.json": "[]"}])
+def test_files_without_records_have_no_fields(spark, tmp_path, files):
+    source = write_files(tmp_path / "in", files)
+    rows = read(spark, "json", source)
+    assert rows.columns == [CORRUPT_RECORD] and rows.isEmpty()
+    assert describe_json_files(spark, source).isEmpty()
+    report = transfer(spark, "json", source, str(tmp_path / "out"), allow_empty=True)
+    assert (report.result.rows_written, report.preview) == (0, [])
