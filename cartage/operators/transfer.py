@@ -10,7 +10,7 @@ import statistics
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +25,19 @@ from cartage.functions.csv import BACKSLASH
 from cartage.operators.inspection import CELL_WIDTH, PREVIEW_ROWS, preview, preview_of_texts
 from cartage.session import parsing_settings
 from cartage.sinks.checks import check_destination, check_keeps_inputs
+from cartage.sinks.csv_ranges import CsvRanges
+from cartage.sinks.outputs import Output, TableOutput
 from cartage.sinks.single_file import write_sorted_file
 from cartage.sinks.staging import renames_are_cheap
-from cartage.sinks.verbatim import CsvRecords, JsonLines
+from cartage.sinks.verbatim import UNMARKED, CsvRecords, JsonLines
 from cartage.sinks.writer import WriteReport, commit, draft_for, write
-from cartage.sources.csv_files import csv_records, string_columns, usual_width
+from cartage.sources.csv_files import UnsplitCsv, string_columns, typed
 from cartage.sources.json_schema import MAX_FIELDS
 from cartage.sources.json_units import units_of_files
-from cartage.sources.reader import read, read_files
-from cartage.sources.selection import FileSet, select_files
+from cartage.sources.reader import read, read_files, with_declared_columns
+from cartage.sources.selection import FileSet, select_files, whole_text_limit
 from cartage.sources.storage import Location, is_within
-from cartage.sources.store import ObjectStore, check_bucket_name
+from cartage.sources.store import ObjectStore, check_bucket_name, tasks_can_open
 
 log = logging.getLogger(__name__)
 
@@ -190,15 +192,24 @@ class _Copy:
         return self._is_plain_overwrite("expect", "split_arrays", "lossless")
 
     def can_pass_csv_on(self) -> bool:
-        """Only into a draft, so that no reader sees a width that was merely guessed."""
         fields = as_struct(self.read_options.get("schema") or StructType())
         is_untyped = all(isinstance(each.dataType, StringType) for each in fields)
+        is_plain = is_untyped and self._is_plain_overwrite("schema", "rejects_to")
+        return is_plain and (self._renames_a_draft or self._may_copy_ranges)
+
+    @cached_property
+    def _renames_a_draft(self) -> bool:
         staged, versioned = map(self.write_options.get, ("staged", "versioned"))
-        has_draft = staged or (
+        return staged or (
             renames_are_cheap(self.target)
             and draft_for(self.target, staged=staged, versioned=versioned) is not None
         )
-        return is_untyped and has_draft and self._is_plain_overwrite("schema", "rejects_to")
+
+    @cached_property
+    def _may_copy_ranges(self) -> bool:
+        may_be_large = self.files.longest_text > whole_text_limit(self.files.spark)
+        spans_lines = self.read_options["multiline"] is not False
+        return may_be_large and spans_lines and tasks_can_open(self.target)
 
     def json_as_text(self) -> _Copied:
         checked = as_struct(self.read_options.get("expect") or StructType())
@@ -216,12 +227,13 @@ class _Copy:
         return schema, preview_of_texts(schema.names, first), result
 
     def csv_as_text(self) -> _Copied:
-        records = csv_records(self.files, self.read_options["multiline"] is not False, BACKSLASH)
-        first = records.select(*_csv_cells()).take(max(_GUESS_RECORDS, self.preview_rows))
-        self.before_writing(records)
+        multiline = self.read_options["multiline"] is not False
+        unsplit = UnsplitCsv.of(self.files, multiline, self._may_copy_ranges)
+        first = unsplit.first(max(_GUESS_RECORDS, self.preview_rows), *_csv_cells())
+        self.before_writing(unsplit.records)
 
-        def copy(schema: StructType, **confirm) -> _Copied:
-            output = CsvRecords(records, len(schema))
+        def copy(source: UnsplitCsv, schema: StructType, **confirm) -> _Copied:
+            output = self._csv_output(source, schema)
             result = commit(output, self.target, **self.write_options, **confirm)
             shown = (
                 dict(zip(schema.names, cells))
@@ -232,13 +244,27 @@ class _Copy:
             return marked, preview_of_texts(marked.names, shown), result
 
         if schema := self.read_options.get("schema"):
-            return copy(as_struct(schema))
+            return copy(unsplit, as_struct(schema))
         # A guessed width saves a pass. The write proves it, or is done again with the true one.
-        if first and not self.write_options.get("backup_to"):
+        # No reader may see it until then, so that needs a draft.
+        if first and self._renames_a_draft and not self.write_options.get("backup_to"):
             with suppress(_UnprovenWidth):
                 guess = statistics.mode(len(cells) for cells, _ in first)
-                return copy(string_columns(guess), confirm=_confirm_width)
-        return copy(string_columns(usual_width(records, BACKSLASH)))
+                return copy(unsplit, string_columns(guess), confirm=_confirm_width)
+        indexed = unsplit.indexed()
+        return copy(indexed, string_columns(indexed.usual_width()))
+
+    def _csv_output(self, source: UnsplitCsv, schema: StructType) -> Output:
+        """Without renames, only Spark's CSV writer can name the parts of the smaller files."""
+        if self._renames_a_draft:
+            output = CsvRecords(source.records, len(schema))
+        else:
+            rows = with_declared_columns(typed(source.records, schema), None, with_origin=True)
+            options = {} if source.large is None else UNMARKED
+            output = TableOutput(rows, CSV, (), strict=True, may_carry=False, spark_options=options)
+        if source.large is None:
+            return output
+        return CsvRanges(output, source.large, source.spans, len(schema))
 
 
 @cache

@@ -36,6 +36,9 @@ CARRIER_START = f'{{"{CORRUPT_RECORD}":'
 
 _SUCCESS = "_SUCCESS"
 
+# Keeps Spark's writer from marking a folder to which more will be added.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 # Spark's text writer names its files .txt. Its CSV writer takes an extension, and leaves a line
 # alone if all its special characters are one that no line holds.
 _LINES_AS_THEY_ARE = {
@@ -49,6 +52,11 @@ _LINES_AS_THEY_ARE = {
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def mark_finished(folder: Location) -> None:
+    if not (folder / _SUCCESS).exists():
+        (folder / _SUCCESS).create_note("")
+
+
 class JsonLines(Output):
     """JSON records as one line each, without null members, and corrupt units carried along.
 
@@ -82,7 +90,7 @@ class JsonLines(Output):
         rows, options = self.df.select(FILE_PATH, *_shape_and_line()), dict(_LINES_AS_THEY_ARE)
         if self._index is not None:
             rows = rows.unionByName(self._index.shapes(), allowMissingColumns=True)
-            options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
+            options |= UNMARKED
         is_carried = f"line IS NOT NULL AND (shape IS NULL OR shape = '{json_text.CARRIER_SHAPE}')"
         measures = "count(line) AS lines", f"count_if({is_carried}) AS carried"
         self._watch = ShapeWatch(rows, *map(F.expr, measures))
@@ -96,8 +104,7 @@ class JsonLines(Output):
         if self._index is not None:
             n_long, n_long_carried = self._save_long_parts(folder)
             n_lines, n_carried = n_lines + n_long, n_carried + n_long_carried
-            if not (folder / _SUCCESS).exists():
-                (folder / _SUCCESS).create_note("")
+            mark_finished(folder)
         return Counts(n_lines, carried=n_carried)
 
     def schema(self) -> StructType:
@@ -192,6 +199,13 @@ def _line_or_reject() -> tuple[Column, Column]:
     return F.coalesce(line, reject), line.isNull().cast("int").alias("aside")
 
 
+def as_csv_rejects(rejects: DataFrame, width: int) -> DataFrame:
+    """A table of ``path``, ``record`` and ``n_fields`` in the form in which it is set aside."""
+    reason = f"if(n_fields < {width}, '{TOO_FEW_FIELDS}', '{TOO_MANY_FIELDS}') AS reason"
+    origin = f"struct(path, {reason}, n_fields, {width} AS expected_fields) AS origin"
+    return rejects.selectExpr("record AS corrupt_record", origin)
+
+
 class CsvRecords(Output):
     """CSV records in Spark's dialect, of which only the width is checked.
 
@@ -219,12 +233,10 @@ class CsvRecords(Output):
     def rejected_rows(self) -> DataFrame:
         aside = self._work / "aside=1"
         lines = self._work.spark.read.text([escape_glob(aside.uri)] if aside.exists() else [])
-        reason = f"if(int(reject[2]) < {self._width}, '{TOO_FEW_FIELDS}', '{TOO_MANY_FIELDS}')"
-        widths = f"int(reject[2]) AS n_fields, {self._width} AS expected_fields"
-        return lines.selectExpr("from_json(value, 'array<string>') AS reject").selectExpr(
-            "reject[1] AS corrupt_record",
-            f"struct(reject[0] AS path, {reason} AS reason, {widths}) AS origin",
+        rejects = lines.selectExpr("from_json(value, 'array<string>') AS reject").selectExpr(
+            "reject[0] AS path", "reject[1] AS record", "int(reject[2]) AS n_fields"
         )
+        return as_csv_rejects(rejects, self._width)
 
     def close(self) -> None:
         if self._work is not None:

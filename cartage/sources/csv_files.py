@@ -1,17 +1,20 @@
 """Reading CSV files without padding, cutting or trimming a record."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartage import roles
 from cartage.functions.columns import all_of, helper_name, named, with_shared_column
-from cartage.functions.csv import SPREADSHEET, Dialect
+from cartage.functions.csv import BACKSLASH, SPREADSHEET, Dialect
 from cartage.functions.text import is_blank, without_mark
+from cartage.session import materialize
 from cartage.sources import csv_index
+from cartage.sources.ranges import FILE_PATH, LargeFiles
 from cartage.sources.records import FAULT, FIELDS, WRONG_WIDTH, type_fields
 from cartage.sources.selection import FileSet, is_larger, whole_text_limit
 
@@ -49,7 +52,7 @@ def read_csv(
     for text in required_texts:
         bare_record, bare_text = map(_without_quoting, (F.col("value"), F.lit(text)))
         records = records.where(bare_record.contains(bare_text))
-    return _typed(records, schema, dialect, non_finite, header == "names")
+    return typed(records, schema, dialect, non_finite, header == "names")
 
 
 def csv_records(
@@ -89,8 +92,63 @@ def csv_records(
     return exploded(texts.where(~is_larger(limit)), kept, found, F.lit(0)).unionByName(by_range)
 
 
-def _typed(
-    records: DataFrame, schema: StructType, dialect: Dialect, non_finite: bool, drop_names: bool
+@dataclass(frozen=True)
+class UnsplitCsv:
+    """CSV in Spark's dialect as a copy takes it, with no field decoded.
+
+    Spark reads ``records``. Those of ``large`` files stay in their ``spans``, for tasks to open.
+    """
+
+    records: DataFrame
+    large: LargeFiles | None = None
+    spans: DataFrame | None = None
+
+    @classmethod
+    def of(cls, files: FileSet, multiline: bool, by_range: bool) -> "UnsplitCsv":
+        if not (multiline and by_range):
+            return cls(csv_records(files, multiline, BACKSLASH))
+        limit, texts = whole_text_limit(files.spark), files.whole_texts()
+        if (large := files.large_files(texts, limit)) is None:
+            return cls(texts.select(FILE_PATH, _each_record()))
+        records = texts.where(~is_larger(limit)).select(FILE_PATH, _each_record())
+        return cls(records, large, csv_index.record_spans(large).select("file", "start", "end"))
+
+    def indexed(self) -> "UnsplitCsv":
+        """The same with its spans stored, for more than one pass."""
+        if self.large is None:
+            return self
+        return replace(self, spans=materialize(self.spans, "csv-index"))
+
+    def first(self, count: int, *columns: Column) -> list[Row]:
+        """The ``columns`` of up to ``count`` records, whose text is ``value``."""
+        found = []
+        if self.large is not None:
+            found = csv_index.first_records(self.large, count).select(*columns).collect()
+        if len(found) < count:
+            found += self.records.select(*columns).take(count - len(found))
+        return found
+
+    def usual_width(self) -> int:
+        """As :func:`usual_width`, over the records of all files."""
+        if self.large is None:
+            return usual_width(self.records, BACKSLASH)
+        small = self.records.select(BACKSLASH.width(F.col("value")), F.lit(1))
+        counts = csv_index.width_counts(self.large, self.spans).union(small)
+        totals = counts.groupBy("width").agg(F.expr("sum(count) AS count"))
+        return (totals.orderBy("count", "width", ascending=False).first() or [1])[0]
+
+
+@cache
+def _each_record() -> Column:
+    return F.explode(BACKSLASH.split_records(without_mark(F.col("value")))).alias("value")
+
+
+def typed(
+    records: DataFrame,
+    schema: StructType,
+    dialect: Dialect = BACKSLASH,
+    non_finite: bool = False,
+    drop_names: bool = False,
 ) -> DataFrame:
     """Split and type the texts in ``value``. With ``drop_names``, headers among them go."""
     records = with_shared_column(records, FIELDS, dialect.raw_fields(F.col("value")))

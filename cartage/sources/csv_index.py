@@ -7,24 +7,38 @@ record is shuffled. The grammar is that of :mod:`cartage.functions.csv`.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartage.session import materialize
-from cartage.sources import ranges
 from cartage.sources.lines import sum_before
-from cartage.sources.ranges import UNKNOWN_END, LargeFiles, SourceFile
+from cartage.sources.ranges import (
+    PROBE_BYTES,
+    UNKNOWN_END,
+    LargeFiles,
+    SourceFile,
+    in_unit,
+    odd_runs,
+    unescaped_quotes,
+)
 
 _LINE_FEED = re.compile(b"\n")
 _EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
 _LF, _CR, _COMMA, _QUOTE = b'\n\r,"'
 
 
+def record_spans(large: LargeFiles, doubles_quotes: bool = False) -> DataFrame:
+    """The files in spans of about one split, each of which holds whole records."""
+    return large.cut(large.whole, partial(_survey, doubles_quotes))
+
+
 def record_batches(
     large: LargeFiles, doubles_quotes: bool, drop_first: bool, numbered: bool
 ) -> DataFrame:
@@ -32,14 +46,12 @@ def record_batches(
 
     Counting those takes another pass, so ``before`` is right only if ``numbered`` is set.
     """
-    survey = partial(_survey, doubles_quotes)
-    spans = large.cut(large.whole, survey).withColumn("before", F.lit(0))
+    spans = record_spans(large, doubles_quotes).withColumn("before", F.lit(0))
 
     def batches(file: SourceFile, span: dict) -> Iterator[dict]:
         before, to_drop = span["before"], int(drop_first and span["start"] == 0)
-        for found in _records(file, span["start"], span["end"], doubles_quotes):
-            records = pa.ListArray.from_arrays([0, len(found) - to_drop], found[to_drop:])
-            yield {"records": records, "before": before}
+        for found in records_in(file, span, doubles_quotes):
+            yield {"records": as_list(found[to_drop:]), "before": before}
             before, to_drop = before + len(found) - to_drop, 0
 
     def count(file: SourceFile, span: dict) -> Iterator[dict]:
@@ -47,16 +59,62 @@ def record_batches(
 
     if numbered:
         counted = large.scan(spans, count, "count long")
-        spans = counted.withColumn("before", sum_before(F.col("count"), ranges.in_unit()))
+        spans = counted.withColumn("before", sum_before(F.col("count"), in_unit()))
     index = materialize(spans.select("file", "start", "end", "before"), "csv-index")
     return large.scan(index, batches, "records array<string>, before long")
 
 
+def first_records(large: LargeFiles, count: int) -> DataFrame:
+    """Up to ``count`` records in ``value``, which one task takes from the starts of files."""
+
+    def head(file: SourceFile, span: dict) -> Iterator[dict]:
+        nonlocal count
+        blocks = records_in(file, span)
+        while count > 0 and (found := next(blocks, None)) is not None:
+            yield {"records": as_list(found[:count])}
+            count -= len(found)
+
+    files = large.whole.coalesce(1).limit(count)
+    heads = large.scan(files, head, "records array<string>", in_place=True)
+    return heads.selectExpr("explode(records) AS value")
+
+
+def width_counts(large: LargeFiles, spans: DataFrame) -> DataFrame:
+    """Per span, the ``count`` of its records of each ``width``."""
+
+    def counts(file: SourceFile, span: dict) -> Iterator[dict]:
+        seen = Counter()
+        for found in records_in(file, span):
+            seen.update(dict(zip(*np.unique(widths(found), return_counts=True))))
+        yield from ({"width": width, "count": count} for width, count in seen.items())
+
+    return large.scan(spans, counts, "width int, count long").select("width", "count")
+
+
+def widths(records: pa.Array) -> np.ndarray:
+    """The numbers of fields of consecutive records in Spark's dialect."""
+    data = np.frombuffer(b"\n" + as_lines(records), np.uint8)
+    commas, _ = _outside_quotes(data, _COMMA, starts_inside=False, doubles_quotes=False)
+    ends = np.cumsum(pc.binary_length(records).to_numpy() + 1)
+    return np.diff(np.searchsorted(commas, ends), prepend=0) + 1
+
+
+def as_list(values: pa.Array) -> pa.Array:
+    """All of ``values`` as one row's array."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def as_lines(records: pa.Array) -> bytes:
+    """The records, each followed by LF."""
+    ended = pa.concat_arrays([records.cast(pa.binary()), pa.array([b""])])
+    return pc.binary_join(as_list(ended), b"\n")[0].as_py()
+
+
 def _survey(doubles_quotes: bool, file: SourceFile, split: dict) -> Iterator[dict]:
     """A split is surveyed in whole lines: from after its first LF to the first LF beyond it."""
     start, end = split["start"], split["end"]
     inside, cuts = [False, True], [[], []]
-    tail = max(start, end - min(ranges.PROBE_BYTES, file.block_bytes))
+    tail = max(start, end - min(PROBE_BYTES, file.block_bytes))
     for begin in dict.fromkeys([tail, start]) if file.can_seek else ():
         inside, cuts = [False, True], [[], []]
         first_break = file.find(_LINE_FEED, begin, end) if begin else -1
@@ -89,28 +147,35 @@ def _whole_lines(file: SourceFile, start: int, end: int) -> Iterator[tuple[int,
 def _record_ends(
     lines: bytes, starts_inside: bool, doubles_quotes: bool
 ) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Where records stop, before and after their LF or CRLF, and whether a quote stays open.
+    """Where records stop, before and after their LF or CRLF, and whether a quote stays open."""
+    data = np.frombuffer(b"\n\n" + lines, np.uint8)
+    breaks, ends_inside = _outside_quotes(data, _LF, starts_inside, doubles_quotes)
+    breaks = breaks[breaks >= 2]
+    stops = breaks - (data[breaks - 1] == _CR)
+    is_filled = data[stops - 1] != _LF
+    return stops[is_filled] - 2, breaks[is_filled] - 1, ends_inside
+
+
+def _outside_quotes(
+    data: np.ndarray, byte: int, starts_inside: bool, doubles_quotes: bool
+) -> tuple[np.ndarray, bool]:
+    """The places of ``byte`` in no quoted field, and whether a quote stays open.
 
     A quote that is not escaped closes an open field. Otherwise it opens one if it starts a field,
     and is data if not. So one at a field's start flips the state, and any other forces it out.
     """
-    data = np.frombuffer(b"\n\n" + lines, np.uint8)
-    quotes = ranges.odd_runs(data == _QUOTE)[0] if doubles_quotes else ranges.unescaped_quotes(data)
+    quotes = odd_runs(data == _QUOTE)[0] if doubles_quotes else unescaped_quotes(data)
     is_flip = np.concatenate([[starts_inside], np.isin(data[quotes - 1], (_COMMA, _LF))])
     flips = np.cumsum(is_flip)
     is_inside = (flips - np.maximum.accumulate(np.where(is_flip, 0, flips))) % 2 == 1
-
-    breaks = np.flatnonzero(data == _LF)[2:]
-    breaks = breaks[~is_inside[np.searchsorted(quotes, breaks)]]
-    stops = breaks - (data[breaks - 1] == _CR)
-    is_filled = data[stops - 1] != _LF
-    return stops[is_filled] - 2, breaks[is_filled] - 1, bool(is_inside[-1])
+    places = np.flatnonzero(data == byte)
+    return places[~is_inside[np.searchsorted(quotes, places)]], bool(is_inside[-1])
 
 
-def _records(file: SourceFile, start: int, end: int, doubles_quotes: bool) -> Iterator[pa.Array]:
-    """The records of a range that starts with one, a block's worth at a time."""
+def records_in(file: SourceFile, span: dict, doubles_quotes: bool = False) -> Iterator[pa.Array]:
+    """The records of a span that starts with one, a block's worth at a time."""
     held, inside = bytearray(), False
-    for _, lines in _whole_lines(file, start, end):
+    for _, lines in _whole_lines(file, span["start"], span["end"]):
         stops, ends, inside = _record_ends(lines, inside, doubles_quotes)
         stops, ends = stops + len(held), ends + len(held)
         held += lines

@@ -10,8 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cartage.sources import ranges
-from cartage.sources.ranges import SourceFile
+from cartage.sources.ranges import PROBE_BYTES, SourceFile, unescaped_quotes
 
 # A value is held in memory, so a unit with a longer one counts as corrupt.
 MAX_VALUE_BYTES = 512 << 20
@@ -32,7 +31,7 @@ _STEP = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.
 def _marks(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Per bracket and comma: place, step in depth and quotes before it; then all the quotes."""
     data = np.frombuffer(block, np.uint8)
-    quotes, places = ranges.unescaped_quotes(data), np.flatnonzero(_IS_MARK[data])
+    quotes, places = unescaped_quotes(data), np.flatnonzero(_IS_MARK[data])
     return places, _STEP[data[places]], np.searchsorted(quotes, places), len(quotes)
 
 
@@ -60,7 +59,7 @@ def survey_commas(file: SourceFile, split: dict) -> Iterator[dict]:
 
 
 def _backslashes_before(file: SourceFile, offset: int) -> int:
-    count, size = 0, ranges.PROBE_BYTES
+    count, size = 0, PROBE_BYTES
     while True:
         before = file.read(max(0, offset - count - size), offset - count)
         run = len(before) - len(before.rstrip(b"\\"))
@@ -142,7 +141,7 @@ def survey_lines(limit: int, file: SourceFile, split: dict) -> Iterator[dict]:
 
 
 def _last_break(file: SourceFile, start: int, end: int) -> int | None:
-    for begin in (max(start, end - ranges.PROBE_BYTES), start) if file.can_seek else (start,):
+    for begin in (max(start, end - PROBE_BYTES), start) if file.can_seek else (start,):
         text = file.read(begin, end)
         if (last := max(text.rfind(b"\n"), text.rfind(b"\r"))) >= 0:
             return begin + last

@@ -132,11 +132,16 @@ class LargeFiles:
     n_tasks: int
 
     def scan(
-        self, spans: DataFrame, read: Callable[[SourceFile, dict], Iterator[dict]], returns: str
+        self,
+        spans: DataFrame,
+        read: Callable[[SourceFile, dict], Iterator[dict]],
+        returns: str,
+        in_place: bool = False,
     ) -> DataFrame:
         """One row for each that ``read`` yields of a span, with the span's other columns.
 
-        Neighbouring spans share a task, and the splits of a file go to consecutive tasks.
+        Neighbouring spans share a task, and the splits of a file go to consecutive tasks. Spans
+        that are read ``in_place`` stay in the tasks that have them.
         """
         found, open_file = as_struct(returns), self.open_file
         kept = [each for each in spans.schema if each.name not in found.names]
@@ -150,10 +155,11 @@ class LargeFiles:
                         for values in read(file, row.to_pylist()[0]):
                             yield _extended(row.select(kept_names), values, found_fields)
 
-        split = f"if({_IS_COMPRESSED}, 0, (end - 1) div {self.split_bytes})"
-        task = F.expr(f"int(pmod(hash(file) + {split}, {self.n_tasks}))")
-        dealt = spans.repartitionById(self.n_tasks, task).sortWithinPartitions("file", "start")
-        return dealt.mapInArrow(read_spans, StructType([*kept, *found]))
+        if not in_place:
+            split = f"if({_IS_COMPRESSED}, 0, (end - 1) div {self.split_bytes})"
+            task = F.expr(f"int(pmod(hash(file) + {split}, {self.n_tasks}))")
+            spans = spans.repartitionById(self.n_tasks, task).sortWithinPartitions("file", "start")
+        return spans.mapInArrow(read_spans, StructType([*kept, *found]))
 
     def cut(
         self, spans: DataFrame, survey: Callable[[SourceFile, dict], Iterator[dict]]

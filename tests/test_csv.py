@@ -2,14 +2,19 @@
 
 import gzip
 import random
+import statistics
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartage import BACKSLASH, CORRUPT_RECORD, SPREADSHEET, read, rejected_records, transfer
 from cartage.command import main
+from cartage.errors import WriteFailed
 from cartage.operators import transfer as transfers
 from cartage.session import settings
+from cartage.sinks import csv_ranges
 from cartage.sources import selection
 from cartage.sources.csv_files import string_columns
 from tests.support import grammar
@@ -105,6 +110,75 @@ def test_a_copy_passes_records_on_without_changing_a_value(spark, tmp_path):
     assert sorted(each.name for each in tmp_path.iterdir()) == ["in", "out"]
 
 
+def copied_records(destination):
+    parts = (part.read_bytes().decode() for part in destination.glob("*.csv"))
+    return [each for part in parts for each in grammar.csv_records_with_text(part)]
+
+
+@pytest.fixture(params=["folder", "store"])
+def target(request, store, tmp_path):
+    """A destination's URI, and the folder in which its files can be seen."""
+    if request.param == "folder":
+        return str(tmp_path / "out"), tmp_path / "out"
+    uri = f"{store.new_bucket('intake')}/out"
+    return uri, tmp_path / "store" / uri.removeprefix("s3a://")
+
+
+@pytest.mark.parametrize("width", [1, 2, None])
+def test_large_files_are_copied_by_range(spark, tmp_path, in_splits, target, width):
+    odd = ["\ufeff\ufeffa,b\n" * 9, "a,b\n" * 9 + 'a,"open\\', "a,b\r\r\n" * 9, " \n" * 20, "a,b\nc"]
+    texts, (uri, folder) = [*random_texts(40, 150), *odd], target
+    source = write_files(tmp_path / "in", {f"{n}.csv": text for n, text in enumerate(texts)})
+    records = [each for text in texts for each in grammar.csv_records_with_text(text)]
+    options = {"schema": width and string_columns(width)}
+    width = width or max(statistics.multimode(len(fields) for fields, *_ in records))
+    fitting = [fields for fields, *_ in records if len(fields) == width]
+
+    write_files(folder, {"old.csv": "old\n"})
+    report = transfer(spark, "csv", source, uri, read_options=options)
+    assert_same_rows([fields for fields, *_ in copied_records(folder)], fitting)
+    assert_same_rows(
+        rejected_records(spark, f"{uri}/_rejected").select("record", "n_fields", "expected_fields"),
+        [(text, len(fields), width) for fields, _, text in records if len(fields) != width],
+    )
+    counts = report.result.rows_written, report.result.rows_rejected, len(report.preview)
+    assert counts == (len(fitting), len(records) - len(fitting), 20)
+    assert (folder / "_SUCCESS").exists() and not list(folder.glob(".draft-*"))
+
+
+def test_a_copy_has_the_same_text_at_every_size(spark, tmp_path, monkeypatch):
+    files = {f"{n}.csv": text for n, text in enumerate(random_texts(300, 30))}
+    files["packed.csv.gz"] = gzip.compress(b'a,"x\n\\"y"\nshort\n' * 200)
+    source, copies = write_files(tmp_path / "in", files), []
+    options = {"name_filter": "*.csv*", "read_options": {"schema": string_columns(2)}}
+    for limit in (selection.WHOLE_TEXT_BYTES, 4):
+        monkeypatch.setattr(selection, "WHOLE_TEXT_BYTES", limit)
+        transfer(spark, "csv", source, str(tmp_path / f"out-{limit}"), **options)
+        copies.append(sorted(text for *_, text in copied_records(tmp_path / f"out-{limit}")))
+    assert copies[0] == copies[1] and len(copies[0]) > 300
+
+
+def test_a_range_may_be_copied_twice(spark, tmp_path, in_splits, target, monkeypatch):
+    store_part, (uri, folder) = csv_ranges._store_part, target
+
+    def failing(attempts, *arguments):
+        store_part(*arguments)
+        if TaskContext.get().attemptNumber() < attempts:
+            raise OSError("a made-up loss of the executor")
+
+    lines = [f'{n},"x\ny"' for n in range(40)]
+    source = write_files(tmp_path / "in", {"a.csv": "\n".join([*lines, "short"])})
+    monkeypatch.setattr(csv_ranges, "_store_part", partial(failing, 1))
+    result = transfer(spark, "csv", source, uri).result
+    assert (result.rows_written, result.rows_rejected) == (40, 1)
+    assert sorted(text for *_, text in copied_records(folder)) == sorted(lines)
+
+    monkeypatch.setattr(csv_ranges, "_store_part", partial(failing, 99))
+    with pytest.raises(WriteFailed):
+        transfer(spark, "csv", source, f"{uri}-failed")
+    assert not (folder.with_name("out-failed") / "_SUCCESS").exists()
+
+
 def test_readers_never_see_a_guessed_width(spark, store, tmp_path, monkeypatch):
     widths, write = [], transfers.write
 
