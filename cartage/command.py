@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import SparkSession
 
 from cartage.errors import Refused, WriteFailed
@@ -100,6 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--columns", type=int, metavar="N", help="fields per CSV record; by default the most usual"
     )
+    parser.add_argument("--each", metavar="KEY", help="one row per element of this JSON list")
+    parser.add_argument(
+        "--beside", metavar="COLUMNS", help="keys to repeat in those rows, such as 'id long'"
+    )
     parser.add_argument(
         "--staged",
         action=argparse.BooleanOptionalAction,
@@ -131,6 +136,22 @@ def _manage_versions(arguments: Sequence[str], store: ObjectStore | None) -> Non
     print(f"{rest[0]} is at version {now.version}")
 
 
+def _read_options(
+    command: Command, columns: int | None, each: str | None, beside: str | None
+) -> dict[str, object]:
+    options = {} if each is None else {"each": each}
+    if columns is not None:
+        if command.file_format != CSV.name or columns < 1:
+            raise Refused("bad_option", "--columns takes a positive number, and is for csv")
+        options["schema"] = string_columns(columns)
+    if beside is not None:
+        try:
+            options["beside"] = _session().createDataFrame([], beside).schema
+        except ParseException as error:
+            raise Refused("bad_option", "--beside takes names with their types") from error
+    return options
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("cartage").getOrCreate()
 
@@ -145,11 +166,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             _manage_versions(arguments, store)
             return 0
         command = Command.parse(arguments)
-        if (columns := options.pop("columns")) is not None:
-            if command.file_format != CSV.name or columns < 1:
-                raise Refused("bad_option", "--columns takes a positive number, and is for csv")
-            options["read_options"] = {"schema": string_columns(columns)}
-        print(command.run(_session(), store=store, **options))
+        reading = _read_options(command, *map(options.pop, ("columns", "each", "beside")))
+        print(command.run(_session(), store=store, read_options=reading, **options))
     except Refused as refusal:
         print(f"cartage: refused: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

@@ -9,20 +9,27 @@ piece. A second pass gives the elements, so none of them is shuffled.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from cartage import roles
 from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, JSON
 from cartage.functions import json
-from cartage.functions.columns import as_struct, helper_name, union_all, with_shared_column
+from cartage.functions.columns import (
+    as_struct,
+    helper_name,
+    union_all,
+    unused_name,
+    with_shared_column,
+)
 from cartage.session import materialize
 from cartage.sources.json_index import JsonIndex, joined_pieces, last_cut
-from cartage.sources.json_records import RECORD, split_records
+from cartage.sources.json_records import NOT_AN_OBJECT, RECORD, WRONG_TYPE, split_records
+from cartage.sources.json_schema import ShapeWatch
 from cartage.sources.json_units import units_of_files
 from cartage.sources.lines import sum_before
-from cartage.sources.ranges import in_unit
-from cartage.sources.selection import select_files
+from cartage.sources.ranges import FILE_PATH, in_unit
+from cartage.sources.selection import FileSet, select_files
 
 _OWN_COLUMNS = {"n_elements", "pos", "element", CORRUPT_RECORD}
 
@@ -51,19 +58,8 @@ def read_list(
     if clashes := (_OWN_COLUMNS | {key}) & set(beside.names):
         raise Refused("column_clash", f"{clashes.pop()} cannot be read beside the list")
     element = DataType.fromDDL(element) if isinstance(element, str) else element
-    wanted = StructType([*beside]).add(CORRUPT_RECORD, StringType())
-
-    units = units_of_files(select_files(spark, JSON, path, name_filter), multiline)
-    record, text = F.col(RECORD), F.col("value")
-    lists = [
-        split_records(units.texts.select("value"), "value").select(
-            F.coalesce(json.typed(record, wanted), _only_text(text, wanted)).alias("values"),
-            json.elements(json.member(record, key)).alias("elements"),
-        )
-    ]
-    if units.index is not None:
-        lists += _long_lists(units.index, key, wanted)
-    rows = union_all(map(_exploded, lists)).select(
+    files = select_files(spark, JSON, path, name_filter)
+    rows = _elements(files, key, beside, multiline).select(
         *(F.col("values")[name].alias(name) for name in beside.names),
         "n_elements",
         "pos",
@@ -73,12 +69,76 @@ def read_list(
     return roles.declare(rows, CORRUPT_RECORD, roles.CORRUPT)
 
 
+def element_table(
+    files: FileSet, key: str, schema: StructType | None, beside: StructType, multiline: bool | None
+) -> DataFrame:
+    """The list under ``key`` as a flat table, for the option ``each`` of :func:`cartage.read`.
+
+    The columns are those of ``beside``, ``pos`` and the keys of the elements, which keep their
+    names where those clash. Without a ``schema`` the keys are inferred from all elements. A null
+    element gives nulls, and so does a record without elements, whose ``pos`` is null too. An
+    element that is no object or does not fit the schema is corrupt, like an unreadable unit.
+    """
+    if clashes := {key, CORRUPT_RECORD} & set(beside.names):
+        raise Refused("column_clash", f"{clashes.pop()} cannot be read beside the list")
+    rows, element = _elements(files, key, beside, multiline), F.col("element")
+    unit_text = F.col("values")[CORRUPT_RECORD]
+    is_no_object = unit_text.isNotNull() | ~(json.is_null(element) | json.is_object(element))
+    fault, reason = F.when(is_no_object, NOT_AN_OBJECT), F.col("fault")
+    if schema is None:
+        schema = _inferred(rows)
+    else:
+        fault = fault.when(~json.fits(element, schema), WRONG_TYPE)
+        reason = F.coalesce(reason, F.when(json.has_other_keys(element, schema), roles.OTHER_KEYS))
+
+    # Spark would take keys that differ only in case for one, so they go by their places.
+    by_place = StructType([StructField(f"_{n}", each.dataType) for n, each in enumerate(schema)])
+    is_good = F.col("fault").isNull()
+    fields = F.when(is_good, json.cast(element, schema).cast(by_place))
+    names = [unused_name(n, schema.names) if n == CORRUPT_RECORD else n for n in schema.names]
+    for own in reversed([*beside.names, "pos"]):
+        names.insert(0, unused_name(own, [*names, CORRUPT_RECORD]))
+    typed = with_shared_column(rows, "fault", fault).withColumn("fields", fields)
+    return typed.select(
+        *(F.col("values")[name] for name in beside.names),
+        "pos",
+        "fields.*",
+        F.when(~is_good, F.coalesce(unit_text, F.to_json(element))),
+        FILE_PATH,
+        roles.detail(reason),
+    ).toDF(*names, CORRUPT_RECORD, FILE_PATH, roles.DETAIL)
+
+
+def _inferred(rows: DataFrame) -> StructType:
+    objects = rows.where(json.is_object(F.col("element")))
+    watch = ShapeWatch(objects.select(F.schema_of_variant("element").alias("shape")).distinct())
+    watch.evaluate()
+    return watch.schema(lossless=False)
+
+
+def _elements(files: FileSet, key: str, beside: StructType, multiline: bool | None) -> DataFrame:
+    """Each ``element`` as a variant, with its ``pos``, its file and its record's ``values``."""
+    wanted = StructType([*beside]).add(CORRUPT_RECORD, StringType())
+    units, record, text = units_of_files(files, multiline), F.col(RECORD), F.col("value")
+    lists = [
+        split_records(units.texts.select(FILE_PATH, "value"), "value").select(
+            FILE_PATH,
+            F.coalesce(json.typed(record, wanted), _only_text(text, wanted)).alias("values"),
+            json.elements(json.member(record, key)).alias("elements"),
+        )
+    ]
+    if units.index is not None:
+        path = F.col("file")[FILE_PATH]
+        lists += (own.withColumn(FILE_PATH, path) for own in _long_lists(units.index, key, wanted))
+    return union_all(map(_exploded, lists))
+
+
 def _exploded(lists: DataFrame) -> DataFrame:
     """``elements`` is a whole list, unless it comes with ``n_elements`` and its ``first`` place."""
     if "first" not in lists.columns:
         lists = lists.withColumns({"n_elements": F.array_size("elements"), "first": F.lit(0)})
     each = F.posexplode_outer("elements").alias("pos", "element")
-    rows = lists.select("values", F.col("n_elements").cast("long"), "first", each)
+    rows = lists.select(FILE_PATH, "values", F.col("n_elements").cast("long"), "first", each)
     return rows.withColumn("pos", F.col("first").cast("long") + F.col("pos")).drop("first")
 
 
@@ -99,7 +159,7 @@ def _long_lists(index: JsonIndex, key: str, wanted: StructType) -> list[DataFram
     own = F.when(F.col("begins_list"), json.member(F.col(RECORD), key))
     elements = json.elements(own.when(F.col("n_own") > 0, json.member(F.col(RECORD), _CONTINUED)))
     return [
-        texts.select(_only_text(text, wanted).alias("values"), no_list),
+        texts.select("file", _only_text(text, wanted).alias("values"), no_list),
         _with_records(index, placed).withColumn("elements", elements),
     ]
 

@@ -22,6 +22,7 @@ from cartage.functions.columns import as_struct, named, unused_name
 from cartage.functions.csv import BACKSLASH, Dialect
 from cartage.sources.csv_files import RECORD_NO, read_csv
 from cartage.sources.json_files import read_json, trusting_reader
+from cartage.sources.json_lists import element_table
 from cartage.sources.pushdown import Needs, needs_of
 from cartage.sources.ranges import FILE_PATH
 from cartage.sources.records import FAULT, decode_lines
@@ -46,7 +47,8 @@ def read(
     for its type. For the other ``options`` see :func:`read_files`.
     """
     found, is_narrowed = find_format(file_format), columns is not None or where is not None
-    if found in (CSV, JSON) and is_narrowed and options.get("schema") is not None:
+    has_record_schema = options.get("schema") is not None and options.get("each") is None
+    if found in (CSV, JSON) and is_narrowed and has_record_schema:
         options["needs"] = needs_of(spark, as_struct(options["schema"]), columns, where)
     rows = read_files(select_files(spark, found, path, name_filter), found, **options)
     if where is not None:
@@ -70,6 +72,8 @@ def read_files(
     expect: StructType | str | None = None,
     split_arrays: bool = True,
     lossless: bool = False,
+    each: str | None = None,
+    beside: StructType | str | None = None,
     needs: Needs = Needs(),
     spark_options: Mapping[str, object] | None = None,
 ) -> DataFrame:
@@ -99,13 +103,21 @@ def read_files(
     :param expect: JSON. Keys whose types are checked; further keys are inferred as usual.
     :param split_arrays: JSON. Whether a top-level array of objects gives records, or is corrupt.
     :param lossless: JSON. Infer variants where doubles or strings would alter some values.
+    :param each: JSON. The key of a list whose elements, not the records, become the rows and are
+        described by ``schema``. Many tasks share the list of one huge record; see
+        :func:`~cartage.sources.json_lists.element_table`.
+    :param beside: with ``each``. Keys of the record to repeat in its rows; others are left out.
     :param needs: CSV and JSON. What the query uses, so that the rest need not be decoded.
     :param spark_options: passed to Spark's reader for Parquet, ORC, Avro and trusted JSON.
     """
     if multiline not in (True, False, None):
         raise ValueError(f"multiline must be True, False or None, not {multiline!r}")
     schema = None if schema is None else as_struct(schema)
-    if file_format is TEXT:
+    if each is not None and file_format is JSON:
+        rows = element_table(files, each, schema, as_struct(beside or StructType()), multiline)
+    elif each is not None or beside is not None:
+        raise Refused("bad_option", "each is for json, and beside goes with each")
+    elif file_format is TEXT:
         rows = files.lines()
     elif file_format is CUSTOM:
         rows = _read_custom(files, schema, non_finite)
