@@ -65,6 +65,11 @@ class Dialect:
         unquoted = F.regexp_replace(field, next_step, "$1$2$3$4")
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
+    def is_regular(self, record: Column, width: int) -> Column:
+        """Whether a record has the width and is its own :meth:`as_line`."""
+        field = rf'(?>"{self.inside}"|[^",\r\n]*)' if width > 1 else f'"{self.inside}"'
+        return record.rlike(rf"\A(?!\ufeff){field}(?:,{field}){{{width - 1}}}+\z")
+
     def as_line(self, record: Column, width: int) -> Column:
         """A record as a text that keeps its values among other records; null for another width.
 
@@ -72,9 +77,7 @@ class Dialect:
         open or stray quote, a bare CR or a leading byte-order mark is quoted anew, and so is a
         lone field, which might pass for a blank line.
         """
-        field = rf'(?>"{self.inside}"|[^",\r\n]*)' if width > 1 else f'"{self.inside}"'
-        is_regular = record.rlike(rf"\A(?!\ufeff){field}(?:,{field}){{{width - 1}}}+\z")
-        values = self.split_fields(record)
+        is_regular, values = self.is_regular(record, width), self.split_fields(record)
         escaped = F.transform(values, lambda value: F.regexp_replace(value, *self.escaping))
         quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
         return F.when(is_regular, record).when(self.width(record) == width, quoted)

@@ -22,19 +22,20 @@ from cartage.formats import CORRUPT_RECORD, CSV, CUSTOM, JSON, TEXT, Format, fin
 from cartage.functions import json
 from cartage.functions.columns import as_struct, named, unused_name
 from cartage.functions.csv import BACKSLASH
+from cartage.functions.text import has_line_break
 from cartage.operators.inspection import CELL_WIDTH, PREVIEW_ROWS, preview, preview_of_texts
 from cartage.session import parsing_settings
 from cartage.sinks.checks import check_destination, check_keeps_inputs
 from cartage.sinks.csv_ranges import CsvRanges
-from cartage.sinks.outputs import Output, TableOutput
+from cartage.sinks.outputs import Output
 from cartage.sinks.single_file import write_sorted_file
 from cartage.sinks.staging import renames_are_cheap
-from cartage.sinks.verbatim import UNMARKED, CsvRecords, JsonLines
+from cartage.sinks.verbatim import CsvLines, CsvRecords, JsonLines
 from cartage.sinks.writer import WriteReport, commit, draft_for, write
-from cartage.sources.csv_files import UnsplitCsv, string_columns, typed
+from cartage.sources.csv_files import UnsplitCsv, string_columns
 from cartage.sources.json_schema import MAX_FIELDS
 from cartage.sources.json_units import units_of_files
-from cartage.sources.reader import read, read_files, with_declared_columns
+from cartage.sources.reader import read, read_files
 from cartage.sources.selection import FileSet, select_files, whole_text_limit
 from cartage.sources.storage import Location, is_within
 from cartage.sources.store import ObjectStore, check_bucket_name, tasks_can_open
@@ -194,8 +195,7 @@ class _Copy:
     def can_pass_csv_on(self) -> bool:
         fields = as_struct(self.read_options.get("schema") or StructType())
         is_untyped = all(isinstance(each.dataType, StringType) for each in fields)
-        is_plain = is_untyped and self._is_plain_overwrite("schema", "rejects_to")
-        return is_plain and (self._renames_a_draft or self._may_copy_ranges)
+        return is_untyped and self._is_plain_overwrite("schema", "rejects_to")
 
     @cached_property
     def _renames_a_draft(self) -> bool:
@@ -205,11 +205,9 @@ class _Copy:
             and draft_for(self.target, staged=staged, versioned=versioned) is not None
         )
 
-    @cached_property
     def _may_copy_ranges(self) -> bool:
         may_be_large = self.files.longest_text > whole_text_limit(self.files.spark)
-        spans_lines = self.read_options["multiline"] is not False
-        return may_be_large and spans_lines and tasks_can_open(self.target)
+        return may_be_large and tasks_can_open(self.target)
 
     def json_as_text(self) -> _Copied:
         checked = as_struct(self.read_options.get("expect") or StructType())
@@ -228,17 +226,17 @@ class _Copy:
 
     def csv_as_text(self) -> _Copied:
         multiline = self.read_options["multiline"] is not False
-        unsplit = UnsplitCsv.of(self.files, multiline, self._may_copy_ranges)
+        unsplit = UnsplitCsv.of(self.files, multiline, self._may_copy_ranges())
         first = unsplit.first(max(_GUESS_RECORDS, self.preview_rows), *_csv_cells())
         self.before_writing(unsplit.records)
 
         def copy(source: UnsplitCsv, schema: StructType, **confirm) -> _Copied:
-            output = self._csv_output(source, schema)
+            output = self._csv_output(source, schema, first)
             result = commit(output, self.target, **self.write_options, **confirm)
             shown = (
                 dict(zip(schema.names, cells))
                 | {CORRUPT_RECORD: None if len(cells) == len(schema) else text}
-                for cells, text in first[: self.preview_rows]
+                for cells, text, _ in first[: self.preview_rows]
             )
             marked = StructType([*schema]).add(CORRUPT_RECORD, StringType())
             return marked, preview_of_texts(marked.names, shown), result
@@ -249,19 +247,17 @@ class _Copy:
         # No reader may see it until then, so that needs a draft.
         if first and self._renames_a_draft and not self.write_options.get("backup_to"):
             with suppress(_UnprovenWidth):
-                guess = statistics.mode(len(cells) for cells, _ in first)
+                guess = statistics.mode(len(cells) for cells, *_ in first)
                 return copy(unsplit, string_columns(guess), confirm=_confirm_width)
         indexed = unsplit.indexed()
         return copy(indexed, string_columns(indexed.usual_width()))
 
-    def _csv_output(self, source: UnsplitCsv, schema: StructType) -> Output:
-        """Without renames, only Spark's CSV writer can name the parts of the smaller files."""
+    def _csv_output(self, source: UnsplitCsv, schema: StructType, first: list[Row]) -> Output:
         if self._renames_a_draft:
             output = CsvRecords(source.records, len(schema))
         else:
-            rows = with_declared_columns(typed(source.records, schema), None, with_origin=True)
-            options = {} if source.large is None else UNMARKED
-            output = TableOutput(rows, CSV, (), strict=True, may_carry=False, spark_options=options)
+            is_untidy = any(len(cells) != len(schema) or has_break for cells, _, has_break in first)
+            output = CsvLines(source.records, schema, is_untidy, finishes=source.large is None)
         if source.large is None:
             return output
         return CsvRanges(output, source.large, source.spans, len(schema))
@@ -275,10 +271,11 @@ def _json_cells() -> Column:
 
 
 @cache
-def _csv_cells() -> tuple[Column, Column]:
+def _csv_cells() -> tuple[Column, Column, Column]:
+    """The starts of a record's values and of its text, and whether it holds a line break."""
     fields = BACKSLASH.raw_fields(F.col("value"))
     cells = F.transform(fields, lambda field: _start_of(BACKSLASH.value(field)))
-    return cells, _start_of(F.col("value"))
+    return cells, _start_of(F.col("value")), has_line_break(F.col("value"))
 
 
 def _start_of(value: Column) -> Column:

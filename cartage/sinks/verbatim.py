@@ -20,14 +20,17 @@ from cartage.formats import CORRUPT_RECORD, CSV, JSON
 from cartage.functions import json, json_text
 from cartage.functions.columns import with_shared_column
 from cartage.functions.csv import BACKSLASH
+from cartage.functions.paths import file_group, in_file_groups
+from cartage.functions.text import has_line_break
 from cartage.session import EXACT_NAMES, settings
-from cartage.sinks.outputs import Counts, Output
+from cartage.sinks.outputs import Counts, Output, TableOutput
 from cartage.sinks.staging import renames_are_cheap
-from cartage.sources.csv_files import TOO_FEW_FIELDS, TOO_MANY_FIELDS
+from cartage.sources.csv_files import TOO_FEW_FIELDS, TOO_MANY_FIELDS, typed
 from cartage.sources.json_index import part_blocks
 from cartage.sources.json_schema import ShapeWatch
 from cartage.sources.json_units import JsonUnits
 from cartage.sources.ranges import FILE_PATH, SourceFile
+from cartage.sources.reader import with_declared_columns
 from cartage.sources.storage import Location, WorkFolder, escape_glob
 from cartage.sources.store import task_filesystem
 
@@ -45,7 +48,6 @@ _LINES_AS_THEY_ARE = {
     **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
     **dict.fromkeys(("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"), False),
     "lineSep": "\n",
-    "extension": JSON.name,
 }
 
 # The characters that Spark escapes in the name of a partition's folder.
@@ -87,7 +89,8 @@ class JsonLines(Output):
         self._watch: ShapeWatch | None = None
 
     def save(self, folder: Location, mode: str) -> Counts:
-        rows, options = self.df.select(FILE_PATH, *_shape_and_line()), dict(_LINES_AS_THEY_ARE)
+        rows = self.df.select(FILE_PATH, *_shape_and_line())
+        options = _LINES_AS_THEY_ARE | {"extension": JSON.name}
         if self._index is not None:
             rows = rows.unionByName(self._index.shapes(), allowMissingColumns=True)
             options |= UNMARKED
@@ -241,3 +244,57 @@ class CsvRecords(Output):
     def close(self) -> None:
         if self._work is not None:
             self._work.discard()
+
+
+class CsvLines(Output):
+    """:class:`CsvRecords` for a store, where no file is renamed.
+
+    Only Spark's CSV writer names its files ``.csv``, and it leaves a record alone only if that is
+    one line. So one pass writes such records and notes the files that have others. These files
+    are read again, and only those other records are split into fields.
+
+    :param splits_all: skip the first pass, which is wasted where most files have other records.
+    :param finishes: mark the folder as finished.
+    """
+
+    def __init__(self, records: DataFrame, schema: StructType, splits_all: bool, finishes: bool):
+        self.df, self._schema = records, schema
+        self._splits_all, self._finishes = splits_all, finishes
+        self._others: TableOutput | None = None
+
+    def save(self, folder: Location, mode: str) -> Counts:
+        counts, others = Counts(0), self.df
+        if not self._splits_all:
+            (counts, others), mode = self._save_lines(folder, mode), "append"
+        if others is not None:
+            self._others = self._split(others)
+            split = self._others.save(folder, mode)
+            counts = split._replace(rows=counts.rows + split.rows)
+        if self._finishes:
+            mark_finished(folder)
+        return counts
+
+    def rejected_rows(self) -> DataFrame:
+        return (self._others or self._split(self.df)).rejected_rows()
+
+    def _save_lines(self, folder: Location, mode: str) -> tuple[Counts, DataFrame | None]:
+        """Also gives the records that are still to be written, if there are any."""
+        is_plain, seen = _is_plain_line(len(self._schema)), Observation()
+        group = F.when(~is_plain, file_group(F.col(FILE_PATH)))
+        judged = self.df.select("value", group.alias("group"))
+        measures = "count_if(`group` IS NULL) AS rows", "collect_set(`group`) AS groups"
+        lines = judged.observe(seen, *map(F.expr, measures)).where("`group` IS NULL")
+        lines.select("value").write.options(**_LINES_AS_THEY_ARE, **UNMARKED).csv(folder.uri, mode)
+        counts, groups = Counts(seen.get["rows"]), list(seen.get["groups"])
+        if not groups:
+            return counts, None
+        return counts, self.df.where(in_file_groups(F.col(FILE_PATH), groups) & ~is_plain)
+
+    def _split(self, records: DataFrame) -> TableOutput:
+        rows = with_declared_columns(typed(records, self._schema), None, with_origin=True)
+        return TableOutput(rows, CSV, (), strict=True, may_carry=False, spark_options=UNMARKED)
+
+
+@cache
+def _is_plain_line(width: int) -> Column:
+    return ~has_line_break(F.col("value")) & BACKSLASH.is_regular(F.col("value"), width)

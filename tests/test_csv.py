@@ -179,18 +179,33 @@ def test_a_range_may_be_copied_twice(spark, tmp_path, in_splits, target, monkeyp
     assert not (folder.with_name("out-failed") / "_SUCCESS").exists()
 
 
+def test_a_store_gets_plain_records_as_they_are_and_the_others_by_value(spark, store, tmp_path):
+    plain = ['"needlessly","quoted"', " #padded\t,\x00\\ ", ",", '"",é'] * 50
+    files = {f"{n}.csv": "\n".join([*plain, text]) for n, text in enumerate(random_texts(60, 30))}
+    source, uri = write_files(tmp_path / "in", files), f"{store.new_bucket('intake')}/out"
+    result = transfer(spark, "csv", source, uri).result
+    records = [each for text in files.values() for each in grammar.csv_records_with_text(text)]
+    folder = tmp_path / "store" / uri.removeprefix("s3a://")
+    copied, aside = copied_records(folder), [(r[2],) for r in records if len(r[0]) != 2]
+    assert_same_rows([r[0] for r in copied], [r[0] for r in records if len(r[0]) == 2])
+    assert sum(text in plain for *_, text in copied) >= len(plain) * len(files)
+    assert_same_rows(rejected_records(spark, f"{uri}/_rejected").select("record"), aside)
+    assert (result.rows_written, result.rows_rejected) == (len(copied), len(aside))
+    assert (folder / "_SUCCESS").exists()
+
+
 def test_readers_never_see_a_guessed_width(spark, store, tmp_path, monkeypatch):
-    widths, write = [], transfers.write
+    writes, commit = [], transfers.commit
 
-    def recording(rows, *arguments, **options):
-        widths.append(sum(name.removeprefix("_c").isdigit() for name in rows.columns))
-        return write(rows, *arguments, **options)
+    def recording(*arguments, **options):
+        writes.append(options)
+        return commit(*arguments, **options)
 
-    monkeypatch.setattr(transfers, "write", recording)
-    monkeypatch.delattr(transfers, "commit")
+    monkeypatch.setattr(transfers, "commit", recording)
+    monkeypatch.delattr(transfers, "write")
     source = write_files(tmp_path / "in", {"a.csv": "a,b\n" * 300 + "c,d,e\n" * 10_000})
     result = transfer(spark, "csv", source, f"{store.new_bucket('intake')}/out").result
-    assert (widths, result.rows_written, result.rows_rejected) == ([3], 10_000, 300)
+    assert (writes, result.rows_written, result.rows_rejected) == ([{}], 10_000, 300)
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
