@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartage.functions.columns import union_all, with_shared_column
-from cartage.llm.expressions import interleave, matches
+from cartage.llm.expressions import interleave, let, matches
 from cartage.llm.pii_patterns import (
     ANY_SHAPE,
     END,
+    FEMALE_TITLES,
     GIVEN_NAMES,
+    MALE_TITLES,
     NAME_WORD,
     SHAPES,
     START,
     GivenNames,
     person_pattern,
+    titled_given_name,
 )
 from cartage.llm.surrogates import canonical, given_name_surrogate, surrogate, written_like
 from cartage.session import materialize, materialize_counting
@@ -47,7 +50,9 @@ def replace_pii(
     draws find no free one, which only addresses can, a ``RuntimeError`` is raised.
 
     ``given_names`` lists capitalised names by script and gender; the default has only common
-    ones. Each becomes another of its list. Any other surrogate differs from every original.
+    ones. Each becomes another of its list. Any other surrogate differs from every original. An
+    unlisted given name takes its gender from a title such as Mrs, and its surrogate ends
+    accordingly. Where documents disagree, those with more mentions of it win; a tie gives none.
 
     All columns are kept, whatever their names, and no id is needed. ``count_column`` adds or
     replaces a column with the number of replacements. Null texts stay null, and texts without a
@@ -70,9 +75,7 @@ def replace_pii(
     choices = F.concat_ws("|", F.lit(f"{START}(?:{ANY_SHAPE}"), "names")
     pattern = F.concat(choices, F.lit(f"){END}"))
 
-    found = private.select(
-        "row", F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-    )
+    found = private.select("row", F.inline(_mentions(text, pattern)))
     replacements = _replacements(materialize(_parsed(found, given), "mentions"), key)
 
     new_text = interleave(F.split(text, pattern, -1), F.col("new"))
@@ -89,6 +92,26 @@ def replace_pii(
     return result.select(*kept, *([F.col("count").alias(count_column)] if count_column else []))
 
 
+def _mentions(text: Column, pattern: Column) -> Column:
+    """Each ``mention`` with its ``place``, and the ``gender`` that the text's titles give it."""
+    with_names = F.when(F.size("names") > 0, text).otherwise("")
+    female, male = (
+        F.array_distinct(matches(with_names, titled_given_name(titles), 1))
+        for titles in (FEMALE_TITLES, MALE_TITLES)
+    )
+
+    def described(titled: Column, mention: Column, place: Column) -> Column:
+        is_female, is_male = (F.array_contains(titled[n], mention).cast("int") for n in (0, 1))
+        gender = (is_female - is_male).alias("gender")
+        return F.struct(place.alias("place"), mention.alias("mention"), gender)
+
+    found = F.regexp_extract_all(text, pattern, 0)
+    return let(
+        F.array(female, male),
+        lambda titled: F.transform(found, lambda mention, place: described(titled, mention, place)),
+    )
+
+
 def _parsed(found: DataFrame, given: Column) -> DataFrame:
     """Each mention's ``kind``, ``lead``, ``body`` and canonical ``value``, or ``given`` name."""
     mention = F.col("mention")
@@ -107,6 +130,7 @@ def _parsed(found: DataFrame, given: Column) -> DataFrame:
     return read.select(
         "row",
         "place",
+        "gender",
         "parts.*",
         canonical(F.col("parts.kind"), F.col("parts.body")).alias("value"),
         given.alias("given"),
@@ -115,7 +139,8 @@ def _parsed(found: DataFrame, given: Column) -> DataFrame:
 
 def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     """Per ``row``, the ``new`` text of each of its mentions, in their order."""
-    entities = mentions.where(F.col("given").isNull()).select(_ENTITY).distinct()
+    unlisted = mentions.where(F.col("given").isNull())
+    entities = unlisted.groupBy(_ENTITY).agg(F.sum("gender").alias("gender"))
     assigned = salted_join(mentions, _assign_surrogates(entities, key), _ENTITY, "left")
     body = F.coalesce("given", written_like(F.col("kind"), F.col("body"), F.col("surrogate")))
     placed = F.struct("place", F.concat("lead", body).alias("text"))
@@ -131,13 +156,13 @@ def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     by_claim = Window.partitionBy("kind", "surrogate").orderBy(value.asc_nulls_first())
     pending, taken, assigned = entities, [entities.select(kind, value.alias("surrogate"))], []
     for attempt in range(_MAX_ATTEMPTS):
-        drawn = surrogate(kind, value, key, attempt)
-        claims = pending.select(kind, value, drawn.alias("surrogate"))
+        drawn = surrogate(kind, value, F.col("gender"), key, attempt)
+        claims = pending.select(kind, value, "gender", drawn.alias("surrogate"))
         rivals = claims.unionByName(union_all(taken), allowMissingColumns=True)
         ranked = rivals.withColumn("is_won", F.row_number().over(by_claim) == 1)
         judged = ranked.where(value.isNotNull())
         judged, n_lost = materialize_counting(judged, "surrogates", ~is_won)
-        assigned.append(judged.where(is_won).drop("is_won"))
+        assigned.append(judged.where(is_won).drop("gender", "is_won"))
         if not n_lost:
             return union_all(assigned)
         pending = judged.where(~is_won)

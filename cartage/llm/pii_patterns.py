@@ -95,7 +95,13 @@ GIVEN_NAMES: GivenNames = {
 }
 
 # Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Monsieur Madame Señor Señora Sra".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Señora Sra".split()
+MALE_TITLES = "Mr Herr Monsieur Señor".split()
+ACADEMIC_TITLES = ["Dr", "Prof"]
+TITLES = FEMALE_TITLES + MALE_TITLES + ACADEMIC_TITLES
+
+# How female and male given names often end, by script.
+GIVEN_NAME_ENDINGS = {"Latin": ("a", "o"), "Cyrillic": ("а", "н"), "Greek": ("α", "ος")}
 
 # Surname endings that show gender, which a surrogate keeps.
 GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин ου ος ης ska ski ová dóttir".split()
@@ -121,14 +127,27 @@ def person_pattern(given_names: GivenNames) -> str:
     A script without capitals does not show where a name ends, so two words after a title count.
     """
     names = (re.escape(name) for own in given_names.values() for name in own)
-    title, given, function_word = map(_also_in_capitals, (TITLES, names, FUNCTION_WORDS))
-    word = rf"(?!{function_word}{END}){_CASED_WORD}"
+    given, word = _also_in_capitals(names), _further_word()
     return (
         rf"(?={_CASED_WORD}\.? [\p{{Lu}}\p{{Lo}}])"
-        rf"(?:(?:(?:{'|'.join(TITLES)}) |{title}\. ){{1,3}}+|(?={given} {word}))"
+        rf"(?:{_one_of(TITLES)}{{1,3}}+|(?={given} {word}))"
         rf"({_CASED_WORD}(?:[ -]{word}){{0,2}}|{_CASELESS_WORD}(?: {_CASELESS_WORD})?)"
     )
 
 
+def titled_given_name(titles: Sequence[str]) -> str:
+    """Group 1 is the first of several words of a name that follows one of ``titles``."""
+    address = f"{START}{_one_of(titles)}{_one_of(ACADEMIC_TITLES)}{{0,2}}+"
+    return f"{address}({_CASED_WORD}) {_further_word()}"
+
+
+def _one_of(titles: Sequence[str]) -> str:
+    return rf"(?:(?:{'|'.join(titles)}) |{_also_in_capitals(titles)}\. )"
+
+
+def _further_word() -> str:
+    return f"(?!{_also_in_capitals(FUNCTION_WORDS)}{END}){_CASED_WORD}"
+
+
 def _also_in_capitals(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(f'{word}|{word.upper()}' for word in words)})"

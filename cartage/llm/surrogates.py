@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartage.llm.expressions import constant, interleave, let, matches, total
-from cartage.llm.pii_patterns import GENDERED_ENDINGS, GivenNames
+from cartage.llm.pii_patterns import GENDERED_ENDINGS, GIVEN_NAME_ENDINGS, GivenNames
 
 DIGIT_KINDS = ("card", "phone", "ssn")
 
@@ -43,8 +43,11 @@ def canonical(kind: Column, body: Column) -> Column:
     )
 
 
-def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """Another canonical value of the same kind; each ``attempt`` gives an independent one."""
+def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: int) -> Column:
+    """Another canonical value of the same kind; each ``attempt`` gives an independent one.
+
+    A name ends like a female given name if ``gender`` is positive, and a male one if negative.
+    """
     seed = F.sha2(F.concat_ws("\x1f", F.lit(_derived(key, f"attempt {attempt}")), kind, value), 256)
     extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
     widened = F.concat(F.repeat(F.left(value, F.lit(1)), extra), value)
@@ -53,6 +56,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     def made(seed: Column) -> Column:
         kept_end = (
             F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+\z", 0))
+            .when(gender != 0, _given_name_ending(value, gender))
             .when(kind == "surname", F.regexp_extract(value, rf"(?<=..)(?:{ending})\z", 0))
             .otherwise("")
         )
@@ -72,6 +76,14 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     return let(let(seed, made), lambda new: F.when(kind == "ipv6", F.lower(new)).otherwise(new))
 
 
+def _given_name_ending(name: Column, gender: Column) -> Column:
+    endings = (
+        F.when(name.rlike(rf"\p{{Is{script}}}\z"), F.when(gender > 0, female).otherwise(male))
+        for script, (female, male) in GIVEN_NAME_ENDINGS.items()
+    )
+    return F.coalesce(*endings, F.lit(""))
+
+
 def given_name_surrogate(name: Column, key: str, given_names: GivenNames) -> Column:
     """A keyed cycle through the known names of each script and gender; null for other words.
 

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import xxhash
 
 from tests.support.tables import bag
 
@@ -49,5 +50,13 @@ def table(spark, rows, names=("doc_id", "text"), partitions=3):
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of columns that hold these bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
 def rows_in(df):
     return list(bag(df).elements())

@@ -7,6 +7,7 @@ import pytest
 from cartage.llm import queries
 from cartage.llm.pii import replace_pii
 from cartage.llm.pii_patterns import GIVEN_NAMES
+from tests.llm import plain_surrogates
 from tests.llm.corpus import odd_rows, rows_in, table
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -90,6 +91,23 @@ def test_a_caller_may_list_the_given_names(spark):
         replace_pii(docs, KEY, given_names={("Latin", "female"): ["Adaeze"]})
 
 
+def test_a_title_gives_an_unlisted_name_its_gender_in_every_document(spark):
+    texts = {
+        "Mrs. Ingrid Okafor": r"Mrs\. [A-Z][a-z]{4}a \w{6}",
+        "Herr Prof. Dr. Detlef Okafor": r"Herr Prof\. Dr\. [A-Z][a-z]{4}o \w{6}",
+        "MR. KNUT OKAFOR": r"MR\. [A-Z]{3}O [A-Z]{6}",
+        "Ms Любовь Ким": r"Ms [А-Я][а-я]{4}а \w{3}",
+        "Mr. Ανδρέας Okafor": r"Mr\. [Α-Ω][α-ω]{4}ος \w{6}",
+        "Mr. Robin Okafor, Ms. Robin Okafor": r"Mr\. (\w{4}[^ao] \w{6}), Ms\. \1",
+        "Mrs. Okafor The end": r"Mrs\. \w{5}[^a] The end",
+        "Dr. Ingrid Okafor": r"Dr\. \w{5}a \w{6}",
+    }
+    found = replaced(spark, list(texts))
+    for new, shape in zip(found, texts.values()):
+        assert re.fullmatch(shape, new), new
+    assert found[0].split()[1:] == found[-1].split()[1:]
+
+
 def test_a_crowded_format_stays_distinct(spark, no_broadcasts):
     names = [f"Mr. {first}{second}" for first in "BCDFGHJKLMNPRSTVWZ" for second in "aeio"]
     found = replaced(spark, names * 2)
@@ -127,6 +145,8 @@ def test_sample_tables(spark, sample_dir):
     originals = {doc["doc_id"]: doc["text"] for doc in rows_of(sample_dir, "documents")}
     found = rows_in(queries.pseudonymous_texts(spark, sample_dir))
     assert sorted(doc for doc, _, _ in found) == sorted(originals)
+    wanted = plain_surrogates.replaced(originals, queries.surrogate_key(spark))
+    assert {doc: text for doc, text, _ in found} == wanted
     for doc, text, count in found:
         values = private.findall(originals[doc])
         assert count == len(values) and (values or text == originals[doc])
