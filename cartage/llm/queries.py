@@ -30,15 +30,25 @@ from cartage.llm import (
     simhash,
     substring_dedup,
     token_counts,
+    url_filter,
     warc,
     whitening,
 )
 from cartage.llm.expressions import constant
+from cartage.llm.url_filter import ALLOW, BLOCK, Rule
 from cartage.session import materialize, scratch_folder
 from cartage.skew import salted_join
 
 log = logging.getLogger(__name__)
 
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 MIN_QUALITY = 0.3
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 
@@ -58,6 +68,12 @@ SURROGATE_KEY_SETTING = "spark.cartage.surrogate.secret"
 _TRIAL_KEY = "not a secret: for trial runs only"
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:
+    """Each page's verdict by the rules, else by a model of a table of ``url`` and ``blocked``."""
+    model = url_filter.train_url_model(labelled_urls)
+    return url_filter.judge_urls(load(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(load(spark, data_dir, "documents"), **SIMHASH)

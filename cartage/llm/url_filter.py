@@ -73,7 +73,8 @@ def train_url_model(
 
     Spark extracts the features. The fit is made on the driver, from at most ``max_examples``
     distinct examples, picked by hash among those of at most ``max_url_chars`` characters. Rows
-    with a null URL or label teach nothing. Without examples the model allows everything.
+    with a null URL or label teach nothing. The two labels weigh the same, however few examples
+    one of them has. Without examples the model allows everything.
     """
     url, label = named(url_column).cast("string"), named(label_column).cast("boolean")
     host, path = host_and_path(F.col("url"))
@@ -137,7 +138,8 @@ def _longest_fitting(rules: Iterable[Rule], host: Column, path: Column) -> Colum
 def _ngram_buckets(part: Column, field: str, buckets: int) -> Column:
     """The bucket of each n-gram of a host or path, whose two ends count as characters."""
     marked = F.concat(F.lit("^"), part, F.lit("$"))
-    ngrams = F.concat(*(matches(marked, f"(?s)(?=(.{{{n}}}))", 1) for n in _NGRAM_SIZES))
+    # A match takes a whole character, as Java would go on from the middle of a surrogate pair.
+    ngrams = F.concat(*(matches(marked, f"(?s)(?=(.{{{n}}})).", 1) for n in _NGRAM_SIZES))
     return F.transform(
         ngrams, lambda ngram: F.pmod(F.xxhash64(F.lit(field), ngram), buckets).cast("int")
     )
@@ -153,13 +155,14 @@ def _fit(examples: list, buckets: int, l2: float, steps: int = 300) -> UrlModel:
     column = np.concatenate([np.array(field, np.int32) for field in fields])
     row = np.repeat(np.arange(len(fields)) // 3, sizes)
     value = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
-    labels = np.array([label for *_, label in examples], float)
+    labels = np.array([label for *_, label in examples], int)
+    shares = 1 / (2 * np.bincount(labels)[labels])
 
     weights = ahead = np.zeros(buckets + 1)
     for step in range(steps):
         logits = np.bincount(row, value * ahead[column], len(labels))
-        errors = (1 + np.tanh(logits / 2)) / 2 - labels
-        gradient = np.bincount(column, value * errors[row], buckets + 1) / len(labels) + l2 * ahead
+        errors = ((1 + np.tanh(logits / 2)) / 2 - labels) * shares
+        gradient = np.bincount(column, value * errors[row], buckets + 1) + l2 * ahead
         before, weights = weights, ahead - gradient
         ahead = weights + step / (step + 3) * (weights - before)
     return UrlModel(weights[:-1], float(weights[-1]))

@@ -1,10 +1,11 @@
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartage.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
-from tests.llm.corpus import rows_in, table
+from tests.llm.corpus import rows_in, spark_hash, table
 from tests.support.tables import assert_same_rows
 
 RULES = [
@@ -74,6 +75,38 @@ def test_model_judges_held_out_sites(spark, model):
     assert [verdicts[at] == BLOCK for at in range(len(held_out))] == [bad for _, bad in held_out]
 
 
+def probability_by_hand(model, url):
+    logit = model.intercept
+    for field, part in zip((b"host", b"path"), by_hand(url)):
+        marked = f"^{part}$"
+        ngrams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+        buckets = [spark_hash(field, ngram.encode()) % len(model.weights) for ngram in ngrams]
+        logit += sum(model.weights[at] for at in buckets) / math.sqrt(max(len(ngrams), 1))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_match_a_plain_loop(spark, model):
+    urls = [None, "", "x://a", "http://ÉX.Casino.org/😀\n/poker?q=1", "a://b/" + "pills/" * 500]
+    urls += [url for url, _ in made_up_urls(["blog.", "zz9"])]
+    pages = table(spark, list(enumerate(urls)), ("page_id", "url"))
+    found = dict(judge_urls(pages, model).select("page_id", "block_probability").collect())
+    wanted = {at: probability_by_hand(model, url) for at, url in enumerate(urls)}
+    assert found == pytest.approx(wanted, abs=1e-4)
+
+
+def test_a_path_alone_can_get_a_page_blocked(spark):
+    topics = {"casino": True, "pills": True, "garden": False, "museum": False}
+
+    def pages_of(sites):
+        return [(f"https://{s}.test/{s[0]}/{t}/", bad) for s in sites for t, bad in topics.items()]
+
+    examples = spark.createDataFrame(pages_of(["one", "two", "six"]), "url string, blocked boolean")
+    held_out = pages_of(["zebra", "quay"])
+    pages = table(spark, [(at, url) for at, (url, _) in enumerate(held_out)], ("page_id", "url"))
+    verdicts = sorted(judge_urls(pages, train_url_model(examples, buckets=4096)).collect())
+    assert [row.verdict == BLOCK for row in verdicts] == [bad for _, bad in held_out]
+
+
 def test_a_rule_overrides_the_model(spark, model):
     pages = table(spark, [(1, "https://casino.test/")], ("page_id", "url"))
     (row,) = judge_urls(pages, model, [Rule(ALLOW, "test")]).collect()
