@@ -126,7 +126,8 @@ def target(request, store, tmp_path):
 
 @pytest.mark.parametrize("width", [1, 2, None])
 def test_large_files_are_copied_by_range(spark, tmp_path, in_splits, target, width):
-    odd = ["\ufeff\ufeffa,b\n" * 9, "a,b\n" * 9 + 'a,"open\\', "a,b\r\r\n" * 9, " \n" * 20, "a,b\nc"]
+    odd = ["\ufeff\ufeffa,b\n" * 9, "a,b\n" * 9 + 'a,"open\\', "a,b\r\r\n" * 9]
+    odd += [" \n" * 20, "a,b\nc"]
     texts, (uri, folder) = [*random_texts(40, 150), *odd], target
     source = write_files(tmp_path / "in", {f"{n}.csv": text for n, text in enumerate(texts)})
     records = [each for text in texts for each in grammar.csv_records_with_text(text)]
