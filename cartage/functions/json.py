@@ -97,17 +97,20 @@ def parse(text: Column) -> Column:
 
 def with_parsed(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add :func:`parse` as a column that is computed once per row, in generated code."""
-    values, value = _parsing_steps()
-    parsed = df.select("*", text.alias(_TEXT)).select("*", values).select("*", value.alias(name))
-    return parsed.drop(_TEXT, _VALUES)
+    values, value = parsing_steps(_TEXT)
+    parsed = df.select("*", text.alias(_TEXT)).select("*", values)
+    return parsed.select("*", F.explode(F.array(value)).alias(name)).drop(_TEXT, _VALUES)
 
 
 # Building an expression takes a call to the JVM per node, so the fixed ones are built once.
 @cache
-def _parsing_steps() -> tuple[Column, Column]:
-    """Generators, for the reason given in :func:`~cartage.functions.columns.with_shared_column`."""
-    values, value = _parse_sealed(F.col(_TEXT)), _unsealed(F.col(_VALUES), F.col(_TEXT))
-    return F.explode(F.array(values)).alias(_VALUES), F.explode(F.array(value))
+def parsing_steps(text_column: str) -> tuple[Column, Column]:
+    """:func:`parse` in two steps: a column to select beside the text, and then the variant.
+
+    The first is a generator; see :func:`~cartage.functions.columns.with_shared_column` for why.
+    """
+    text = F.col(text_column)
+    return F.explode(F.array(_parse_sealed(text))).alias(_VALUES), _unsealed(F.col(_VALUES), text)
 
 
 def decode(text: Column, schema: StructType) -> Column:

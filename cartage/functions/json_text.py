@@ -33,10 +33,14 @@ _OBJECT = reduce(
 )
 
 
+def is_spaced(text: Column) -> Column:
+    """Whether a text spans lines, or has blanks after its keys."""
+    return has_line_break(text) | text.contains('": ')
+
+
 def compact(text: Column) -> Column:
-    """A text on one line. One that is indented or spaced loses its blanks outside strings."""
-    packed = F.regexp_replace(text, rf'((?:{_STRING}|[^"\s]+)*+)\s*+', "$1")
-    return F.when(has_line_break(text) | text.contains('": '), packed).otherwise(text)
+    """A text without its blanks outside strings, and so on one line."""
+    return F.regexp_replace(text, rf'((?:{_STRING}|[^"\s]+)*+)\s*+', "$1")
 
 
 def element_texts(text: Column, records: Column) -> Column:

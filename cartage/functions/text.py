@@ -7,6 +7,9 @@ BYTE_ORDER_MARK = "\ufeff"
 LINE_BREAK = r"\r\n|\r|\n"
 BLANKS = " \t\r\n"
 
+# A preview shortens a value that has more characters than this.
+CELL_WIDTH = 20
+
 
 def without_mark(text: Column) -> Column:
     """A file's text without its leading byte-order mark."""
@@ -35,3 +38,8 @@ def occurrences(text: Column, literal: str) -> Column:
     """How often ``literal`` occurs in ``text``, without overlaps."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(literal)))
     return (removed / len(literal.encode())).cast("bigint")
+
+
+def cell_start(value: Column) -> Column:
+    """Enough of a value's text to show it in a preview."""
+    return F.substring(value.cast("string"), 1, CELL_WIDTH + 1)

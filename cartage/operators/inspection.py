@@ -9,13 +9,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructTy
 
 from cartage.formats import JSON
 from cartage.functions.columns import is_nested, quoted
+from cartage.functions.text import CELL_WIDTH
 from cartage.sources.json_files import shapes_of
 from cartage.sources.json_schema import describe_shapes
 from cartage.sources.json_units import JsonUnits, units_of_files, units_of_texts
 from cartage.sources.selection import select_files
 
 PREVIEW_ROWS = 20
-CELL_WIDTH = 20
 
 
 def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql.types import StringType, StructType
 from cartage import roles
 from cartage.errors import Refused
 from cartage.formats import CORRUPT_RECORD, CSV, CUSTOM, JSON, TEXT, Format, find_format
-from cartage.functions import json
 from cartage.functions.columns import as_struct, named, unused_name
 from cartage.functions.csv import BACKSLASH
-from cartage.functions.text import has_line_break
-from cartage.operators.inspection import CELL_WIDTH, PREVIEW_ROWS, preview, preview_of_texts
+from cartage.functions.text import cell_start, has_line_break
+from cartage.operators.inspection import PREVIEW_ROWS, preview, preview_of_texts
 from cartage.session import parsing_settings
 from cartage.sinks.checks import check_destination, check_keeps_inputs
 from cartage.sinks.csv_ranges import CsvRanges
@@ -33,7 +32,6 @@ from cartage.sinks.staging import renames_are_cheap
 from cartage.sinks.verbatim import CsvLines, CsvRecords, JsonLines
 from cartage.sinks.writer import WriteReport, commit, draft_for, write
 from cartage.sources.csv_files import UnsplitCsv, string_columns
-from cartage.sources.json_schema import MAX_FIELDS
 from cartage.sources.json_units import units_of_files
 from cartage.sources.reader import read, read_files
 from cartage.sources.selection import FileSet, select_files, whole_text_limit
@@ -213,15 +211,15 @@ class _Copy:
         checked = as_struct(self.read_options.get("expect") or StructType())
         split_arrays = self.read_options.get("split_arrays", True)
         units = units_of_files(self.files, self.read_options["multiline"], split_arrays, checked)
-        output = JsonLines(units, checked, split_arrays)
+        output = JsonLines(units, checked, split_arrays, n_shown=self.preview_rows)
         self.before_writing(output.df)
         result = commit(output, self.target, **self.write_options)
         schema = output.schema()
 
-        n_shown = min(self.preview_rows, result.rows_written)
-        first = [row[0] for row in output.df.select(_json_cells()).take(n_shown)]
+        first = output.first_cells(result.rows_written)
         # Any others are too long to be opened just for a look.
-        first += [dict.fromkeys(schema.names, "...")] * (n_shown - len(first))
+        n_long = min(self.preview_rows, result.rows_written) - len(first)
+        first += [dict.fromkeys(schema.names, "...")] * n_long
         return schema, preview_of_texts(schema.names, first), result
 
     def csv_as_text(self) -> _Copied:
@@ -263,24 +261,12 @@ class _Copy:
         return CsvRanges(output, source.large, source.spans, len(schema))
 
 
-@cache
-def _json_cells() -> Column:
-    members = F.slice(F.map_entries(json.members(F.col("record"))), 1, MAX_FIELDS)
-    cells = F.transform_values(F.map_from_entries(members), lambda _, value: _start_of(value))
-    return F.coalesce(cells, F.create_map(F.lit(CORRUPT_RECORD), _start_of(F.col("value"))))
-
-
 @cache
 def _csv_cells() -> tuple[Column, Column, Column]:
     """The starts of a record's values and of its text, and whether it holds a line break."""
     fields = BACKSLASH.raw_fields(F.col("value"))
-    cells = F.transform(fields, lambda field: _start_of(BACKSLASH.value(field)))
-    return cells, _start_of(F.col("value")), has_line_break(F.col("value"))
-
-
-def _start_of(value: Column) -> Column:
-    """Enough of a value's text to show it in a preview."""
-    return F.substring(value.cast("string"), 1, CELL_WIDTH + 1)
+    cells = F.transform(fields, lambda field: cell_start(BACKSLASH.value(field)))
+    return cells, cell_start(F.col("value")), has_line_break(F.col("value"))
 
 
 def export_file(
@@ -299,7 +285,7 @@ def export_file(
     """
     rows = read(spark, file_format, source, **read_options)
     if marker := roles.column_with(rows, roles.CORRUPT):
-        problem = F.concat(F.lit("unreadable record: "), _start_of(named(marker)))
+        problem = F.concat(F.lit("unreadable record: "), cell_start(named(marker)))
         rows = rows.where(F.assert_true(named(marker).isNull(), problem).isNull())
     return write_sorted_file(rows.select(*map(named, columns)), path, order_by)
 

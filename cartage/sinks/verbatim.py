@@ -21,13 +21,13 @@ from cartage.functions import json, json_text
 from cartage.functions.columns import with_shared_column
 from cartage.functions.csv import BACKSLASH
 from cartage.functions.paths import file_group, in_file_groups
-from cartage.functions.text import has_line_break
+from cartage.functions.text import cell_start, has_line_break
 from cartage.session import EXACT_NAMES, settings
 from cartage.sinks.outputs import Counts, Output, TableOutput
 from cartage.sinks.staging import renames_are_cheap
 from cartage.sources.csv_files import TOO_FEW_FIELDS, TOO_MANY_FIELDS, typed
 from cartage.sources.json_index import part_blocks
-from cartage.sources.json_schema import ShapeWatch
+from cartage.sources.json_schema import MAX_FIELDS, ShapeWatch
 from cartage.sources.json_units import JsonUnits
 from cartage.sources.ranges import FILE_PATH, SourceFile
 from cartage.sources.reader import with_declared_columns
@@ -39,6 +39,9 @@ CARRIER_START = f'{{"{CORRUPT_RECORD}":'
 
 _SUCCESS = "_SUCCESS"
 
+# A JSON record's text and its variant, which is null if the text is corrupt.
+_UNIT = "struct(value, record)"
+
 # Keeps Spark's writer from marking a folder to which more will be added.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
@@ -62,11 +65,13 @@ def mark_finished(folder: Location) -> None:
 class JsonLines(Output):
     """JSON records as one line each, without null members, and corrupt units carried along.
 
-    One pass validates the units, passes their text on and watches their shapes for the schema. A
-    record that is too long to hold is streamed from its file into one of its own.
+    One pass validates the units, passes their text on, watches their shapes for the schema and
+    notes the first ones for a preview. A record that is too long to hold is streamed from its
+    file into one of its own.
 
     :param checked: keys whose types are checked; a record that fails is carried like corrupt text.
     :param partitions: gives the values of ``key=value`` subfolders for a file's path.
+    :param n_shown: how many records :meth:`first_cells` is to give.
     """
 
     def __init__(
@@ -75,13 +80,13 @@ class JsonLines(Output):
         checked: StructType | None = None,
         split_arrays: bool = True,
         partitions: Callable[[Column], Mapping[str, Column]] = lambda path: {},
+        n_shown: int = 0,
     ):
         self._index, self._checked, self._partitions = units.index, checked or [], partitions
-        texts, text = units.texts.select(FILE_PATH, "value"), F.col("value")
-        if split_arrays:
-            self.df = json.with_parsed(texts, "record", text).select(FILE_PATH, _each_record())
-        else:
-            self.df = json.with_parsed(texts, "record", F.when(json.opens_object(text), text))
+        self._n_shown = n_shown
+        parsing, _ = json.parsing_steps("value")
+        parsed = units.texts.select(FILE_PATH, "value", parsing)
+        self.df = parsed.select(FILE_PATH, _each_record(split_arrays))
         if checked:
             record = F.col("record")
             fitting = F.when(json.fits(record, checked), record)
@@ -89,14 +94,16 @@ class JsonLines(Output):
         self._watch: ShapeWatch | None = None
 
     def save(self, folder: Location, mode: str) -> Counts:
-        rows = self.df.select(FILE_PATH, *_shape_and_line())
+        # Only the first task's ids count from 0.
+        shown = f"if(monotonically_increasing_id() < {self._n_shown}, {_UNIT}, null) AS shown"
+        rows = self.df.select(FILE_PATH, *_shape_and_line(), F.expr(shown))
         options = _LINES_AS_THEY_ARE | {"extension": JSON.name}
         if self._index is not None:
             rows = rows.unionByName(self._index.shapes(), allowMissingColumns=True)
             options |= UNMARKED
         is_carried = f"line IS NOT NULL AND (shape IS NULL OR shape = '{json_text.CARRIER_SHAPE}')"
         measures = "count(line) AS lines", f"count_if({is_carried}) AS carried"
-        self._watch = ShapeWatch(rows, *map(F.expr, measures))
+        self._watch = ShapeWatch(rows, *map(F.expr, measures), _shown_cells())
         subfolders = self._partitions(F.col(FILE_PATH))
         lines = self._watch.rows.where("line IS NOT NULL").withColumns(subfolders)
         with settings(folder.spark, EXACT_NAMES):
@@ -117,6 +124,16 @@ class JsonLines(Output):
         further = (each for each in seen if each.name not in taken)
         return StructType([*self._checked, *further, StructField(CORRUPT_RECORD, StringType())])
 
+    def first_cells(self, n_written: int) -> list[Mapping[str, str | None]]:
+        """The start of each value of the first records, by key, apart from those too long to hold.
+
+        The source is opened again only if the first task of :meth:`save` had too few of them.
+        """
+        noted, wanted = self._watch.measured["shown"], min(self._n_shown, n_written)
+        if len(noted) >= wanted:
+            return noted[:wanted]
+        return [row[0] for row in self.df.select(_cells(F.expr(_UNIT))).take(wanted)]
+
     def _save_long_parts(self, folder: Location) -> tuple[int, int]:
         """A part's file has a fixed name and appears whole, so a task may be run again."""
         (filesystem, root), needs_draft = task_filesystem(folder), renames_are_cheap(folder)
@@ -157,38 +174,55 @@ class JsonLines(Output):
 
 
 @cache
-def _each_record() -> Column:
-    """Turns a unit's ``value`` and parsed ``record`` into those of each record in it.
+def _each_record(split_arrays: bool) -> Column:
+    """Turns a parsed unit into the text, ``value``, and the variant of each ``record`` in it.
 
     A corrupt unit keeps its text, and its ``record`` is null.
     """
-    text, parsed = F.col("value"), F.col("record")
+    text, (_, parsed) = F.col("value"), json.parsing_steps("value")
 
     def pair(own_text: Column, record: Column) -> Column:
         return F.struct(own_text.alias("value"), record.alias("record"))
 
+    corrupt = F.array(pair(text, F.lit(None)))
+
     def of_array(records: Column) -> Column:
         pairs = F.zip_with(json_text.element_texts(text, records), records, pair)
-        return F.when(records.isNotNull(), pairs).otherwise(F.array(pair(text, F.lit(None))))
+        return F.when(records.isNotNull(), pairs).otherwise(corrupt)
 
-    otherwise = F.transform(F.array(json.records(parsed)), of_array)[0]
+    otherwise = F.transform(F.array(json.records(parsed)), of_array)[0] if split_arrays else corrupt
     is_object = json.opens_object(text)
     return F.inline(F.when(is_object, F.array(pair(text, parsed))).otherwise(otherwise))
 
 
 @cache
 def _shape_and_line() -> tuple[Column, Column]:
+    """Every condition looks at the original text, so its nulls are taken out only once."""
     text, record = F.col("value"), F.col("record")
-    line = json_text.compact(json_text.without_null_members(text, record))
-    unlike_a_carrier = F.regexp_replace(line, rf"\A(?=\Q{CARRIER_START}\E).", "{ ")
+    cleaned = json_text.without_null_members(text, record)
+    packed = json_text.compact(cleaned)
+    unlike_a_carrier = F.regexp_replace(packed, rf"\A(?=\Q{CARRIER_START}\E).", "{ ")
     line = (
         F.when(record.isNull(), json_text.carrier(text))
         .when(text.contains(CORRUPT_RECORD), unlike_a_carrier)
-        .otherwise(line)
+        .when(json_text.is_spaced(text), packed)
+        .otherwise(cleaned)
     )
     return F.schema_of_variant(record).alias("shape"), line.alias("line")
 
 
+@cache
+def _shown_cells() -> Column:
+    shown = F.col("shown")
+    return F.collect_list(F.when(shown.isNotNull(), _cells(shown))).alias("shown")
+
+
+def _cells(unit: Column) -> Column:
+    members = F.slice(F.map_entries(json.members(unit["record"])), 1, MAX_FIELDS)
+    cells = F.transform_values(F.map_from_entries(members), lambda _, value: cell_start(value))
+    return F.coalesce(cells, F.create_map(F.lit(CORRUPT_RECORD), cell_start(unit["value"])))
+
+
 @cache
 def _csv_line(width: int) -> Column:
     return F.explode(F.array(BACKSLASH.as_line(F.col("value"), width))).alias("line")
@@ -198,7 +232,8 @@ def _csv_line(width: int) -> Column:
 def _line_or_reject() -> tuple[Column, Column]:
     """A record that goes ``aside`` is written as JSON, with its file and its width."""
     line, record = F.col("line"), F.col("value")
-    reject = F.to_json(F.array(FILE_PATH, record, BACKSLASH.width(record).cast("string")))
+    width = BACKSLASH.width(record).alias("n_fields")
+    reject = F.to_json(F.struct(F.col(FILE_PATH).alias("path"), record.alias("record"), width))
     return F.coalesce(line, reject), line.isNull().cast("int").alias("aside")
 
 
@@ -235,10 +270,9 @@ class CsvRecords(Output):
 
     def rejected_rows(self) -> DataFrame:
         aside = self._work / "aside=1"
-        lines = self._work.spark.read.text([escape_glob(aside.uri)] if aside.exists() else [])
-        rejects = lines.selectExpr("from_json(value, 'array<string>') AS reject").selectExpr(
-            "reject[0] AS path", "reject[1] AS record", "int(reject[2]) AS n_fields"
-        )
+        reader = self._work.spark.read.schema("path string, record string, n_fields int")
+        reader = reader.options(mode="FAILFAST", encoding="UTF-8", maxStringLen=2**31 - 1)
+        rejects = reader.json([escape_glob(aside.uri)] if aside.exists() else [])
         return as_csv_rejects(rejects, self._width)
 
     def close(self) -> None:

@@ -284,6 +284,32 @@ def test_a_copy_reports_the_schema_that_it_saw_in_passing(spark, tmp_path):
     assert ("null", "null", "null", "noise") in report.preview
 
 
+@pytest.mark.parametrize("multiline", [False, None])
+def test_the_preview_comes_from_the_pass_that_writes(spark, tmp_path, multiline):
+    lines = ["noise", *(f'{{"n":{n},"s":"{"x" * 50}"}}' for n in range(1, 100))]
+    source = write_files(tmp_path / "in", {"a.json": "\n".join(reversed(lines))})
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", f"preview-{multiline}")
+    report = transfer(spark, "json", source, str(tmp_path / "out"), multiline)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(f"preview-{multiline}")) == 1
+    assert report.preview == [(str(n), "x" * 17 + "...", "null") for n in range(99, 79, -1)]
+
+
+def test_the_preview_is_filled_up_where_the_first_task_has_too_few(spark, tmp_path, tiny_splits):
+    files = {f"{n}.json": f'{{"n":{n}}}'.ljust(60) for n in range(30)}
+    source = write_files(tmp_path / "in", files)
+    report = transfer(spark, "json", source, str(tmp_path / "out"), False)
+    assert len({row.n for row in report.preview} & set(map(str, range(30)))) == 20
+
+
+def test_a_record_whose_only_spacing_is_in_a_null_member_stays_on_one_line(spark, tmp_path):
+    files = {"a.json": '{"a":1,"b":\nnull}', "b.json": '{"b": null,"a":2}'}
+    transfer(spark, "json", write_files(tmp_path / "in", files), str(tmp_path / "out"), True)
+    assert written_lines(tmp_path / "out") == ['{"a":1}', '{"a":2}']
+
+
 def test_keys_outside_a_schema_are_counted(spark, tmp_path):
     lines = ['{"n":1}', '{"n":2,"x":null}', '{"n":3,"x":0}', '{"s":[{"a":1,"x":0}]}', '{"n":"4"}']
     source = write_files(tmp_path / "in", {"a.json": "\n".join(lines)})
